@@ -1,7 +1,8 @@
 """Conversions between epoch numbers, zoneless UTC timestamps and calendar fields.
 
 Each function takes a column name or SQL expression. None depends on the session's time zone, which
-is why ``date_format`` and ``date_trunc`` are avoided: both shift instants that the zone skips.
+is why ``date_format``, ``date_trunc`` and ``timestampdiff`` are avoided: they shift the instants that
+the zone skips for daylight saving.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def instant_literal(epoch_ms: int) -> str:
 
 def epoch_micros(timestamp: str) -> Column:
     """Microseconds from the epoch to a timestamp."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {timestamp})")
+    return F.expr(f"({timestamp} - {_EPOCH}) div INTERVAL '0.000001' SECOND")
 
 
 def period_no(epoch_ms: str, period_ms: int) -> Column:

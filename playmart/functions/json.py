@@ -1,13 +1,14 @@
 """Strict JSON parsing and typing.
 
 Spark's parsers stop after the first complete value, so they accept ``{"a": 1} junk``. Here a record
-is parsed inside an envelope that ends with the record's own checksum. The checksum is found in its
-place only if the record was exactly one JSON value, which settles validity in the same single parse.
+is parsed as an element of an array, sealed by neighbours that hold the record's own checksum. The seals
+are found in their places only if the record was exactly one JSON value, so one parse settles validity too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,36 +24,36 @@ _NUMBER = _WHOLE_NUMBER + "(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _GRAMMARS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _NUMBER}
 
 
-def _envelope(record: str) -> Column:
-    return F.expr(f"""concat('{{"values":[', {record}, '],"checksum":', xxhash64({record}), '}}')""")
-
-
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def object_fields(record: str, keys: Iterable[str]) -> Column:
+def object_fields(record: str, keys: Sequence[str]) -> Column:
     """A struct with the text under each top-level key; null unless the record is one JSON object."""
     fields = StructType([StructField(key, StringType()) for key in keys])
-    schema = StructType().add("values", ArrayType(fields)).add("checksum", LongType()).add("error", StringType())
+    schema = StructType().add("values", ArrayType(fields)).add("error", StringType())
+    checksum = F.expr(f"string(xxhash64({record}))")
+    seal = F.concat(F.lit(f"{{{json.dumps(keys[0])}:"), checksum, F.lit("}"))
+    envelope = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, record, seal), F.lit("]}"))
 
-    def only_value(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & (parsed["checksum"] == F.xxhash64(record))
-        return F.when(whole & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    def between_seals(parsed: Column) -> Column:
+        values = parsed["values"]
+        sealed = (F.size(values) == 3) & (values[0][keys[0]] == checksum) & (values[2][keys[0]] == checksum)
+        return F.when(parsed["error"].isNull() & sealed, values[1])
 
-    return _let(F.from_json(_envelope(record), schema, _STRICT), only_value)
+    return _let(F.from_json(envelope, schema, _STRICT), between_seals)
 
 
 def object_variant(record: str) -> Column:
     """The record as a variant, with all its keys and nesting; null unless it is one JSON object."""
 
-    def only_value(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$.checksum", "bigint") == F.xxhash64(record)
-        single = F.try_variant_get(parsed, "$.values[1]", "variant").isNull()
-        return F.when(whole & single, F.try_variant_get(parsed, "$.values[0]", "variant"))
+    def before_seal(parsed: Column) -> Column:
+        sealed = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(record)
+        return F.when(sealed, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.when(F.col(record).rlike(r"\A\s*[{]"), _let(F.try_parse_json(_envelope(record)), only_value))
+    envelope = F.expr(f"concat('[', {record}, ',', xxhash64({record}), ']')")
+    return F.when(F.col(record).rlike(r"\A\s*[{]"), _let(F.try_parse_json(envelope), before_seal))
 
 
 def json_type(variant: str) -> str:

@@ -66,7 +66,10 @@ def heavy_songs(plays: DataFrame, share: float = 0.002) -> DataFrame:
     sketches = named.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(item, {slots}) AS sketch"), F.expr("count(*) AS plays")
     )
-    whole = sketches.selectExpr(f"approx_top_k_combine(sketch, {slots}) AS sketch", "sum(plays) AS total_plays")
+    # Grouped by a constant, no plays give no row. An ungrouped aggregate would fail on merging no sketches.
+    whole = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(plays) AS total_plays")
+    )
     items = whole.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (item, plays)", "total_plays"
     )

@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every column expression takes longer than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +19,8 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Without ``master`` the choice is left to ``spark-submit``."""
+    """The running session as it is, or a new one. Without ``master`` the choice is left to ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("playmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -109,7 +109,7 @@ def _with_fields(records: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """
     if len(set(keys.values())) == len(keys) and not any(key.startswith("$") for key in keys.values()):
         by_column = ", ".join(f"{column}: string" for column in keys)
-        return records.withColumn("fields", object_fields("record", keys.values()).cast(f"struct<{by_column}>"))
+        return records.withColumn("fields", object_fields("record", list(keys.values())).cast(f"struct<{by_column}>"))
     texts = [
         F.try_variant_get("document", key if key.startswith("$") else f"$['{key}']", "string").alias(column)
         for column, key in keys.items()
