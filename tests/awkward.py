@@ -20,7 +20,7 @@ OFFSETS = [-1, 0, 1, 201_000, 30 * MINUTE_MS, HOUR_MS, HOUR_MS + 30 * MINUTE_MS
 USER_IDS = [1, 2, 3, 4, 5, -7, 2**40]
 SONG_IDS = ["S1", "S2", "S3", "S4", "s1", "Ｓ", "😀", "None", *(f"T{number}" for number in range(20))]
 ARTIST_IDS = ["A1", "A2", "A3", "a1", "Ａ", "😀", "None", *(f"B{number}" for number in range(8))]
-TITLES = ["ab", "a", "Café", "Café", " CAFÉ", "", "x" * 300]
+TITLES = ["ab", "a", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", " CAFÉ", "", "x" * 300]
 NAMES = ["c", "bc", "C ", "Ø", "", "é" * 200]
 LENGTHS = [200.5, 200.5, 201.0, 201.5, 0.0, 86_400.0]
 LEVELS = ["free"] * 5 + ["paid"] * 5 + ["Paid", "premium", "fré", "frée", ""]

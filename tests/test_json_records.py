@@ -52,9 +52,9 @@ def test_blank_records_are_skipped_and_padded_ones_are_read(spark):
 
 
 def test_text_is_unescaped_and_never_trimmed_and_blanks_are_null(spark):
-    texts = [" padded ", "é😀\n", " ", "\x01", "", " \t\x0b", 200, None]
+    texts = [" padded ", "é😀\n", "\N{NO-BREAK SPACE}", "\x01", "", " \t\x0b", 200, None]
     rows = parsed(spark, [json.dumps({"song": text}) for text in texts])
-    assert [row.song for row in rows] == [" padded ", "é😀\n", " ", "\x01", None, None, "200", None]
+    assert [row.song for row in rows] == [" padded ", "é😀\n", "\N{NO-BREAK SPACE}", "\x01", None, None, "200", None]
 
 
 def test_keys_are_case_sensitive_and_others_are_ignored(spark):
