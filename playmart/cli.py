@@ -6,22 +6,58 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import JOBS
-from playmart.model import DIMENSIONS, PLAY_PAGE, SONGPLAYS, STAGING_LOGS, STAGING_SONGS, STAR_TABLES, TIME, UNMATCHED
+from playmart.model import (
+    ARTISTS,
+    DIMENSIONS,
+    PLAY_PAGE,
+    SONGPLAYS,
+    SONGS,
+    STAGING_LOGS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIME,
+    UNMATCHED,
+)
+from playmart.operators.constraints import ConstraintError
 from playmart.plans import export, load, maintenance, summaries
 from playmart.quality.keys import dangling_keys, duplicate_keys
 from playmart.runtime import materialize
 from playmart.session import build_session
 from playmart.sources.json_records import LOG_SOURCE, JsonSource
+from playmart.sources.tables import ConcurrentWriteError
 from playmart.sources.warehouse import Warehouse
+from playmart.streaming import live
+
+logger = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
+LOAD_FLAGS = {
+    "--strict": "fail on a record that cannot be loaded, instead of quarantining it",
+    "--all-pages": "load events of every page as plays",
+    "--time-from-log": "fill the time table from the log instead of the fact",
+    "--all-versions": "store every distinct version of a new song or artist",
+    "--null-ids": f"store null instead of '{UNMATCHED}' for plays that match no song",
+    "--whole-song-files": "read each song file as one document, which may span lines",
+}
+
+REPAIRS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "repeated-plays": lambda warehouse: maintenance.remove_repeats(warehouse.table(SONGPLAYS)),
+    "repeated-songs": lambda warehouse: maintenance.remove_repeats(warehouse.table(SONGS)),
+    "repeated-artists": lambda warehouse: maintenance.remove_repeats(warehouse.table(ARTISTS)),
+    "calendar": lambda warehouse: maintenance.repair_calendar(warehouse.table(TIME)),
+    "song-ids": lambda warehouse: maintenance.backfill_song_ids(
+        warehouse.table(SONGPLAYS), warehouse.read(STAGING_LOGS), warehouse.read(STAGING_SONGS)
+    ),
+}
+
 
 def create(args: argparse.Namespace) -> None:
     """Create the declared tables that don't exist."""
@@ -29,7 +65,7 @@ def create(args: argparse.Namespace) -> None:
 
 
 def reset(args: argparse.Namespace) -> None:
-    """Drop the declared tables and the state of earlier loads, and create the tables empty."""
+    """Drop all tables, with the state of earlier loads and streams, and create the declared ones empty."""
     _warehouse(args).reset()
 
 
@@ -45,37 +81,42 @@ def load_delivery(args: argparse.Namespace) -> None:
         whole_song_files=args.whole_song_files,
         log_source=_log_source(args.json_paths),
     )
-    before = summaries.snapshot(warehouse, STAR_TABLES)
+    before = warehouse.snapshot(STAR_TABLES)
     written = load.load_folders(warehouse, args.logs, args.songs, options)
-    _show(summaries.load_summary(before, summaries.snapshot(warehouse, STAR_TABLES), written[SONGPLAYS.name]))
+    _show(summaries.load_summary(before, warehouse.snapshot(STAR_TABLES), written[SONGPLAYS.name]))
+
+
+def stream(args: argparse.Namespace) -> None:
+    """Keep tables current from the JSON files that land in a folder, resuming from the progress folder."""
+    live.follow(args.name, _warehouse(args), args.logs, args.progress, args.songs, args.every).awaitTermination()
 
 
 def check(args: argparse.Namespace) -> int:
     """Show repeated and dangling keys of the star tables; exit with 1 if there are any."""
-    read = _warehouse(args).read
-    findings = [rows for rows in map(materialize, [duplicate_keys(read), dangling_keys(read)]) if not rows.isEmpty()]
+    tables = _warehouse(args).snapshot(STAR_TABLES)
+    reports = [materialize(duplicate_keys(tables)), materialize(dangling_keys(tables))]
+    findings = [rows for rows in reports if not rows.isEmpty()]
     for rows in findings:
         _show(rows)
     return 1 if findings else 0
 
 
 def repair(args: argparse.Namespace) -> None:
-    """Remove repeated plays, match unmatched plays against the staged delivery, or mend the calendar."""
-    warehouse = _warehouse(args)
-    if args.fault == "repeats":
-        maintenance.remove_repeated_plays(warehouse.table(SONGPLAYS))
-    elif args.fault == "song-ids":
-        staged = warehouse.read(STAGING_LOGS), warehouse.read(STAGING_SONGS)
-        maintenance.backfill_song_ids(warehouse.table(SONGPLAYS), *staged)
-    else:
-        maintenance.repair_calendar(warehouse.table(TIME))
+    """Remove repeated keys, mend the calendar, or match unmatched plays against the staged delivery."""
+    REPAIRS[args.fault](_warehouse(args))
 
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite the star tables in key order, merging the small files that appends leave."""
-    warehouse = _warehouse(args)
-    for spec in STAR_TABLES:
-        maintenance.rewrite_sorted(warehouse.table(spec))
+    for table in map(_warehouse(args).table, STAR_TABLES):
+        if table.has_files:
+            maintenance.rewrite_sorted(table)
+
+
+def list_unused(args: argparse.Namespace) -> None:
+    """Print the data folders that no recent version of a table reads. Nothing is deleted."""
+    for folder in _warehouse(args).unused_folders(args.keep):
+        print(folder)
 
 
 def export_plays(args: argparse.Namespace) -> None:
@@ -89,12 +130,13 @@ def query(args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables of a warehouse."""
     warehouse = _warehouse(args)
     warehouse.register_views()
+    live.register_current_views(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
 def run(args: argparse.Namespace) -> None:
     """Run a named job on a dataset folder."""
-    _deliver(JOBS[args.job](build_session(args.master), args.dataset), args.output)
+    _deliver(JOBS[args.job](_session(args), args.dataset), args.output)
 
 
 def list_jobs(args: argparse.Namespace) -> None:
@@ -104,16 +146,24 @@ def list_jobs(args: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(arguments)
-    return args.command(args) or 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
+    try:
+        return args.command(args) or 0
+    except (ConstraintError, ConcurrentWriteError) as refusal:
+        logger.error("%s", refusal)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="for Spark")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *positionals: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *positionals: str) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for positional in positionals:
@@ -122,23 +172,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create", create, "warehouse")
     add("reset", reset, "warehouse")
+
     loading = add("load", load_delivery, "warehouse", "logs", "songs")
     loading.add_argument("--json-paths", help='a file {"jsonpaths": [...]} with a path for each staged log column')
-    for flag, purpose in {
-        "--strict": "fail on a record that cannot be loaded, instead of quarantining it",
-        "--all-pages": "load events of every page as plays",
-        "--time-from-log": "fill the time table from the log instead of the fact",
-        "--all-versions": "store every distinct version of a new song or artist",
-        "--null-ids": f"store null instead of '{UNMATCHED}' for plays that match no song",
-        "--whole-song-files": "read each song file as one document, which may span lines",
-    }.items():
+    for flag, purpose in LOAD_FLAGS.items():
         loading.add_argument(flag, action="store_true", help=purpose)
+
+    streaming = add("stream", stream, "warehouse", "logs", "progress")
+    streaming.add_argument("name", choices=live.STREAMS)
+    streaming.add_argument("--songs", help="the folder where song documents land, for late-matches")
+    streaming.add_argument("--every", help='keep running, with a micro-batch at an interval such as "5 minutes"')
+
     add("check", check, "warehouse")
-    add("repair", repair, "warehouse").add_argument("fault", choices=["repeats", "song-ids", "calendar"])
+    add("repair", repair, "warehouse").add_argument("fault", choices=REPAIRS)
     add("compact", compact, "warehouse")
+    listing = add("unused", list_unused, "warehouse")
+    listing.add_argument("--keep", type=int, default=2, help="how many versions of each table count as recent")
     add("export", export_plays, "warehouse")
-    querying = add("sql", query, "warehouse", "statement")
-    running = add("run", run)
+
+    querying, running = add("sql", query, "warehouse", "statement"), add("run", run)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("dataset")
     for own in (querying, running):
@@ -147,8 +199,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(args.conf))
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(args.master), args.warehouse)
+    return Warehouse(_session(args), args.warehouse)
 
 
 def _log_source(paths_file: str | None) -> JsonSource:

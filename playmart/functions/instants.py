@@ -27,11 +27,6 @@ def instant(epoch_ms: str) -> Column:
     )
 
 
-def instant_literal(epoch_ms: int) -> str:
-    """SQL for a constant timestamp."""
-    return f"timestampadd(MILLISECOND, {epoch_ms}L, {_EPOCH})"
-
-
 def epoch_micros(timestamp: str) -> Column:
     """Microseconds from the epoch to a timestamp."""
     return F.expr(f"({timestamp} - {_EPOCH}) div INTERVAL '0.000001' SECOND")

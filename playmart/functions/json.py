@@ -1,22 +1,26 @@
 """Strict JSON parsing and typing.
 
-Spark's parsers stop after the first complete value, so they accept ``{"a": 1} junk``. Here a record
-is parsed as an element of an array, sealed by neighbours that hold the record's own checksum. The seals
-are found in their places only if the record was exactly one JSON value, so one parse settles validity too.
+Spark's parsers stop after the first complete value, so they accept ``{"a": 1} junk``. Here one more key is put
+in before a record's last brace. The parser finds that key at the top level only if the brace closes the object
+that the record starts with, so the one parse that reads the values also settles whether the record is valid.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playmart.functions.text import blank_as_null
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# The added key. It is drawn anew in each process, so that no record can bring it along.
+END_KEY = f"end_{uuid.uuid4().hex[:16]}"
+_ERROR_FIELD = "_parse_error"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR_FIELD}
+_PADDED_END = r"r'\}[ \t\r\n]+\z'"
 
 # The grammar of JSON numbers, and of those among them that are written as whole numbers.
 _WHOLE_NUMBER = "-?(?:0|[1-9][0-9]*)"
@@ -24,42 +28,31 @@ _NUMBER = _WHOLE_NUMBER + "(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _GRAMMARS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _NUMBER}
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def parse_keys(record: str, keys: Sequence[str]) -> Column:
+    """A struct with the text under each top-level key. It means nothing unless :func:`keys_are_valid` holds."""
+    schema = StructType([StructField(key, StringType()) for key in (*keys, END_KEY, _ERROR_FIELD)])
+    return F.from_json(_with_end_key(record), schema, _STRICT)
 
 
-def object_fields(record: str, keys: Sequence[str]) -> Column:
-    """A struct with the text under each top-level key; null unless the record is one JSON object."""
-    fields = StructType([StructField(key, StringType()) for key in keys])
-    schema = StructType().add("values", ArrayType(fields)).add("error", StringType())
-    checksum = F.expr(f"string(xxhash64({record}))")
-    seal = F.concat(F.lit(f"{{{json.dumps(keys[0])}:"), checksum, F.lit("}"))
-    envelope = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, record, seal), F.lit("]}"))
+def keys_are_valid(parsed: str) -> str:
+    """SQL that tests whether the record behind a result of :func:`parse_keys` is exactly one JSON object."""
+    return f"({parsed}.{END_KEY} IS NOT NULL AND {parsed}.{_ERROR_FIELD} IS NULL)"
 
-    def between_seals(parsed: Column) -> Column:
-        values = parsed["values"]
-        sealed = (F.size(values) == 3) & (values[0][keys[0]] == checksum) & (values[2][keys[0]] == checksum)
-        return F.when(parsed["error"].isNull() & sealed, values[1])
 
-    return _let(F.from_json(envelope, schema, _STRICT), between_seals)
+def parse_document(record: str) -> Column:
+    """The record as a variant, with all its nesting and :data:`END_KEY`. See :func:`document_is_valid`."""
+    return F.try_parse_json(_with_end_key(record))
 
 
-def object_variant(record: str) -> Column:
-    """The record as a variant, with all its keys and nesting; null unless it is one JSON object."""
+def document_is_valid(document: str) -> str:
+    """SQL that tests whether the record behind a result of :func:`parse_document` is exactly one JSON object."""
+    return f"(try_variant_get({document}, '$.{END_KEY}', 'int') IS NOT NULL)"
 
-    def before_seal(parsed: Column) -> Column:
-        sealed = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(record)
-        return F.when(sealed, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    envelope = F.expr(f"concat('[', {record}, ',', xxhash64({record}), ']')")
-    return F.when(F.col(record).rlike(r"\A\s*[{]"), _let(F.try_parse_json(envelope), before_seal))
-
-
-def json_type(variant: str) -> str:
-    """SQL for the JSON type of a variant: string, number, boolean, null, array or object."""
+def json_type(variant_schema: str) -> str:
+    """SQL for the JSON type behind a result of ``schema_of_variant``."""
     return f"""
-        CASE substring_index(schema_of_variant({variant}), '<', 1)
+        CASE substring_index({variant_schema}, '<', 1)
             WHEN 'STRING' THEN 'string'
             WHEN 'VOID' THEN 'null'
             WHEN 'BOOLEAN' THEN 'boolean'
@@ -81,3 +74,15 @@ def typed(text: str, kind: str) -> str:
     if kind == "double":
         fits += f" AND abs({number}) < double('inf')"
     return f"if({fits}, {number}, NULL)"
+
+
+def _with_end_key(record: str) -> Column:
+    """The record with one more key; null if it doesn't end in a brace. Cutting off a byte is the fast, usual case."""
+    unclosed = f"""
+        CASE
+            WHEN endswith({record}, '}}') THEN string(substring(binary({record}), 1, octet_length({record}) - 1))
+            WHEN {record} RLIKE {_PADDED_END} THEN regexp_replace({record}, {_PADDED_END}, '')
+        END"""
+    # An object without a quotation mark has no keys, so the added one takes no comma.
+    comma = f"""if(contains({record}, '"'), ',', '')"""
+    return F.expr(f"""concat({unclosed}, {comma}, '"{END_KEY}":0}}')""")

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _ASCII_SPACE = r"' \t\n\u000B\u000C\r'"
 
 
+def quoted(value: str) -> str:
+    """A SQL literal for any text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_blank(text: str) -> str:
     """SQL that tests whether text is empty or only ASCII white space.
 

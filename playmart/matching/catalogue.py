@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import TRACK
+from playmart.matching.credits import artist_names, many_named
 from playmart.model import SONG_KEYS, UNMATCHED
 from playmart.operators.constraints import drop_null_keys
 from playmart.operators.joins import lookup
@@ -25,11 +26,6 @@ def candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return lookup(songs, artists.select("artist_id", "name"), ["artist_id"], "inner")
 
 
-def artist_names(artists: DataFrame) -> DataFrame:
-    """The distinct (artist_id, name) pairs."""
-    return artists.where("name IS NOT NULL").select("artist_id", "name").distinct()
-
-
 def record_tracks(records: DataFrame) -> DataFrame:
     """The (song, artist, length, song_id, artist_id) of each staged song record or catalogue entry with both ids."""
     track = ("title AS song", "artist_name AS artist", "duration AS length")
@@ -38,8 +34,7 @@ def record_tracks(records: DataFrame) -> DataFrame:
 
 def build_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per (title, artist_name, duration) with its ids; ``id_pairs`` above 1 marks an ambiguous one."""
-    complete = songs.where("title IS NOT NULL AND duration IS NOT NULL")
-    versions = complete.select("song_id", "artist_id", "title", "duration").distinct()
+    versions = drop_null_keys(songs, ["title", "duration"]).select(*SONG_KEYS, "title", "duration").distinct()
     entries = candidates(versions, artist_names(artists)).groupBy("title", "name", "duration")
     return entries.agg(smallest_ids(), F.expr("count(*) AS id_pairs")).selectExpr(
         "title", "name AS artist_name", "duration", "ids.*", "id_pairs"
@@ -47,18 +42,23 @@ def build_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def match_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The distinct (song, artist, length) of ``tracks`` that match a song, with song_id and artist_id.
+    """One row of (song, artist, length, song_id, artist_id) for at least each of ``tracks`` that matches a song.
 
-    Title and duration are looked up first and the name is confirmed afterwards. Starting from the
-    catalogue would pair every song of an artist with each of their names, and a catch-all artist id
-    can have very many of both.
+    Songs are listed under each name of their artist. A catch-all artist id can have very many songs and very
+    many names, so for such an id the search runs the other way, from the tracks that carry one of its names.
     """
-    recordings = songs.groupBy("title", "duration", "artist_id").agg(F.expr("min(song_id) AS song_id"))
-    recordings = recordings.withColumnsRenamed({"title": "song", "duration": "length"})
     names = artist_names(artists).withColumnRenamed("name", "artist")
-    found = lookup(tracks.select(*TRACK).distinct(), recordings, ["song", "length"], "inner")
-    confirmed = lookup(found, names, ["artist_id", "artist"], "left_semi")
-    return confirmed.groupBy(*TRACK).agg(smallest_ids()).selectExpr(*TRACK, "ids.*")
+    recordings = drop_null_keys(songs.selectExpr("title AS song", "duration AS length", *SONG_KEYS), ["song", "length"])
+    catch_alls = many_named(names)
+    if catch_alls.isEmpty():
+        entries = lookup(recordings, names, ["artist_id"], "inner")
+    else:
+        few_names, many_names = (lookup(names, catch_alls, ["artist_id"], how) for how in ("left_anti", "left_semi"))
+        listed = lookup(recordings, few_names, ["artist_id"], "inner")
+        sought = lookup(tracks.select(*TRACK).distinct(), many_names, ["artist"], "inner")
+        lowest = recordings.groupBy("artist_id", "song", "length").agg(F.expr("min(song_id) AS song_id"))
+        entries = listed.unionByName(lookup(sought, lowest, ["artist_id", "song", "length"], "inner"))
+    return entries.groupBy(*TRACK).agg(smallest_ids()).selectExpr(*TRACK, "ids.*")
 
 
 def with_song_ids(plays: DataFrame, matches: DataFrame, unmatched: str | None = UNMATCHED) -> DataFrame:

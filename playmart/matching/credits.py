@@ -1,4 +1,4 @@
-"""A join key between the artist name of a track and the artist id of a song.
+"""Getting from the artist name of a track to the artist id of a song without multiplying rows.
 
 Listing each song under each name of its artist explodes for an id with very many names. Listing each track
 under each id of its name explodes for a name with very many ids. A *credit* takes the harmless side for each
@@ -16,14 +16,24 @@ from playmart.runtime import materialize
 FEW_NAMES = 8
 
 
+def artist_names(artists: DataFrame) -> DataFrame:
+    """The distinct (artist_id, name) pairs."""
+    return artists.where("name IS NOT NULL").select("artist_id", "name").distinct()
+
+
+def many_named(names: DataFrame) -> DataFrame:
+    """The artist ids that have more than a few of the given distinct names, with the number of their ``names``."""
+    return names.groupBy("artist_id").agg(F.expr("count(*) AS names")).where(f"names > {FEW_NAMES}")
+
+
 class Credits:
     """A track and a song share a credit exactly if the song's artist has the track's name."""
 
-    def __init__(self, names: DataFrame):
-        """``names`` holds distinct (artist_id, name) pairs."""
-        many_named = names.groupBy("artist_id").agg(F.expr("count(*) AS names")).where(f"names > {FEW_NAMES}")
+    def __init__(self, artists: DataFrame):
+        names = artist_names(artists)
         credit = "if(names IS NULL, 'name:' || name, 'id:' || artist_id) AS credit"
-        self._credits = materialize(lookup(names, many_named, ["artist_id"]).selectExpr("artist_id", "name", credit))
+        counted = lookup(names, many_named(names), ["artist_id"])
+        self._credits = materialize(counted.selectExpr("artist_id", "name", credit))
 
     def of_songs(self, songs: DataFrame) -> DataFrame:
         """A row for each song and ``credit`` of its ``artist_id``."""

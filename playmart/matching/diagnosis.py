@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.events import TRACK
 from playmart.functions.text import concat_key
-from playmart.matching.catalogue import artist_names, record_tracks, smallest_ids
+from playmart.matching.catalogue import record_tracks, smallest_ids
 from playmart.matching.credits import Credits
 from playmart.model import SONG_KEYS, UNMATCHED
 from playmart.operators.joins import lookup
@@ -22,7 +22,7 @@ def diagnose_misses(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> D
     per_listener = plays.groupBy(*TRACK, "userid").agg(F.expr("count(DISTINCT ts) AS plays"))
     tracks = per_listener.groupBy(*TRACK).agg(F.expr("sum(plays) AS plays"), F.expr("count(*) AS listeners"))
 
-    credits = Credits(artist_names(artists))
+    credits = Credits(artists)
     recordings = credits.of_songs(songs).selectExpr("credit", "title AS song", "duration AS length")
     titles = recordings.selectExpr("credit", "song", "true AS title_found").distinct()
     lengths = recordings.selectExpr("*", "true AS length_found").distinct()

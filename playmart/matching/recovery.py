@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from playmart.events import TRACK
 from playmart.functions.text import normal_form
-from playmart.matching.catalogue import artist_names, smallest_ids, unmatched_tracks
+from playmart.matching.catalogue import smallest_ids, unmatched_tracks
 from playmart.matching.credits import Credits
 from playmart.operators.constraints import drop_null_keys
 from playmart.operators.fuzzy import nearby_bands, nearest_neighbours, own_band, within_edits
-from playmart.runtime import materialize
+from playmart.runtime import materialize, together
 
 TOLERANCE_SECONDS = 1.0
 MAX_EDITS = 2
@@ -24,8 +24,11 @@ def match_tolerantly(
 
     Each comes with the ids of the song nearest in duration, and with its number of ``log_rows``.
     """
-    credits = Credits(artist_names(artists.withColumn("name", normal_form("name"))))
-    tracks = _missed_tracks(plays, songs, artists)
+    credits, tracks = together(
+        plays.sparkSession,
+        lambda: Credits(artists.withColumn("name", normal_form("name"))),
+        lambda: _missed_tracks(plays, songs, artists),
+    )
     probes = credits.of_tracks(tracks.withColumns({"name": normal_form("artist"), "title": normal_form("song")}))
     targets = credits.of_songs(_complete(songs).withColumn("title", normal_form("title"))).selectExpr(
         "credit", "title", "duration AS length", "struct(song_id, artist_id) AS payload"
@@ -46,8 +49,10 @@ def match_misspelt_titles(
 
     Each comes with the ``edits``, ids and title of the closest such song.
     """
-    credits = Credits(artist_names(artists))
-    probes = credits.of_tracks(_missed_tracks(plays, songs, artists).selectExpr(*TRACK, "artist AS name"))
+    credits, tracks = together(
+        plays.sparkSession, lambda: Credits(artists), lambda: _missed_tracks(plays, songs, artists)
+    )
+    probes = credits.of_tracks(tracks.selectExpr(*TRACK, "artist AS name"))
     targets = credits.of_songs(_complete(songs)).groupBy("credit", "title", "duration").agg(smallest_ids())
     pairs = within_edits(
         probes.withColumn("band", own_band("length", tolerance)),

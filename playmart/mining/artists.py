@@ -19,13 +19,16 @@ def co_listened_artists(songplays: DataFrame, size: int = 10) -> DataFrame:
     return partners.toDF("artist_id", "other_artist_id", "place", "shared_sessions", "jaccard")
 
 
+def artist_changes(songplays: DataFrame) -> DataFrame:
+    """How often a session's matched plays go from one artist to another, as (source, target, weight) edges."""
+    changes = consecutive_plays(matched(songplays, "artist_id"), "artist_id").where("previous <> artist_id")
+    return changes.groupBy("previous", "artist_id").count().toDF("source", "target", "weight")
+
+
 def flow_rank(songplays: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each artist's PageRank, where every change from one artist to another within a session is a link."""
-    plays = matched(songplays, "artist_id")
-    changes = consecutive_plays(plays, "artist_id").where("previous <> artist_id")
-    edges = materialize(changes.groupBy("previous", "artist_id").count().toDF("source", "target", "weight"))
-    nodes = plays.selectExpr("artist_id AS node").distinct()
-    return pagerank(nodes, edges, iterations, damping).toDF("artist_id", "score")
+    nodes = matched(songplays, "artist_id").selectExpr("artist_id AS node").distinct()
+    return pagerank(nodes, materialize(artist_changes(songplays)), iterations, damping).toDF("artist_id", "score")
 
 
 def identity_groups(names: DataFrame) -> DataFrame:
@@ -49,14 +52,14 @@ def identity_groups(names: DataFrame) -> DataFrame:
 def scenes(songplays: DataFrame) -> DataFrame:
     """Divide all played artists into communities whose members are heard together in sessions.
 
-    Each artist is linked to their closest partners, weighted by shared sessions. Communities maximise
-    modularity, which discounts the links that popularity alone explains, so a hit heard everywhere doesn't
-    pull all scenes into one. ``community_id`` is the id of the community's most played artist. An artist
-    who is never heard with another is a community of one.
+    Two artists are linked each time one follows the other, so every play counts and a long session adds no
+    more links than it has plays. Communities maximise modularity, which discounts the links that popularity
+    alone explains, so a hit heard everywhere doesn't pull all scenes into one. ``community_id`` is the id of
+    the community's most played artist. An artist who is never heard with another is a community of one.
     """
-    partners = co_listened_artists(songplays)
-    both_ways = "stack(2, artist_id, other_artist_id, other_artist_id, artist_id) AS (source, target)"
-    found = communities(partners.selectExpr(both_ways, "shared_sessions AS weight").distinct())
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    links = artist_changes(songplays).selectExpr(both_ways, "weight")
+    found = communities(links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
 
     artists = matched(songplays, "artist_id").groupBy("artist_id").agg(F.expr("count(*) AS plays"))
     placed = materialize(artists.join(found.toDF("artist_id", "community"), "artist_id", "left"))

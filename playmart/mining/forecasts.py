@@ -117,8 +117,8 @@ def behaviour(logs: DataFrame, cutoff: datetime, shifts: Sequence[int]) -> DataF
         "ends_free": f"NOT max(last_ts) {past} <=> max(last_other_ts) {past}",
         **{f"later_{count}": f"coalesce(sum({count}) {future}, 0)" for count in ["events", "upgrades"]},
     }
-    described = in_reach.groupBy("user_id", "shift").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    return described.where("active_days > 0")
+    aggregates = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
+    return in_reach.groupBy("user_id", "shift").agg(*aggregates).where("active_days > 0")
 
 
 def score_listeners(logs: DataFrame, forecast: Forecast, cutoff: datetime) -> DataFrame:
@@ -128,10 +128,9 @@ def score_listeners(logs: DataFrame, forecast: Forecast, cutoff: datetime) -> Da
     only one outcome there is nothing to tell listeners apart by, and all get its smoothed rate.
     """
     examples = behaviour(logs, cutoff, [0, *forecast.training_shifts]).where(forecast.audience)
+    label, features = f"double({forecast.outcome}) AS label", f"array({', '.join(forecast.features)}) AS features"
     examples, seen = materialize_measuring(
-        examples.selectExpr(
-            "user_id", "shift", f"double({forecast.outcome}) AS label", f"array({', '.join(forecast.features)}) AS features"
-        ),
+        examples.selectExpr("user_id", "shift", label, features),
         "struct(count_if(shift > 0) AS examples, count_if(shift > 0 AND label = 1) AS positives)",
     )
     examples = examples.withColumn("features", array_to_vector("features"))

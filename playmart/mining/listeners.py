@@ -31,7 +31,7 @@ def similar_listeners(songplays: DataFrame, min_jaccard: Fraction = Fraction(1,
 
 
 def habit_segments(songplays: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each listener's habits, and their ``segment`` from k-means on them. Shares have one scale, so none is rescaled."""
+    """Each listener's habits, and their ``segment`` from k-means on them. Shares need no rescaling."""
     shares = [F.expr(f"avg(int({condition})) AS {habit}") for habit, condition in HABITS.items()]
     habits, listeners = materialize_measuring(songplays.groupBy("user_id").agg(*shares), "count(*)")
     if not listeners:

@@ -6,8 +6,9 @@ everybody plays it. A song's score is
     the artist's share of the listener's plays * the song's share of the artist's audience
     + the song's share of the whole audience.
 
-No listener is scored against the whole catalogue. The candidates are the leading songs of the artists they
-play, and as many of the most popular songs as it takes to fill their list.
+No listener is scored against the whole catalogue, and yet each gets exactly their best songs. Both shares of a
+song fall with its place in a chart by listeners, be it its artist's chart or the overall one. So a listener's
+best unheard songs are among the first unheard ones of the overall chart and of the charts of their artists.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from playmart.events import known_id, matched
 from playmart.model import TableSpec
-from playmart.operators.joins import lookup
+from playmart.operators.joins import join_nulls_equal, lookup
 from playmart.operators.ranking import number_rows, top_per_group
+from playmart.operators.sequences import with_position
 from playmart.runtime import materialize, materialize_measuring
 
 RECOMMENDATIONS = TableSpec(
@@ -27,45 +29,59 @@ RECOMMENDATIONS = TableSpec(
     key=("user_id", "place"),
 )
 
-# Liking an artist speaks for this many of their songs, those with the most listeners.
-LEADING_SONGS = 20
 # Added to denominators, so that a share which rests on one or two plays counts for less.
 SMOOTHING = 2
+# A chart is divided among tasks in stretches of this many places.
+STRETCH = 10_000
 
 
 def recommend_songs(songplays: DataFrame, size: int = 10) -> DataFrame:
     """For each listener of ``songplays``, ``size`` of its songs that they haven't played; all such, if fewer."""
     plays = matched(songplays, "song_id")
-    heard, audience = materialize_measuring(plays.groupBy("user_id", "song_id").agg(F.expr("count(*) AS plays")), "count(*)")
-    credits = plays.select("song_id", "artist_id").distinct().groupBy("song_id")
-    songs = heard.groupBy("song_id").agg(F.expr("count(*) AS listeners"))
-    songs = songs.join(credits.agg(F.expr(f"min({known_id('artist_id')}) AS artist_id")), "song_id")
-    songs = number_rows(songs, [F.desc("listeners"), "song_id"], "rank")
-    songs = materialize(songs.selectExpr("*", f"listeners / {max(audience, 1)}D AS popularity"))
-
-    totals = heard.groupBy("user_id").agg(F.expr("sum(plays) AS user_plays"), F.expr("count(*) AS user_songs"))
-    described = lookup(lookup(heard, songs.select("song_id", "artist_id", "rank"), ["song_id"]), totals, ["user_id"])
-    candidates = _through_artists(described, songs).union(_through_popularity(described, totals, songs, size))
-    scored = candidates.groupBy("user_id", "song_id").agg(F.expr("max(score) AS score"))
+    heard = plays.groupBy("user_id", "song_id").agg(F.expr("count(*) AS plays"))
+    heard, whole_audience = materialize_measuring(heard, "count(*)")
+    songs = _ranked_songs(plays, heard).selectExpr("*", f"listeners / {max(whole_audience, 1)}D AS popularity")
+    charts = materialize(_charts(songs))
+
+    places = _leading_places(_interests(heard, charts), size)
+    candidates = join_nulls_equal(places, charts, ["chart", "position"], "inner")
+    scored = candidates.groupBy("user_id", "song_id").agg(F.expr("max(liking * share + popularity) AS score"))
     unheard = scored.join(heard, ["user_id", "song_id"], "left_anti")
     return top_per_group(unheard, ["user_id"], [F.desc("score"), "song_id"], size).select(*RECOMMENDATIONS.columns)
 
 
-def _through_artists(heard: DataFrame, songs: DataFrame) -> DataFrame:
-    liking = heard.groupBy("user_id", "artist_id").agg(F.expr(f"sum(plays) / (max(user_plays) + {SMOOTHING}) AS liking"))
-    audiences = songs.groupBy("artist_id").agg(F.expr(f"sum(listeners) + {SMOOTHING} AS audience"))
-    leading = top_per_group(songs, ["artist_id"], ["rank"], LEADING_SONGS).join(audiences, "artist_id")
-    pairs = lookup(liking, leading, ["artist_id"], "inner")
-    return pairs.selectExpr("user_id", "song_id", "liking * listeners / audience + popularity AS score")
-
-
-def _through_popularity(heard: DataFrame, users: DataFrame, songs: DataFrame, size: int) -> DataFrame:
-    """Candidates that include each listener's ``size`` most popular unheard songs.
-
-    Those lie within the first ``user_songs + size`` ranks, each at most ``size`` ranks after the top of the
-    chart or after a heard song. So heard songs propose their followers, and no row has to list the ranks
-    for a listener who has heard nearly everything.
-    """
-    anchors = heard.where(f"rank < user_songs + {size}").select("user_id", "rank").union(users.selectExpr("user_id", "0"))
-    ranks = anchors.selectExpr("user_id", f"explode(sequence(rank + 1, rank + {size})) AS rank")
-    return lookup(ranks, songs, ["rank"], "inner").selectExpr("user_id", "song_id", "popularity AS score")
+def _ranked_songs(plays: DataFrame, heard: DataFrame) -> DataFrame:
+    """Each song with its artist, its number of listeners and its overall ``rank`` by them."""
+    credits = plays.select("song_id", "artist_id").distinct()
+    artists = credits.groupBy("song_id").agg(F.expr(f"min({known_id('artist_id')}) AS artist_id"))
+    songs = heard.groupBy("song_id").agg(F.expr("count(*) AS listeners")).join(artists, "song_id")
+    return number_rows(songs.orderBy(F.desc("listeners"), "song_id"), "rank")
+
+
+def _charts(songs: DataFrame) -> DataFrame:
+    """Each song's ``position`` in its artist's ``chart``, and in the overall one, which is the null chart."""
+    credited = songs.where("artist_id IS NOT NULL")
+    audiences = credited.groupBy("artist_id").agg(F.expr(f"sum(listeners) + {SMOOTHING} AS audience"))
+    placed = with_position(credited, ["artist_id"], ["rank"], F.expr(f"rank div {STRETCH}"))
+    by_artist = lookup(placed, audiences, ["artist_id"]).selectExpr(
+        "artist_id AS chart", "position", "song_id", "listeners / audience AS share", "popularity"
+    )
+    return by_artist.union(songs.selectExpr("NULL", "rank", "song_id", "0D", "popularity"))
+
+
+def _interests(heard: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each listener and each chart that they have heard ``songs`` of, the ``liking`` for its artist."""
+    totals = heard.groupBy("user_id").agg(F.expr("sum(plays) AS all_plays"), F.expr("count(*) AS all_songs"))
+    credited = lookup(heard, charts.where("chart IS NOT NULL").select("song_id", "chart"), ["song_id"], "inner")
+    artists = credited.groupBy("user_id", "chart").agg(F.expr("sum(plays) AS plays"), F.expr("count(*) AS songs"))
+    liked = lookup(artists, totals, ["user_id"]).selectExpr(
+        "user_id", "chart", "songs", f"plays / (all_plays + {SMOOTHING}) AS liking"
+    )
+    return liked.union(totals.selectExpr("user_id", "NULL", "all_songs", "0D"))
+
+
+def _leading_places(interests: DataFrame, size: int) -> DataFrame:
+    """A row for each ``position`` of a chart, as far down as it takes to be sure of ``size`` unheard songs."""
+    stretches = interests.selectExpr("*", f"explode(sequence(1L, songs + {size}, {STRETCH}L)) AS top").hint("rebalance")
+    positions = f"sequence(top, least(top + {STRETCH - 1}, songs + {size}))"
+    return stretches.selectExpr("user_id", "chart", "liking", f"explode({positions}) AS position")

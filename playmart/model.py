@@ -16,16 +16,23 @@ TEXT_BYTES = {"gender": 1, "level": 4}
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their Spark SQL types, and its declared keys.
+    """How a table is declared.
 
-    ``key`` is the primary key and the order in which loads store rows. Parquet enforces neither
-    it nor ``unique``; the checks in :mod:`playmart.quality` report where they are broken.
+    name: its folder in the warehouse.
+    types: its columns with their Spark SQL types.
+    key: the primary key, and the order in which loads store rows.
+    unique: other columns whose values no two rows should share.
+    timed_by: the timestamp or epoch milliseconds by which readers ask for a part of its history.
+    partition_by: the columns whose values get a folder each.
+
+    Parquet enforces no key; the checks in :mod:`playmart.quality` report where one is broken.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
+    timed_by: str | None = None
     partition_by: tuple[str, ...] = ()
 
     @property
@@ -36,9 +43,10 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    def part(self, name: str, *columns: str) -> TableSpec:
-        """Another table with some of this one's columns."""
-        return TableSpec(name, {column: self.types[column] for column in columns})
+    def combinations(self, name: str, *columns: str) -> TableSpec:
+        """Another table, for the distinct combinations of values in some of this one's columns."""
+        types = {column: self.types[column] for column in columns}
+        return TableSpec(name, types, key=columns, timed_by=self.timed_by if self.timed_by in columns else None)
 
 
 STAGING_LOGS = TableSpec(
@@ -63,6 +71,7 @@ STAGING_LOGS = TableSpec(
         "useragent": "string",
         "userid": "bigint",
     },
+    timed_by="ts",
 )
 
 STAGING_SONGS = TableSpec(
@@ -96,6 +105,7 @@ SONGPLAYS = TableSpec(
     },
     key=("songplay_id",),
     unique=("start_time", "user_id", "session_id"),
+    timed_by="start_time",
 )
 
 USERS = TableSpec(
@@ -128,6 +138,7 @@ TIME = TableSpec(
         "weekday": "int",
     },
     key=("start_time",),
+    timed_by="start_time",
 )
 
 # Each listener's latest play over all loads so far, so that a late delivery cannot bring back an old level.

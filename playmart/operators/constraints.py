@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import join_nulls_equal
+from playmart.runtime import materialize
+
 
 class ConstraintError(ValueError):
     """Raised in strict mode, before anything is committed, when a row cannot be loaded."""
@@ -27,6 +30,7 @@ class Rule:
 
 
 def not_null(*columns: str) -> list[Rule]:
+    """Columns that must have a value. Empty text is one."""
     return [Rule(column, "null", f"{column} IS NULL") for column in columns]
 
 
@@ -55,6 +59,7 @@ def broken_rules(rules: Sequence[Rule]) -> str:
 
 
 def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break no rule."""
     return rows.where(f"NOT {breaks_any(rules)}")
 
 
@@ -76,7 +81,16 @@ def require_none(offenders: DataFrame, problem: str) -> None:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key that several rows hold, with the number of those rows and of distinct ones among them."""
-    versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    counts = versions.groupBy(*key).agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS versions"))
-    return counts.where("copies > 1")
+    """Each key that several rows hold. Only the key columns are read and shuffled.
+
+    The result is written out, so that a join with it needs no shuffle where repeats are as rare as they should be.
+    """
+    counts = rows.groupBy(*key).agg(F.expr("count(*) AS _copies"))
+    return materialize(counts.where("_copies > 1").select(*key))
+
+
+def count_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key that several rows hold, with the number of those ``copies`` and of distinct ``versions`` among them."""
+    repeats = join_nulls_equal(rows, repeated_keys(rows, key), key, "left_semi")
+    versions = repeats.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    return versions.groupBy(*key).agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS versions"))

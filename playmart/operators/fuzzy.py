@@ -38,7 +38,7 @@ def nearest_neighbours(
     along = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)}, _band ORDER BY {value})"
     flanked = merged.selectExpr("*", f"array(lag(_target) {along}, lead(_target) {along}) AS _sides")
     pairs = flanked.where("_target IS NULL").selectExpr(*probes.columns, "explode(_sides) AS _side")
-    measured = pairs.selectExpr(*probes.columns, f"abs(_side.{value} - {value}) AS distance", "_side.payload AS payload")
+    measured = pairs.selectExpr(*probes.columns, f"abs(_side.{value} - {value}) AS distance", "_side.payload")
     return measured.where(f"distance <= {tolerance}D")
 
 

@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge tables.
 
-Each iteration is joins and aggregates, so a node with a huge degree is split like any hot key. Its result is
-written to the shared folder, which keeps plans short and lets a lost executor cost one iteration at most.
+Each iteration is joins and aggregates, so a node with a huge degree is split like any hot key. Results are
+written to the shared folder along the way, which keeps plans short and limits what a lost executor can cost.
 """
 
 from __future__ import annotations
@@ -11,36 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import join_nulls_equal, lookup
 from playmart.runtime import materialize, materialize_measuring
 
+# PageRank runs this many iterations as one query, which shuffles or broadcasts the edges once for all of them.
+_ITERATIONS_PER_QUERY = 5
+# The share of the nodes that may change their community in one sweep.
 _MOVING_PERCENT = 60
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The (node, score) after a fixed number of iterations over the (source, target, weight) edges.
 
-    A node's score is what it receives along edges plus a share that is the same for all nodes. Scores add
-    up to 1, so that share is whatever the edges didn't carry. It covers both the random jump and nodes
-    without outgoing edges, and the iterations never have to touch the table of nodes.
+    What a node doesn't pass along its edges is spread evenly: the random jump, or all of its score if it has
+    no edge. That goes through an extra node, the null one, so every iteration is the same join and sum, and
+    none has to wait for a total.
     """
-    nodes, node_count = materialize_measuring(nodes, "count(*)")
-    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    flows = lookup(edges, totals, ["source"]).selectExpr("source AS node", "target", f"{damping}D * weight / total AS flow")
-    flows = materialize(flows)
+    flows = materialize(_with_even_spread(nodes, edges, damping))
+    scores = flows.where("node IS NULL").selectExpr("target AS node", "flow AS score")
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_QUERY == 0:
+            scores = materialize(scores)
+        arriving = join_nulls_equal(flows, scores, ["node"], "inner").groupBy(F.expr("target AS node"))
+        scores = arriving.agg(F.expr("sum(flow * score) AS score"))
+    return scores.where("node IS NOT NULL")
 
-    received = nodes.selectExpr("node", "0D AS received").where("false")
-    carried = 0.0
 
-    def score() -> str:
-        return f"({(1 - (carried or 0.0)) / max(node_count, 1)!r}D + coalesce(received, 0))"
+def _with_even_spread(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The share of its score that a ``node`` gives to a ``target`` in one iteration, as ``flow``.
 
-    for _ in range(iterations):
-        arriving = lookup(flows, received, ["node"]).groupBy(F.expr("target AS node"))
-        received, carried = materialize_measuring(
-            arriving.agg(F.expr(f"sum(flow * {score()}) AS received")), "sum(received)"
-        )
-    return nodes.join(received, "node", "left").selectExpr("node", f"{score()} AS score")
+    The null node holds what the next iteration is to spread. So whoever gives to a target also gives
+    the null node the part of that gift which the target will not pass along an edge.
+    """
+    totals = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS total"))
+    nodes, node_count = materialize_measuring(nodes.join(totals, "node", "left"), "count(*)")
+    weighed = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner")
+    along_edges = weighed.selectExpr("node", "target", f"{damping}D * weight / total AS flow")
+    flows = along_edges.union(nodes.selectExpr("NULL", "node", f"1D / {max(node_count, 1)}"))
+
+    kept_back = nodes.selectExpr("node AS target", f"if(total IS NULL, 1D, 1 - {damping}D) AS kept_back")
+    to_spread = lookup(flows, kept_back, ["target"]).groupBy("node").agg(F.expr("sum(flow * kept_back) AS flow"))
+    return flows.union(to_spread.selectExpr("node", "NULL", "flow"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,6 +93,8 @@ def communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 3)) -
     neighbouring community that raises modularity most. After a level's sweeps, each community becomes one
     node of the next level's graph. A community is named after one of its nodes, or a former one.
     """
+    edges, total = materialize_measuring(edges, "double(sum(weight))")
+    edges = edges.selectExpr("source", "target", f"weight / {total or 1.0!r}D AS weight")
     membership = None
     for sweeps in sweeps_per_level:
         links = materialize(_with_degrees_and_loops(edges))
@@ -101,15 +114,13 @@ def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
 
 
 def _with_degrees_and_loops(edges: DataFrame) -> DataFrame:
-    """Edges with the degree of their source, both as shares of all weight, and a weightless loop on each node.
+    """The edges with the degree of their source, and a weightless loop on each node.
 
     The loop makes a node's own community one of its neighbouring ones.
     """
-    edges, total = materialize_measuring(edges, "double(sum(weight))")
-    shares = edges.selectExpr("source", "target", f"weight / {total or 1.0!r}D AS weight")
-    degrees = shares.groupBy("source").agg(F.expr("sum(weight) AS degree"))
+    degrees = edges.groupBy("source").agg(F.expr("sum(weight) AS degree"))
     loops = degrees.selectExpr("source", "source AS target", "0D AS weight", "degree")
-    return lookup(shares, degrees, ["source"]).union(loops)
+    return lookup(edges, degrees, ["source"]).union(loops)
 
 
 def _moved(links: DataFrame, placed: DataFrame, sweep: int) -> DataFrame:

@@ -1,80 +1,95 @@
-"""Reading only the days of a long history that a new batch touches."""
+"""Reading only the stretches of a long history that a new batch touches."""
 
 from __future__ import annotations
 
+import heapq
+import itertools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.instants import DAY_MS, MAX_EPOCH_MS, instant_literal, period_no
+from playmart.functions.instants import DAY_MS, HOUR_MS, hour_no
 
 MAX_RANGES = 32
+# A shorter gap skips too little to pay for another range, which every row that is read gets compared with.
+SHORTEST_GAP_MS = 6 * HOUR_MS
 # Days are told apart for a century either side of the epoch; instants beyond count as two more, endless days.
 # That bounds what is collected, even from a batch whose clocks have gone wild.
 _OUTERMOST_DAY = 36_525
-_LONGEST_MS = 2**63 - 1
+_LOWEST_MS, _HIGHEST_MS = -(2**63), 2**63 - 1
+
+Range = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class TimeRanges:
-    """A few inclusive ranges of epoch milliseconds.
+    """At most :data:`MAX_RANGES` inclusive ranges of epoch milliseconds.
 
     As a filter they reach the Parquet reader, which skips the row groups outside them. One range from
     the earliest to the latest event would not do: a single late row would stretch it over all history.
     """
 
-    ranges: Sequence[tuple[int, int]]
+    ranges: Sequence[Range]
 
     @classmethod
     def of(cls, rows: DataFrame, epoch_ms: str) -> TimeRanges:
-        """Ranges that cover the whole UTC day of every row."""
-        return cls.of_days(_distinct_days(rows, period_no(epoch_ms, DAY_MS)))
+        """Ranges that cover every row. The first and last instant of each day are collected for that."""
+        day = F.expr(f"greatest(least({epoch_ms} div {DAY_MS}, {_OUTERMOST_DAY}), {-_OUTERMOST_DAY}) AS day")
+        days = rows.where(f"{epoch_ms} IS NOT NULL").groupBy(day).agg(F.min(epoch_ms), F.max(epoch_ms))
+        return cls.covering((first, last) for _, first, last in days.collect())
 
     @classmethod
     def of_timestamps(cls, rows: DataFrame, timestamp: str) -> TimeRanges:
-        """Like :meth:`of`, for a timestamp column."""
-        return cls.of_days(_distinct_days(rows, F.expr(f"unix_date(date({timestamp}))")))
+        """Ranges that cover the whole clock hour of every row."""
+        hours = rows.select((hour_no(timestamp) * HOUR_MS).alias("hour_ms"))
+        return cls.of(hours, "hour_ms").in_whole(HOUR_MS)
 
     @classmethod
-    def of_days(cls, days: Iterable[int]) -> TimeRanges:
-        """Ranges that cover the given days from the epoch, with breaks at the widest gaps between them."""
-        days = sorted(days)
-        gaps = sorted(((later - earlier, earlier, later) for earlier, later in zip(days, days[1:])), reverse=True)
-        breaks = sorted(gap[1:] for gap in gaps[: MAX_RANGES - 1] if gap[0] > 1)
-        firsts = days[:1] + [later for _, later in breaks]
-        lasts = [earlier for earlier, _ in breaks] + days[-1:]
-        starts = [day * DAY_MS if day > -_OUTERMOST_DAY else -_LONGEST_MS - 1 for day in firsts]
-        ends = [(day + 1) * DAY_MS - 1 if day < _OUTERMOST_DAY else _LONGEST_MS for day in lasts]
-        return cls(list(zip(starts, ends)))
+    def covering(cls, spans: Iterable[Range]) -> TimeRanges:
+        """Ranges that cover the given separate spans, and leave out the widest gaps between them."""
+        spans = sorted(spans)
+        if not spans:
+            return cls([])
+        gaps = [(paused, resumed) for (_, paused), (resumed, _) in itertools.pairwise(spans)]
+        long_gaps = [(paused, resumed) for paused, resumed in gaps if resumed - paused >= SHORTEST_GAP_MS]
+        widest = sorted(heapq.nlargest(MAX_RANGES - 1, long_gaps, key=lambda gap: gap[1] - gap[0]))
+        starts = [spans[0][0], *(resumed for _, resumed in widest)]
+        ends = [*(paused for paused, _ in widest), spans[-1][1]]
+        return cls(list(zip(starts, ends, strict=True)))
 
     def widened(self, margin_ms: int) -> TimeRanges:
-        return TimeRanges(
-            [(max(start - margin_ms, -_LONGEST_MS - 1), min(end + margin_ms, _LONGEST_MS)) for start, end in self.ranges]
+        """The ranges with a margin on both sides."""
+        return self._clamped((start - margin_ms, end + margin_ms) for start, end in self.ranges)
+
+    def in_whole(self, period_ms: int) -> TimeRanges:
+        """The ranges stretched to whole periods, such as clock hours."""
+        return self._clamped(
+            (start - start % period_ms, end - end % period_ms + period_ms - 1) for start, end in self.ranges
         )
 
     def hold(self, epoch_ms: str) -> Column:
         """Whether an instant in epoch milliseconds lies in a range."""
         return self.overlap(epoch_ms, epoch_ms)
 
-    def hold_timestamp(self, timestamp: str) -> Column:
-        """Whether a timestamp lies in a range."""
-        return _any(
-            f"{timestamp} >= {instant_literal(max(start, -MAX_EPOCH_MS))}"
-            + (f" AND {timestamp} < {instant_literal(end + 1)}" if end < MAX_EPOCH_MS else "")
-            for start, end in self.ranges
-        )
+    def hold_hour(self, hour: str) -> Column:
+        """Whether the clock hour with this number, counted from the epoch, meets a range."""
+        return _any(f"{hour} >= {start // HOUR_MS} AND {hour} <= {end // HOUR_MS}" for start, end in self.ranges)
 
     def overlap(self, first_ms: str, last_ms: str) -> Column:
         """Whether the span between two instants in epoch milliseconds meets a range."""
         return _any(f"{last_ms} >= {start} AND {first_ms} <= {end}" for start, end in self.ranges)
 
-
-def _distinct_days(rows: DataFrame, day: Column) -> list[int]:
-    days = rows.select(day.alias("day")).where("day IS NOT NULL")
-    bounded = days.selectExpr(f"greatest(least(day, {_OUTERMOST_DAY}), {-_OUTERMOST_DAY})")
-    return [row[0] for row in bounded.distinct().collect()]
+    @classmethod
+    def _clamped(cls, ranges: Iterable[Range]) -> TimeRanges:
+        """Ascending ranges cut to 64 bits, with those that touch or overlap made one."""
+        merged: list[Range] = []
+        for start, end in ranges:
+            if merged and start <= merged[-1][1] + 1:
+                start = merged.pop()[0]
+            merged.append((max(start, _LOWEST_MS), min(end, _HIGHEST_MS)))
+        return cls(merged)
 
 
 def _any(conditions: Iterable[str]) -> Column:

@@ -39,18 +39,22 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     return first_per_key(rows, keys, [F.struct(*columns).desc()])
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows in ``order`` from ``after + 1`` without gaps; the result is sorted by that number.
+def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number the rows in the order they are in, from ``after + 1`` without gaps, and keep that order.
 
-    A window over the whole table would run in one task. Here the rows are sorted into range partitions
-    and checkpointed with their position, which fixes the numbers even if executors are lost. Only one
-    count per partition is collected, to offset the positions. ``order`` should go on past its leading
-    column, so that rows which tie on that column can be divided among partitions.
+    ``row_number()`` over a whole table would run in one task. Here the rows are checkpointed with their
+    position in their partition, which fixes the numbers even if executors are lost. Only one count per
+    partition is collected, to offset the positions.
+
+    To number by a column, pass ``rows.orderBy(...)``. Let that order go on past its leading column, so that
+    Spark can divide the rows that tie on it among partitions.
     """
     partition = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    slots = checkpoint(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    sizes = dict(slots.groupBy(F.expr(partition)).count().collect())
-    firsts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_numbers = f"CAST(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)"
-    number = f"{first_numbers}[{partition}] + (_slot & {(1 << _POSITION_BITS) - 1})"
-    return slots.selectExpr(f"{number} AS {name}", "* EXCEPT (_slot)")
+    position = f"(_slot & {(1 << _POSITION_BITS) - 1})"
+    slots = checkpoint(rows.withColumn("_slot", F.monotonically_increasing_id()))
+    counted = dict(slots.groupBy(F.expr(partition)).count().collect())
+    sizes = [counted.get(index, 0) for index in range(max(counted, default=0))]
+    # As one text, the first numbers of a hundred thousand partitions are still a single node in the plan.
+    listed = ",".join(map(str, itertools.accumulate(sizes, initial=after + 1)))
+    first_numbers = f"CAST(split('{listed}', ',') AS array<bigint>)"
+    return slots.selectExpr(f"{first_numbers}[{partition}] + {position} AS {name}", "* EXCEPT (_slot)")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import period_no
+from playmart.runtime import materialize
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column, value: str) -> DataFrame:
@@ -47,27 +48,10 @@ def periods(rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column,
     Besides keys and value it has ``period_no`` from 1, the number of rows as ``size``, the first row's
     order as ``start``, and ``next_start``, which is null for the last period.
     """
-    inside = Window.partitionBy(*keys, "_slice").orderBy(order)
-    runs = (
-        rows.withColumn("_slice", slice_by)
-        .withColumn("_changes", ~F.lag(F.struct(value)).over(inside).eqNullSafe(F.struct(value)))
-        .withColumn("_run", F.count_if("_changes").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_slice", "_run", value)
-        .agg(F.expr(f"min({order}) AS start"), F.expr("count(*) AS size"))
-    )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    offsets = (
-        runs.groupBy(*keys, "_slice")
-        .agg(
-            F.expr("count(*) AS _runs"),
-            F.expr(f"min_by(struct({value}), _run) AS _opening"),
-            F.expr(f"max_by(struct({value}), _run) AS _closing"),
-        )
-        .withColumn("_continues", F.lag("_closing").over(across).eqNullSafe(F.col("_opening")))
-        .select(*keys, "_slice", (F.expr("sum(_runs - int(_continues))").over(across) - F.col("_runs")).alias("_offset"))
-    )
+    runs = materialize(_runs_in_slices(rows.withColumn("_slice", slice_by), keys, order, value))
+    numbered = runs.join(_periods_before_slices(runs, keys, value), [*keys, "_slice"])
     # Each run reports to its own period, and tells the period before when it starts.
-    reports = runs.join(offsets, [*keys, "_slice"]).selectExpr("*", "explode(array(true, false)) AS _own")
+    reports = numbered.selectExpr("*", "explode(array(true, false)) AS _own")
     return (
         reports.groupBy(*keys, F.expr("int(_offset + _run - int(NOT _own)) AS period_no"))
         .agg(
@@ -80,6 +64,29 @@ def periods(rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column,
     )
 
 
+def _runs_in_slices(sliced: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """The runs of one value inside each slice, numbered from 1 in ``_run``, with their ``start`` and ``size``."""
+    inside = Window.partitionBy(*keys, "_slice").orderBy(order)
+    return (
+        sliced.withColumn("_changes", ~F.lag(F.struct(value)).over(inside).eqNullSafe(F.struct(value)))
+        .withColumn("_run", F.count_if("_changes").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_slice", "_run", value)
+        .agg(F.expr(f"min({order}) AS start"), F.expr("count(*) AS size"))
+    )
+
+
+def _periods_before_slices(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For each slice, as ``_offset``, the number of periods that have ended before its first run."""
+    slices = runs.groupBy(*keys, "_slice").agg(
+        F.expr("count(*) AS _runs"),
+        F.expr(f"min_by(struct({value}), _run) AS _opening"),
+        F.expr(f"max_by(struct({value}), _run) AS _closing"),
+    )
+    across = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice)"
+    linked = slices.selectExpr("*", f"lag(_closing) {across} <=> _opening AS _continues")
+    return linked.selectExpr(*keys, "_slice", f"sum(_runs - int(_continues)) {across} - _runs AS _offset")
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, totals: Sequence[str]) -> DataFrame:
     """Merge a key's spans from ``first_ms`` to ``last_ms`` that overlap or lie at most ``gap_ms`` apart.
 

@@ -30,7 +30,8 @@ def similar_sets(
 
     The columns are owner, other_owner (the greater of the two), shared and jaccard.
     """
-    ranked = materialize(_ranked_elements(rows.selectExpr(f"{owner} AS owner", f"{element} AS element"), min_size, block_rows))
+    memberships = rows.selectExpr(f"{owner} AS owner", f"{element} AS element")
+    ranked = materialize(_ranked_elements(memberships, min_size, block_rows))
     pairs = _candidate_pairs(ranked, min_jaccard, block_rows)
 
     elements = ranked.select("owner", "element")

@@ -17,15 +17,15 @@ from playmart.sources.warehouse import Warehouse
 _FACT_VERSION_NOTE = "songplays_version"
 
 
-def staged_songs(staged: DataFrame) -> DataFrame:
-    """The song of each staged record that has both ids."""
-    return drop_null_keys(staged, SONG_KEYS).select(*SONGS.columns)
+def staged_songs(staged: DataFrame, *also: str) -> DataFrame:
+    """The song of each staged record that has both ids, and ``also`` some of the record's other columns."""
+    return drop_null_keys(staged, SONG_KEYS).select(*SONGS.columns, *also)
 
 
-def staged_artists(staged: DataFrame) -> DataFrame:
-    """The artist of each staged record that has both ids."""
+def staged_artists(staged: DataFrame, *also: str) -> DataFrame:
+    """The artist of each staged record that has both ids, and ``also`` some of the record's other columns."""
     attributes = [f"artist_{column} AS {column}" for column in ARTISTS.columns if column not in ARTISTS.key]
-    return drop_null_keys(staged, SONG_KEYS).selectExpr(*ARTISTS.key, *attributes)
+    return drop_null_keys(staged, SONG_KEYS).selectExpr(*ARTISTS.key, *attributes, *also)
 
 
 def draft_songs(warehouse: Warehouse, staged: DataFrame, all_versions: bool = False) -> Draft:
@@ -38,20 +38,23 @@ def draft_artists(warehouse: Warehouse, staged: DataFrame, all_versions: bool =
     return _draft_absent(warehouse.table(ARTISTS), staged_artists(staged), all_versions)
 
 
-def draft_time(time: Table, rows: DataFrame) -> Draft:
-    """Draft a calendar row for each ``start_time`` of ``rows`` that has none."""
+def draft_time(time: Table, rows: DataFrame, during: TimeRanges | None = None) -> Draft:
+    """Draft a calendar row for each ``start_time`` of ``rows`` that has none.
+
+    A caller who knows ranges that cover the rows saves a pass over them by giving these as ``during``.
+    """
     instants = rows.select(*TIME.key).distinct()
     if time.has_files:
-        same_days = TimeRanges.of_timestamps(rows, "start_time").hold_timestamp("start_time")
-        instants = instants.join(time.read().where(same_days), list(TIME.key), "left_anti")
+        stored = time.read(during or TimeRanges.of_timestamps(rows, "start_time"))
+        instants = instants.join(stored, list(TIME.key), "left_anti")
     return time.draft(instants.orderBy(*TIME.key).withColumns(calendar_fields("start_time")))
 
 
 def draft_time_from_fact(warehouse: Warehouse) -> Draft:
-    """Draft the missing instants of the plays stored since the last such load; of all, if the fact was rewritten."""
+    """Draft the missing instants of the plays that were written since the last such load."""
     fact, time = warehouse.table(SONGPLAYS), warehouse.table(TIME)
-    appended = fact.appended_since(time.head.notes.get(_FACT_VERSION_NOTE, 0))
-    return draft_time(time, fact.read() if appended is None else appended).noting(_FACT_VERSION_NOTE, fact.version)
+    plays = fact.written_since(time.head.notes.get(_FACT_VERSION_NOTE, 0))
+    return draft_time(time, plays).noting(_FACT_VERSION_NOTE, fact.version)
 
 
 def draft_time_from_events(warehouse: Warehouse, events: DataFrame) -> Draft:

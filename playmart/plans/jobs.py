@@ -26,7 +26,7 @@ from playmart.model import (
 from playmart.operators.joins import union_all
 from playmart.plans import dimensions, export, load, maintenance, songplays, staging, summaries, users
 from playmart.plans.drill import LoadStopped, StoppingWarehouse
-from playmart.runtime import scratch_folder, side_by_side
+from playmart.runtime import scratch_folder, side_by_side, together
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import spread_records
 from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, JsonSource, read_records
@@ -45,10 +45,10 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived JSON into a copy of the stored star schema; return what changed per table."""
     data = Dataset(spark, data_dir)
-    warehouse = data.working_copy(*STAR_TABLES)
-    before = summaries.snapshot(warehouse, STAR_TABLES)
-    written = load.load_folders(warehouse, *_source_folders(data))
-    return summaries.load_summary(before, summaries.snapshot(warehouse, STAR_TABLES), written[SONGPLAYS.name])
+    warehouse, folders = together(spark, lambda: data.working_copy(*STAR_TABLES), lambda: _source_folders(data))
+    before = warehouse.snapshot(STAR_TABLES)
+    written = load.load_folders(warehouse, *folders)
+    return summaries.load_summary(before, warehouse.snapshot(STAR_TABLES), written[SONGPLAYS.name])
 
 
 def warehouse_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def warehouse_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_all_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every member event as a fact row, whatever its page, with the time table taken from the log."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    load.load_star(warehouse, data.read(STAGING_LOGS), data.read(STAGING_SONGS), load.LoadOptions(page=None, time_from_log=True))
+    options = load.LoadOptions(page=None, time_from_log=True)
+    load.load_star(warehouse, data.read(STAGING_LOGS), data.read(STAGING_SONGS), options)
     dated = export.with_calendar(warehouse.read(SONGPLAYS), warehouse.read(TIME))
     return export.with_user(dated, warehouse.read(USERS)).select(*SONGPLAYS.columns, "user_level", "day", "weekday")
 
@@ -73,9 +74,9 @@ def warehouse_all_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a filled warehouse; return the columns of the created tables with row counts before and after."""
     warehouse = Dataset(spark, data_dir).working_copy(*DECLARED_TABLES)
-    before = summaries.snapshot(warehouse, DECLARED_TABLES)
+    before = warehouse.snapshot(DECLARED_TABLES)
     warehouse.reset()
-    return summaries.reset_summary(before, summaries.snapshot(warehouse, DECLARED_TABLES))
+    return summaries.reset_summary(before, warehouse.snapshot(DECLARED_TABLES))
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,9 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(LoadStopped):
         load.load_star(StoppingWarehouse(spark, path), data.read(STAGING_LOGS), data.read(STAGING_SONGS))
     warehouse = Warehouse(spark, path)
-    stopped = summaries.snapshot(warehouse, STAR_TABLES)
+    stopped = warehouse.snapshot(STAR_TABLES)
     load.load_star(warehouse, data.read(STAGING_LOGS), data.read(STAGING_SONGS))
-    finished = summaries.snapshot(warehouse, STAR_TABLES)
+    finished = warehouse.snapshot(STAR_TABLES)
     return summaries.row_counts({"rows_after_stop": stopped, "rows_after_restart": finished})
 
 
@@ -174,7 +175,8 @@ def artists_all_versions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged plays that the fact lacks; return the added rows."""
     data = Dataset(spark, data_dir)
-    return load.load_songplays(data.working_copy(SONGPLAYS), data.read(STAGING_LOGS), data.read(SONGS), data.read(ARTISTS))
+    warehouse = data.working_copy(SONGPLAYS)
+    return load.load_songplays(warehouse, data.read(STAGING_LOGS), data.read(SONGS), data.read(ARTISTS))
 
 
 def songplays_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +211,17 @@ def time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the plays that were stored more than once; return the fact."""
-    return maintenance.remove_repeated_plays(Dataset(spark, data_dir).working_copy(SONGPLAYS).table(SONGPLAYS))
+    return maintenance.remove_repeats(Dataset(spark, data_dir).working_copy(SONGPLAYS).table(SONGPLAYS))
+
+
+def songs_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the primary key of the songs dimension by keeping each song's smallest version; return the table."""
+    return maintenance.remove_repeats(Dataset(spark, data_dir).working_copy(SONGS).table(SONGS))
+
+
+def artists_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the primary key of the artists dimension by keeping each artist's smallest version; return the table."""
+    return maintenance.remove_repeats(Dataset(spark, data_dir).working_copy(ARTISTS).table(ARTISTS))
 
 
 def songplays_backfill_ids(spark: SparkSession, data_dir: str) -> DataFrame:

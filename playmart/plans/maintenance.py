@@ -1,4 +1,8 @@
-"""Repairs of stored tables. Each writes a new version, so readers see the old table or the new, never a mix."""
+"""Repairs of stored tables.
+
+Each commits one new version, so readers see the old table or the new, never a mix. A repair finds its rows
+first and copies only the folders that hold one, so a sound table is not written at all.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.events import TRACK, known_id, logged_plays, matched
+from playmart.events import TRACK, known_id, logged_plays
 from playmart.functions.instants import calendar_fields
 from playmart.matching.catalogue import record_tracks, smallest_ids
 from playmart.model import SONG_KEYS, SONGPLAYS
-from playmart.operators.constraints import drop_null_keys
+from playmart.operators.constraints import breaks_any, drop_null_keys, not_null, repeated_keys
 from playmart.operators.joins import lookup
+from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import smallest_per_key
 from playmart.plans.songplays import with_fact_columns
 from playmart.runtime import materialize
@@ -24,15 +29,19 @@ def delete_null_keys(table: Table, keys: Sequence[str], first_step: int = 1) ->
 
     The report reads as if each key were a delete of its own: a row counts at its first null key.
     """
-    rows = table.read()
-    table.replace(drop_null_keys(rows, keys))
+    before = table.read()
+    table.rewrite(
+        affected=lambda rows: rows.where(breaks_any(not_null(*keys))),
+        change=lambda rows: drop_null_keys(rows, keys),
+    )
 
+    # count() of several columns counts the rows in which none of them is null.
     left = [f"count({', '.join(['1', *keys[:done]])})" for done in range(len(keys) + 1)]
     steps = ", ".join(
         f"{first_step + step}, '{table.spec.name}', '{key}', sizes[{step}] - sizes[{step + 1}], sizes[{step + 1}]"
         for step, key in enumerate(keys)
     )
-    return rows.selectExpr(f"array({', '.join(left)}) AS sizes").selectExpr(
+    return before.selectExpr(f"array({', '.join(left)}) AS sizes").selectExpr(
         f"stack({len(keys)}, {steps}) AS (step_no, table_name, column_name, rows_deleted, rows_left)"
     )
 
@@ -56,32 +65,59 @@ def daily_fingerprint(songplays: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_plays(fact: Table) -> DataFrame:
-    """Keep the row with the smallest id for each time, user and session, and return the table."""
-    kept = smallest_per_key(fact.read(), SONGPLAYS.unique)
-    return fact.replace(kept.orderBy(*SONGPLAYS.key, *SONGPLAYS.unique))
+def remove_repeats(table: Table) -> DataFrame:
+    """Make a table's unique columns, or else its primary key, unique again, and return the table.
+
+    Of the rows that share a value the smallest stays, by the other columns from left to right. In the fact
+    that is the play with the smallest id, and in a dimension the version that a load would have chosen.
+    """
+    key = table.spec.unique or table.spec.key
+    repeated = repeated_keys(table.read(), key)
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        return lookup(rows, repeated, key, "left_semi")
+
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        single = lookup(rows, repeated, key, "left_anti")
+        return single.union(smallest_per_key(repeats(rows), key)).sortWithinPartitions(*table.spec.key)
+
+    table.rewrite(repeats, without_repeats)
+    return table.read()
 
 
 def backfill_song_ids(fact: Table, logs: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """Give unmatched plays the ids of newly staged songs, and return the updated rows.
 
     The fact doesn't keep what was played, so only plays whose log rows are in ``logs`` can be helped.
-    Plays that have ids are copied without a shuffle.
     """
-    tracks = record_tracks(staged_songs).groupBy(*TRACK).agg(smallest_ids())
-    events = lookup(with_fact_columns(logged_plays(logs)), tracks, TRACK, "inner")
-    found = events.groupBy(*SONGPLAYS.unique).agg(F.expr("min(ids) AS ids"))
+    plays, is_unmatched = logged_plays(logs), f"{known_id('song_id')} IS NULL"
+    logged = TimeRanges.of(plays, "ts")
+    unmatched = fact.read(during=logged).where(is_unmatched)
 
-    stored = fact.read()
-    retried = materialize(lookup(stored.where(f"{known_id('song_id')} IS NULL"), found, SONGPLAYS.unique))
-    retried = retried.withColumns({column: F.coalesce(f"ids.{column}", column) for column in SONG_KEYS})
-    fact.replace(matched(stored, "song_id").unionByName(retried.drop("ids")).sortWithinPartitions(*SONGPLAYS.key))
-    return retried.where("ids IS NOT NULL").drop("ids")
+    tracks = record_tracks(staged_songs).groupBy(*TRACK).agg(smallest_ids())
+    wanted = unmatched.select(*SONGPLAYS.unique).distinct()
+    events = lookup(lookup(with_fact_columns(plays), wanted, SONGPLAYS.unique, "left_semi"), tracks, TRACK, "inner")
+    found = materialize(events.groupBy(*SONGPLAYS.unique).agg(F.expr("min(ids) AS ids")))
+
+    def with_found_ids(rows: DataFrame, how: str) -> DataFrame:
+        ids = {key: F.expr(f"if({is_unmatched} AND ids IS NOT NULL, ids.{key}, {key})") for key in SONG_KEYS}
+        return lookup(rows, found, SONGPLAYS.unique, how).withColumns(ids).drop("ids")
+
+    fact.rewrite(
+        affected=lambda rows: with_found_ids(rows.where(is_unmatched), "inner"),
+        change=lambda rows: with_found_ids(rows, "left").sortWithinPartitions(*SONGPLAYS.key),
+        during=logged,
+    )
+    return with_found_ids(unmatched, "inner")
 
 
 def repair_calendar(time: Table) -> DataFrame:
-    """Recompute the calendar fields, and return the rows that were wrong with their number of ``wrong_fields``."""
-    stored, right = time.read(), calendar_fields("start_time")
-    time.replace(stored.withColumns(right).sortWithinPartitions(*time.spec.key))
+    """Recompute wrong calendar fields, and return the mended rows with their number of ``wrong_fields``."""
+    before, right = time.read(), calendar_fields("start_time")
     wrong_fields = sum((~value.eqNullSafe(F.col(field))).cast("int") for field, value in right.items())
-    return stored.withColumn("wrong_fields", wrong_fields).where("wrong_fields > 0").withColumns(right)
+
+    def wrong_rows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("wrong_fields", wrong_fields).where("wrong_fields > 0")
+
+    time.rewrite(wrong_rows, lambda rows: rows.withColumns(right).sortWithinPartitions(*time.spec.key))
+    return wrong_rows(before).withColumns(right)

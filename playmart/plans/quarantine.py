@@ -17,7 +17,7 @@ from playmart.sources.warehouse import Warehouse
 def rejected_events(events: DataFrame, targets: Sequence[TableSpec]) -> DataFrame:
     """A row for each event and each of ``targets`` whose rules it breaks, found in one scan."""
     rules = {target.name: RULES_BY_TARGET[target.name] for target in targets}
-    verdicts = ", ".join(f"struct('{name}' AS target, {broken_rules(own)} AS violations)" for name, own in rules.items())
+    verdicts = ", ".join(f"('{name}' AS target, {broken_rules(own)} AS violations)" for name, own in rules.items())
     offenders = events.where(" OR ".join(map(breaks_any, rules.values())))
     return offenders.selectExpr(f"inline(array({verdicts}))", *STAGING_LOGS.columns).where("violations IS NOT NULL")
 

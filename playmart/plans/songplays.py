@@ -13,6 +13,7 @@ from playmart.operators.constraints import passing
 from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import number_rows
+from playmart.runtime import together
 from playmart.sources.tables import Draft, Table
 from playmart.sources.warehouse import Warehouse
 
@@ -21,8 +22,7 @@ FACT_NAMES = {"userid": "user_id", "sessionid": "session_id", "useragent": "user
 # Ids ascend with time; the other columns make the numbering repeatable.
 NUMBERING_ORDER = (*SONGPLAYS.unique, "level", "song_id", "artist_id", "location", "user_agent")
 
-# The fact notes a recent version of itself and the greatest id in that version.
-_GREATEST_ID_NOTE = "greatest_id"
+_LAST_ID_NOTE = "last_id"
 
 
 def with_fact_columns(events: DataFrame) -> DataFrame:
@@ -30,39 +30,42 @@ def with_fact_columns(events: DataFrame) -> DataFrame:
     return events.withColumnsRenamed(FACT_NAMES).withColumn("start_time", instant("ts"))
 
 
-def on_days_of(events: DataFrame, songplays: DataFrame) -> DataFrame:
-    """The stored plays of the days that ``events`` touch; no others can be among the events."""
-    return songplays.where(TimeRanges.of(events, "ts").hold_timestamp("start_time"))
-
-
 def draft_songplays(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, artists: DataFrame, unmatched: str | None = UNMATCHED
 ) -> Draft:
-    """Draft the loadable events as plays: once each, unless their time, user and session are stored."""
+    """Draft the loadable events as plays: once each, unless their time, user and session are stored.
+
+    Ids count on from the greatest stored one and ascend with time, and the files are sorted by id. Of the
+    stored plays, only those from the hours of the events are read.
+    """
     fact = warehouse.table(SONGPLAYS)
-    plays = with_fact_columns(distinct_plays(passing(events, PLAY_RULES)))
-    if fact.has_files:
-        plays = new_rows(plays, on_days_of(events, fact.read()), SONGPLAYS.unique)
-    return draft_numbered(fact, with_song_ids(plays, match_tracks(events, songs, artists), unmatched))
+    plays, matches, last_id = together(
+        warehouse.spark,
+        lambda: _unstored_plays(fact, events),
+        lambda: match_tracks(events, songs, artists),
+        lambda: greatest_id(fact),
+    )
+    return draft_numbered(fact, with_song_ids(plays, matches, unmatched).orderBy(*NUMBERING_ORDER), last_id)
 
 
-def draft_numbered(fact: Table, plays: DataFrame) -> Draft:
-    """Draft ``plays`` with ids that count on from the greatest stored one, in files sorted by id."""
-    greatest = greatest_id(fact)
-    numbered = number_rows(plays.select(*NUMBERING_ORDER), NUMBERING_ORDER, "songplay_id", after=greatest or 0)
-    return fact.draft(numbered).noting(_GREATEST_ID_NOTE, [fact.version, greatest])
+def draft_numbered(fact: Table, plays: DataFrame, last_id: int | None) -> Draft:
+    """Draft ``plays`` in the order they are in, with ids that count on from ``last_id``, the greatest stored one."""
+    numbered = number_rows(plays.select(*NUMBERING_ORDER), "songplay_id", after=last_id or 0)
+    return fact.draft(numbered).noting(_LAST_ID_NOTE, last_id)
 
 
 def greatest_id(fact: Table) -> int | None:
-    """The greatest stored songplay_id, found without reading the plays that an earlier load has searched."""
+    """The greatest stored songplay_id.
+
+    The search starts from the id that the last load counted on from, so that Parquet skips all older plays.
+    Only if the plays from there on have been removed is the whole column read.
+    """
     if not fact.has_files:
         return None
-    version, known = fact.head.notes.get(_GREATEST_ID_NOTE, (0, None))
-    unsearched = fact.appended_since(version)
-    if unsearched is None:
-        unsearched, known = fact.read(), None
-    found = unsearched.agg(F.max("songplay_id")).first()[0]
-    return max((value for value in (known, found) if value is not None), default=None)
+    plays, noted = fact.read(), fact.head.notes.get(_LAST_ID_NOTE)
+    if noted is not None and (recent := _max_id(plays.where(f"songplay_id >= {noted}"))) is not None:
+        return recent
+    return _max_id(plays)
 
 
 def concatenated_ids(plays: DataFrame) -> DataFrame:
@@ -72,7 +75,18 @@ def concatenated_ids(plays: DataFrame) -> DataFrame:
     the epoch have no such id and are left out.
     """
     order = ("ts", "userid", "sessionid")
-    numbered = number_rows(distinct_plays(plays.where("ts >= 0")).select(*order), order, "row_no")
+    numbered = number_rows(distinct_plays(plays.where("ts >= 0")).select(*order).orderBy(*order), "row_no")
     return with_fact_columns(numbered).selectExpr(
         "row_no", "CAST(concat(row_no, ts) AS decimal(38, 0)) AS songplay_id", "start_time", "user_id", "session_id"
     )
+
+
+def _max_id(plays: DataFrame) -> int | None:
+    return plays.selectExpr("max(songplay_id)").first()[0]
+
+
+def _unstored_plays(fact: Table, events: DataFrame) -> DataFrame:
+    plays = with_fact_columns(distinct_plays(passing(events, PLAY_RULES)))
+    if not fact.has_files:
+        return plays
+    return new_rows(plays, fact.read(during=TimeRanges.of(events, "ts")), SONGPLAYS.unique)

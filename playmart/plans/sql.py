@@ -169,6 +169,8 @@ WHERE wrong_fields > 0"""
 SONGPLAYS_REMOVE_REPEATS = "FROM " + first_rows(
     "dw_songplays", "start_time, user_id, session_id", "songplay_id, level, song_id, artist_id, location, user_agent"
 )
+SONGS_REMOVE_REPEATS = "FROM " + first_rows("dw_songs", "song_id", _SONG_ORDER)
+ARTISTS_REMOVE_REPEATS = "FROM " + first_rows("dw_artists", "artist_id", _ARTIST_ORDER)
 
 SONGPLAYS_BACKFILL_IDS = f"""
 WITH matches AS (

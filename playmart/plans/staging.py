@@ -28,8 +28,9 @@ def draft_staging(
 
     Readable rows that lack a required value, such as the events of guests, go nowhere.
     """
-    wanted = f"reason IS NOT NULL OR NOT {breaks_any(not_null(*source.required))}"
-    return draft_apart(parse_records(records, source).where(wanted), "reason IS NOT NULL", staging, quarantine, replaces)
+    unreadable, incomplete = "reason IS NOT NULL", breaks_any(not_null(*source.required))
+    wanted = parse_records(records, source).where(f"{unreadable} OR NOT {incomplete}")
+    return draft_apart(wanted, unreadable, staging, quarantine, replaces)
 
 
 def stage(warehouse: Warehouse, deliveries: Sequence[Delivery], strict: bool = False) -> list[DataFrame]:

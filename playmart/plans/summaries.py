@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.model import SONGPLAYS, UNMATCHED, USERS, TableSpec
+from playmart.model import SONGPLAYS, UNMATCHED, USERS
 from playmart.operators.joins import union_all
 from playmart.plans.users import changed_levels
-from playmart.sources.warehouse import Warehouse
-
-Snapshot = Mapping[str, DataFrame]
-
-
-def snapshot(warehouse: Warehouse, specs: Sequence[TableSpec]) -> Snapshot:
-    """The tables by name as they are now. Later commits don't change what these DataFrames read."""
-    return {spec.name: warehouse.read(spec) for spec in specs}
+from playmart.sources.warehouse import Snapshot
 
 
 def load_summary(before: Snapshot, after: Snapshot, added_plays: DataFrame) -> DataFrame:

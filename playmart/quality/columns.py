@@ -37,9 +37,9 @@ def check_required_values(
     (_, bad_plays), (_, bad_entries) = [[draft.commit() for draft in pair] for pair in drafts]
 
     column_name = "explode(transform(violations, label -> substring_index(label, ':', 1))) AS column_name"
-    return bad_plays.selectExpr("'songplays' AS target", column_name, "user_id", "session_id", "start_time").unionByName(
-        bad_entries.selectExpr("'catalogue' AS target", column_name, *SONG_KEYS), allowMissingColumns=True
-    )
+    in_plays = bad_plays.selectExpr("'songplays' AS target", column_name, "user_id", "session_id", "start_time")
+    in_catalogue = bad_entries.selectExpr("'catalogue' AS target", column_name, *SONG_KEYS)
+    return in_plays.unionByName(in_catalogue, allowMissingColumns=True)
 
 
 def check_widths(warehouse: Warehouse, tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:

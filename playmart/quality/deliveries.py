@@ -1,17 +1,18 @@
-"""Audits of staged deliveries: where each row ends up, what repeats, what comes late and what is ignored."""
+"""Audits of staged deliveries: where each row ends up, and what is repeated, late, lost or ignored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.events import PLAY_IDENTITY, PLAY_RULES, distinct_plays, logged_plays
-from playmart.functions.instants import DAY_MS, instant, period_no, utc_date
-from playmart.model import EVENT_KEYS, PLAY_PAGE, SONG_KEYS, SONGPLAYS, SONGS
-from playmart.operators.constraints import breaks_any, drop_null_keys, not_null, passing
+from playmart.events import PLAY_IDENTITY, PLAY_RULES, distinct_plays, logged_plays, member_events
+from playmart.functions.instants import DAY_MS, hour_no, instant, period_no, utc_date
+from playmart.model import EVENT_KEYS, PLAY_PAGE, SONGPLAYS, TableSpec
+from playmart.operators.constraints import breaks_any, not_null, passing
 from playmart.operators.joins import lookup
 from playmart.operators.merge import unseen_rows
-from playmart.plans.songplays import on_days_of, with_fact_columns
+from playmart.operators.pruning import TimeRanges
+from playmart.plans.songplays import with_fact_columns
 from playmart.runtime import materialize
 
 # What can become of a staged log row, in the order in which a load decides it.
@@ -29,10 +30,12 @@ def reconcile(logs: DataFrame, songplays: DataFrame) -> DataFrame:
         END AS fate"""
     rows = logs.selectExpr("ts", fate)
 
-    stored = on_days_of(logs, songplays).selectExpr(*SONGPLAYS.unique, "'already_stored' AS fate").distinct()
+    same_hours = songplays.withColumn("hour", hour_no("start_time")).where(TimeRanges.of(logs, "ts").hold_hour("hour"))
+    stored = same_hours.selectExpr(*SONGPLAYS.unique, "'already_stored' AS fate").distinct()
     kept = with_fact_columns(distinct_plays(passing(logged_plays(logs), PLAY_RULES)))
     plays = lookup(kept, stored, SONGPLAYS.unique).selectExpr("ts", "coalesce(fate, 'new_plays') AS fate")
 
+    # Loadable rows are counted twice over: all of them, and once more each distinct play among them.
     counts = {name: f"count_if(fate = '{name}')" for name in FATES}
     distinct = f"({counts['already_stored']} + {counts['new_plays']})"
     counts = {"staged": f"count(*) - {distinct}", **counts, "duplicates": f"count_if(fate = 'loadable') - {distinct}"}
@@ -42,8 +45,10 @@ def reconcile(logs: DataFrame, songplays: DataFrame) -> DataFrame:
 
 def collapsed_plays(deliveries: DataFrame) -> DataFrame:
     """Each play that was logged more than once: its copies, its sessions, the one kept and the batches concerned."""
-    sessions = logged_plays(deliveries).groupBy(*PLAY_IDENTITY, "sessionid")
-    sessions = sessions.agg(F.expr("count(*) AS copies"), F.expr("min(batch_no) AS low"), F.expr("max(batch_no) AS high"))
+    by_session = logged_plays(deliveries).groupBy(*PLAY_IDENTITY, "sessionid")
+    sessions = by_session.agg(
+        F.expr("count(*) AS copies"), F.expr("min(batch_no) AS low"), F.expr("max(batch_no) AS high")
+    )
     measures = {
         "copies": "sum(copies)",
         "sessions": "count(*)",
@@ -52,7 +57,8 @@ def collapsed_plays(deliveries: DataFrame) -> DataFrame:
         "last_batch": "max(high)",
     }
     plays = sessions.groupBy(*PLAY_IDENTITY).agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
-    return with_fact_columns(plays.where("copies > 1")).select("start_time", "user_id", "level", "song", "artist", *measures)
+    repeated = with_fact_columns(plays.where("copies > 1"))
+    return repeated.select("start_time", "user_id", "level", "song", "artist", *measures)
 
 
 def lateness(deliveries: DataFrame) -> DataFrame:
@@ -81,8 +87,29 @@ def lateness(deliveries: DataFrame) -> DataFrame:
     return report.drop("mark")
 
 
-def ignored_song_changes(deliveries: DataFrame, songs: DataFrame) -> DataFrame:
-    """The delivered versions of stored songs that differ from all stored ones, which an insert-only load skips."""
-    versions = drop_null_keys(deliveries, SONG_KEYS).groupBy(*SONGS.columns).agg(F.expr("min(batch_no) AS first_batch"))
-    stored = songs.groupBy(*SONGS.key).agg(F.expr("count(*) AS stored_versions"))
-    return lookup(unseen_rows(versions, songs), stored, SONGS.key, "inner")
+def sequence_gaps(logs: DataFrame) -> DataFrame:
+    """By the date that sessions start: how many lack events between their first and their last, and how many events.
+
+    Apps count the events of a session, so a number that is skipped stands for an event that was lost on its
+    way, or that has yet to arrive.
+    """
+    items = member_events(logs).selectExpr("userid", "sessionid", "ts", "try_cast(iteminsession AS int) AS item")
+    sessions = items.groupBy("userid", "sessionid").agg(
+        F.expr("min(ts) AS first_ts"),
+        F.expr("coalesce(bigint(max(item)) - min(item) + 1 - count(DISTINCT item), 0) AS missing"),
+    )
+    return sessions.groupBy(utc_date("first_ts").alias("session_date")).agg(
+        F.expr("count(*) AS sessions"),
+        F.expr("count_if(missing > 0) AS incomplete_sessions"),
+        F.expr("sum(missing) AS missing_events"),
+    )
+
+
+def ignored_changes(spec: TableSpec, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered versions of a dimension's stored keys that differ from all stored ones, which a load skips.
+
+    ``delivered`` has the dimension's columns and ``batch_no``.
+    """
+    versions = delivered.groupBy(*spec.columns).agg(F.expr("min(batch_no) AS first_batch"))
+    known = stored.groupBy(*spec.key).agg(F.expr("count(*) AS stored_versions"))
+    return lookup(unseen_rows(versions, stored), known, spec.key, "inner")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.events import logged_plays
-from playmart.model import ARTISTS, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_SONGS, STAGING_TABLES
+from playmart.model import ARTISTS, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES
+from playmart.plans.dimensions import staged_artists, staged_songs
 from playmart.quality import columns, deliveries, keys, profiles
 from playmart.sources.dataset import Dataset
 from playmart.sources.json_records import LOG_SOURCE
@@ -26,12 +27,12 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break a primary key of the star schema or the fact's unique constraint."""
-    return keys.duplicate_keys(Dataset(spark, data_dir).read)
+    return keys.duplicate_keys(Dataset(spark, data_dir).snapshot(STAR_TABLES))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the fact that point to no row of their dimension."""
-    return keys.dangling_keys(Dataset(spark, data_dir).read)
+    return keys.dangling_keys(Dataset(spark, data_dir).snapshot(STAR_TABLES))
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,23 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(Dataset(spark, data_dir).deliveries(STAGING_LOGS))
 
 
+def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the sessions whose numbered events have gaps, which shows how complete the deliveries are."""
+    return deliveries.sequence_gaps(Dataset(spark, data_dir).read(STAGING_LOGS))
+
+
 def songs_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue corrections that the songs load ignores because their id is stored already."""
     data = Dataset(spark, data_dir)
-    return deliveries.ignored_song_changes(data.deliveries(STAGING_SONGS), data.read(SONGS))
+    delivered = staged_songs(data.deliveries(STAGING_SONGS), "batch_no")
+    return deliveries.ignored_changes(SONGS, delivered, data.read(SONGS))
+
+
+def artists_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new names and places of artists that the artists load ignores because their id is stored already."""
+    data = Dataset(spark, data_dir)
+    delivered = staged_artists(data.deliveries(STAGING_SONGS), "batch_no")
+    return deliveries.ignored_changes(ARTISTS, delivered, data.read(ARTISTS))
 
 
 def _staging_tables(data: Dataset) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,38 +10,38 @@ from pyspark.sql import functions as F
 from playmart.events import matched
 from playmart.functions.instants import epoch_micros
 from playmart.model import DIMENSIONS, SONG_KEYS, SONGPLAYS, STAR_TABLES, TableSpec
-from playmart.operators.constraints import drop_null_keys, repeated_keys
+from playmart.operators.constraints import count_versions, drop_null_keys
 from playmart.operators.joins import union_all
+from playmart.runtime import side_by_side
+from playmart.sources.warehouse import Snapshot
 
-# Gives the rows of a star table, as ``Warehouse.read`` does.
-Reader = Callable[[TableSpec], DataFrame]
 
+def duplicate_keys(tables: Snapshot) -> DataFrame:
+    """A row for each value of a declared key that several rows hold, with their ``copies`` and ``versions``."""
 
-def duplicate_keys(read: Reader) -> DataFrame:
-    """A row for each value of a declared key that several rows hold, with their ``copies`` and distinct ``versions``."""
-    return union_all(
-        repeated_keys(read(spec), key).select(
+    def breaches(constraint: tuple[TableSpec, Sequence[str]]) -> DataFrame:
+        spec, key = constraint
+        return count_versions(tables[spec.name], key).select(
             F.expr(f"'{spec.name}' AS table_name"),
             F.expr(f"'{'|'.join(key)}' AS key_name"),
             _as_text(spec, key).alias("key_value"),
             "copies",
             "versions",
         )
-        for spec in STAR_TABLES
-        for key in (spec.key, spec.unique)
-        if key
-    )
 
+    constraints = [(spec, key) for spec in STAR_TABLES for key in (spec.key, spec.unique) if key]
+    return union_all(side_by_side(tables[SONGPLAYS.name].sparkSession, breaches, constraints))
 
-def dangling_keys(read: Reader) -> DataFrame:
+
+def dangling_keys(tables: Snapshot) -> DataFrame:
     """A row for each value in the fact that its dimension lacks, with its ``plays`` and the first of their ids."""
-    fact = read(SONGPLAYS)
+    fact = tables[SONGPLAYS.name]
 
     def missing_from(dimension: TableSpec) -> DataFrame:
         (column,) = dimension.key
         pointing = matched(fact, column) if column in SONG_KEYS else drop_null_keys(fact, [column])
         values = pointing.groupBy(column).agg(F.expr("count(*) AS plays"), F.expr("min(songplay_id) AS first_id"))
-        return values.join(read(dimension).select(column).distinct(), column, "left_anti").select(
+        return values.join(tables[dimension.name].select(column).distinct(), column, "left_anti").select(
             F.expr(f"'{column}' AS column_name"),
             _as_text(dimension, [column]).alias("missing_value"),
             "plays",

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.json import json_type
+from playmart.functions.text import quoted
 from playmart.operators.joins import union_all
-from playmart.sources.json_records import JsonSource, with_document
+from playmart.sources.json_records import JsonSource, object_entries
 
 # Values are counted in one of three typed slots, so that numbers are compared as numbers.
 _SLOT_TYPES = ("string", "bigint", "double")
@@ -50,25 +51,23 @@ def schema_drift(records: DataFrame, source: JsonSource) -> DataFrame:
     """A row per top-level key and JSON type in the raw records, and per declared key that some lack.
 
     A load ignores undeclared keys and nulls missing ones without a word; this shows both, with the number
-    of lines and files concerned and the first file. The records of a file mostly have one shape, so they
-    are counted by shape before their keys are taken apart.
+    of lines and files concerned and the first file. The records are parsed once and counted per file.
     """
-    objects = with_document(records).where("document IS NOT NULL")
-    shape = F.expr(f"""
-        transform(
-            map_entries(CAST(document AS map<string, variant>)),
-            entry -> struct(entry.key AS json_key, {json_type("entry.value")} AS json_type))""")
-    shapes = objects.groupBy("path", shape.alias("shape")).agg(F.expr("count(*) AS lines"))
-
-    declared = F.lit(list(source.keys.values()))
-    missing = F.transform(
-        F.array_except(declared, "shape.json_key"),
-        lambda key: F.struct(key.alias("json_key"), F.lit("missing").alias("json_type")),
-    )
-    keys = shapes.select("path", "lines", F.inline(F.concat("shape", missing)))
-    return keys.groupBy("json_key", "json_type").agg(
-        F.array_contains(declared, F.col("json_key")).alias("declared"),
+    declared = f"array({', '.join(map(quoted, source.keys.values()))})"
+    entries = object_entries(records).groupBy("path", "key", F.expr("schema_of_variant(value) AS kind"))
+    # Each object counts as lacking every declared key, and each key that it does have takes that back.
+    tallies = f"""
+        CASE
+            WHEN key IS NULL THEN transform({declared}, name -> (name AS json_key, 'missing' AS json_type, lines))
+            ELSE array(
+                (key AS json_key, {json_type("kind")} AS json_type, lines),
+                (key AS json_key, 'missing' AS json_type, -lines AS lines))
+        END"""
+    tallied = entries.agg(F.expr("count(*) AS lines")).selectExpr("path", f"inline({tallies})")
+    files = tallied.groupBy("json_key", "json_type", "path").agg(F.expr("sum(lines) AS lines")).where("lines > 0")
+    return files.groupBy("json_key", "json_type").agg(
+        F.expr(f"array_contains({declared}, json_key) AS declared"),
         F.expr("sum(lines) AS line_count"),
-        F.expr("count(DISTINCT path) AS file_count"),
+        F.expr("count(*) AS file_count"),
         F.expr("min(path) AS first_path"),
     )

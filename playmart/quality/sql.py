@@ -2,6 +2,7 @@
 
 from playmart.sql import (
     CANDIDATES,
+    EVENTS,
     FITS_FACT,
     LOG_KEYS,
     LOG_NUMBERS,
@@ -139,3 +140,27 @@ WHERE NOT EXISTS (
     WHERE s.song_id = r.song_id AND s.artist_id = r.artist_id AND s.title IS NOT DISTINCT FROM r.title
         AND s.year IS NOT DISTINCT FROM r.year AND s.duration IS NOT DISTINCT FROM r.duration)
 GROUP BY ALL"""
+
+ARTISTS_IGNORED_CHANGES = f"""
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+    artist_longitude AS longitude, min(batch_no) AS first_batch, stored_versions
+FROM {SONG_RECORDS} r
+JOIN (SELECT artist_id, count(*) AS stored_versions FROM dw_artists GROUP BY ALL) USING (artist_id)
+WHERE NOT EXISTS (
+    FROM dw_artists a
+    WHERE a.artist_id = r.artist_id AND a.name IS NOT DISTINCT FROM artist_name
+        AND a.location IS NOT DISTINCT FROM artist_location AND a.latitude IS NOT DISTINCT FROM artist_latitude
+        AND a.longitude IS NOT DISTINCT FROM artist_longitude)
+GROUP BY ALL"""
+
+LOST_EVENTS = f"""
+WITH items AS (
+    SELECT userid, sessionid, ts, try_cast(iteminsession AS INT)::BIGINT AS item,
+        item - lag(item) OVER (PARTITION BY userid, sessionid ORDER BY item) - 1 AS skipped
+    FROM {EVENTS}),
+sessions AS (
+    SELECT epoch_ms(min(ts))::DATE AS session_date, sum(greatest(skipped, 0)) AS missing
+    FROM items GROUP BY userid, sessionid)
+SELECT session_date, count(*) AS sessions, count(*) FILTER (missing > 0) AS incomplete_sessions,
+    sum(missing)::BIGINT AS missing_events
+FROM sessions GROUP BY ALL"""

@@ -80,7 +80,7 @@ def listener_profiles(users: DataFrame, songplays: DataFrame, songs: DataFrame)
 
 
 def rolling_listeners(songplays: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """For every date from the first play to the last, the listeners of each window of days ending then, and the new ones.
+    """For every date from the first play to the last: the listeners of each window ending then, and the new ones.
 
     An active day stands for its user until their next one, so each user is counted once per date without a
     distinct count over the window. A user's window partition has one row per date at most.

@@ -43,8 +43,8 @@ def artist_chart_by_week(songplays: DataFrame, artists: DataFrame, size: int = 1
     rivals = lookup(week_before.toDF("week_start", "rival_id", "rival_plays"), chart, ["week_start"], "inner")
     not_behind = rivals.where("rival_plays > plays_before OR rival_plays = plays_before AND rival_id <= artist_id")
     places = not_behind.groupBy("week_start", "artist_id").agg(F.expr("int(count(*)) AS previous_place"))
-    labelled = chart.join(places, ["week_start", "artist_id"], "left").join(_display_names(artists), "artist_id", "left")
-    return labelled.selectExpr(
+    placed = chart.join(places, ["week_start", "artist_id"], "left")
+    return placed.join(_display_names(artists), "artist_id", "left").selectExpr(
         "week_start",
         "artist_id",
         "place",

@@ -101,11 +101,12 @@ def next_songs(songplays: DataFrame) -> DataFrame:
 
 def daily_peaks(plays: DataFrame) -> DataFrame:
     """For each day: the plays started, the most that ran at once at any start, and when that was first reached."""
-    timed = plays.where(f"length > 0 AND length <= {LONGEST_PLAY_SECONDS} AND ts BETWEEN {-MAX_EPOCH_MS} AND {MAX_EPOCH_MS}")
+    dated = plays.where(f"ts BETWEEN {-MAX_EPOCH_MS} AND {MAX_EPOCH_MS}")
+    timed = dated.where(f"length > 0 AND length <= {LONGEST_PLAY_SECONDS}")
     distinct = timed.groupBy("userid", "ts").agg(F.expr("max(length) AS length"))
     spans = distinct.selectExpr("ts AS first_ms", "ts + ceil(length) * 1000 - 1 AS last_ms")
     starts = running_at_starts(spans, HOUR_MS).withColumn("play_date", utc_date("at_ms"))
     days = starts.groupBy("play_date").agg(
         F.expr("sum(started) AS plays_started"), F.expr("min(struct(-running, at_ms, running)) AS top")
     )
-    return days.select("play_date", "plays_started", F.expr("top.running AS peak"), instant("top.at_ms").alias("peak_time"))
+    return days.withColumns({"peak": F.col("top.running"), "peak_time": instant("top.at_ms")}).drop("top")

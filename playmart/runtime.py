@@ -13,12 +13,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.sources.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_shared_folder_lock = threading.Lock()
+_folders_lock = threading.RLock()
+# The folder that this process has made for its intermediate rows, by the shared folder that it lies in.
+_own_folders: dict[str, Folder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     machines would each see a different one.
     """
     context = spark.sparkContext
-    with _shared_folder_lock:
+    with _folders_lock:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
@@ -49,10 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read them from there.
 
     This cuts the lineage and gives the optimiser the true size of the rows, so it broadcasts them
-    exactly when they are under its threshold.
+    exactly when they are under its threshold. The table lasts until the application exits.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    path = _own_folder(spark).path(uuid.uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -82,6 +86,14 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return [future.result() for future in running]
 
 
-def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Like :func:`side_by_side`, for different jobs."""
     return side_by_side(spark, lambda job: job(), jobs)
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    with _folders_lock:
+        shared = shared_folder(spark)
+        if shared not in _own_folders:
+            _own_folders[shared] = Folder.temporary(spark, f"{shared}/playmart")
+        return _own_folders[shared]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.model import STAR_TABLES, TableSpec
 from playmart.runtime import side_by_side
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Snapshot, Warehouse
 
 # Raw deliveries as archived: a row for each line of a log file, and for each song document.
 LOG_LINES = TableSpec("log_lines", {"path": "string", "line_no": "bigint", "line": "string"})
@@ -21,9 +23,14 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """A table with its declared columns."""
         name = f"dw_{spec.name}" if spec in STAR_TABLES else spec.name
         return self._scan(name, spec.ddl)
 
+    def snapshot(self, specs: Iterable[TableSpec]) -> Snapshot:
+        """Some tables by their declared names."""
+        return {spec.name: self.read(spec) for spec in specs}
+
     def deliveries(self, spec: TableSpec) -> DataFrame:
         """A staging table with ``batch_no``, the delivery that brought each row."""
         return self._scan(spec.name, f"{spec.ddl}, batch_no int")

@@ -16,6 +16,7 @@ from playmart.sources.folders import Folder
 
 # The scheme and host at the start of a Hadoop URI.
 _URI_ORIGIN = r"^[^:/]+:(//[^/]*)?"
+_BLOCK_LINES = 256
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -47,27 +48,31 @@ def spread_records(records: DataFrame, folder: str) -> str:
 def restore_files(records: DataFrame, root: str) -> None:
     """Write each archived file at its own path under ``root``, a folder that must not exist yet.
 
-    Spark sorts the lines and tasks stream them out, so no file has to fit in memory. A file gets its
-    name only when it is complete, which makes a repeated task harmless.
+    A file can have only one writer, so all that can be is done before: Spark sorts and joins the lines in
+    small blocks, spread over all tasks, and the writer just streams a file's blocks out. No file has to fit
+    in memory. A file gets its name only when it is complete, which makes a repeated task harmless.
     """
     uri = Folder(records.sparkSession, root).create().uri
     arrow_uri = uri.removeprefix("file:").replace("s3a://", "s3://", 1)
 
+    # As a local function this is sent to the executors by value, so they don't need the package installed.
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         files, base = pyarrow.fs.FileSystem.from_uri(arrow_uri)
-        lines = (line for batch in batches for line in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-        for path, own_lines in itertools.groupby(lines, key=lambda line: line[0]):
+        blocks = (block for batch in batches for block in zip(batch["path"].to_pylist(), batch["text"], strict=True))
+        for path, own_blocks in itertools.groupby(blocks, key=lambda block: block[0]):
             target = posixpath.normpath(f"{base}/{path}")
             if not target.startswith(f"{base}/"):
                 raise ValueError(f"archived path leaves the folder: {path!r}")
             pending = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.pending"
             files.create_dir(posixpath.dirname(target))
-            with files.open_output_stream(pending, compression=None, buffer_size=1 << 20) as stream:
-                for _, text in own_lines:
-                    stream.write(text)
+            with files.open_output_stream(pending, compression=None) as stream:
+                for _, text in own_blocks:
+                    stream.write(text.as_buffer())
             files.move(pending, target)
             yield pyarrow.record_batch({"path": [path]})
 
-    ordered = records.repartition("path").sortWithinPartitions("path", "line_no")
-    written = ordered.selectExpr("path", r"binary(record || '\n') AS text").mapInArrow(write_files, "path string")
+    lines = "sort_array(collect_list(struct(line_no, record))).record"
+    by_block = records.groupBy("path", F.expr(f"line_no div {_BLOCK_LINES} AS block"))
+    blocks = by_block.agg(F.expr(rf"binary(array_join({lines}, '\n') || '\n') AS text"))
+    written = blocks.repartition("path").sortWithinPartitions("path", "block").mapInArrow(write_files, "path string")
     written.write.format("noop").mode("append").save()

@@ -1,4 +1,4 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Folders and small metadata files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -17,6 +17,13 @@ class Folder:
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(location).toString().rstrip("/")
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
+        """Make a folder of a new name inside ``parent``. That folder alone is removed when the application exits."""
+        folder = cls(spark, f"{parent}/temporary-{uuid.uuid4().hex}").create()
+        folder._files.deleteOnExit(folder._locate(""))
+        return folder
+
     def create(self) -> Folder:
         """Make the folder; fail if it exists."""
         if self.holds("") or not self._files.mkdirs(self._locate("")):
@@ -24,21 +31,33 @@ class Folder:
         return self
 
     def path(self, name: str) -> str:
+        """The full URI of a name below the folder."""
         return f"{self.uri}/{name}"
 
     def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
         return self._files.exists(self._locate(name))
 
+    def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly inside this one, or inside its subfolder ``name``."""
+        entries = self._files.listStatus(self._locate(name)) if self.holds(name) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
         with closing(self._files.open(self._locate(name))) as stream:
             return stream.readAllBytes().decode()
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content at once; fail if the name is taken."""
-        pending = self._locate(f"{name}.{uuid.uuid4().hex}.pending")
-        with closing(self._files.create(pending, False)) as stream:
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        with closing(self._files.create(self._locate(pending), False)) as stream:
             stream.write(text.encode())
-        if self.holds(name) or not self._files.rename(pending, self._locate(name)):
+        self.publish(pending, name)
+
+    def publish(self, pending: str, name: str) -> None:
+        """Give a finished file or folder the name that readers look for; fail if the name is taken."""
+        if self.holds(name) or not self._files.rename(self._locate(pending), self._locate(name)):
             raise FileExistsError(self.path(name))
 
     def _locate(self, name: str):

@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.json import object_fields, object_variant, typed
-from playmart.functions.text import blank_as_null, is_blank
+from playmart.functions.json import END_KEY, document_is_valid, keys_are_valid, parse_document, parse_keys, typed
+from playmart.functions.text import blank_as_null, is_blank, quoted
 from playmart.model import EVENT_KEYS, SONG_KEYS, STAGING_LOGS, STAGING_SONGS, TableSpec
 
 _RECORD_COLUMNS = ("_metadata.file_path AS path", "CAST(NULL AS bigint) AS line_no", "value AS record")
@@ -72,19 +72,21 @@ def parse_records(records: DataFrame, source: JsonSource) -> DataFrame:
     alphabetically first unfit key in ``bad_key``, and ``raw_text`` keeps the record.
     """
     kinds = source.table.types
-    values = _with_fields(records.where(f"NOT {is_blank('record')}"), source.keys).selectExpr(
-        "*", *(f"{typed(f'fields.{column}', kind)} AS {column}" for column, kind in kinds.items())
+    texts = _with_texts(records.where(f"NOT {is_blank('record')}"), source.keys)
+    values = texts.selectExpr("*", *(f"{typed(f'texts.{column}', kind)} AS {column}" for column, kind in kinds.items()))
+    verdict = _computed_once(
+        f"'{source.name}' AS source",
+        "CASE WHEN NOT is_object THEN 'not_object' WHEN bad_key IS NOT NULL THEN 'bad_number' END AS reason",
+        "if(is_object, bad_key, NULL) AS bad_key",
+        "if(is_object AND bad_key IS NULL, NULL, record) AS raw_text",
+        *kinds,
     )
-    numbers = sorted((key, column) for column, key in source.keys.items() if kinds[column] != "string")
-    unfit = [F.when(F.expr(f"{column} IS NULL AND NOT {is_blank(f'fields.{column}')}"), key) for key, column in numbers]
-    verdict = F.expr(f"""struct(
-        '{source.name}' AS source,
-        CASE WHEN fields IS NULL THEN 'not_object' WHEN bad_key IS NOT NULL THEN 'bad_number' END AS reason,
-        bad_key,
-        if(fields IS NULL OR bad_key IS NOT NULL, record, NULL) AS raw_text,
-        {", ".join(kinds)})""")
-    checked = values.withColumn("bad_key", F.coalesce(*unfit, F.expr("string(NULL)")))
-    return checked.select("path", "line_no", _computed_once(verdict))
+    return values.withColumn("bad_key", _first_unfit_key(source)).select("path", "line_no", verdict)
+
+
+def readable_rows(records: DataFrame, source: JsonSource) -> DataFrame:
+    """The staging columns of the records that can be read."""
+    return parse_records(records, source).where("reason IS NULL").select(*source.table.columns)
 
 
 def extract_paths(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -92,31 +94,48 @@ def extract_paths(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
     A value is null where a step is missing or of the wrong kind, or the path ends at null or a blank string.
     """
-    texts = [f"{blank_as_null(f'fields.{column}')} AS {column}" for column in paths]
-    return _with_fields(records, paths).where("fields IS NOT NULL").selectExpr("path", "line_no", *texts)
+    values = _computed_once("is_object", *(f"{blank_as_null(f'texts.{column}')} AS {column}" for column in paths))
+    return _with_texts(records, paths).select("path", "line_no", values).where("is_object").drop("is_object")
 
 
-def with_document(records: DataFrame) -> DataFrame:
-    """Add ``document``: the record as a variant, null unless it is one JSON object."""
-    return records.select("*", _computed_once(F.struct(object_variant("record").alias("document"))))
+def object_entries(records: DataFrame) -> DataFrame:
+    """(path, key, value) for each top-level key of each record that is a JSON object, with the value as a variant.
+
+    Each object has one more row, with a null key, so that objects can be counted along with their keys.
+    """
+    documents = records.select("path", parse_document("record").alias("document"))
+    objects = documents.selectExpr("path", f"if({document_is_valid('document')}, document, NULL) AS document")
+    entries = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("document").outer()))
+    return entries.selectExpr("path", f"nullif(key, '{END_KEY}') AS key", "value")
 
 
-def _with_fields(records: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """Add ``fields``: a struct with each column's text, null unless the record is one JSON object.
+def _with_texts(records: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Add ``is_object`` and ``texts``, a struct with the text at each column's key or path.
 
-    Top-level keys are picked out while the record is parsed, which is about three times as fast as
-    following paths through a variant.
+    Top-level keys are picked out while the record is parsed, which is faster than following paths through a variant.
     """
-    if len(set(keys.values())) == len(keys) and not any(key.startswith("$") for key in keys.values()):
-        by_column = ", ".join(f"{column}: string" for column in keys)
-        return records.withColumn("fields", object_fields("record", list(keys.values())).cast(f"struct<{by_column}>"))
-    texts = [
-        F.try_variant_get("document", key if key.startswith("$") else f"$['{key}']", "string").alias(column)
-        for column, key in keys.items()
+    if any(key.startswith("$") for key in keys.values()):
+        parsed, is_object = parse_document("record"), document_is_valid("parsed")
+        paths = [key if key.startswith("$") else f"$['{key}']" for key in keys.values()]
+        texts = [f"try_variant_get(parsed, {quoted(path)}, 'string')" for path in paths]
+    else:
+        parsed, is_object = parse_keys("record", sorted(set(keys.values()))), keys_are_valid("parsed")
+        texts = [f"parsed[{quoted(key)}]" for key in keys.values()]
+    fields = ", ".join(f"{text} AS {column}" for column, text in zip(keys, texts, strict=True))
+    return records.withColumn("parsed", parsed).selectExpr(
+        *records.columns, f"{is_object} AS is_object", f"struct({fields}) AS texts"
+    )
+
+
+def _first_unfit_key(source: JsonSource) -> Column:
+    """The alphabetically first key whose text is not blank and yet gave no number."""
+    numbers = sorted((key, column) for column, key in source.keys.items() if source.table.types[column] != "string")
+    unfit = [
+        f"if({column} IS NULL AND NOT {is_blank(f'texts.{column}')}, {quoted(key)}, NULL)" for key, column in numbers
     ]
-    return with_document(records).withColumn("fields", F.when(F.expr("document IS NOT NULL"), F.struct(*texts)))
+    return F.expr(f"coalesce({', '.join([*unfit, 'string(NULL)'])})")
 
 
-def _computed_once(fields: Column) -> Column:
-    """The fields of a struct as columns. Filters on them stay above this step and don't parse the record again."""
-    return F.inline(F.array(fields))
+def _computed_once(*columns: str) -> Column:
+    """SQL expressions as columns. Filters on them stay above this step and don't parse the record again."""
+    return F.expr(f"inline(array(struct({', '.join(columns)})))")

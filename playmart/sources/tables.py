@@ -16,6 +16,7 @@ from __future__ import annotations
 import bisect
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -23,10 +24,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.functions.instants import hour_no
 from playmart.model import TableSpec
+from playmart.operators.pruning import TimeRanges
 from playmart.runtime import together
 from playmart.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# Spark skips Parquet row groups by numbers but not by zoneless timestamps. So the files of a table that is
+# timed by such a timestamp hold one more column, the number of its hour.
+_HOUR = "_hour"
+# SQL for the id of the write that made the file a row is read from.
+_WRITE_ID = "regexp_extract(_metadata.file_path, '.*/([0-9a-f]{32})/', 1)"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after this one opened it."""
@@ -58,7 +71,7 @@ class Table:
         self.root = root
         self.spec = spec
         self.version = self._latest_version()
-        self.head = self._read_commit(self.version)
+        self.head = self.commit_at(self.version)
 
     @property
     def exists(self) -> bool:
@@ -78,15 +91,13 @@ class Table:
         if self.exists:
             self.publish(Commit())
 
-    def read(self) -> DataFrame:
-        """All committed rows. A table that doesn't exist reads as empty."""
-        return self.scan(self.head.folders)
-
-    def appended_since(self, version: int) -> DataFrame | None:
-        """The rows that were appended after ``version``; None if the table was replaced since."""
-        known = set(self._read_commit(version).folders)
-        if not known.issubset(self.head.folders):
-            return None
+    def read(self, during: TimeRanges | None = None) -> DataFrame:
+        """The committed rows: all, or at least those ``during`` some ranges. A missing table reads as empty."""
+        return self.scan(self.head.folders, during)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that were appended or rewritten after ``version``."""
+        known = set(self.commit_at(version).folders)
         return self.scan([folder for folder in self.head.folders if folder not in known])
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -97,23 +108,44 @@ class Table:
         """Swap the table's content for ``rows``, which may be computed from it, and return them as stored."""
         return self.draft(rows, replaces=True).commit()
 
+    def rewrite(self, affected: Transform, change: Transform, during: TimeRanges | None = None) -> None:
+        """Update or delete some rows all or nothing, copying only the folders that hold one.
+
+        ``affected`` filters the table, or its part ``during`` some ranges, down to the rows concerned.
+        ``change`` gets all rows of their folders, and returns what is to be stored in their place.
+        """
+        if not self.has_files:
+            return
+        located = self.read(during).selectExpr("*", f"{_WRITE_ID} AS _write_id")
+        write_ids = {write_id for (write_id,) in affected(located).select("_write_id").distinct().collect()}
+        self.rewrite_folders([folder for folder in self.head.folders if write_ids & set(folder.split("/"))], change)
+
+    def rewrite_folders(self, folders: Sequence[str], change: Transform) -> None:
+        """Put one new folder in the place of some, with what ``change`` makes of their rows."""
+        if folders:
+            Draft(self, [self._write(change(self.scan(folders)))], replaced=folders).commit()
+
     def draft(self, rows: DataFrame, replaces: bool = False) -> Draft:
         """Write ``rows`` where no reader looks yet. Columns are taken by name, and the row order is kept."""
-        folder = self.new_folder()
-        columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()]
-        rows.selectExpr(*columns).write.partitionBy(*self.spec.partition_by).parquet(self.root.path(folder))
-        return Draft(self, [folder], replaces)
+        return Draft(self, [self._write(rows)], replaced=self.head.folders if replaces else ())
 
     def new_folder(self) -> str:
+        """A name below the warehouse for the files of one write."""
         return f"{self.spec.name}/{uuid.uuid4().hex}"
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, with the schema that the table was created with."""
+    def scan(self, folders: Sequence[str], during: TimeRanges | None = None) -> DataFrame:
+        """Like :meth:`read`, for some of the table's folders. The schema is the one that the table was created with."""
         stored = dataclasses.replace(self.spec, types=self.head.types or self.spec.types)
         if not folders:
             return no_rows(self.spark, stored)
-        rows = self.spark.read.schema(stored.ddl).parquet(*map(self.root.path, folders))
-        return rows.select(*stored.columns) if stored.partition_by else rows
+        rows = self.spark.read.schema(f"{stored.ddl}, {_HOUR} bigint").parquet(*map(self.root.path, folders))
+        if during is not None:
+            rows = rows.where(during.hold_hour(_HOUR) if self._stores_hours else during.hold(self.spec.timed_by))
+        return rows.selectExpr(*stored.columns)
+
+    def commit_at(self, version: int) -> Commit:
+        """An earlier version. Version 0 is the table before its first commit."""
+        return Commit(**json.loads(self.root.read_text(self._commit_file(version)))) if version else Commit()
 
     def publish(self, commit: Commit) -> None:
         """Make ``commit`` the next version, provided that no other writer got there first."""
@@ -123,13 +155,24 @@ class Table:
             raise ConcurrentWriteError(f"{self.spec.name} has changed since version {self.version}") from taken
         self.version += 1
         self.head = commit
+        logger.info("%s: committed version %d", self.spec.name, self.version)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self.new_folder()
+        columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()]
+        stored = rows.selectExpr(*columns)
+        if self._stores_hours:
+            stored = stored.withColumn(_HOUR, hour_no(self.spec.timed_by))
+        stored.write.partitionBy(*self.spec.partition_by).parquet(self.root.path(folder))
+        return folder
+
+    @property
+    def _stores_hours(self) -> bool:
+        return self.spec.types.get(self.spec.timed_by) == "timestamp_ntz"
 
     def _commit_file(self, version: int) -> str:
         return f"{self.spec.name}/commit-{version:08d}.json"
 
-    def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self.root.read_text(self._commit_file(version)))) if version else Commit()
-
     def _latest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last one without listing a long history."""
 
@@ -144,14 +187,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table, and the folders whose place they will take."""
 
     table: Table
     folders: Sequence[str]
-    replaces: bool = False
+    replaced: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
+        """The drafted rows."""
         return self.table.scan(self.folders)
 
     def noting(self, name: str, value: Any) -> Draft:
@@ -160,8 +204,8 @@ class Draft:
 
     def commit(self) -> DataFrame:
         """Make the rows visible in one step, creating the table if need be, and return them."""
-        spec, head = self.table.spec, self.table.head
-        kept = [] if self.replaces else head.folders
+        spec, head, replaced = self.table.spec, self.table.head, set(self.replaced)
+        kept = [folder for folder in head.folders if folder not in replaced]
         if kept and (spec.partition_by or head.types != spec.types):
             raise ValueError(f"{spec.name} is partitioned or stored with other columns; it can only be replaced")
         self.table.publish(Commit(spec.types, [*kept, *self.folders], {**head.notes, **self.notes}))
@@ -171,7 +215,7 @@ class Draft:
 def commit_in_order(spark: SparkSession, *steps: Callable[[], Draft]) -> dict[str, DataFrame]:
     """Let independent steps write their drafts side by side, then commit the drafts in the order given.
 
-    Returns the written rows by table name. If a step fails, nothing is committed.
+    Returns the written rows by table name. If a step fails, none of the drafts is committed.
     """
     return {draft.table.spec.name: draft.commit() for draft in together(spark, *steps)}
 
@@ -188,7 +232,8 @@ def draft_apart(
     sides = rows.selectExpr("*", f"if({fails}, 'failing', 'passing') AS side")
     sides.write.partitionBy("side").parquet(passing.root.path(folder))
 
-    def written(side: str) -> list[str]:
-        return list(filter(passing.root.holds, [f"{folder}/side={side}"]))
+    def draft(table: Table, side: str) -> Draft:
+        own = f"{folder}/side={side}"
+        return Draft(table, [own] if table.root.holds(own) else [], replaced=table.head.folders if replaces else ())
 
-    return Draft(passing, written("passing"), replaces), Draft(failing, written("failing"), replaces)
+    return draft(passing, "passing"), draft(failing, "failing")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.model import DECLARED_TABLES, LOAD_STATE_TABLES, TableSpec
+from playmart.model import DECLARED_TABLES, TableSpec
 from playmart.runtime import scratch_folder
 from playmart.sources.folders import Folder
 from playmart.sources.tables import Table
 
+# The rows of some tables, by table name.
+Snapshot = Mapping[str, DataFrame]
+
 
 class Warehouse:
     """The tables under one folder. Each table takes one writer at a time and any number of readers."""
@@ -27,20 +32,53 @@ class Warehouse:
         return Table(self.spark, self.root, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The committed rows of a table as they are now."""
         return self.table(spec).read()
 
+    def snapshot(self, specs: Iterable[TableSpec]) -> Snapshot:
+        """Some tables as they are now. Later commits don't change what these DataFrames read."""
+        return {spec.name: self.read(spec) for spec in specs}
+
     def create(self) -> None:
         """Create those of the seven declared tables that don't exist; leave the others as they are."""
         for spec in DECLARED_TABLES:
             self.table(spec).create()
 
     def reset(self) -> None:
-        """Drop the declared tables and all that loads keep between runs, then create the tables empty."""
-        for spec in DECLARED_TABLES + LOAD_STATE_TABLES:
-            self.table(spec).drop()
+        """Drop every table, with all that loads and streams keep between runs, and create the declared ones empty."""
+        for table in self._all_tables():
+            table.drop()
         self.create()
 
     def register_views(self) -> None:
         """Let ``spark.sql`` see the current version of each table under its name."""
-        for spec in DECLARED_TABLES + LOAD_STATE_TABLES:
-            self.read(spec).createOrReplaceTempView(spec.name)
+        for table in self._all_tables():
+            if table.exists:
+                table.read().createOrReplaceTempView(table.spec.name)
+
+    def unused_folders(self, kept_versions: int = 2) -> list[str]:
+        """The URIs of the data folders that none of any table's last ``kept_versions`` versions reads.
+
+        Replaced rows, dropped tables and stopped writes leave such folders. They are only listed: whether a
+        reader or a writer is still at work in one is for the operator to know.
+        """
+        tables = self._all_tables()
+        used = {
+            folder
+            for table in tables
+            for version in range(max(table.version - kept_versions, 0), table.version)
+            for folder in table.commit_at(version + 1).folders
+        }
+        # A write that was divided between two tables can be in use by halves.
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        writes = [f"{table.spec.name}/{name}" for table in tables for name in self.root.subfolders(table.spec.name)]
+        unused = []
+        for write in writes:
+            parts = [f"{write}/{side}" for side in self.root.subfolders(write)] if write in partly_used else [write]
+            unused += [self.root.path(part) for part in parts if part not in used]
+        return unused
+
+    def _all_tables(self) -> list[Table]:
+        """Every table that has a commit, dropped ones too, opened by name alone and so not for writing rows."""
+        tables = [self.table(TableSpec(name, {})) for name in self.root.subfolders()]
+        return [table for table in tables if table.version]

@@ -79,7 +79,8 @@ def first_rows(rows: str, key: str, order: str) -> str:
 
 def latest_users(events: str) -> str:
     latest = first_rows(f"(FROM {events} WHERE {FITS_USERS})", "userid", LATEST_FIRST)
-    return f"(SELECT userid AS user_id, firstname AS first_name, lastname AS last_name, gender, level, ts FROM {latest})"
+    columns = "userid AS user_id, firstname AS first_name, lastname AS last_name, gender, level, ts"
+    return f"(SELECT {columns} FROM {latest})"
 
 
 def with_ids(plays: str, candidates: str) -> str:

@@ -7,38 +7,42 @@ from pyspark.sql import functions as F
 
 from playmart.events import logged_plays
 from playmart.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS, instant, period_no
-from playmart.model import EVENT_KEYS, PLAY_PAGE, STAGING_LOGS, TableSpec
+from playmart.model import PLAY_PAGE, STAGING_LOGS, TableSpec
 from playmart.operators.constraints import drop_null_keys
-from playmart.operators.joins import lookup
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import merge_spans
 from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.epochs import ChangeLog, Epoch, first_seen
+from playmart.streaming.epochs import Epoch
+from playmart.streaming.state import ChangeLog, first_seen
 
 TREND_WINDOW_MS = DAY_MS
 TREND_SLIDE_MS = 6 * HOUR_MS
 # A longer pause than this ends a visit.
 VISIT_GAP_MS = 30 * MINUTE_MS
 
-COUNTED_PLAYS = STAGING_LOGS.part("counted_plays", *EVENT_KEYS)
+COUNTED_PLAYS = STAGING_LOGS.combinations("counted_plays", "ts", "userid", "sessionid")
 HOURLY_PLAYS = TableSpec(
     "hourly_plays",
     {"hour_start": "timestamp_ntz", "plays": "bigint", "sessions": "bigint", "listeners": "bigint"},
     key=("hour_start",),
 )
 
-COUNTED_SONG_PLAYS = STAGING_LOGS.part("counted_song_plays", "userid", "ts", "song", "artist")
+COUNTED_SONG_PLAYS = STAGING_LOGS.combinations("counted_song_plays", "ts", "userid", "song", "artist")
 WINDOW_PLAYS = TableSpec(
     "window_plays",
     {"window_start": "timestamp_ntz", "song": "string", "artist": "string", "plays": "bigint"},
     key=("window_start", "song", "artist"),
+    timed_by="window_start",
 )
 
 # What each event added to its visit. An instant has a second row if it turned out to be a play only later.
 COUNTED_INSTANTS = TableSpec(
-    "counted_instants", {"user_id": "bigint", "ts": "bigint", "instants": "bigint", "plays": "bigint"}
+    "counted_instants",
+    {"user_id": "bigint", "ts": "bigint", "instants": "bigint", "plays": "bigint"},
+    key=("ts", "user_id", "plays"),
+    timed_by="ts",
 )
 VISITS = TableSpec(
     "visits",
@@ -48,15 +52,14 @@ VISITS = TableSpec(
 
 
 def count_hourly_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
-    """Keep ``hourly_plays`` current. Distinct counts don't add up, so each hour that gained a play is counted anew."""
-    ledger = warehouse.table(COUNTED_PLAYS)
-    fresh = first_seen(epoch, ledger, logged_plays(logs))
+    """Keep ``hourly_plays`` current. Distinct counts don't add up, so the hours of the batch are counted anew."""
+    plays, ledger = logged_plays(logs), warehouse.table(COUNTED_PLAYS)
+    hours = TimeRanges.of(plays, "ts").in_whole(HOUR_MS)
+    first_seen(epoch, ledger, plays, hours)
 
     def recounted() -> DataFrame:
-        hour = period_no("ts", HOUR_MS)
-        same_days = ledger.read().where(TimeRanges.of(fresh, "ts").hold("ts")).withColumn("hour", hour)
-        same_hours = lookup(same_days, fresh.select(hour.alias("hour")).distinct(), ["hour"], "left_semi")
-        sessions = same_hours.groupBy("hour", "userid", "sessionid").agg(F.expr("count(*) AS plays"))
+        by_session = ledger.read(hours).groupBy(period_no("ts", HOUR_MS).alias("hour"), "userid", "sessionid")
+        sessions = by_session.agg(F.expr("count(*) AS plays"))
         return sessions.groupBy("hour").agg(
             instant(f"try_multiply(hour, {HOUR_MS})").alias("hour_start"),
             F.expr("sum(plays) AS plays"),
@@ -67,24 +70,26 @@ def count_hourly_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> N
     ChangeLog(warehouse, HOURLY_PLAYS).apply(epoch, recounted)
 
 
+def hourly_plays(warehouse: Warehouse) -> DataFrame:
+    """The plays, sessions and listeners of each clock hour, as counted so far."""
+    return ChangeLog(warehouse, HOURLY_PLAYS).read()
+
+
 def count_window_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """Keep ``window_plays`` current: the plays of each song in each sliding window."""
     named = drop_null_keys(logged_plays(logs), ["song", "artist"])
-    fresh = first_seen(epoch, warehouse.table(COUNTED_SONG_PLAYS), named)
+    batch_times = TimeRanges.of(named, "ts")
+    fresh = first_seen(epoch, warehouse.table(COUNTED_SONG_PLAYS), named, batch_times)
     counts = ChangeLog(warehouse, WINDOW_PLAYS)
 
     def totals() -> DataFrame:
         # Plays are summed per slide before they are copied into the windows that overlap there.
         slides = fresh.groupBy(period_no("ts", TREND_SLIDE_MS).alias("slide"), "song", "artist").count()
-        back = F.explode(F.sequence(F.lit(0), F.lit(TREND_WINDOW_MS // TREND_SLIDE_MS - 1)))
-        windows = slides.withColumn("back", back).withColumn(
-            "window_start", instant(f"try_multiply(slide - back, {TREND_SLIDE_MS})")
-        )
+        copies = slides.selectExpr("*", f"explode(sequence(0, {TREND_WINDOW_MS // TREND_SLIDE_MS - 1})) AS back")
+        windows = copies.withColumn("window_start", instant(f"try_multiply(slide - back, {TREND_SLIDE_MS})"))
         gains = windows.groupBy(*WINDOW_PLAYS.key).agg(F.expr("sum(count) AS gained"))
-        stored = counts.read()
-        if counts.log.has_files:
-            stored = stored.where(TimeRanges.of(fresh, "ts").widened(TREND_WINDOW_MS).hold_timestamp("window_start"))
-        return gains.join(stored, list(WINDOW_PLAYS.key), "left").withColumn("plays", F.expr("gained + coalesce(plays, 0)"))
+        both = gains.join(counts.read(batch_times.widened(TREND_WINDOW_MS)), list(WINDOW_PLAYS.key), "left")
+        return both.withColumn("plays", F.expr("gained + coalesce(plays, 0)"))
 
     counts.apply(epoch, totals)
 
@@ -98,22 +103,23 @@ def trending_songs(warehouse: Warehouse, size: int = 5) -> DataFrame:
 
 def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """Keep ``visits`` current. A new instant opens a visit, extends one or joins two into one."""
-    events = drop_null_keys(logs, ["userid", "ts"])
+    events = drop_null_keys(logs, ["userid", "ts"]).withColumnRenamed("userid", "user_id")
     ledger, visits = warehouse.table(COUNTED_INSTANTS), ChangeLog(warehouse, VISITS)
-    days = TimeRanges.of(events, "ts")
+    batch_times = TimeRanges.of(events, "ts")
 
     def draft_gains() -> Draft:
-        instants = events.groupBy(F.expr("userid AS user_id"), "ts").agg(F.expr(f"max(int(page <=> '{PLAY_PAGE}')) AS plays"))
-        counted = ledger.read().where(days.hold("ts")).groupBy("user_id", "ts").agg(F.expr("sum(plays) AS counted"))
+        instants = events.groupBy("user_id", "ts").agg(F.expr(f"max(int(page <=> '{PLAY_PAGE}')) AS plays"))
+        counted = ledger.read(batch_times).groupBy("user_id", "ts").agg(F.expr("sum(plays) AS counted"))
         gains = instants.join(counted, ["user_id", "ts"], "left").where("counted IS NULL OR plays > counted")
         return ledger.draft(gains.selectExpr("*", "int(counted IS NULL) AS instants").sortWithinPartitions("ts"))
 
     gains = epoch.commit_once(ledger, draft_gains)
 
     def changes() -> DataFrame:
-        near = visits.read().where(days.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))
+        near = visits.read().where(batch_times.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))
         spans = gains.selectExpr("user_id", "ts AS first_ms", "ts AS last_ms", "instants", "plays").union(near)
         merged = merge_spans(spans, ["user_id"], VISIT_GAP_MS, ["instants", "plays"])
+        # A visit that comes out of the merge as it went in cancels out, and isn't written again.
         signed = merged.selectExpr("*", "1 AS sign").unionByName(near.selectExpr("*", "-1 AS sign"))
         differences = signed.groupBy(*VISITS.columns).agg(F.expr("sum(sign) AS sign")).where("sign <> 0")
         return differences.selectExpr("*", "sign < 0 AS removed")
@@ -123,6 +129,5 @@ def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
 
 def current_visits(warehouse: Warehouse) -> DataFrame:
     """Each visit as it stands, open ones included."""
-    return ChangeLog(warehouse, VISITS).read().select(
-        "user_id", instant("first_ms").alias("started"), instant("last_ms").alias("ended"), "instants", "plays"
-    )
+    started, ended = instant("first_ms").alias("started"), instant("last_ms").alias("ended")
+    return ChangeLog(warehouse, VISITS).read().select("user_id", started, ended, "instants", "plays")

@@ -1,29 +1,18 @@
-"""Exactly-once micro-batches whose state lives in tables.
-
-Events can be weeks late and none may be dropped, so no watermark could ever clear Spark's state store, and
-its size would be that of all history. The streams keep their state in Parquet tables instead. A micro-batch
-reads only the days that it touches, and its joins get the same hot-key handling as any batch job.
-"""
+"""Micro-batches that change each table exactly once, however often a stream is stopped."""
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.model import TableSpec
-from playmart.operators.joins import join_nulls_equal
-from playmart.operators.pruning import TimeRanges
-from playmart.operators.ranking import first_per_key
-from playmart.sources.tables import Draft, Table
+from playmart.sources.tables import Draft, Table, Transform
 from playmart.sources.warehouse import Warehouse
 
-# A change log is folded into one set of files when it has this many.
-FOLD_AT = 16
+# Each micro-batch adds a folder to a table. So many are merged into one, and so many of those again.
+MERGED_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -33,22 +22,43 @@ class Epoch:
     stream: str
     number: int
 
-    def commit_once(self, table: Table, draft: Callable[[], Draft]) -> DataFrame:
-        """Commit ``draft()`` unless this epoch has committed to the table before; return its rows either way."""
+    def commit_once(self, table: Table, draft: Callable[[], Draft], reduce: Transform | None = None) -> DataFrame:
+        """Commit ``draft()`` unless this epoch has committed to the table before; return its rows either way.
+
+        The epoch's number is noted in the same commit as its rows. Now and then the table's newest folders
+        are merged afterwards; ``reduce`` may then leave out rows that others have made obsolete.
+        """
         done = table.head.notes.get(self.stream)
         if done and done["epoch"] > self.number:
             raise RuntimeError(f"{table.spec.name} is ahead of the progress saved in {self.stream}")
         if done and done["epoch"] == self.number:
             return table.scan(done["folders"])
         written = draft()
-        return written.noting(self.stream, {"epoch": self.number, "folders": list(written.folders)}).commit()
+        rows = written.noting(self.stream, {"epoch": self.number, "folders": list(written.folders)}).commit()
+        self._merge_newest_folders(table, reduce)
+        return rows
+
+    def _merge_newest_folders(self, table: Table, reduce: Transform | None) -> None:
+        """Merge as a counter carries digits: folders, and copies of a row, grow with the logarithm of the epochs."""
+        epochs, due = self.number + 1, 1
+        while epochs % MERGED_FOLDERS == 0:
+            epochs, due = epochs // MERGED_FOLDERS, due + MERGED_FOLDERS - 1
+
+        def merged(rows: DataFrame) -> DataFrame:
+            rows = reduce(rows) if reduce else rows
+            return rows.orderBy(*table.spec.key) if table.spec.key else rows
+
+        if due > 1:
+            table.rewrite_folders(table.head.folders[-due:], merged)
 
 
 # Applies the rows of one micro-batch to a warehouse.
 Step = Callable[[Warehouse, DataFrame, Epoch], None]
 
 
-def start(stream: DataFrame, step: Step, warehouse: Warehouse, progress: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, step: Step, warehouse: Warehouse, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Run ``step`` on each micro-batch, resuming from the ``progress`` folder.
 
     The query stops when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
@@ -56,48 +66,3 @@ def start(stream: DataFrame, step: Step, warehouse: Warehouse, progress: str, ev
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda rows, number: step(warehouse, rows, Epoch(progress, number)))
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
-def first_seen(epoch: Epoch, ledger: Table, rows: DataFrame) -> DataFrame:
-    """Add the distinct rows that the ledger lacks to it, and return them.
-
-    A ledger with a ``ts`` column is stored in that order and searched only on the days of the rows.
-    """
-
-    def draft() -> Draft:
-        columns, timed = ledger.spec.columns, "ts" in ledger.spec.types
-        fresh = rows.select(*columns).distinct()
-        if ledger.has_files:
-            seen = ledger.read().where(TimeRanges.of(rows, "ts").hold("ts")) if timed else ledger.read()
-            fresh = join_nulls_equal(fresh, seen, columns, "left_anti")
-        return ledger.draft(fresh.sortWithinPartitions("ts") if timed else fresh)
-
-    return epoch.commit_once(ledger, draft)
-
-
-class ChangeLog:
-    """A keyed table that is stored as its changes, so that an update costs no rewrite of the other rows."""
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.spec = spec
-        self.log = warehouse.table(dataclasses.replace(spec, types={**spec.types, "version": "bigint", "removed": "boolean"}))
-
-    def read(self) -> DataFrame:
-        """The current row of each key. Filters on key columns reach the files."""
-        return self._current(self.log.read()).select(*self.spec.columns)
-
-    def apply(self, epoch: Epoch, changes: Callable[[], DataFrame]) -> None:
-        """Upsert the rows of ``changes()``. If they have a ``removed`` column, true deletes the key."""
-
-        def draft() -> Draft:
-            rows = changes()
-            removed = "removed" if "removed" in rows.columns else "false AS removed"
-            rows = rows.selectExpr(*self.spec.columns, f"{self.log.version + 1}L AS version", removed)
-            if len(self.log.head.folders) < FOLD_AT:
-                return self.log.draft(rows.sortWithinPartitions(*self.spec.key))
-            return self.log.draft(self._current(self.log.read().union(rows)).orderBy(*self.spec.key), replaces=True)
-
-        epoch.commit_once(self.log, draft)
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.spec.key, [F.desc("version"), "removed"]).where("NOT removed")

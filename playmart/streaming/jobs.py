@@ -1,4 +1,4 @@
-"""Named stream jobs. Each replays a dataset folder through one stream into a new warehouse and returns the end state."""
+"""Named stream jobs. Each replays a dataset folder through a stream into a new warehouse and returns the end state."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from playmart.model import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, STAGING_LOGS, S
 from playmart.sources.dataset import Dataset
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, loads
-from playmart.streaming.epochs import ChangeLog, Step
+from playmart.streaming.epochs import Step
 from playmart.streaming.replay import replay_deliveries, replay_records
 
 
@@ -18,7 +18,8 @@ def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage log files as they land; return the staged rows, plays, users and last instant of each day."""
     warehouse = Warehouse.scratch(spark)
     replay_records(Dataset(spark, data_dir).log_records(), loads.stage_log_records, warehouse)
-    return warehouse.read(STAGING_LOGS).groupBy(utc_date("ts").alias("event_date")).agg(
+    by_date = warehouse.read(STAGING_LOGS).groupBy(utc_date("ts").alias("event_date"))
+    return by_date.agg(
         F.expr("count(*) AS staged_rows"),
         F.expr(f"count_if(page = '{PLAY_PAGE}') AS plays"),
         F.expr("count(DISTINCT userid) AS users"),
@@ -33,12 +34,12 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listener's level current by event time; return the users with the time of their level."""
-    return ChangeLog(_replay_logs(spark, data_dir, loads.track_user_levels), loads.USER_LEVELS).read().drop("ts")
+    return loads.current_levels(_replay_logs(spark, data_dir, loads.track_user_levels))
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exact plays, sessions and listeners per hour current; return the hours."""
-    return ChangeLog(_replay_logs(spark, data_dir, activity.count_hourly_plays), activity.HOURLY_PLAYS).read()
+    return activity.hourly_plays(_replay_logs(spark, data_dir, activity.count_hourly_plays))
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 
 from playmart.events import PLAY_IDENTITY, PLAY_RULES, TRACK, logged_plays
@@ -9,7 +11,6 @@ from playmart.functions.instants import instant
 from playmart.matching.catalogue import match_tracks, record_tracks, with_song_ids
 from playmart.model import (
     ARTISTS,
-    EVENT_KEYS,
     LATEST_PLAYS,
     REJECTED_EVENTS,
     REJECTED_RECORDS,
@@ -17,32 +18,36 @@ from playmart.model import (
     SONGPLAYS,
     SONGS,
     STAGING_LOGS,
+    TIME,
     USERS,
     TableSpec,
 )
 from playmart.operators.constraints import drop_null_keys, passing
 from playmart.operators.joins import lookup
 from playmart.operators.pruning import TimeRanges
-from playmart.plans.dimensions import draft_time_from_fact
+from playmart.plans.dimensions import draft_time
 from playmart.plans.quarantine import rejected_events
-from playmart.plans.songplays import draft_numbered, with_fact_columns
+from playmart.plans.songplays import draft_numbered, greatest_id, with_fact_columns
 from playmart.plans.staging import draft_staging
 from playmart.plans.users import RECENCY, latest_plays
-from playmart.runtime import materialize, together
+from playmart.runtime import checkpoint, together
 from playmart.sources.json_records import LOG_SOURCE
+from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.epochs import ChangeLog, Epoch, first_seen
+from playmart.streaming.epochs import Epoch
+from playmart.streaming.state import ChangeLog, first_seen
 
 # The fact doesn't keep what was played, so it can't tell a repeat from a second song at the same instant.
-LOADED_PLAYS = STAGING_LOGS.part("loaded_plays", *PLAY_IDENTITY, "sessionid")
+LOADED_PLAYS = STAGING_LOGS.combinations("loaded_plays", *PLAY_IDENTITY, "sessionid")
 USER_LEVELS = TableSpec("user_levels", {**LATEST_PLAYS.types, "level_time": "timestamp_ntz"}, key=USERS.key)
 
-PLAYED_TRACKS = STAGING_LOGS.part("played_tracks", *EVENT_KEYS, *TRACK)
+PLAYED_TRACKS = STAGING_LOGS.combinations("played_tracks", "ts", "userid", "sessionid", *TRACK)
 CATALOGUED_TRACKS = TableSpec(
     "catalogued_tracks",
     {"song": "string", "artist": "string", "length": "double", "song_id": "string", "artist_id": "string"},
+    key=(*TRACK, *SONG_KEYS),
 )
-PLAY_MATCHES = SONGPLAYS.part("play_matches", *SONGPLAYS.unique, *SONG_KEYS)
+PLAY_MATCHES = SONGPLAYS.combinations("play_matches", *SONGPLAYS.unique, *SONG_KEYS)
 
 
 def stage_log_records(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
@@ -59,16 +64,25 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     Plays are matched against the songs and artists as stored at this moment. Unlike in a batch load,
     copies under different session ids all stay: which of them came first must not affect the result.
     """
-    plays = logged_plays(logs)
+    plays, fact, time = logged_plays(logs), warehouse.table(SONGPLAYS), warehouse.table(TIME)
+    batch_times = TimeRanges.of(plays, "ts")
+    fresh, matches, last_id, _ = together(
+        warehouse.spark,
+        lambda: first_seen(epoch, warehouse.table(LOADED_PLAYS), passing(plays, PLAY_RULES), batch_times),
+        lambda: match_tracks(plays, warehouse.read(SONGS), warehouse.read(ARTISTS)),
+        lambda: greatest_id(fact),
+        lambda: _quarantine(warehouse, plays, SONGPLAYS, epoch),
+    )
+    new_plays = with_fact_columns(fresh)
 
-    def load() -> None:
-        fresh = first_seen(epoch, warehouse.table(LOADED_PLAYS), passing(plays, PLAY_RULES))
-        matches = match_tracks(fresh, warehouse.read(SONGS), warehouse.read(ARTISTS))
-        fact = warehouse.table(SONGPLAYS)
-        epoch.commit_once(fact, lambda: draft_numbered(fact, with_song_ids(with_fact_columns(fresh), matches)))
-        draft_time_from_fact(warehouse).commit()
+    def draft_plays() -> Draft:
+        return draft_numbered(fact, with_song_ids(new_plays, matches).sortWithinPartitions("start_time"), last_id)
 
-    together(warehouse.spark, load, lambda: _quarantine(warehouse, plays, SONGPLAYS, epoch))
+    together(
+        warehouse.spark,
+        lambda: epoch.commit_once(fact, draft_plays),
+        lambda: epoch.commit_once(time, lambda: draft_time(time, new_plays, batch_times)),
+    )
 
 
 def track_user_levels(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
@@ -76,15 +90,19 @@ def track_user_levels(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> No
     plays, levels = logged_plays(logs), ChangeLog(warehouse, USER_LEVELS)
 
     def changes() -> DataFrame:
-        latest = latest_plays(plays)
-        stored = levels.read().join(plays.selectExpr("userid AS user_id").distinct(), "user_id", "left_semi")
         recency = f"struct({', '.join(RECENCY)})"
-        compared = latest.join(stored.selectExpr("user_id", f"{recency} AS stored"), "user_id", "left")
+        stored = levels.read().selectExpr("user_id", f"{recency} AS stored")
+        compared = latest_plays(plays).join(stored, "user_id", "left")
         return compared.where(f"stored IS NULL OR {recency} > stored").withColumn("level_time", instant("ts"))
 
     together(warehouse.spark, lambda: levels.apply(epoch, changes), lambda: _quarantine(warehouse, plays, USERS, epoch))
 
 
+def current_levels(warehouse: Warehouse) -> DataFrame:
+    """Each listener as of their latest play so far, with that play's instant as ``level_time``."""
+    return ChangeLog(warehouse, USER_LEVELS).read().drop("ts")
+
+
 def plays_and_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """One stream of the complete tracks of two, for :func:`match_late_songs`. Only songs have a song_id."""
     plays = logged_plays(logs).select(*PLAYED_TRACKS.columns)
@@ -94,29 +112,24 @@ def plays_and_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
 def match_late_songs(warehouse: Warehouse, tracks: DataFrame, epoch: Epoch) -> None:
     """Append to ``play_matches`` each pair of a play and a song that the batch completes, whichever came first."""
     played, catalogued, matches = map(warehouse.table, (PLAYED_TRACKS, CATALOGUED_TRACKS, PLAY_MATCHES))
+    plays, songs = tracks.where("song_id IS NULL"), tracks.where("song_id IS NOT NULL")
     new_plays, new_songs = together(
         warehouse.spark,
-        lambda: first_seen(epoch, played, tracks.where("song_id IS NULL")),
-        lambda: first_seen(epoch, catalogued, tracks.where("song_id IS NOT NULL")),
+        lambda: first_seen(epoch, played, plays, TimeRanges.of(plays, "ts")),
+        lambda: first_seen(epoch, catalogued, songs),
     )
+    of_new_plays = lookup(new_plays, catalogued.read(), TRACK, "inner")
+    of_new_songs = lookup(played.read(), new_songs, TRACK, "inner")
+    # Two tracks logged for one play can lead to the same song, so even these pairs may be stored already.
+    pairs = checkpoint(with_fact_columns(of_new_plays.union(of_new_songs)).select("ts", *PLAY_MATCHES.columns))
+    first_seen(epoch, matches, pairs, TimeRanges.of(pairs, "ts"))
 
-    def new_matches() -> DataFrame:
-        pairs = lookup(new_plays, catalogued.read(), TRACK, "inner").union(lookup(played.read(), new_songs, TRACK, "inner"))
-        found = with_fact_columns(pairs).select(*PLAY_MATCHES.columns).distinct()
-        if not matches.has_files:
-            return found
-        found = materialize(found)
-        same_days = TimeRanges.of_timestamps(found, "start_time").hold_timestamp("start_time")
-        return found.join(matches.read().where(same_days), PLAY_MATCHES.columns, "left_anti")
 
-    epoch.commit_once(matches, lambda: matches.draft(new_matches().sortWithinPartitions("start_time")))
+def rejects_of(target: TableSpec) -> TableSpec:
+    """The quarantine of the stream for a star table. Each has its own, since a table takes one writer."""
+    return dataclasses.replace(REJECTED_EVENTS, name=f"rejected_stream_{target.name}")
 
 
 def _quarantine(warehouse: Warehouse, plays: DataFrame, target: TableSpec, epoch: Epoch) -> None:
     table = warehouse.table(rejects_of(target))
     epoch.commit_once(table, lambda: table.draft(rejected_events(plays, [target])))
-
-
-def rejects_of(target: TableSpec) -> TableSpec:
-    """The quarantine of the stream for a star table. Each has its own, since a table takes one writer."""
-    return REJECTED_EVENTS.part(f"rejected_stream_{target.name}", *REJECTED_EVENTS.columns)

@@ -1,6 +1,7 @@
 """Running archived deliveries through a stream, to rebuild its tables or to try a change on real history.
 
-The rows land as files in a few waves. The stream is stopped after each and resumes from its saved progress.
+Every row lands as part of a file, in one of a few waves. The stream is stopped after each wave and resumes
+from its saved progress.
 """
 
 from __future__ import annotations
@@ -8,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
 from playmart.runtime import scratch_folder, side_by_side
 from playmart.sources.files import spread_records
+from playmart.sources.folders import Folder
 from playmart.sources.json_records import stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Step, start
@@ -22,11 +23,11 @@ WAVES = 3
 
 def replay_records(records: DataFrame, step: Step, warehouse: Warehouse, waves: int = WAVES) -> None:
     """Stream archived (path, line_no, record) rows as JSON files. A file's records arrive together."""
-    spark = warehouse.spark
-    folder = scratch_folder(spark, "replay")
-    for wave in range(waves):
-        landing = spread_records(records.where(f"pmod(crc32(path), {waves}) = {wave}"), f"{folder}/landing")
-        start(stream_records(spark, landing), step, warehouse, f"{folder}/progress").awaitTermination()
+
+    def write_wave(wave: int, folder: str) -> None:
+        spread_records(records.where(f"pmod(crc32(path), {waves}) = {wave}"), folder)
+
+    _replay(write_wave, lambda landing: stream_records(warehouse.spark, landing), step, warehouse, waves)
 
 
 def replay_deliveries(
@@ -42,15 +43,36 @@ def replay_deliveries(
     divided by their hash, so that even a single batch arrives in several waves.
     """
     spark = warehouse.spark
-    folder = scratch_folder(spark, "replay")
-    landings = {f"{folder}/landing-{number}": rows for number, rows in enumerate(tables)}
     batch_numbers = union_all(rows.select("batch_no") for rows in tables)
-    first, last = batch_numbers.agg(F.min("batch_no"), F.max("batch_no")).fillna(0).first()
-    wave_of_row = f"((batch_no - {first}L) * {waves} + pmod(hash(*), {waves})) div {last - first + 1}"
+    first, last = batch_numbers.selectExpr("coalesce(min(batch_no), 0)", "coalesce(max(batch_no), 0)").first()
+    batches = last - first + 1
+    wave_of_row = f"((batch_no - {first}L) * {waves} + pmod(hash(*), {waves})) div {batches}"
 
-    for wave in range(waves):
-        lowest, highest = (first + (last - first + 1) * edge // waves for edge in (wave, wave + 1))
+    def write_wave(wave: int, folder: str) -> None:
+        # The range says nothing more than the formula, but it lets Parquet skip the other batches.
+        lowest, highest = (first + batches * edge // waves for edge in (wave, wave + 1))
         in_wave = f"batch_no BETWEEN {lowest} AND {highest} AND {wave_of_row} = {wave}"
-        side_by_side(spark, lambda path: landings[path].where(in_wave).write.mode("append").parquet(path), landings)
-        streams = [spark.readStream.schema(rows.schema).parquet(path) for path, rows in landings.items()]
-        start(combine(*streams), step, warehouse, f"{folder}/progress").awaitTermination()
+        for number, rows in enumerate(tables):
+            rows.where(in_wave).write.parquet(f"{folder}/table-{number}")
+
+    def open_stream(landing: str) -> DataFrame:
+        readers = [spark.readStream.schema(rows.schema) for rows in tables]
+        return combine(*(reader.parquet(f"{landing}/*/table-{number}") for number, reader in enumerate(readers)))
+
+    _replay(write_wave, open_stream, step, warehouse, waves)
+
+
+def _replay(
+    write_wave: Callable[[int, str], None],
+    open_stream: Callable[[str], DataFrame],
+    step: Step,
+    warehouse: Warehouse,
+    waves: int,
+) -> None:
+    """Write all waves at once where the stream doesn't look, then land them one by one."""
+    folder = Folder(warehouse.spark, scratch_folder(warehouse.spark, "replay"))
+    landing = Folder(warehouse.spark, folder.path("landing")).create()
+    side_by_side(warehouse.spark, lambda wave: write_wave(wave, folder.path(f"pending-{wave}")), range(waves))
+    for wave in range(waves):
+        folder.publish(f"pending-{wave}", f"landing/wave-{wave}")
+        start(open_stream(landing.uri), step, warehouse, folder.path("progress")).awaitTermination()

@@ -25,8 +25,10 @@ NAMES = ["c", "bc", "C ", "Ø", "", "é" * 200]
 LENGTHS = [200.5, 200.5, 201.0, 201.5, 0.0, 86_400.0]
 LEVELS = ["free"] * 5 + ["paid"] * 5 + ["Paid", "premium", "fré", "frée", ""]
 PAGES = ["NextSong"] * 10 + ["nextsong", "Home", "Upgrade", "SubmitUpgrade"]
+ITEMS = ["0", "1", "2", "2", "5", "-1", "", "first", None, str(2**31 - 1), str(2**31)]
 
 BROKEN_RECORDS = ["", " \t", "null", "[]", "17", '"text"', '{"ts":', "{} {}", "{} junk", "{},{}", "{'ts': 1}", "{}"]
+SPOILT_LOG_KEYS = ["length", "sessionId", "userId"]
 ODD_NUMBERS = ["", " ", "7", "-7", " 7", "+7", "007", "1.5", 1.5, 7.0, "1e2", True, [1], {"a": 1}, "NaN", 2**31, 2**63]
 
 
@@ -95,7 +97,7 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
     def distinct(rows) -> list[dict]:
         return list({tuple(row.values()): row for row in rows}.values())
 
-    events = [event() for _ in range(700)]
+    events = [event() | {"iteminsession": ITEMS[number % len(ITEMS)]} for number in range(700)]
     plays = [play(number) for number in range(400)]
     logged = [{LOG_SOURCE.keys[column]: value for column, value in event().items()} for _ in range(400)]
     paths = ["log.json", "logs/a b/ü%20.json", "Log/x.json", "other/log.json", *(f"log/{n}.json" for n in range(60))]
@@ -104,7 +106,7 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
         log_lines=[
             {"path": "log/blank.json", "line_no": 1, "line": ""},
             *(
-                {"path": rng.choice(paths), "line_no": number, "line": as_json(record, ["length", "sessionId", "userId"])}
+                {"path": rng.choice(paths), "line_no": number, "line": as_json(record, SPOILT_LOG_KEYS)}
                 for number, record in enumerate(logged, start=1)
             ),
         ],
@@ -133,7 +135,10 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
             for _ in range(30)
         ),
         dw_artists=distinct(
-            [{"artist_id": rng.choice(ARTIST_IDS[1:9]), "name": maybe(NAMES), "location": maybe("ab")} for _ in range(14)]
+            [
+                {"artist_id": rng.choice(ARTIST_IDS[1:9]), "name": maybe(NAMES), "location": maybe("ab")}
+                for _ in range(14)
+            ]
             + [{"artist_id": "A2", "name": name} for name in [*NAMES[:3], *"defghijkl"]]
         ),
         dw_time=[

@@ -20,7 +20,7 @@ from playmart.sources.dataset import Dataset
 from playmart.sql import CANDIDATES, PLAYS
 from tests import brute_force
 from tests.awkward import write_awkward_dataset
-from tests.support import bag, event, frame, run_sql, statement_for, stored_play, write_dataset
+from tests.support import bag, event, frame, run_sql, statement_for, stored_play, values, write_dataset
 
 CUTOFF_MS = int((FORECAST_CUTOFF - datetime(1970, 1, 1)).total_seconds() * 1000)
 
@@ -47,8 +47,9 @@ def test_misspelt_titles_get_the_closest_song(spark, dataset):
     for song, artist, length in run_sql(dataset, f"SELECT DISTINCT song, artist, length FROM {PLAYS}"):
         if None in (song, artist, length) or any(entry[:2] == (song, length) for entry in by_artist[artist]):
             continue
-        near = [(title, ids) for title, duration, *ids in by_artist[artist] if abs(duration - length) <= 1 and title != song]
-        best = min(((brute_force.edit_distance(song, title), *ids, title) for title, ids in near), default=(3,))
+        near = [(title, ids) for title, duration, *ids in by_artist[artist] if abs(duration - length) <= 1]
+        edited = [(brute_force.edit_distance(song, title), *ids, title) for title, ids in near if title != song]
+        best = min(edited, default=(3,))
         if best[0] <= 2:
             expected[song, artist, length, *best] += 1
     assert expected
@@ -71,11 +72,13 @@ def test_artist_listeners_are_within_their_error_bounds(spark, dataset):
 
 def test_a_huge_audience_fits_a_small_sketch_and_overlapping_days_count_once(spark):
     plays = spark.range(600_000).selectExpr(
-        "'A1' AS artist_id", "id div 2 AS user_id", "make_timestamp_ntz(2020, 1, int(id % 3) + 1, 0, 0, 0) AS start_time"
+        "'A1' AS artist_id",
+        "id div 2 AS user_id",
+        "make_timestamp_ntz(2020, 1, int(id % 3) + 1, 0, 0, 0) AS start_time",
     )
     daily = sketches.daily_audiences(plays)
     assert max(len(row.audience) for row in daily.collect()) < 10_000
-    assert [row.listeners for row in sketches.audience_by_period(daily).collect()] == pytest.approx([300_000] * 2, rel=0.05)
+    assert values(sketches.audience_by_period(daily), "listeners") == pytest.approx([300_000] * 2, rel=0.05)
 
 
 def test_length_quantiles_are_played_lengths_near_their_rank(spark, dataset):
@@ -207,7 +210,7 @@ def test_lists_are_filled_for_listeners_who_have_heard_nearly_everything(spark):
     ],
     ids=["churn", "upgrade"],
 )
-def test_forecasts_score_the_right_listeners_and_rank_them_well(spark, dataset, large, name, audience, outcome, least_area):
+def test_forecasts_rank_the_right_listeners_well(spark, dataset, large, name, audience, outcome, least_area):
     # The awkward rows cluster around a few moments, so they need a cutoff between two of those.
     cutoff = FORECAST_CUTOFF if dataset == large else datetime(2020, 11, 16)
     expected = run_sql(

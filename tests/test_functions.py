@@ -53,4 +53,5 @@ def test_the_concatenated_key_has_no_delimiter_and_no_null_piece(spark):
 
 def test_normal_form_ignores_case_spacing_and_composition_but_not_accents(spark):
     texts = ["\t CAFE\N{COMBINING ACUTE ACCENT}  au\nLait ", "cafe", "a\N{NO-BREAK SPACE}b", " ", None]
-    assert applied(spark, "string", texts, normal_form("x")) == ["café au lait", "cafe", "a\N{NO-BREAK SPACE}b", "", None]
+    expected = ["café au lait", "cafe", "a\N{NO-BREAK SPACE}b", "", None]
+    assert applied(spark, "string", texts, normal_form("x")) == expected

@@ -6,7 +6,14 @@ import pytest
 
 from playmart.model import TableSpec
 from playmart.sources.files import list_files, restore_files, spread_records
-from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, JsonSource, extract_paths, parse_records, read_records
+from playmart.sources.json_records import (
+    LOG_SOURCE,
+    SONG_SOURCE,
+    JsonSource,
+    extract_paths,
+    parse_records,
+    read_records,
+)
 from tests.support import bag, executed_plan, records, table, values
 
 NOT_OBJECTS = [
@@ -20,6 +27,17 @@ NOT_OBJECTS = [
     '{"ts": 1}],"values":[{"ts": 2}',
     '{"ts": 1}],"checksum":0}',
     '{"ts": 1,}',
+    '{"ts": 1}}',
+    '{"ts": 1} junk }',
+    '{"nested": {"ts": 1}',
+    '{"nested": {}',
+    '{"song": "cut}',
+    '{"ts": 1}\x0c',
+    '{"ts"}',
+    "{,}",
+    "{} {}",
+    "}",
+    "17 }",
     "{'ts': 1}",
     "{ts: 1}",
     '{"ts": 01}',
@@ -51,6 +69,12 @@ def test_blank_records_are_skipped_and_padded_ones_are_read(spark):
     assert [(row.line_no, row.ts) for row in parsed(spark, ["", " \t\r\x0b\x0c", ' {"ts": 5}\r'])] == [(3, 5)]
 
 
+def test_an_object_without_keys_is_read_as_nulls(spark):
+    empty = ["{}", " { \t} "]
+    assert [(row.reason, row.ts) for row in parsed(spark, empty)] == [(None, None)] * 2
+    assert values(extract_paths(records(spark, empty), {"ts": "$.ts"}), "ts") == [None] * 2
+
+
 def test_text_is_unescaped_and_never_trimmed_and_blanks_are_null(spark):
     texts = [" padded ", "é😀\n", "\N{NO-BREAK SPACE}", "\x01", "", " \t\x0b", 200, None]
     rows = parsed(spark, [json.dumps({"song": text}) for text in texts])

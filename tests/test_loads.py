@@ -186,7 +186,8 @@ def test_options_keep_all_versions_and_store_null_ids(warehouse):
 def test_a_time_that_no_timestamp_can_hold_is_quarantined(warehouse):
     for _ in range(2):
         load(warehouse, [event(), event(ts=2**63 - 1)], time_from_log=True)
-    assert values(warehouse.read(SONGPLAYS), "start_time") == values(warehouse.read(TIME), "start_time") == [at(MONDAY_MS)]
+    for spec in (SONGPLAYS, TIME):
+        assert values(warehouse.read(spec), "start_time") == [at(MONDAY_MS)]
     assert values(warehouse.read(REJECTED_EVENTS), "violations") == [["ts:out_of_range"]]
 
 
@@ -240,7 +241,7 @@ def test_calendar_repair_mends_the_stored_table(spark, warehouse):
 
 def test_deleting_null_keys_twice_deletes_nothing_more(spark, warehouse):
     staged = warehouse.table(STAGING_SONGS)
-    staged.append(frame(spark, STAGING_SONGS, [{}, {"song_id": "S1"}, song_record(song_id=""), song_record(song_id="")]))
+    staged.append(frame(spark, STAGING_SONGS, [{}, {"song_id": "S1"}, *[song_record(song_id="")] * 2]))
     for deleted in ([1, 1], [0, 0]):
         assert values(maintenance.delete_null_keys(staged, ["song_id", "artist_id"]), "rows_deleted") == deleted
     assert values(warehouse.read(STAGING_SONGS), "song_id") == ["", ""]

@@ -31,9 +31,9 @@ def rng(request):
 @pytest.fixture
 def timelines(rng):
     """For each key, (instant, value) in time order."""
-    sizes = {"busy": 150, "sparse": 6, "single": 1}
+    sizes, choices = {"busy": 150, "sparse": 6, "single": 1}, ["a", "a", "a", "b", None]
     return {
-        key: [(instant, rng.choice(["a", "a", "a", "b", None])) for instant in sorted(rng.sample(range(-90, 300), size))]
+        key: [(instant, rng.choice(choices)) for instant in sorted(rng.sample(range(-90, 300), size))]
         for key, size in sizes.items()
     }
 
@@ -67,10 +67,8 @@ def test_upsert_changes_only_confirmed_rows(spark):
         (("Ada", None), ("Ada", "paid"), "blocked"),
         (("Ada", "free"), ("Ada", None), "blocked"),
     ]
-    stored, incoming = (
-        table(spark, "k int, name string, level string", [(k, *case[side]) for k, case in enumerate(cases) if case[side]])
-        for side in (0, 1)
-    )
+    sides = ([(k, *case[side]) for k, case in enumerate(cases) if case[side]] for side in (0, 1))
+    stored, incoming = (table(spark, "k int, name string, level string", rows) for rows in sides)
     arguments = incoming, stored, ["k"], ["name"], ["level"]
     assert sorted(bag(compare_rows(*arguments), "k", "outcome")) == [(k, case[2]) for k, case in enumerate(cases)]
     assert sorted(bag(upsert(*arguments))) == [
@@ -89,14 +87,14 @@ def test_rules_divide_rows_and_name_all_that_a_row_breaks(spark):
 def test_numbering_has_no_gaps_across_partitions(spark, size):
     rows = spark.range(0, size, 1, 5).selectExpr("pmod(hash(id), 3) AS tie", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(rows, ["tie", "id"], "n", after=2**40).collect()
+        numbered = number_rows(rows.orderBy("tie", "id"), "n", after=2**40).collect()
     assert [row.n for row in numbered] == list(range(2**40 + 1, 2**40 + 1 + size))
     assert [(row.tie, row.id) for row in numbered] == sorted(bag(rows))
 
 
 @given(st.sets(st.integers(-200, 200)))
 def test_time_ranges_are_few_and_cover_every_day(days):
-    ranges = TimeRanges.of_days(days).ranges
+    ranges = TimeRanges.covering((day * DAY_MS, (day + 1) * DAY_MS - 1) for day in days).ranges
     covered = {day for start, end in ranges for day in range(start // DAY_MS, (end + 1) // DAY_MS)}
     assert len(ranges) <= MAX_RANGES
     assert covered >= days if len(ranges) == MAX_RANGES else covered == days
@@ -105,10 +103,14 @@ def test_time_ranges_are_few_and_cover_every_day(days):
 def test_time_ranges_cover_wild_instants_without_covering_the_days_between(spark):
     wild = [-(2**63), -1, 5 * DAY_MS, 2**63 - 1]
     ranges = TimeRanges.of(table(spark, "ts bigint", [(ts,) for ts in [*wild, None]]), "ts")
-    history = table(spark, "ts bigint", [(ts,) for ts in [*wild, 0, 6 * DAY_MS]])
+    history = table(spark, "ts bigint", [(ts,) for ts in [*wild, 0, 5 * DAY_MS + 1]])
     assert values(history.where(ranges.hold("ts")), "ts") == wild
     assert history.where(ranges.widened(1).hold("ts")).count() == 6
-    assert spark.sql("SELECT TIMESTAMP_NTZ '1970-01-06 23:59:59.999999' AS t").where(ranges.hold_timestamp("t")).count()
+    assert values(spark.range(-3, 200).where(ranges.hold_hour("id")), "id") == [-1, 120]
+
+
+def test_time_ranges_stretch_to_whole_periods_and_join_where_they_meet():
+    assert TimeRanges([(-1, 3), (12, 20), (41, 41)]).in_whole(10).ranges == [(-10, 29), (40, 49)]
 
 
 def test_previous_values_cross_slices(spark, timelines):
@@ -187,7 +189,8 @@ def test_top_partners_are_exact_with_and_without_large_groups(spark, rng, large_
     groups = brute_force.sets_by_owner((item, group) for group, item in members)
     expected = Counter()
     for item, own in groups.items():
-        ranked = sorted((-len(own & other), partner) for partner, other in groups.items() if partner != item and own & other)
+        shared = {partner: len(own & other) for partner, other in groups.items() if partner != item}
+        ranked = sorted((-count, partner) for partner, count in shared.items() if count)
         for place, (score, partner) in enumerate(ranked[:3], start=1):
             expected[item, partner, place, -score, -score / len(own | groups[partner])] += 1
     assert bag(top_partners(table(spark, "g int, i int", members * 2), ["g"], "i", 3, large_group)) == expected
@@ -204,7 +207,8 @@ def test_similar_sets_are_exact(spark, rng, threshold, block_rows):
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     )
     assert expected
-    assert bag(similar_sets(table(spark, "o int, e int", small + large), "o", "e", threshold, 3, block_rows)) == expected
+    rows = table(spark, "o int, e int", small + large)
+    assert bag(similar_sets(rows, "o", "e", threshold, 3, block_rows)) == expected
 
 
 def test_pagerank_spreads_the_score_of_dead_ends(spark, rng):

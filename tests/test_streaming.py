@@ -10,8 +10,9 @@ from playmart.model import REJECTED_RECORDS, SONGPLAYS, STAGING_LOGS, STAGING_SO
 from playmart.sources.json_records import stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, epochs, loads
-from playmart.streaming.epochs import ChangeLog, Epoch
+from playmart.streaming.epochs import Epoch
 from playmart.streaming.replay import WAVES, replay_deliveries
+from playmart.streaming.state import ChangeLog, first_seen
 from tests.support import MONDAY_MS, at, bag, event, frame, song_record, stopping_before_each_commit, table, values
 
 BATCHES = [
@@ -21,8 +22,8 @@ BATCHES = [
 
 STEPS = {
     loads.load_plays: lambda store: map(store.read, [SONGPLAYS, TIME, loads.rejects_of(SONGPLAYS)]),
-    loads.track_user_levels: lambda store: [ChangeLog(store, loads.USER_LEVELS).read(), store.read(loads.rejects_of(USERS))],
-    activity.count_hourly_plays: lambda store: [ChangeLog(store, activity.HOURLY_PLAYS).read()],
+    loads.track_user_levels: lambda store: [loads.current_levels(store), store.read(loads.rejects_of(USERS))],
+    activity.count_hourly_plays: lambda store: [activity.hourly_plays(store)],
     activity.count_window_plays: lambda store: [activity.trending_songs(store)],
     activity.merge_visits: lambda store: [activity.current_visits(store)],
 }
@@ -94,11 +95,11 @@ def test_a_play_is_matched_once_whether_its_song_comes_before_or_after(spark, wa
     assert matches_after(2, [event(), event(userid=2)], later_songs) == [(1, "S1"), (1, "S2"), (2, "S1"), (2, "S2")]
 
 
-def test_a_change_log_is_folded_without_changing_its_rows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(epochs, "FOLD_AT", 2)
+def test_a_change_log_is_merged_without_changing_its_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(epochs, "MERGED_FOLDERS", 2)
     log = ChangeLog(warehouse, TableSpec("pairs", {"k": "int", "v": "int"}, key=("k",)))
     expected = {}
-    for number, changes in enumerate([{1: 1, 2: 2, 3: 3}, {1: None}, {2: 20}, {1: 10, 3: None}, {4: 4}]):
+    for number, changes in enumerate([{1: 1, 2: 2, 3: 3}, {1: None}, {2: 20}, {1: 10, 3: None}, {4: 4}, {2: None}]):
         rows = table(spark, "k int, v int", changes.items()).selectExpr("*", "v IS NULL AS removed")
         log.apply(Epoch("test", number), lambda rows=rows: rows)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
@@ -106,6 +107,17 @@ def test_a_change_log_is_folded_without_changing_its_rows(spark, warehouse, monk
         assert len(log.log.head.folders) <= 2
 
 
+def test_the_folders_of_a_long_stream_stay_few_and_a_repeated_batch_still_gets_its_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(epochs, "MERGED_FOLDERS", 3)
+    ledger, folders = warehouse.table(TableSpec("seen", {"id": "bigint"}, key=("id",))), []
+    for number in range(9):
+        first_seen(Epoch("test", number), ledger, spark.range(number + 1))
+        folders.append(len(ledger.head.folders))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert values(first_seen(Epoch("test", 8), ledger, spark.range(9)), "id") == [8]
+    assert values(ledger.read(), "id") == list(range(9))
+
+
 @pytest.mark.parametrize("batch_no", ["7", "int(id div 20) - 2", "int(id div 50) * 2147483647"])
 def test_a_replay_delivers_each_row_once_in_several_batches_with_adaptive_execution(spark, warehouse, batch_no):
     seen, adaptive = [], set()

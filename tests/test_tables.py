@@ -7,6 +7,7 @@ import pytest
 
 from playmart.model import DECLARED_TABLES, LATEST_PLAYS, USERS, TableSpec
 from playmart.sources.tables import ConcurrentWriteError, commit_in_order, draft_apart
+from playmart.streaming.loads import LOADED_PLAYS
 from tests.support import frame, values
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"})
@@ -88,13 +89,40 @@ def test_the_latest_version_is_found_at_any_length_of_history(warehouse):
         table.publish(table.head)
 
 
-def test_appended_since_notices_a_replacement(spark, warehouse):
+def test_rows_written_since_a_version_include_those_of_a_replacement(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.append(spark.range(1))
     table.append(spark.range(1, 3))
-    assert values(table.appended_since(1), "id") == [1, 2]
+    assert values(table.written_since(1), "id") == [1, 2]
     table.replace(spark.range(1))
-    assert table.appended_since(1) is None
+    assert values(table.written_since(1), "id") == [0]
+
+
+def test_a_rewrite_copies_only_the_folders_that_hold_an_affected_row(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    for first in (0, 10, 20):
+        table.append(spark.range(first, first + 2))
+    before = table.head.folders
+    for _ in range(2):
+        table.rewrite(affected=lambda rows: rows.where("id = 11"), change=lambda rows: rows.where("id <> 11"))
+    assert values(warehouse.read(NUMBERS), "id") == [0, 1, 10, 20, 21]
+    assert table.version == 4
+    assert set(before) - set(table.head.folders) == {before[1]}
+
+
+def test_unused_folders_are_those_of_old_versions_and_stopped_writes(spark, warehouse):
+    numbers, others = warehouse.table(NUMBERS), warehouse.table(OTHERS)
+    passing, failing = draft_apart(spark.range(2), "id > 0", numbers, others)
+    passing.commit()
+    failing.commit()
+    stopped = numbers.draft(spark.range(1))
+    numbers.replace(spark.range(3))
+
+    def unused(kept_versions):
+        return {uri.removeprefix(f"{warehouse.root.uri}/") for uri in warehouse.unused_folders(kept_versions)}
+
+    assert unused(2) == {*stopped.folders}
+    assert unused(1) == {*stopped.folders, *passing.folders}
 
 
 def test_notes_survive_a_rewrite_but_not_a_drop(spark, warehouse):
@@ -123,7 +151,7 @@ def test_create_keeps_what_exists(spark, warehouse):
 def test_reset_works_on_a_missing_an_empty_and_a_filled_warehouse(spark, warehouse, tmp_path):
     warehouse.reset()
     warehouse.reset()
-    for spec in (*DECLARED_TABLES, LATEST_PLAYS):
+    for spec in (*DECLARED_TABLES, LATEST_PLAYS, LOADED_PLAYS):
         warehouse.table(spec).append(frame(spark, spec, [{}]))
     files = set(Path(tmp_path).rglob("*"))
 
@@ -133,5 +161,5 @@ def test_reset_works_on_a_missing_an_empty_and_a_filled_warehouse(spark, warehou
         assert warehouse.table(spec).exists
         assert warehouse.read(spec).dtypes == list(spec.types.items())
         assert warehouse.read(spec).isEmpty()
-    assert not warehouse.table(LATEST_PLAYS).exists
+    assert not warehouse.table(LATEST_PLAYS).exists and not warehouse.table(LOADED_PLAYS).exists
     assert files <= set(Path(tmp_path).rglob("*"))
