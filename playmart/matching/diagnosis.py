@@ -17,12 +17,12 @@ def diagnose_misses(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> D
     """Each unmatched track with the ``reason``, its distinct ``plays`` and its ``listeners``.
 
     The reason is ``incomplete`` if the log lacks a piece. Otherwise it says how far the match got:
-    ``length_differs``, ``title_unknown`` for that artist, or ``artist_unknown``.
+    ``length_differs``, ``title_unknown`` for that artist, or ``artist_unknown`` if no song is by that name.
     """
     per_listener = plays.groupBy(*TRACK, "userid").agg(F.expr("count(DISTINCT ts) AS plays"))
     tracks = per_listener.groupBy(*TRACK).agg(F.expr("sum(plays) AS plays"), F.expr("count(*) AS listeners"))
 
-    credits = Credits(artists)
+    credits = Credits(lookup(artists, songs.select("artist_id").distinct(), ["artist_id"], "left_semi"))
     recordings = credits.of_songs(songs).selectExpr("credit", "title AS song", "duration AS length")
     titles = recordings.selectExpr("credit", "song", "true AS title_found").distinct()
     lengths = recordings.selectExpr("*", "true AS length_found").distinct()

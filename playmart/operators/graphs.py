@@ -96,11 +96,11 @@ def communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 3)) -
     edges, total = materialize_measuring(edges, "double(sum(weight))")
     edges = edges.selectExpr("source", "target", f"weight / {total or 1.0!r}D AS weight")
     membership = None
-    for sweeps in sweeps_per_level:
+    for level, sweeps in enumerate(sweeps_per_level):
         links = materialize(_with_degrees_and_loops(edges))
         placed = links.where("source = target").selectExpr("source AS node", "source AS community", "degree")
         for sweep in range(sweeps):
-            placed = materialize(_moved(links, placed, sweep))
+            placed = materialize(_moved(links, placed, level, sweep))
         placed = placed.drop("degree")
         membership = placed if membership is None else _relabelled(membership, "community", placed)
         between = _relabelled(_relabelled(links, "source", placed), "target", placed)
@@ -114,16 +114,18 @@ def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
 
 
 def _with_degrees_and_loops(edges: DataFrame) -> DataFrame:
-    """The edges with the degree of their source, and a weightless loop on each node.
+    """The edges with the degree of their source, and exactly one loop on each node, if need be a weightless one.
 
     The loop makes a node's own community one of its neighbouring ones.
     """
-    degrees = edges.groupBy("source").agg(F.expr("sum(weight) AS degree"))
-    loops = degrees.selectExpr("source", "source AS target", "0D AS weight", "degree")
-    return lookup(edges, degrees, ["source"]).union(loops)
+    nodes = edges.groupBy("source").agg(
+        F.expr("sum(weight) AS degree"), F.expr("sum(if(source = target, weight, 0)) AS loop_weight")
+    )
+    loops = nodes.selectExpr("source", "source AS target", "loop_weight AS weight", "degree")
+    return lookup(edges.where("source <> target"), nodes.drop("loop_weight"), ["source"]).unionByName(loops)
 
 
-def _moved(links: DataFrame, placed: DataFrame, sweep: int) -> DataFrame:
+def _moved(links: DataFrame, placed: DataFrame, level: int, sweep: int) -> DataFrame:
     """One sweep. Only some nodes may move in each, or neighbours would trade places for ever."""
     reached = lookup(links, placed.selectExpr("node AS target", "community"), ["target"])
     options = reached.groupBy(F.expr("source AS node"), "community").agg(
@@ -132,7 +134,7 @@ def _moved(links: DataFrame, placed: DataFrame, sweep: int) -> DataFrame:
         F.expr("max(degree) AS degree"),
     )
     volumes = placed.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    open_options = options.where(f"own OR pmod(xxhash64(node, {sweep}), 100) < {_MOVING_PERCENT}")
+    open_options = options.where(f"own OR pmod(xxhash64(node, {level}, {sweep}), 100) < {_MOVING_PERCENT}")
     # Rounding keeps the order of floating-point sums from deciding between equal gains.
     gain = "round(pull / degree - volume + if(own, degree, 0), 12)"
     best = F.expr(f"max(struct({gain}, own, community)).community AS community")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.jobs import JOBS
 from playmart.model import STAGING_TABLES, STAR_TABLES, TableSpec
 from playmart.sources.dataset import LOG_LINES, SONG_FILES
+from playmart.sources.json_records import LOG_SOURCE
 from playmart.sources.tables import Table
 
 DATASET_TABLES = {
@@ -92,6 +94,17 @@ def stored_play(**changes) -> dict:
     }
 
 
+def log_line(**changes) -> str:
+    """An :func:`event` as an app would log it."""
+    return json.dumps({LOG_SOURCE.keys.get(column, column): value for column, value in event(**changes).items()})
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> None:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+
 def arrow_table(types: Mapping[str, str], rows: Iterable[dict]) -> pyarrow.Table:
     schema = pyarrow.schema([(column, ARROW_TYPES[kind]) for column, kind in types.items()])
     return pyarrow.Table.from_pylist(list(rows), schema)
@@ -161,6 +174,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet reader hands to a query that has one scan and no shuffle."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changes}

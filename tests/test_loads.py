@@ -25,7 +25,6 @@ from playmart.plans import export, maintenance
 from playmart.plans.drill import LoadStopped, StoppingWarehouse
 from playmart.plans.load import LoadOptions, full_load, load_folders, load_star, load_users
 from playmart.plans.songplays import concatenated_ids
-from playmart.sources.json_records import LOG_SOURCE
 from playmart.sources.tables import Table
 from playmart.sources.warehouse import Warehouse
 from tests.support import (
@@ -34,11 +33,13 @@ from tests.support import (
     bag,
     event,
     frame,
+    log_line,
     settings,
     song_record,
     stopping_before_each_commit,
     stored_play,
     values,
+    write_files,
 )
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,10 +55,6 @@ def contents(warehouse, specs=DECLARED_TABLES + LOAD_STATE_TABLES):
     return {spec.name: Counter(map(repr, warehouse.read(spec).collect())) for spec in specs}
 
 
-def log_line(**changes):
-    return json.dumps({LOG_SOURCE.keys.get(column, column): value for column, value in event(**changes).items()})
-
-
 def ids_by_file(rows, column):
     files = [pyarrow.parquet.read_table(uri.removeprefix("file://"))[column].to_pylist() for uri in rows.inputFiles()]
     return sorted(filter(None, files))
@@ -79,9 +76,7 @@ def delivery(tmp_path):
         "songs/A/B/one.json": json.dumps(song_record()),
         "songs/A/C/two.json": json.dumps(song_record(year="soon")),
     }
-    for name, text in files.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(text)
+    write_files(tmp_path, files)
     return str(tmp_path / "logs"), str(tmp_path / "songs")
 
 
@@ -218,6 +213,16 @@ def test_concatenated_ids_outgrow_64_bits(spark):
     assert numbered.where("row_no = 1000000").first().songplay_id == int(f"1000000{MONDAY_MS + 999_999}") > 2**63
 
 
+def test_repeats_are_removed_across_loads_and_a_second_run_writes_nothing(spark, warehouse):
+    fact = warehouse.table(SONGPLAYS)
+    for songplay_id, user_id in enumerate([7, 8, 7]):
+        fact.append(frame(spark, SONGPLAYS, [stored_play(songplay_id=songplay_id, user_id=user_id)]))
+    sound_folder = fact.head.folders[1]
+    for _ in range(2):
+        assert values(maintenance.remove_repeats(fact), "songplay_id") == [0, 1]
+    assert fact.version == 4 and sound_folder in fact.head.folders
+
+
 def test_backfill_changes_only_unmatched_plays_in_the_stored_table(spark, warehouse):
     unmatched = stored_play(song_id="None", artist_id="None")
     untouched = [stored_play(song_id="S9"), {**unmatched, "user_id": 2}, stored_play(user_id=2, song_id=None)]
