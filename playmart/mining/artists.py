@@ -19,16 +19,20 @@ def co_listened_artists(songplays: DataFrame, size: int = 10) -> DataFrame:
     return partners.toDF("artist_id", "other_artist_id", "place", "shared_sessions", "jaccard")
 
 
-def artist_changes(songplays: DataFrame) -> DataFrame:
-    """How often a session's matched plays go from one artist to another, as (source, target, weight) edges."""
-    changes = consecutive_plays(matched(songplays, "artist_id"), "artist_id").where("previous <> artist_id")
-    return changes.groupBy("previous", "artist_id").count().toDF("source", "target", "weight")
+def artist_steps(songplays: DataFrame) -> DataFrame:
+    """How often a matched play of the artist ``target`` follows one of ``source`` in a session, as ``weight``.
+
+    The source is null for the first play of a session, and may equal the target.
+    """
+    plays = consecutive_plays(matched(songplays, "artist_id"), "artist_id")
+    return plays.groupBy("previous", "artist_id").count().toDF("source", "target", "weight")
 
 
 def flow_rank(songplays: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each artist's PageRank, where every change from one artist to another within a session is a link."""
-    nodes = matched(songplays, "artist_id").selectExpr("artist_id AS node").distinct()
-    return pagerank(nodes, materialize(artist_changes(songplays)), iterations, damping).toDF("artist_id", "score")
+    steps = materialize(artist_steps(songplays))
+    nodes = steps.selectExpr("target AS node").distinct()
+    return pagerank(nodes, steps.where("source <> target"), iterations, damping).toDF("artist_id", "score")
 
 
 def identity_groups(names: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def scenes(songplays: DataFrame) -> DataFrame:
     the community's most played artist. An artist who is never heard with another is a community of one.
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    links = artist_changes(songplays).selectExpr(both_ways, "weight")
+    links = artist_steps(songplays).where("source <> target").selectExpr(both_ways, "weight")
     found = communities(links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
 
     artists = matched(songplays, "artist_id").groupBy("artist_id").agg(F.expr("count(*) AS plays"))

@@ -160,7 +160,7 @@ REJECTED_RECORDS = TableSpec(
 
 # Staged events that break a constraint of the star table named in ``target``.
 REJECTED_EVENTS = TableSpec(
-    "rejected_events", {"target": "string", "violations": "array<string>", **STAGING_LOGS.types}
+    "rejected_events", {"target": "string", "violations": "array<string>", **STAGING_LOGS.types}, timed_by="ts"
 )
 
 STAGING_TABLES = (STAGING_LOGS, STAGING_SONGS)

@@ -49,29 +49,34 @@ def within_edits(
 
     Cut a target into ``limit + 1`` pieces, and the edits must leave one of them whole, at nearly its place
     (Li et al., "Pass-Join", 2011). The join is on such pieces, so only texts that share one are compared.
-    A pair appears once for each piece it shares.
+    A pair that shares several pieces appears several times.
     """
-    pieces = limit + 1
-
-    def piece(text: str, target_length: str, number: int, shift: int) -> str:
-        start, end = (f"int(({target_length}) * {cut}L div {pieces})" for cut in (number, number + 1))
-        return f"xxhash64({target_length}, {number}, substring({text}, {start} + {shift + 1}, {end} - {start}))"
-
-    offered = [piece(target_text, "_length", number, 0) for number in range(pieces)]
     # Some whole piece has at most as many edits before it as pieces, and likewise after it.
     sought = [
-        piece(probe_text, f"_length - {growth}", number, shift)
+        (number, growth, shift)
         for growth in range(-limit, limit + 1)
-        for number in range(pieces)
+        for number in range(limit + 1)
         for shift in range(-number, number + 1)
         if abs(growth - shift) <= limit - number
     ]
-
-    def by_piece(rows: DataFrame, text: str, hashes: Sequence[str]) -> DataFrame:
-        measured = rows.selectExpr("*", f"length({text}) AS _length")
-        return measured.selectExpr(*rows.columns, f"explode(array_distinct(array({', '.join(hashes)}))) AS _piece")
-
+    offered = [(number, 0, 0) for number in range(limit + 1)]
     pairs = lookup(
-        by_piece(probes, probe_text, sought), by_piece(targets, target_text, offered), [*keys, "_piece"], "inner"
+        _by_piece(probes, probe_text, limit + 1, sought),
+        _by_piece(targets, target_text, limit + 1, offered),
+        [*keys, "_piece"],
+        "inner",
     )
     return pairs.withColumn("edits", F.levenshtein(probe_text, target_text, limit)).where("edits >= 0").drop("_piece")
+
+
+def _by_piece(rows: DataFrame, text: str, pieces: int, guesses: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """A row with the hash of a ``_piece`` for each guess of (number, growth, shift).
+
+    The guess is that the text is ``growth`` characters longer than a target, and holds that target's
+    piece of that ``number`` from 0, moved by ``shift`` characters.
+    """
+    measured = rows.selectExpr("*", f"bigint(length({text})) AS _length")
+    guessed = measured.selectExpr("*", f"inline(array({', '.join(map(str, guesses))})) AS (_number, _growth, _shift)")
+    start, end = (f"int((_length - _growth) * {cut} div {pieces})" for cut in ("_number", "(_number + 1)"))
+    piece = f"xxhash64(_length - _growth, _number, substring({text}, {start} + _shift + 1, {end} - {start}))"
+    return guessed.selectExpr(*rows.columns, f"{piece} AS _piece")

@@ -10,6 +10,7 @@ from playmart.events import RULES_BY_TARGET
 from playmart.model import REJECTED_EVENTS, STAGING_LOGS, TableSpec
 from playmart.operators.constraints import breaks_any, broken_rules
 from playmart.operators.merge import unseen_rows
+from playmart.operators.pruning import TimeRanges
 from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
 
@@ -26,4 +27,6 @@ def draft_rejected_events(warehouse: Warehouse, events: DataFrame, targets: Sequ
     """Draft the rejected events that no earlier load has set aside."""
     table = warehouse.table(REJECTED_EVENTS)
     rejected = rejected_events(events, targets)
-    return table.draft(unseen_rows(rejected, table.read()) if table.has_files else rejected)
+    if table.has_files:
+        rejected = unseen_rows(rejected, table.read(during=TimeRanges.of(events, "ts")))
+    return table.draft(rejected)

@@ -12,10 +12,9 @@ from playmart.operators.constraints import drop_null_keys
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import merge_spans
-from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Epoch
-from playmart.streaming.state import ChangeLog, first_seen
+from playmart.streaming.state import ChangeLog, Ledger
 
 TREND_WINDOW_MS = DAY_MS
 TREND_SLIDE_MS = 6 * HOUR_MS
@@ -30,11 +29,11 @@ HOURLY_PLAYS = TableSpec(
 )
 
 COUNTED_SONG_PLAYS = STAGING_LOGS.combinations("counted_song_plays", "ts", "userid", "song", "artist")
+# Counts add up, so a micro-batch appends what it adds to each, and a key's rows are summed until they are merged.
 WINDOW_PLAYS = TableSpec(
     "window_plays",
     {"window_start": "timestamp_ntz", "song": "string", "artist": "string", "plays": "bigint"},
     key=("window_start", "song", "artist"),
-    timed_by="window_start",
 )
 
 # What each event added to its visit. An instant has a second row if it turned out to be a play only later.
@@ -53,12 +52,12 @@ VISITS = TableSpec(
 
 def count_hourly_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """Keep ``hourly_plays`` current. Distinct counts don't add up, so the hours of the batch are counted anew."""
-    plays, ledger = logged_plays(logs), warehouse.table(COUNTED_PLAYS)
+    plays, ledger = logged_plays(logs), Ledger(warehouse, COUNTED_PLAYS)
     hours = TimeRanges.of(plays, "ts").in_whole(HOUR_MS)
-    first_seen(epoch, ledger, plays, hours)
+    ledger.first_seen(epoch, plays, hours)
 
     def recounted() -> DataFrame:
-        by_session = ledger.read(hours).groupBy(period_no("ts", HOUR_MS).alias("hour"), "userid", "sessionid")
+        by_session = ledger.table.read(hours).groupBy(period_no("ts", HOUR_MS).alias("hour"), "userid", "sessionid")
         sessions = by_session.agg(F.expr("count(*) AS plays"))
         return sessions.groupBy("hour").agg(
             instant(f"try_multiply(hour, {HOUR_MS})").alias("hour_start"),
@@ -78,42 +77,39 @@ def hourly_plays(warehouse: Warehouse) -> DataFrame:
 def count_window_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """Keep ``window_plays`` current: the plays of each song in each sliding window."""
     named = drop_null_keys(logged_plays(logs), ["song", "artist"])
-    batch_times = TimeRanges.of(named, "ts")
-    fresh = first_seen(epoch, warehouse.table(COUNTED_SONG_PLAYS), named, batch_times)
-    counts = ChangeLog(warehouse, WINDOW_PLAYS)
+    fresh = Ledger(warehouse, COUNTED_SONG_PLAYS).first_seen(epoch, named)
 
-    def totals() -> DataFrame:
-        # Plays are summed per slide before they are copied into the windows that overlap there.
-        slides = fresh.groupBy(period_no("ts", TREND_SLIDE_MS).alias("slide"), "song", "artist").count()
-        copies = slides.selectExpr("*", f"explode(sequence(0, {TREND_WINDOW_MS // TREND_SLIDE_MS - 1})) AS back")
-        windows = copies.withColumn("window_start", instant(f"try_multiply(slide - back, {TREND_SLIDE_MS})"))
-        gains = windows.groupBy(*WINDOW_PLAYS.key).agg(F.expr("sum(count) AS gained"))
-        both = gains.join(counts.read(batch_times.widened(TREND_WINDOW_MS)), list(WINDOW_PLAYS.key), "left")
-        return both.withColumn("plays", F.expr("gained + coalesce(plays, 0)"))
+    # Plays are summed per slide, and a song's slides brought together, before they are copied into their windows.
+    slides = fresh.groupBy(period_no("ts", TREND_SLIDE_MS).alias("slide"), "song", "artist")
+    by_song = slides.agg(F.expr("count(*) AS plays")).repartition("song", "artist")
+    copies = by_song.selectExpr("*", f"explode(sequence(0, {TREND_WINDOW_MS // TREND_SLIDE_MS - 1})) AS back")
+    gains = _summed(copies.withColumn("window_start", instant(f"try_multiply(slide - back, {TREND_SLIDE_MS})")))
 
-    counts.apply(epoch, totals)
+    counts = warehouse.table(WINDOW_PLAYS)
+    epoch.commit_once(counts, lambda: counts.draft(gains), reduce=_summed)
 
 
 def trending_songs(warehouse: Warehouse, size: int = 5) -> DataFrame:
     """The ``size`` most played songs of each sliding window, as counted so far."""
-    counts = ChangeLog(warehouse, WINDOW_PLAYS).read()
+    counts = _summed(warehouse.read(WINDOW_PLAYS))
     chart = top_per_group(counts, ["window_start"], [F.desc("plays"), "song", "artist"], size)
     return chart.select("window_start", "place", "song", "artist", "plays")
 
 
+def _summed(window_plays: DataFrame) -> DataFrame:
+    return window_plays.groupBy(*WINDOW_PLAYS.key).agg(F.expr("sum(plays) AS plays"))
+
+
 def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """Keep ``visits`` current. A new instant opens a visit, extends one or joins two into one."""
     events = drop_null_keys(logs, ["userid", "ts"]).withColumnRenamed("userid", "user_id")
-    ledger, visits = warehouse.table(COUNTED_INSTANTS), ChangeLog(warehouse, VISITS)
+    ledger, visits = Ledger(warehouse, COUNTED_INSTANTS), ChangeLog(warehouse, VISITS)
     batch_times = TimeRanges.of(events, "ts")
 
-    def draft_gains() -> Draft:
-        instants = events.groupBy("user_id", "ts").agg(F.expr(f"max(int(page <=> '{PLAY_PAGE}')) AS plays"))
-        counted = ledger.read(batch_times).groupBy("user_id", "ts").agg(F.expr("sum(plays) AS counted"))
-        gains = instants.join(counted, ["user_id", "ts"], "left").where("counted IS NULL OR plays > counted")
-        return ledger.draft(gains.selectExpr("*", "int(counted IS NULL) AS instants").sortWithinPartitions("ts"))
-
-    gains = epoch.commit_once(ledger, draft_gains)
+    instants = events.groupBy("user_id", "ts").agg(F.expr(f"max(int(page <=> '{PLAY_PAGE}')) AS plays"))
+    counted = ledger.possible_repeats(events, batch_times).groupBy("user_id", "ts").agg(F.expr("sum(plays) AS counted"))
+    uncounted = instants.join(counted, ["user_id", "ts"], "left").where("counted IS NULL OR plays > counted")
+    gains = ledger.enter(epoch, uncounted.selectExpr("*", "int(counted IS NULL) AS instants"), batch_times)
 
     def changes() -> DataFrame:
         near = visits.read().where(batch_times.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))

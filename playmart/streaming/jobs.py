@@ -57,7 +57,7 @@ def stream_late_catalogue_match(spark: SparkSession, data_dir: str) -> DataFrame
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     tables = [data.deliveries(spec) for spec in STAGING_TABLES]
     replay_deliveries(tables, loads.match_late_songs, warehouse, combine=loads.plays_and_songs)
-    return warehouse.read(loads.PLAY_MATCHES)
+    return warehouse.read(loads.PLAY_MATCHES).drop("ts")
 
 
 def _replay_logs(spark: SparkSession, data_dir: str, step: Step, *stored: TableSpec) -> Warehouse:

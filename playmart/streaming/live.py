@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, readable_rows, stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, loads
-from playmart.streaming.epochs import Step, start
+from playmart.streaming.epochs import Epoch, Step, start
 
 STREAMS: dict[str, Step] = {
     "staging": loads.stage_log_records,
@@ -41,17 +42,30 @@ def follow(
     Only ``staging`` quarantines unreadable records; the other streams pass over them. ``late-matches``
     also follows ``song_folder``.
     """
-    stream = stream_records(warehouse.spark, log_folder)
-    if name != "staging":
-        stream = readable_rows(stream, LOG_SOURCE)
+    records = stream_records(warehouse.spark, log_folder)
+    if name == "staging":
+        return start(records, STREAMS[name], warehouse, progress, every)
+    events = readable_rows(records, LOG_SOURCE)
     if name == "late-matches":
         if song_folder is None:
             raise ValueError("the late-matches stream needs a folder of songs")
-        stream = loads.plays_and_songs(stream, readable_rows(stream_records(warehouse.spark, song_folder), SONG_SOURCE))
-    return start(stream, STREAMS[name], warehouse, progress, every)
+        events = loads.plays_and_songs(events, readable_rows(stream_records(warehouse.spark, song_folder), SONG_SOURCE))
+    return start(events, _parsing_once(STREAMS[name]), warehouse, progress, every)
 
 
 def register_current_views(warehouse: Warehouse) -> None:
     """Let ``spark.sql`` see each of :data:`CURRENT_VIEWS`."""
     for name, read in CURRENT_VIEWS.items():
         read(warehouse).createOrReplaceTempView(name)
+
+
+def _parsing_once(step: Step) -> Step:
+    """A step reads its micro-batch several times, so the parsed rows are cached while it runs."""
+
+    def cached_step(warehouse: Warehouse, rows: DataFrame, epoch: Epoch) -> None:
+        try:
+            step(warehouse, rows.persist(), epoch)
+        finally:
+            rows.unpersist()
+
+    return cached_step

@@ -35,7 +35,7 @@ from playmart.sources.json_records import LOG_SOURCE
 from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Epoch
-from playmart.streaming.state import ChangeLog, first_seen
+from playmart.streaming.state import ChangeLog, Ledger
 
 # The fact doesn't keep what was played, so it can't tell a repeat from a second song at the same instant.
 LOADED_PLAYS = STAGING_LOGS.combinations("loaded_plays", *PLAY_IDENTITY, "sessionid")
@@ -47,7 +47,12 @@ CATALOGUED_TRACKS = TableSpec(
     {"song": "string", "artist": "string", "length": "double", "song_id": "string", "artist_id": "string"},
     key=(*TRACK, *SONG_KEYS),
 )
-PLAY_MATCHES = SONGPLAYS.combinations("play_matches", *SONGPLAYS.unique, *SONG_KEYS)
+PLAY_MATCHES = TableSpec(
+    "play_matches",
+    {"ts": "bigint", **{column: SONGPLAYS.types[column] for column in (*SONGPLAYS.unique, *SONG_KEYS)}},
+    key=(*SONGPLAYS.unique, *SONG_KEYS),
+    timed_by="ts",
+)
 
 
 def stage_log_records(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
@@ -68,7 +73,7 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     batch_times = TimeRanges.of(plays, "ts")
     fresh, matches, last_id, _ = together(
         warehouse.spark,
-        lambda: first_seen(epoch, warehouse.table(LOADED_PLAYS), passing(plays, PLAY_RULES), batch_times),
+        lambda: Ledger(warehouse, LOADED_PLAYS).first_seen(epoch, passing(plays, PLAY_RULES), batch_times),
         lambda: match_tracks(plays, warehouse.read(SONGS), warehouse.read(ARTISTS)),
         lambda: greatest_id(fact),
         lambda: _quarantine(warehouse, plays, SONGPLAYS, epoch),
@@ -111,18 +116,19 @@ def plays_and_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 def match_late_songs(warehouse: Warehouse, tracks: DataFrame, epoch: Epoch) -> None:
     """Append to ``play_matches`` each pair of a play and a song that the batch completes, whichever came first."""
-    played, catalogued, matches = map(warehouse.table, (PLAYED_TRACKS, CATALOGUED_TRACKS, PLAY_MATCHES))
+    played, catalogued = Ledger(warehouse, PLAYED_TRACKS), Ledger(warehouse, CATALOGUED_TRACKS)
     plays, songs = tracks.where("song_id IS NULL"), tracks.where("song_id IS NOT NULL")
+    earlier_plays = played.table.read()
     new_plays, new_songs = together(
         warehouse.spark,
-        lambda: first_seen(epoch, played, plays, TimeRanges.of(plays, "ts")),
-        lambda: first_seen(epoch, catalogued, songs),
+        lambda: played.first_seen(epoch, plays),
+        lambda: catalogued.first_seen(epoch, songs),
     )
-    of_new_plays = lookup(new_plays, catalogued.read(), TRACK, "inner")
-    of_new_songs = lookup(played.read(), new_songs, TRACK, "inner")
+    of_new_plays = lookup(new_plays, catalogued.table.read(), TRACK, "inner")
+    of_new_songs = lookup(earlier_plays, new_songs, TRACK, "inner")
     # Two tracks logged for one play can lead to the same song, so even these pairs may be stored already.
-    pairs = checkpoint(with_fact_columns(of_new_plays.union(of_new_songs)).select("ts", *PLAY_MATCHES.columns))
-    first_seen(epoch, matches, pairs, TimeRanges.of(pairs, "ts"))
+    pairs = checkpoint(with_fact_columns(of_new_plays.union(of_new_songs)).select(*PLAY_MATCHES.columns))
+    Ledger(warehouse, PLAY_MATCHES).first_seen(epoch, pairs)
 
 
 def rejects_of(target: TableSpec) -> TableSpec:

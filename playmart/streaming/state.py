@@ -14,27 +14,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.model import TableSpec
+from playmart.operators.joins import lookup
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import first_per_key
-from playmart.sources.tables import Draft, Table
+from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Epoch
 
+# A ledger notes an instant that none of its entries lies after.
+_HIGH_MARK_NOTE = "high_mark"
 
-def first_seen(epoch: Epoch, ledger: Table, rows: DataFrame, during: TimeRanges | None = None) -> DataFrame:
-    """Add the distinct rows that the ledger lacks to it, and return them.
 
-    ``during`` covers the rows and limits the search. One aggregate removes repeats within the batch and
-    across batches alike, and copies of one row collapse before the shuffle.
-    """
+class Ledger:
+    """The rows that a stream has seen. If its table is timed, by epoch milliseconds, it is searched by instant.
 
-    def draft() -> Draft:
-        columns = ledger.spec.columns
-        marked = rows.selectExpr(*columns, "false AS seen").union(ledger.read(during).selectExpr("*", "true AS seen"))
-        fresh = marked.groupBy(*columns).agg(F.expr("bool_or(seen) AS seen")).where("NOT seen")
-        return ledger.draft(fresh.sortWithinPartitions(*ledger.spec.key))
+    For a timed ledger, ``during`` must cover all rows of the micro-batch. For another it is None.
+    """
 
-    return epoch.commit_once(ledger, draft)
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self.table = warehouse.table(spec)
+
+    def first_seen(self, epoch: Epoch, rows: DataFrame, during: TimeRanges | None = None) -> DataFrame:
+        """Enter the distinct rows that the ledger lacks, and return them.
+
+        One aggregate removes repeats within the batch and across batches alike, and copies of one row
+        collapse before its shuffle. ``during`` is found from the rows if the caller doesn't know it.
+        """
+        columns, timed_by = self.table.spec.columns, self.table.spec.timed_by
+        if timed_by and during is None:
+            during = TimeRanges.of(rows, timed_by)
+        earlier = self.possible_repeats(rows, during).selectExpr(*columns, "true AS seen")
+        both = rows.selectExpr(*columns, "false AS seen").union(earlier)
+        return self.enter(epoch, both.groupBy(*columns).agg(F.expr("bool_or(seen) AS seen")).where("NOT seen"), during)
+
+    def possible_repeats(self, rows: DataFrame, during: TimeRanges | None) -> DataFrame:
+        """The entries that one of the rows may repeat: those at the instant of a late row.
+
+        Most rows of a batch are newer than all entries. The few others are small enough for Spark to
+        broadcast, and then the ledger is filtered where it is read and not shuffled.
+        """
+        timed_by, high_mark = self.table.spec.timed_by, self.table.head.notes.get(_HIGH_MARK_NOTE)
+        if high_mark is None:
+            return self.table.read(during)
+        late = rows.where(f"{timed_by} <= {high_mark}").select(timed_by).distinct()
+        return lookup(self.table.read(during), late, [timed_by], "left_semi")
+
+    def enter(self, epoch: Epoch, entries: DataFrame, during: TimeRanges | None) -> DataFrame:
+        """Add an epoch's entries once, and return them as stored."""
+        marks = [self.table.head.notes.get(_HIGH_MARK_NOTE), *(end for _, end in (during.ranges if during else []))]
+        high_mark = max((mark for mark in marks if mark is not None), default=None)
+        ordered = entries.sortWithinPartitions(*self.table.spec.key)
+        return epoch.commit_once(self.table, lambda: self.table.draft(ordered).noting(_HIGH_MARK_NOTE, high_mark))
 
 
 class ChangeLog:
@@ -45,9 +75,9 @@ class ChangeLog:
         types = {**spec.types, "version": "bigint", "removed": "boolean"}
         self.log = warehouse.table(dataclasses.replace(spec, name=f"{spec.name}_changes", types=types))
 
-    def read(self, during: TimeRanges | None = None) -> DataFrame:
-        """The current row of each key, or at least of those ``during`` some ranges. Key filters reach the files."""
-        return self._latest(self.log.read(during)).where("NOT removed").select(*self.spec.columns)
+    def read(self) -> DataFrame:
+        """The current row of each key. Filters on key columns reach the files."""
+        return self._latest(self.log.read()).where("NOT removed").select(*self.spec.columns)
 
     def apply(self, epoch: Epoch, changes: Callable[[], DataFrame]) -> None:
         """Upsert the rows of ``changes()``. If they have a ``removed`` column, true deletes the key."""

@@ -33,8 +33,17 @@ ODD_NUMBERS = ["", " ", "7", "-7", " 7", "+7", "007", "1.5", 1.5, 7.0, "1e2", Tr
 
 
 def write_awkward_dataset(folder: Path, seed: int) -> str:
+    return write_dataset(folder, **_awkward_tables(random.Random(seed)))
+
+
+def write_sparse_dataset(folder: Path, seed: int) -> str:
+    """A few rows of each awkward table, so that most keys occur once and most references lead nowhere."""
     rng = random.Random(seed)
+    tables = _awkward_tables(rng)
+    return write_dataset(folder, **{name: rng.sample(rows, 4 + len(rows) // 12) for name, rows in tables.items()})
+
 
+def _awkward_tables(rng: random.Random) -> dict[str, list[dict]]:
     def maybe(choices):
         return None if rng.random() < 0.06 else rng.choice(choices)
 
@@ -101,8 +110,7 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
     plays = [play(number) for number in range(400)]
     logged = [{LOG_SOURCE.keys[column]: value for column, value in event().items()} for _ in range(400)]
     paths = ["log.json", "logs/a b/ü%20.json", "Log/x.json", "other/log.json", *(f"log/{n}.json" for n in range(60))]
-    return write_dataset(
-        folder,
+    return dict(
         log_lines=[
             {"path": "log/blank.json", "line_no": 1, "line": ""},
             *(

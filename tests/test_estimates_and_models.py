@@ -12,6 +12,7 @@ import pytest
 from playmart.functions.instants import DAY_MS
 from playmart.jobs import JOBS
 from playmart.mining import forecasts
+from playmart.mining.artists import flow_rank
 from playmart.mining.jobs import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF
 from playmart.mining.recommendations import recommend_songs
 from playmart.model import SONGPLAYS, STAGING_LOGS
@@ -126,6 +127,11 @@ def test_flow_rank_is_the_pagerank_of_changes_of_artist(spark, dataset):
     assert dict(JOBS["artist_flow_rank"](spark, dataset).collect()) == pytest.approx(expected, rel=1e-10)
 
 
+def test_an_artist_who_only_ever_loses_a_tie_gets_no_flow_rank(spark):
+    plays = frame(spark, SONGPLAYS, [stored_play(artist_id="A1"), stored_play(artist_id="A2")])
+    assert flow_rank(plays, iterations=2).collect() == [("A1", 1.0)]
+
+
 def test_communities_divide_all_artists_and_hold_most_co_listening(spark, dataset, large):
     plays = run_sql(dataset, "SELECT user_id, session_id, artist_id FROM dw_songplays WHERE artist_id <> 'None'")
     rows = JOBS["artist_communities"](spark, dataset).collect()

@@ -1,19 +1,24 @@
-"""Every job whose result SQL can state returns exactly that, on ordinary, awkward and empty tables."""
+"""Every job whose result SQL can state returns exactly that, on ordinary, awkward, sparse and empty tables."""
 
 import pytest
 
 from playmart.jobs import JOBS
 from playmart.streaming.sql import STREAMED_PLAYS_WITHOUT_IDS
-from tests.awkward import write_awkward_dataset
+from tests.awkward import write_awkward_dataset, write_sparse_dataset
 from tests.support import assert_matches_sql, statement_for, values, write_dataset
 
+BUILT_DATASETS = {
+    "awkward": lambda folder: write_awkward_dataset(folder, seed=1),
+    "sparse": lambda folder: write_sparse_dataset(folder, seed=3),
+    "empty": write_dataset,
+}
 
-@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+
+@pytest.fixture(scope="module", params=["ordinary", *BUILT_DATASETS])
 def dataset(request, data_root, tmp_path_factory) -> str:
     if request.param == "ordinary":
         return str(data_root / "sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
-    return write_awkward_dataset(folder, seed=1) if request.param == "awkward" else write_dataset(folder)
+    return BUILT_DATASETS[request.param](tmp_path_factory.mktemp(request.param))
 
 
 @pytest.mark.parametrize("name", list(filter(statement_for, JOBS)))

@@ -12,7 +12,7 @@ from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, epochs, loads
 from playmart.streaming.epochs import Epoch
 from playmart.streaming.replay import WAVES, replay_deliveries
-from playmart.streaming.state import ChangeLog, first_seen
+from playmart.streaming.state import ChangeLog, Ledger
 from tests.support import MONDAY_MS, at, bag, event, frame, song_record, stopping_before_each_commit, table, values
 
 BATCHES = [
@@ -109,13 +109,13 @@ def test_a_change_log_is_merged_without_changing_its_rows(spark, warehouse, monk
 
 def test_the_folders_of_a_long_stream_stay_few_and_a_repeated_batch_still_gets_its_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr(epochs, "MERGED_FOLDERS", 3)
-    ledger, folders = warehouse.table(TableSpec("seen", {"id": "bigint"}, key=("id",))), []
+    ledger, folders = Ledger(warehouse, TableSpec("seen", {"id": "bigint"}, key=("id",))), []
     for number in range(9):
-        first_seen(Epoch("test", number), ledger, spark.range(number + 1))
-        folders.append(len(ledger.head.folders))
+        ledger.first_seen(Epoch("test", number), spark.range(number + 1))
+        folders.append(len(ledger.table.head.folders))
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
-    assert values(first_seen(Epoch("test", 8), ledger, spark.range(9)), "id") == [8]
-    assert values(ledger.read(), "id") == list(range(9))
+    assert values(ledger.first_seen(Epoch("test", 8), spark.range(9)), "id") == [8]
+    assert values(ledger.table.read(), "id") == list(range(9))
 
 
 @pytest.mark.parametrize("batch_no", ["7", "int(id div 20) - 2", "int(id div 50) * 2147483647"])
