@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,8 +136,11 @@ def query(args: argparse.Namespace) -> None:
 
 
 def run(args: argparse.Namespace) -> None:
-    """Run a named job on a dataset folder."""
-    _deliver(JOBS[args.job](_session(args), args.dataset), args.output)
+    """Run a named job on a dataset folder or a warehouse, which it leaves as it is."""
+    job, options = JOBS[args.job], {"cutoff": args.cutoff} if args.cutoff else {}
+    if options and "cutoff" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} takes no cutoff")
+    _deliver(job(_session(args), args.dataset, **options), args.output)
 
 
 def list_jobs(args: argparse.Namespace) -> None:
@@ -193,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     querying, running = add("sql", query, "warehouse", "statement"), add("run", run)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("dataset")
+    running.add_argument("--cutoff", type=datetime.fromisoformat, help="for a model: the end of its training, in UTC")
     for own in (querying, running):
         own.add_argument("--output", help="a new folder for the whole result as Parquet, instead of showing its start")
     add("jobs", list_jobs)

@@ -33,8 +33,10 @@ def similar_listeners(songplays: DataFrame, min_jaccard: Fraction = Fraction(1,
 def habit_segments(songplays: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each listener's habits, and their ``segment`` from k-means on them. Shares need no rescaling."""
     shares = [F.expr(f"avg(int({condition})) AS {habit}") for habit, condition in HABITS.items()]
-    habits, listeners = materialize_measuring(songplays.groupBy("user_id").agg(*shares), "count(*)")
-    if not listeners:
+    any_difference = " OR ".join(f"min({habit}) < max({habit})" for habit in HABITS)
+    habits, listeners_differ = materialize_measuring(songplays.groupBy("user_id").agg(*shares), any_difference)
+    # Spark's k-means fails on fewer than two distinct points.
+    if not listeners_differ:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*HABITS)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)

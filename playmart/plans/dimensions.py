@@ -64,6 +64,6 @@ def draft_time_from_events(warehouse: Warehouse, events: DataFrame) -> Draft:
 
 
 def _draft_absent(table: Table, versions: DataFrame, all_versions: bool) -> Draft:
-    key = table.spec.key
-    incoming = versions.distinct() if all_versions else smallest_per_key(versions, key)
-    return table.draft(new_rows(incoming, table.read(), key).orderBy(*table.spec.columns))
+    absent = new_rows(versions, table.read(), table.spec.key)
+    chosen = absent.distinct() if all_versions else smallest_per_key(absent, table.spec.key)
+    return table.draft(chosen.orderBy(*table.spec.columns))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.events import PLAY_RULES, distinct_plays
 from playmart.functions.instants import instant

@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A stream checkpoints in every micro-batch; Spark removes the checkpoints that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Recording the Python line of every column expression takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,4 +1,4 @@
-"""A dataset: a read-only folder with one ``<name>.parquet`` per table, which the named jobs run on."""
+"""A dataset: the read-only input of the named jobs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.model import STAR_TABLES, TableSpec
+from playmart.model import SONGPLAYS, STAR_TABLES, TableSpec
 from playmart.runtime import side_by_side
 from playmart.sources.warehouse import Snapshot, Warehouse
 
@@ -16,16 +16,25 @@ SONG_FILES = TableSpec("song_files", {"path": "string", "body": "string"})
 
 
 class Dataset:
-    """Archived raw records, staged deliveries and a snapshot of the star tables, whose names start with ``dw_``."""
+    """Archived raw records, staged deliveries and the star tables.
+
+    The folder holds one ``<name>.parquet`` per table, where the names of star tables start with ``dw_``.
+    It may also be a warehouse. That has no raw records, and what it has staged counts as one delivery.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._warehouse = Warehouse(spark, folder)
+        self._is_warehouse = self._warehouse.table(SONGPLAYS).exists
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table with its declared columns."""
-        name = f"dw_{spec.name}" if spec in STAR_TABLES else spec.name
-        return self._scan(name, spec.ddl)
+        if not self._is_warehouse:
+            return self._scan(f"dw_{spec.name}" if spec in STAR_TABLES else spec.name, spec.ddl)
+        table = self._warehouse.table(spec)
+        if not table.exists:
+            raise FileNotFoundError(f"the warehouse {table.root.uri} has no table {spec.name}")
+        return table.read()
 
     def snapshot(self, specs: Iterable[TableSpec]) -> Snapshot:
         """Some tables by their declared names."""
@@ -33,6 +42,8 @@ class Dataset:
 
     def deliveries(self, spec: TableSpec) -> DataFrame:
         """A staging table with ``batch_no``, the delivery that brought each row."""
+        if self._is_warehouse:
+            return self.read(spec).selectExpr("*", "1 AS batch_no")
         return self._scan(spec.name, f"{spec.ddl}, batch_no int")
 
     def log_records(self) -> DataFrame:
@@ -50,4 +61,4 @@ class Dataset:
         return warehouse
 
     def _scan(self, name: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl).parquet(self._warehouse.root.path(f"{name}.parquet"))

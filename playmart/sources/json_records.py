@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -13,6 +14,10 @@ from playmart.functions.text import blank_as_null, is_blank, quoted
 from playmart.model import EVENT_KEYS, SONG_KEYS, STAGING_LOGS, STAGING_SONGS, TableSpec
 
 _RECORD_COLUMNS = ("_metadata.file_path AS path", "CAST(NULL AS bigint) AS line_no", "value AS record")
+# A path of one step, $.key or $['key'], says no more than its key.
+_ONE_STEP_PATH = re.compile(r"\A[$](?:[.](\w+)|\['([^'$][^']*)'\])\Z")
+# By default a stream ignores a file that lands with a modification time over a week behind the newest.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,8 @@ def read_records(spark: SparkSession, folder: str, whole_files: bool = False) ->
 
 def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_records`, as a stream of the files that land under ``folder``."""
-    return spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(*_RECORD_COLUMNS)
+    lines = spark.readStream.option("maxFileAge", _ANY_FILE_AGE).text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(*_RECORD_COLUMNS)
 
 
 def parse_records(records: DataFrame, source: JsonSource) -> DataFrame:
@@ -114,6 +120,7 @@ def _with_texts(records: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 
     Top-level keys are picked out while the record is parsed, which is faster than following paths through a variant.
     """
+    keys = {column: _ONE_STEP_PATH.sub(r"\1\2", key) for column, key in keys.items()}
     if any(key.startswith("$") for key in keys.values()):
         parsed, is_object = parse_document("record"), document_is_valid("parsed")
         paths = [key if key.startswith("$") else f"$['{key}']" for key in keys.values()]

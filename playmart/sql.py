@@ -35,10 +35,12 @@ SONG_NUMBERS = {
 
 
 def unless_blank(text: str) -> str:
+    """The text, or null if it is only white space."""
     return f"CASE WHEN NOT regexp_full_match({text}, '[[:space:]]*') THEN {text} END"
 
 
 def json_object(text: str) -> str:
+    """The text, or null unless it is one JSON object."""
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END"
 
 
@@ -73,11 +75,12 @@ STAGED_SONGS = f"""(
 
 
 def first_rows(rows: str, key: str, order: str) -> str:
-    """DuckDB sorts nulls last unless told otherwise."""
+    """The first row of each key. DuckDB sorts nulls last unless told otherwise."""
     return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 
 def latest_users(events: str) -> str:
+    """Each user as of their latest event that fits the users table."""
     latest = first_rows(f"(FROM {events} WHERE {FITS_USERS})", "userid", LATEST_FIRST)
     columns = "userid AS user_id, firstname AS first_name, lastname AS last_name, gender, level, ts"
     return f"(SELECT {columns} FROM {latest})"

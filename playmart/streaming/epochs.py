@@ -13,6 +13,8 @@ from playmart.sources.warehouse import Warehouse
 
 # Each micro-batch adds a folder to a table. So many are merged into one, and so many of those again.
 MERGED_FOLDERS = 16
+# Spark keeps this id in the progress folder, so it names a stream across restarts, however the path is spelt.
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Epoch:
         """
         done = table.head.notes.get(self.stream)
         if done and done["epoch"] > self.number:
-            raise RuntimeError(f"{table.spec.name} is ahead of the progress saved in {self.stream}")
+            raise RuntimeError(f"{table.spec.name} is ahead of the progress saved by stream {self.stream}")
         if done and done["epoch"] == self.number:
             return table.scan(done["folders"])
         written = draft()
@@ -63,6 +65,10 @@ def start(
 
     The query stops when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     """
+
+    def run_step(rows: DataFrame, number: int) -> None:
+        query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        step(warehouse, rows, Epoch(query_id or progress, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: step(warehouse, rows, Epoch(progress, number)))
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(run_step).option("checkpointLocation", progress).trigger(**trigger).start()

@@ -222,7 +222,8 @@ def test_forecasts_rank_the_right_listeners_well(spark, dataset, large, name, au
     expected = run_sql(
         dataset,
         f"""WITH timed AS (
-            SELECT *, (ts - epoch_ms(TIMESTAMP '{cutoff}')) / {DAY_MS} AS days FROM staging_logs WHERE userid IS NOT NULL),
+            SELECT *, (ts - epoch_ms(TIMESTAMP '{cutoff}')) / {DAY_MS} AS days
+            FROM staging_logs WHERE userid IS NOT NULL),
         later AS (FROM timed WHERE days >= 0 AND days < 14),
         latest AS (FROM timed WHERE days >= -28 AND days < 0 QUALIFY ts = max(ts) OVER (PARTITION BY userid))
         SELECT userid, userid {outcome}

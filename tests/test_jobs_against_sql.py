@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that, on ordinary, awkward, sparse and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.jobs import JOBS
@@ -21,9 +23,22 @@ def dataset(request, data_root, tmp_path_factory) -> str:
     return BUILT_DATASETS[request.param](tmp_path_factory.mktemp(request.param))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dataset):
+    """The comparisons of the selected jobs, started together: on small tables one job leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, dataset), dataset, statement_for(name))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(statement_for, JOBS)))
-def test_job_returns_what_its_sql_states(spark, dataset, name):
-    assert_matches_sql(JOBS[name](spark, dataset), dataset, statement_for(name))
+def test_job_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
 
 def test_streamed_fact_has_the_stated_plays_under_unique_ids(spark, dataset):

@@ -1,6 +1,7 @@
 """Binding JSON records to typed columns. The broken records here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -61,8 +62,31 @@ def test_anything_but_one_object_is_rejected_with_its_text(spark):
     assert [(row.reason, row.bad_key, row.raw_text) for row in rows] == [("not_object", None, t) for t in NOT_OBJECTS]
 
 
-def test_paths_give_no_row_for_anything_but_one_object(spark):
-    assert extract_paths(records(spark, [*NOT_OBJECTS, "", " "]), {"ts": "$.ts"}).collect() == []
+@pytest.mark.parametrize("path", ["$.ts", "$.nested.ts"])
+def test_paths_give_no_row_for_anything_but_one_object(spark, path):
+    assert extract_paths(records(spark, [*NOT_OBJECTS, "", " "]), {"ts": path}).collect() == []
+
+
+@pytest.mark.parametrize("path", ["$.ts", "$.nested.ts"])
+def test_randomly_damaged_records_are_judged_as_a_strict_parser_judges_them(spark, path):
+    rng, sound = random.Random(5), '{"ts": 12, "a": [1.5, {"b": null}], "song": "x\\"}\\u00e9", "nested": {"ts": true}}'
+
+    def damaged() -> str:
+        text = sound
+        for _ in range(rng.randint(1, 3)):
+            place = rng.choice([rng.randrange(len(text)), len(text)])
+            text = text[:place] + rng.choice(["", *'{}[],:"\\ 0-']) + text[place + rng.choice([0, 1, 1, 9]) :]
+        return text
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    lines = [damaged() for _ in range(10_000)]
+    expected = [line_no for line_no, line in enumerate(lines, start=1) if is_object(line)]
+    assert values(extract_paths(records(spark, lines), {"ts": path}), "line_no") == expected
 
 
 def test_blank_records_are_skipped_and_padded_ones_are_read(spark):
@@ -72,7 +96,7 @@ def test_blank_records_are_skipped_and_padded_ones_are_read(spark):
 def test_an_object_without_keys_is_read_as_nulls(spark):
     empty = ["{}", " { \t} "]
     assert [(row.reason, row.ts) for row in parsed(spark, empty)] == [(None, None)] * 2
-    assert values(extract_paths(records(spark, empty), {"ts": "$.ts"}), "ts") == [None] * 2
+    assert values(extract_paths(records(spark, empty), {"ts": "$.nested.ts"}), "ts") == [None] * 2
 
 
 def test_text_is_unescaped_and_never_trimmed_and_blanks_are_null(spark):
@@ -122,10 +146,16 @@ def test_a_source_can_bind_typed_columns_by_nested_paths(spark):
     assert rows == [("Home", "wifi", 390, None), (None, None, None, "$.client.screen[0]")]
 
 
+def test_paths_of_one_step_are_as_strict_as_keys(spark):
+    source = JsonSource("pairs", TableSpec("pairs", {"a": "int", "b": "int"}), (), {"a": "$.x", "b": "$['y z']"})
+    rows = parsed(spark, ['{"x": 1, "y z": 2}', '{"x": 1, "y z": 2.0}'], source)
+    assert [(row.a, row.b, row.reason) for row in rows] == [(1, 2, None), (1, None, "bad_number")]
+
+
 def test_a_record_is_parsed_once_however_it_is_filtered(spark):
     lines = spark.range(3).selectExpr("'a' AS path", "id AS line_no", "string(id) AS record")
     assert executed_plan(parse_records(lines, LOG_SOURCE).where("reason IS NULL AND ts > 0")).count("from_json(") == 1
-    assert executed_plan(extract_paths(lines, {"a": "$.a", "b": "$.b"})).count("parseJson") == 1
+    assert executed_plan(extract_paths(lines, {"a": "$.a", "b": "$.b.c"})).count("parseJson") == 1
 
 
 def test_spread_records_are_read_back_unchanged(spark, tmp_path):

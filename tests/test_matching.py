@@ -29,7 +29,7 @@ def test_the_smallest_ids_win_whether_or_not_an_artist_has_many_names(spark, mos
     rng = random.Random(4)
     names = [f"name {number}" for number in range(30)]
     artists = [(f"A{number}", name) for number in range(6) for name in rng.sample(names, 4 if number else most_names)]
-    songs = [(f"S{rng.randrange(20)}", f"A{rng.randrange(7)}", rng.choice("abc"), rng.choice([1, 2])) for _ in range(40)]
+    songs = [(f"S{rng.randrange(20)}", f"A{rng.randrange(7)}", rng.choice("abc"), rng.randint(1, 2)) for _ in range(40)]
     tracks = [(song, artist, length) for song in ["a", "b", None] for artist in [*names, None] for length in [1, 2]]
 
     def expected_ids(song, artist, length):

@@ -54,6 +54,12 @@ def test_numbering_divides_the_rows_that_tie_on_the_leading_column(skewed):
     assert largest_partition(number_rows(skewed.orderBy("k", "id"), "n")) < ROWS / 5
 
 
+def test_numbers_are_fixed_on_disk_and_need_nothing_that_an_executor_holds(spark):
+    numbered = number_rows(spark.range(100).selectExpr("reflect('java.util.UUID', 'randomUUID') AS token"), "n")
+    assert numbered.collect() == numbered.select("*").collect()
+    assert "ReliableCheckpointRDD" in numbered.rdd.toDebugString().decode()
+
+
 def test_the_history_of_a_hot_key_is_divided_among_tasks(skewed):
     assert largest_partition(with_previous(skewed, ["k"], "id", period_no("id", 1_000), "text")) < ROWS / 5
 
@@ -88,12 +94,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_root, name, filters, col
 
 def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark, tmp_path):
     runtime.shared_folder(spark)
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        spark.conf.set(runtime.SHARED_FOLDER_SETTING, str(tmp_path))
-        try:
-            files = runtime.materialize(spark.range(3)).inputFiles()
-        finally:
-            spark.conf.unset(runtime.SHARED_FOLDER_SETTING)
+    named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", runtime.SHARED_FOLDER_SETTING: str(tmp_path)}
+    with settings(spark, named):
+        files = runtime.materialize(spark.range(3)).inputFiles()
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 

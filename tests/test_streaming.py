@@ -1,6 +1,7 @@
 """Streams survive stops at any point, and late events correct what is stored."""
 
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -13,7 +14,18 @@ from playmart.streaming import activity, epochs, loads
 from playmart.streaming.epochs import Epoch
 from playmart.streaming.replay import WAVES, replay_deliveries
 from playmart.streaming.state import ChangeLog, Ledger
-from tests.support import MONDAY_MS, at, bag, event, frame, song_record, stopping_before_each_commit, table, values
+from tests.support import (
+    MONDAY_MS,
+    at,
+    bag,
+    event,
+    frame,
+    song_record,
+    stopping_before_each_commit,
+    table,
+    values,
+    write_files,
+)
 
 BATCHES = [
     [event(), event(ts=MONDAY_MS + 60 * MINUTE_MS, level="paid"), event(level="premium")],
@@ -68,6 +80,26 @@ def test_a_failed_query_resumes_from_its_progress(spark, warehouse, tmp_path):
     assert values(warehouse.read(REJECTED_RECORDS), "raw_text") == ["broken 0", "broken 1"]
 
 
+def test_a_stream_is_known_by_its_saved_progress_and_takes_files_of_any_age(spark, warehouse, tmp_path):
+    seen = []
+
+    def catch_up(progress):
+        stream = stream_records(spark, str(tmp_path / "landing"))
+        query = epochs.start(stream, lambda _, rows, epoch: seen.append((epoch, rows.count())), warehouse, progress)
+        query.awaitTermination()
+
+    write_files(tmp_path, {"landing/new.json": "{}"})
+    catch_up(f"{tmp_path}/progress")
+    write_files(tmp_path, {"landing/old.json": "{}"})
+    os.utime(tmp_path / "landing/old.json", (1, 1))
+    catch_up(f"{tmp_path}/progress/")
+    catch_up(f"{tmp_path}/other")
+
+    assert [(epoch.number, rows) for epoch, rows in seen] == [(0, 1), (1, 1), (0, 2)]
+    first, resumed, other = (epoch.stream for epoch, _ in seen)
+    assert first == resumed != other
+
+
 def test_lost_progress_is_noticed_instead_of_skipping_rows(warehouse):
     feed(warehouse, activity.count_hourly_plays, BATCHES)
     with pytest.raises(RuntimeError, match="ahead of the progress"):
