@@ -9,7 +9,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,7 +79,7 @@ def load_delivery(args: argparse.Namespace) -> None:
         unmatched=None if args.null_ids else UNMATCHED,
         strict=args.strict,
         whole_song_files=args.whole_song_files,
-        log_source=_log_source(args.json_paths),
+        log_source=_log_source(warehouse.spark, args.json_paths),
     )
     before = warehouse.snapshot(STAR_TABLES)
     written = load.load_folders(warehouse, args.logs, args.songs, options)
@@ -217,10 +216,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse)
 
 
-def _log_source(paths_file: str | None) -> JsonSource:
+def _log_source(spark: SparkSession, paths_file: str | None) -> JsonSource:
     if paths_file is None:
         return LOG_SOURCE
-    paths = json.loads(Path(paths_file).read_text(encoding="utf-8"))["jsonpaths"]
+    paths = json.loads(spark.read.text(paths_file, wholetext=True).first().value)["jsonpaths"]
     return dataclasses.replace(LOG_SOURCE, bindings=dict(zip(STAGING_LOGS.columns, paths, strict=True)))
 
 

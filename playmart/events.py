@@ -17,11 +17,8 @@ PLAY_IDENTITY = ("ts", "userid", "level", "location", "useragent", *TRACK)
 # What a staged event must satisfy to be loaded into a star table.
 USER_RULES = max_bytes(TEXT_BYTES)
 REQUIRED_PLAY_COLUMNS = ("level", "location", "useragent")
-PLAY_RULES = [
-    *not_null(*REQUIRED_PLAY_COLUMNS),
-    *max_bytes({"level": TEXT_BYTES["level"]}),
-    *within("ts", -MAX_EPOCH_MS, MAX_EPOCH_MS),
-]
+TIME_RULES = [*not_null("ts"), *within("ts", -MAX_EPOCH_MS, MAX_EPOCH_MS)]
+PLAY_RULES = [*not_null(*REQUIRED_PLAY_COLUMNS), *max_bytes({"level": TEXT_BYTES["level"]}), *TIME_RULES]
 RULES_BY_TARGET = {USERS.name: USER_RULES, SONGPLAYS.name: PLAY_RULES}
 
 

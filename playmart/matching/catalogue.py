@@ -27,7 +27,7 @@ def candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def record_tracks(records: DataFrame) -> DataFrame:
-    """The (song, artist, length, song_id, artist_id) of each staged song record or catalogue entry with both ids."""
+    """The (song, artist, length, song_id, artist_id) of each staged song record with both ids."""
     track = ("title AS song", "artist_name AS artist", "duration AS length")
     return drop_null_keys(records, SONG_KEYS).selectExpr(*track, *SONG_KEYS)
 

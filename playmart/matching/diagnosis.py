@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.events import TRACK
 from playmart.functions.text import concat_key
-from playmart.matching.catalogue import record_tracks, smallest_ids
+from playmart.matching.catalogue import match_tracks, smallest_ids
 from playmart.matching.credits import Credits
 from playmart.model import SONG_KEYS, UNMATCHED
 from playmart.operators.joins import lookup
@@ -41,15 +41,29 @@ def diagnose_misses(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> D
     return verdicts.where("reason IS NOT NULL").select(*TRACK, "reason", "plays", "listeners")
 
 
-def match_on_concat_key(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_on_concat_key(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each track with its ``log_rows`` and the ids found through one undelimited text key.
 
     Such a key can't tell the song "ab" by "c" from the song "a" by "bc". ``false_match`` flags the tracks
     that have ids only for that reason.
     """
-    entries = record_tracks(catalogue)
-    by_key = entries.groupBy(concat_key(*TRACK).alias("key")).agg(smallest_ids())
     tracks = plays.groupBy(*TRACK).agg(F.expr("count(*) AS log_rows")).withColumn("key", concat_key(*TRACK))
+    entries = match_tracks(_readings(tracks.select("key"), songs), songs, artists)
+    by_key = entries.groupBy(concat_key(*TRACK).alias("key")).agg(smallest_ids())
     found = lookup(lookup(tracks, by_key, ["key"]), entries.selectExpr(*TRACK, "true AS exact"), TRACK)
     flagged = found.selectExpr(*TRACK, "log_rows", "ids.*", "ids IS NOT NULL AND exact IS NULL AS false_match")
     return flagged.fillna(UNMATCHED, list(SONG_KEYS))
+
+
+def _readings(keys: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each track that a key could stand for: a known title, then any name, then a number."""
+    titles = songs.selectExpr("title AS song").distinct()
+    cuts = keys.selectExpr("key", "explode(sequence(0, length(key))) AS cut")
+    halves = cuts.selectExpr("left(key, cut) AS song", "substring(key, cut + 1) AS rest")
+    longest_number = r"length(regexp_extract(rest, r'[-0-9.]*\z', 0))"
+    numbers = lookup(halves, titles, ["song"], "left_semi").selectExpr(
+        "*", f"explode(sequence(0, {longest_number})) AS digits"
+    )
+    return numbers.selectExpr(
+        "song", "left(rest, length(rest) - digits) AS artist", "try_cast(right(rest, digits) AS double) AS length"
+    )

@@ -27,8 +27,7 @@ def play_match_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def concat_key_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match plays through one undelimited text key, and flag the false matches that it allows."""
     data = Dataset(spark, data_dir)
-    catalogue = build_catalogue(data.read(SONGS), data.read(ARTISTS))
-    return match_on_concat_key(logged_plays(data.read(STAGING_LOGS)), catalogue)
+    return match_on_concat_key(logged_plays(data.read(STAGING_LOGS)), data.read(SONGS), data.read(ARTISTS))
 
 
 def tolerant_song_match(spark: SparkSession, data_dir: str) -> DataFrame:

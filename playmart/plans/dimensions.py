@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from playmart.events import PLAY_RULES, TIME_RULES
 from playmart.functions.instants import calendar_fields, instant
 from playmart.model import ARTISTS, SONG_KEYS, SONGPLAYS, SONGS, TIME
-from playmart.operators.constraints import drop_null_keys
+from playmart.operators.constraints import drop_null_keys, passing
 from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import smallest_per_key
@@ -50,17 +51,25 @@ def draft_time(time: Table, rows: DataFrame, during: TimeRanges | None = None) -
     return time.draft(instants.orderBy(*TIME.key).withColumns(calendar_fields("start_time")))
 
 
-def draft_time_from_fact(warehouse: Warehouse) -> Draft:
-    """Draft the missing instants of the plays that were written since the last such load."""
+def draft_time_from_plays(warehouse: Warehouse, events: DataFrame) -> Draft:
+    """Draft the instants that the fact will lack a calendar row for once the events are appended to it.
+
+    Those are the instants of the loadable events, and of any plays that were written in another way since the
+    last such draft. So this needn't wait for the fact, but it must be committed right after it.
+    """
     fact, time = warehouse.table(SONGPLAYS), warehouse.table(TIME)
-    plays = fact.written_since(time.head.notes.get(_FACT_VERSION_NOTE, 0))
-    return draft_time(time, plays).noting(_FACT_VERSION_NOTE, fact.version)
+    stored = fact.written_since(time.head.notes.get(_FACT_VERSION_NOTE, 0)).select("start_time")
+    instants = stored.union(_instants(passing(events, PLAY_RULES)))
+    return draft_time(time, instants).noting(_FACT_VERSION_NOTE, fact.version + 1)
 
 
 def draft_time_from_events(warehouse: Warehouse, events: DataFrame) -> Draft:
-    """Draft the missing instants of staged events."""
-    instants = events.select(instant("ts").alias("start_time")).where("start_time IS NOT NULL")
-    return draft_time(warehouse.table(TIME), instants)
+    """Draft the missing instants of staged events, loadable or not."""
+    return draft_time(warehouse.table(TIME), _instants(events))
+
+
+def _instants(events: DataFrame) -> DataFrame:
+    return passing(events, TIME_RULES).select(instant("ts").alias("start_time"))
 
 
 def _draft_absent(table: Table, versions: DataFrame, all_versions: bool) -> Draft:

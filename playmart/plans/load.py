@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playmart.events import logged_plays, member_events
-from playmart.model import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, TIME, UNMATCHED, USERS
+from playmart.model import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, UNMATCHED, USERS
 from playmart.operators.constraints import require_none
 from playmart.operators.joins import union_all
-from playmart.plans.dimensions import draft_artists, draft_songs, draft_time_from_events, draft_time_from_fact
+from playmart.plans.dimensions import draft_artists, draft_songs, draft_time_from_events, draft_time_from_plays
 from playmart.plans.quarantine import draft_rejected_events, rejected_events
 from playmart.plans.songplays import draft_songplays
 from playmart.plans.staging import stage
@@ -33,7 +34,7 @@ class LoadOptions:
     """The choices that a load leaves open.
 
     page: the page whose events become plays and users; None takes events of every page.
-    time_from_log: fill the time table from the staged events, ahead of the fact, instead of from the fact.
+    time_from_log: fill the time table from all staged events, ahead of the fact, instead of from the plays.
     all_versions: store every distinct version of a new song or artist instead of one.
     unmatched: the song and artist id of plays that match no song; None stores nulls.
     strict: fail on a record or event that cannot be loaded, instead of quarantining it.
@@ -68,26 +69,29 @@ def load_folders(
 
 
 def load_star(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, options: LoadOptions = LoadOptions()) -> Written:
-    """Load staged rows, committing users, songs, artists, songplays and time in that order."""
+    """Load staged rows, committing users, songs, artists, songplays and time in that order.
+
+    Tables that don't read each other are written side by side; no reader sees one before its commit.
+    """
     events = member_events(logs, options.page)
     if options.strict:
         require_none(rejected_events(events, [USERS, SONGPLAYS]), "an event breaks a constraint")
 
-    dimensions = [
-        lambda: draft_rejected_events(warehouse, events, [USERS, SONGPLAYS]),
-        lambda: draft_users(warehouse, events),
-        lambda: draft_songs(warehouse, songs, options.all_versions),
-        lambda: draft_artists(warehouse, songs, options.all_versions),
-    ]
-    if options.time_from_log:
-        dimensions.append(lambda: draft_time_from_events(warehouse, member_events(logs)))
-    written = commit_in_order(warehouse.spark, *dimensions)
+    dimensions = commit_in_order(
+        warehouse.spark,
+        partial(draft_rejected_events, warehouse, events, [USERS, SONGPLAYS]),
+        partial(draft_users, warehouse, events),
+        partial(draft_songs, warehouse, songs, options.all_versions),
+        partial(draft_artists, warehouse, songs, options.all_versions),
+    )
 
     catalogue = warehouse.read(SONGS), warehouse.read(ARTISTS)
-    written[SONGPLAYS.name] = draft_songplays(warehouse, events, *catalogue, options.unmatched).commit()
-    if not options.time_from_log:
-        written[TIME.name] = draft_time_from_fact(warehouse).commit()
-    return written
+    fact = partial(draft_songplays, warehouse, events, *catalogue, options.unmatched)
+    if options.time_from_log:
+        steps = [partial(draft_time_from_events, warehouse, member_events(logs)), fact]
+    else:
+        steps = [fact, partial(draft_time_from_plays, warehouse, events)]
+    return dimensions | commit_in_order(warehouse.spark, *steps)
 
 
 def load_users(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
@@ -95,8 +99,8 @@ def load_users(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     plays = logged_plays(logs)
     written = commit_in_order(
         warehouse.spark,
-        lambda: draft_rejected_events(warehouse, plays, [USERS]),
-        lambda: draft_users(warehouse, plays),
+        partial(draft_rejected_events, warehouse, plays, [USERS]),
+        partial(draft_users, warehouse, plays),
     )
     return written[USERS.name]
 
@@ -106,8 +110,8 @@ def load_songplays(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, arti
     plays = logged_plays(logs)
     written = commit_in_order(
         warehouse.spark,
-        lambda: draft_rejected_events(warehouse, plays, [SONGPLAYS]),
-        lambda: draft_songplays(warehouse, plays, songs, artists),
+        partial(draft_rejected_events, warehouse, plays, [SONGPLAYS]),
+        partial(draft_songplays, warehouse, plays, songs, artists),
     )
     return written[SONGPLAYS.name]
 

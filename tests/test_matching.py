@@ -5,7 +5,7 @@ import random
 import pytest
 
 from playmart.events import TRACK
-from playmart.matching.catalogue import build_catalogue, match_tracks, with_song_ids
+from playmart.matching.catalogue import match_tracks, with_song_ids
 from playmart.matching.credits import FEW_NAMES
 from playmart.matching.diagnosis import diagnose_misses, match_on_concat_key
 from playmart.matching.recovery import match_misspelt_titles, match_tolerantly
@@ -59,14 +59,18 @@ def test_a_miss_is_explained_by_how_far_the_match_got(spark):
     assert {row[:3]: row.reason for row in misses.collect()} == reasons
 
 
-def test_a_letter_that_slipped_from_the_artist_to_the_title_is_a_false_match(spark):
-    entries = build_catalogue(*catalogue(spark, [("S1", "A1", "a", 1.5)], [("A1", "bc")]))
-    found = match_on_concat_key(plays(spark, [("a", "bc", 1.5), ("ab", "c", 1.5), ("abc", None, 1.5)]), entries)
-    assert sorted(bag(found, "song", "song_id", "false_match")) == [
-        ("a", "S1", False),
-        ("ab", "S1", True),
-        ("abc", "None", False),
-    ]
+@pytest.mark.parametrize("other_names", [0, FEW_NAMES])
+def test_a_character_that_slipped_into_another_piece_of_the_key_is_a_false_match(spark, other_names):
+    stored = catalogue(spark, [("S1", "A1", "a", 21.5)], [("A1", name) for name in ["bc", *"defghijklm"[:other_names]]])
+    outcomes = {
+        ("a", "bc", 21.5): ("S1", False),
+        ("ab", "c", 21.5): ("S1", True),
+        ("", "abc2", 1.5): ("S1", True),
+        ("a", "bc0", 21.5): ("None", False),
+        ("abc", None, 21.5): ("None", False),
+    }
+    found = match_on_concat_key(plays(spark, outcomes), *stored).collect()
+    assert {row[:3]: (row.song_id, row.false_match) for row in found} == outcomes
 
 
 def test_the_tolerant_match_takes_the_nearest_duration_within_a_second(spark):
