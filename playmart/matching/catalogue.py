@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import TRACK
-from playmart.matching.credits import artist_names, many_named
+from playmart.matching.credits import FEW_NAMES, artist_names, many_named
 from playmart.model import SONG_KEYS, UNMATCHED
 from playmart.operators.constraints import drop_null_keys
-from playmart.operators.joins import lookup
+from playmart.operators.joins import broadcast_if_small, lookup
+
+# What a row of (song, artist, length, song_id, artist_id) takes in Spark besides its text.
+_ENTRY_BYTES = 80
 
 
 def smallest_ids() -> Column:
@@ -49,16 +52,16 @@ def match_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> Dat
     """
     names = artist_names(artists).withColumnRenamed("name", "artist")
     recordings = drop_null_keys(songs.selectExpr("title AS song", "duration AS length", *SONG_KEYS), ["song", "length"])
+    most_names, listing_bytes = _measure_listing(recordings, names)
+    if most_names <= FEW_NAMES:
+        return broadcast_if_small(_winners(lookup(recordings, names, ["artist_id"], "inner")), listing_bytes)
+
     catch_alls = many_named(names)
-    if catch_alls.isEmpty():
-        entries = lookup(recordings, names, ["artist_id"], "inner")
-    else:
-        few_names, many_names = (lookup(names, catch_alls, ["artist_id"], how) for how in ("left_anti", "left_semi"))
-        listed = lookup(recordings, few_names, ["artist_id"], "inner")
-        sought = lookup(tracks.select(*TRACK).distinct(), many_names, ["artist"], "inner")
-        lowest = recordings.groupBy("artist_id", "song", "length").agg(F.expr("min(song_id) AS song_id"))
-        entries = listed.unionByName(lookup(sought, lowest, ["artist_id", "song", "length"], "inner"))
-    return entries.groupBy(*TRACK).agg(smallest_ids()).selectExpr(*TRACK, "ids.*")
+    few_names, many_names = (lookup(names, catch_alls, ["artist_id"], how) for how in ("left_anti", "left_semi"))
+    listed = lookup(recordings, few_names, ["artist_id"], "inner")
+    sought = lookup(tracks.select(*TRACK).distinct(), many_names, ["artist"], "inner")
+    lowest = recordings.groupBy("artist_id", "song", "length").agg(F.expr("min(song_id) AS song_id"))
+    return _winners(listed.unionByName(lookup(sought, lowest, ["artist_id", "song", "length"], "inner")))
 
 
 def with_song_ids(plays: DataFrame, matches: DataFrame, unmatched: str | None = UNMATCHED) -> DataFrame:
@@ -70,3 +73,20 @@ def with_song_ids(plays: DataFrame, matches: DataFrame, unmatched: str | None =
 def unmatched_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The rows of ``tracks`` that the exact match misses."""
     return lookup(tracks, match_tracks(tracks, songs, artists), TRACK, "left_anti")
+
+
+def _winners(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*TRACK).agg(smallest_ids()).selectExpr(*TRACK, "ids.*")
+
+
+def _measure_listing(recordings: DataFrame, names: DataFrame) -> tuple[int, float]:
+    """The most names of any artist, and the bytes it would take to list each recording under each of its names."""
+    song_bytes = f"octet_length(song || song_id || artist_id) + {_ENTRY_BYTES}D AS song_bytes"
+    sizes = recordings.selectExpr("artist_id", song_bytes).unionByName(
+        names.selectExpr("artist_id", "double(octet_length(artist)) AS name_bytes"), allowMissingColumns=True
+    )
+    by_artist = sizes.groupBy("artist_id").agg(
+        F.expr("count(name_bytes) AS names"),
+        F.expr("count(name_bytes) * sum(song_bytes) + count(song_bytes) * sum(name_bytes) AS bytes"),
+    )
+    return tuple(by_artist.selectExpr("coalesce(max(names), 0)", "coalesce(sum(bytes), 0)").first())

@@ -6,6 +6,7 @@ written to the shared folder along the way, which keeps plans short and limits w
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -61,31 +62,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Edges never
     multiply, and a chain takes about the logarithm of its length in iterations.
     """
-
-    def with_lowest(links: DataFrame, of: str) -> DataFrame:
-        lowest = links.groupBy(F.expr(f"high AS {of}")).agg(F.expr("min(low) AS lowest"))
-        return lookup(links, lowest, [of])
-
-    def settled(links: DataFrame) -> tuple[DataFrame, bool]:
-        distinct = links.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-        links, moves = materialize_measuring(distinct, "count_if(moved)")
-        return links.drop("moved"), not moves
-
     ordered = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
     links = materialize(ordered.where("high <> low").distinct())
-    while True:
-        links, shallow = settled(
-            with_lowest(links, "low").selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
-        )
-        links, single = settled(
-            with_lowest(links, "high").selectExpr(
-                "if(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved"
-            )
-        )
-        if shallow and single:
+    steps, quiet_steps = (_large_star, _small_star), 0
+    for step in itertools.cycle(steps):
+        relinked = step(links).groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
+        relinked, moves = materialize_measuring(relinked, "count_if(moved)")
+        links, quiet_steps = relinked.drop("moved"), 0 if moves else quiet_steps + 1
+        if quiet_steps == len(steps):
             return links.toDF("node", "root")
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link on to that node's own lowest neighbour."""
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    return lookup(links, lowest, ["low"]).selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node only the link to its lowest neighbour, and link its other lower neighbours there too."""
+    lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest"))
+    return lookup(links, lowest, ["high"]).selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved"
+    )
+
+
 def communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 3)) -> DataFrame:
     """The (node, community) of the (source, target, weight) edges, each of which must be given in both directions.
 

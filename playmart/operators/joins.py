@@ -8,6 +8,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that is broadcast on the strength of a measured size. Spark's lower threshold allows for wrong estimates.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` with a table that has few rows per key, in a form whose hot keys Spark splits.
@@ -29,6 +32,12 @@ def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: float) -> DataFrame:
+    """Ask for a broadcast of ``rows`` if an upper bound of their size allows it, unless the session forbids any."""
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows if forbidden or measured_bytes > MAX_BROADCAST_BYTES else F.broadcast(rows)
+
+
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows by key over all cores, ahead of a join that does much more work than its input suggests.
 

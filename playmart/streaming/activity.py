@@ -56,16 +56,14 @@ def count_hourly_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> N
     hours = TimeRanges.of(plays, "ts").in_whole(HOUR_MS)
     ledger.first_seen(epoch, plays, hours)
 
-    def recounted() -> DataFrame:
-        by_session = ledger.table.read(hours).groupBy(period_no("ts", HOUR_MS).alias("hour"), "userid", "sessionid")
-        sessions = by_session.agg(F.expr("count(*) AS plays"))
-        return sessions.groupBy("hour").agg(
-            instant(f"try_multiply(hour, {HOUR_MS})").alias("hour_start"),
-            F.expr("sum(plays) AS plays"),
-            F.expr("count(*) AS sessions"),
-            F.expr("count(DISTINCT userid) AS listeners"),
-        )
-
+    by_session = ledger.table.read(hours).groupBy(period_no("ts", HOUR_MS).alias("hour"), "userid", "sessionid")
+    sessions = by_session.agg(F.expr("count(*) AS plays"))
+    recounted = sessions.groupBy("hour").agg(
+        instant(f"try_multiply(hour, {HOUR_MS})").alias("hour_start"),
+        F.expr("sum(plays) AS plays"),
+        F.expr("count(*) AS sessions"),
+        F.expr("count(DISTINCT userid) AS listeners"),
+    )
     ChangeLog(warehouse, HOURLY_PLAYS).apply(epoch, recounted)
 
 
@@ -111,16 +109,13 @@ def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     uncounted = instants.join(counted, ["user_id", "ts"], "left").where("counted IS NULL OR plays > counted")
     gains = ledger.enter(epoch, uncounted.selectExpr("*", "int(counted IS NULL) AS instants"), batch_times)
 
-    def changes() -> DataFrame:
-        near = visits.read().where(batch_times.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))
-        spans = gains.selectExpr("user_id", "ts AS first_ms", "ts AS last_ms", "instants", "plays").union(near)
-        merged = merge_spans(spans, ["user_id"], VISIT_GAP_MS, ["instants", "plays"])
-        # A visit that comes out of the merge as it went in cancels out, and isn't written again.
-        signed = merged.selectExpr("*", "1 AS sign").unionByName(near.selectExpr("*", "-1 AS sign"))
-        differences = signed.groupBy(*VISITS.columns).agg(F.expr("sum(sign) AS sign")).where("sign <> 0")
-        return differences.selectExpr("*", "sign < 0 AS removed")
-
-    visits.apply(epoch, changes)
+    near = visits.read().where(batch_times.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))
+    spans = gains.selectExpr("user_id", "ts AS first_ms", "ts AS last_ms", "instants", "plays").union(near)
+    merged = merge_spans(spans, ["user_id"], VISIT_GAP_MS, ["instants", "plays"])
+    # A visit that comes out of the merge as it went in cancels out, and isn't written again.
+    signed = merged.selectExpr("*", "1 AS sign").unionByName(near.selectExpr("*", "-1 AS sign"))
+    differences = signed.groupBy(*VISITS.columns).agg(F.expr("sum(sign) AS sign")).where("sign <> 0")
+    visits.apply(epoch, differences.selectExpr("*", "sign < 0 AS removed"))
 
 
 def current_visits(warehouse: Warehouse) -> DataFrame:

@@ -50,7 +50,8 @@ class Epoch:
             rows = reduce(rows) if reduce else rows
             return rows.orderBy(*table.spec.key) if table.spec.key else rows
 
-        if due > 1:
+        # A table with fewer folders has been compacted in the meantime, and shouldn't be copied whole again.
+        if 1 < due <= len(table.head.folders):
             table.rewrite_folders(table.head.folders[-due:], merged)
 
 

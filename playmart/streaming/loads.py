@@ -24,6 +24,7 @@ from playmart.model import (
 )
 from playmart.operators.constraints import drop_null_keys, passing
 from playmart.operators.joins import lookup
+from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.plans.dimensions import draft_time
 from playmart.plans.quarantine import rejected_events
@@ -39,6 +40,8 @@ from playmart.streaming.state import ChangeLog, Ledger
 
 # The fact doesn't keep what was played, so it can't tell a repeat from a second song at the same instant.
 LOADED_PLAYS = STAGING_LOGS.combinations("loaded_plays", *PLAY_IDENTITY, "sessionid")
+# The fact notes its greatest id from before the stream, since the ledger doesn't know the plays up to there.
+_INHERITED_ID_NOTE = "last_id_before_stream"
 USER_LEVELS = TableSpec("user_levels", {**LATEST_PLAYS.types, "level_time": "timestamp_ntz"}, key=USERS.key)
 
 PLAYED_TRACKS = STAGING_LOGS.combinations("played_tracks", "ts", "userid", "sessionid", *TRACK)
@@ -78,10 +81,14 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
         lambda: greatest_id(fact),
         lambda: _quarantine(warehouse, plays, SONGPLAYS, epoch),
     )
-    new_plays = with_fact_columns(fresh)
+    new_plays, inherited_id = with_fact_columns(fresh), fact.head.notes.get(_INHERITED_ID_NOTE, last_id)
+    if inherited_id is not None:
+        inherited = fact.read(batch_times).where(f"songplay_id <= {inherited_id}")
+        new_plays = new_rows(new_plays, inherited, SONGPLAYS.unique)
 
     def draft_plays() -> Draft:
-        return draft_numbered(fact, with_song_ids(new_plays, matches).sortWithinPartitions("start_time"), last_id)
+        identified = with_song_ids(new_plays, matches).sortWithinPartitions("start_time")
+        return draft_numbered(fact, identified, last_id).noting(_INHERITED_ID_NOTE, inherited_id)
 
     together(
         warehouse.spark,
@@ -93,13 +100,9 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
 def track_user_levels(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """Upsert into ``user_levels`` each user whose latest play in the batch is later than the stored one."""
     plays, levels = logged_plays(logs), ChangeLog(warehouse, USER_LEVELS)
-
-    def changes() -> DataFrame:
-        recency = f"struct({', '.join(RECENCY)})"
-        stored = levels.read().selectExpr("user_id", f"{recency} AS stored")
-        compared = latest_plays(plays).join(stored, "user_id", "left")
-        return compared.where(f"stored IS NULL OR {recency} > stored").withColumn("level_time", instant("ts"))
-
+    recency = f"struct({', '.join(RECENCY)})"
+    compared = latest_plays(plays).join(levels.read().selectExpr("user_id", f"{recency} AS stored"), "user_id", "left")
+    changes = compared.where(f"stored IS NULL OR {recency} > stored").withColumn("level_time", instant("ts"))
     together(warehouse.spark, lambda: levels.apply(epoch, changes), lambda: _quarantine(warehouse, plays, USERS, epoch))
 
 

@@ -8,7 +8,6 @@ reads only the hours that it touches, and its joins get the same hot-key handlin
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from playmart.model import TableSpec
 from playmart.operators.joins import lookup
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import first_per_key
-from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Epoch
 
@@ -79,16 +77,12 @@ class ChangeLog:
         """The current row of each key. Filters on key columns reach the files."""
         return self._latest(self.log.read()).where("NOT removed").select(*self.spec.columns)
 
-    def apply(self, epoch: Epoch, changes: Callable[[], DataFrame]) -> None:
-        """Upsert the rows of ``changes()``. If they have a ``removed`` column, true deletes the key."""
-
-        def draft() -> Draft:
-            rows = changes()
-            removed = "removed" if "removed" in rows.columns else "false AS removed"
-            rows = rows.selectExpr(*self.spec.columns, f"{self.log.version + 1}L AS version", removed)
-            return self.log.draft(rows.sortWithinPartitions(*self.spec.key))
-
-        epoch.commit_once(self.log, draft, reduce=self._latest)
+    def apply(self, epoch: Epoch, changes: DataFrame) -> None:
+        """Upsert an epoch's changes once. If they have a ``removed`` column, true deletes the key."""
+        removed = "removed" if "removed" in changes.columns else "false AS removed"
+        rows = changes.selectExpr(*self.spec.columns, f"{self.log.version + 1}L AS version", removed)
+        ordered = rows.sortWithinPartitions(*self.spec.key)
+        epoch.commit_once(self.log, lambda: self.log.draft(ordered), reduce=self._latest)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         """Where one version both removes and stores a key, the stored row wins."""

@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs and comparing results. The listeners and songs are made up for the tests."""
 
 from __future__ import annotations
 

@@ -11,9 +11,10 @@ import pytest
 
 from playmart.functions.instants import DAY_MS
 from playmart.jobs import JOBS
-from playmart.mining import forecasts
+from playmart.mining import forecasts, recommendations
 from playmart.mining.artists import flow_rank
 from playmart.mining.jobs import FORECAST_CUTOFF, RECOMMENDATION_CUTOFF
+from playmart.mining.listeners import habit_segments
 from playmart.mining.recommendations import recommend_songs
 from playmart.model import SONGPLAYS, STAGING_LOGS
 from playmart.reports import sketches
@@ -157,6 +158,18 @@ def test_segments_are_compact(spark, large):
     assert distances[np.arange(len(rows)), segments].sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 5])
+def test_listeners_share_a_segment_exactly_if_they_have_the_same_habits(spark, kinds):
+    habits = [(0, "free"), (6, "paid"), (12, "free"), (18, "paid"), (18, "free")]
+    plays = [
+        stored_play(user_id=10 * kind + number, start_time=datetime(2020, 11, 9, hour), level=level)
+        for kind, (hour, level) in enumerate(habits[:kinds])
+        for number in range(4)
+    ]
+    pairs = {(row.user_id // 10, row.segment) for row in habit_segments(frame(spark, SONGPLAYS, plays)).collect()}
+    assert sorted(segment for _, segment in pairs) == list(range(kinds))
+
+
 def test_habits_are_shares_of_a_listeners_plays(spark, dataset):
     quarters = ", ".join(f"avg((hour(start_time) // 6 = {quarter})::INT)" for quarter in range(4))
     expected = run_sql(
@@ -208,6 +221,27 @@ def test_lists_are_filled_for_listeners_who_have_heard_nearly_everything(spark):
     assert_full_lists_of_unheard_songs(recommend_songs(frame(spark, SONGPLAYS, plays)).collect(), heard)
 
 
+def test_each_listener_gets_the_best_scores_of_the_whole_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "STRETCH", 7)
+    rng, smoothing = random.Random(6), recommendations.SMOOTHING
+    artist_of = {f"S{number}": rng.choice(["A1", "A1", "A1", "A2", "A3", None]) for number in range(90)}
+    plays = [(user, song) for user in range(12) for song in rng.choices(list(artist_of), k=user**2 + 1)]
+    listeners = Counter(song for _, song in set(plays))
+
+    def score(user, song):
+        artist, own = artist_of[song], [artist_of[played] for listener, played in plays if listener == user]
+        liking = own.count(artist) / (len(own) + smoothing) if artist else 0
+        audience = sum(count for other, count in listeners.items() if artist_of[other] == artist) + smoothing
+        return liking * listeners[song] / audience + listeners[song] / listeners.total()
+
+    stored = [stored_play(user_id=user, song_id=song, artist_id=artist_of[song]) for user, song in plays]
+    rows = sorted(recommend_songs(frame(spark, SONGPLAYS, stored)).collect())
+    for user in range(12):
+        best = sorted((score(user, song) for song in listeners if (user, song) not in plays), reverse=True)[:10]
+        own = [row for row in rows if row.user_id == user]
+        assert [row.score for row in own] == pytest.approx(best) == [score(user, row.song_id) for row in own]
+
+
 @pytest.mark.parametrize(
     "name, audience, outcome, least_area",
     [

@@ -10,7 +10,8 @@ from playmart.matching.credits import FEW_NAMES
 from playmart.matching.diagnosis import diagnose_misses, match_on_concat_key
 from playmart.matching.recovery import match_misspelt_titles, match_tolerantly
 from playmart.model import STAGING_LOGS
-from tests.support import bag, event, frame, table
+from playmart.operators import joins
+from tests.support import bag, event, executed_plan, frame, settings, table
 
 
 def catalogue(spark, songs, artists):
@@ -41,6 +42,17 @@ def test_the_smallest_ids_win_whether_or_not_an_artist_has_many_names(spark, mos
     assert bag(found, *TRACK, "song_id", "artist_id") == {(*track, *expected_ids(*track)): 1 for track in tracks}
 
 
+@pytest.mark.parametrize("limit, threshold, broadcast", [(400, "1", True), (300, "1", False), (400, "-1", False)])
+def test_the_catalogue_is_broadcast_only_if_it_is_measured_to_be_small(spark, monkeypatch, limit, threshold, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    stored = catalogue(spark, [("S1", "A1", "a", 1.5), ("S2", "A1", "b", 1.5)], [("A1", "c"), ("A1", "d")])
+    logged = plays(spark, [("b", "c", 1.5)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = with_song_ids(logged, match_tracks(logged, *stored))
+        assert ("BroadcastHashJoin" in executed_plan(found)) == broadcast
+    assert found.first().song_id == "S2"
+
+
 def test_a_miss_is_explained_by_how_far_the_match_got(spark):
     stored = catalogue(
         spark,

@@ -22,6 +22,7 @@ from tests.support import (
     frame,
     song_record,
     stopping_before_each_commit,
+    stored_play,
     table,
     values,
     write_files,
@@ -106,6 +107,12 @@ def test_lost_progress_is_noticed_instead_of_skipping_rows(warehouse):
         feed(warehouse, activity.count_hourly_plays, BATCHES[:1])
 
 
+def test_a_stream_that_takes_over_a_loaded_fact_skips_its_plays(spark, warehouse):
+    warehouse.table(SONGPLAYS).append(frame(spark, SONGPLAYS, [stored_play(songplay_id=40)]))
+    feed(warehouse, loads.load_plays, [[event(userid=2)], [event(), event(userid=2, song="Second at that instant")]])
+    assert sorted(bag(warehouse.read(SONGPLAYS), "songplay_id", "user_id")) == [(40, 1), (41, 2), (42, 2)]
+
+
 def test_a_late_event_joins_two_visits_across_midnight(warehouse):
     before, after = MONDAY_MS - 30 * MINUTE_MS, MONDAY_MS + 30 * MINUTE_MS
     feed(warehouse, activity.merge_visits, [[event(ts=before, page="Home"), event(ts=after, page=None)]])
@@ -133,7 +140,7 @@ def test_a_change_log_is_merged_without_changing_its_rows(spark, warehouse, monk
     expected = {}
     for number, changes in enumerate([{1: 1, 2: 2, 3: 3}, {1: None}, {2: 20}, {1: 10, 3: None}, {4: 4}, {2: None}]):
         rows = table(spark, "k int, v int", changes.items()).selectExpr("*", "v IS NULL AS removed")
-        log.apply(Epoch("test", number), lambda rows=rows: rows)
+        log.apply(Epoch("test", number), rows)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert bag(log.read()) == Counter(expected.items())
         assert len(log.log.head.folders) <= 2
