@@ -30,6 +30,7 @@ from playmart.plans import export, load, maintenance, summaries
 from playmart.quality.keys import dangling_keys, duplicate_keys
 from playmart.runtime import materialize
 from playmart.session import build_session
+from playmart.sources.dataset import Dataset
 from playmart.sources.json_records import LOG_SOURCE, JsonSource
 from playmart.sources.tables import ConcurrentWriteError
 from playmart.sources.warehouse import Warehouse
@@ -69,6 +70,13 @@ def reset(args: argparse.Namespace) -> None:
     _warehouse(args).reset()
 
 
+def import_tables(args: argparse.Namespace) -> None:
+    """Fill the star tables that are still empty from a dataset, such as the Parquet export of another warehouse."""
+    warehouse = _warehouse(args)
+    warehouse.create()
+    Dataset(warehouse.spark, args.dataset).copy_into(warehouse, STAR_TABLES)
+
+
 def load_delivery(args: argparse.Namespace) -> None:
     """Load folders of JSON logs and song documents, adding only what is new."""
     warehouse = _warehouse(args)
@@ -88,7 +96,9 @@ def load_delivery(args: argparse.Namespace) -> None:
 
 def stream(args: argparse.Namespace) -> None:
     """Keep tables current from the JSON files that land in a folder, resuming from the progress folder."""
-    live.follow(args.name, _warehouse(args), args.logs, args.progress, args.songs, args.every).awaitTermination()
+    warehouse = _warehouse(args)
+    landing = live.Landing(warehouse.spark, args.logs, args.songs)
+    live.follow(args.name, landing, warehouse, args.progress, args.every).awaitTermination()
 
 
 def check(args: argparse.Namespace) -> int:
@@ -175,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create", create, "warehouse")
     add("reset", reset, "warehouse")
+    add("import", import_tables, "warehouse", "dataset")
 
     loading = add("load", load_delivery, "warehouse", "logs", "songs")
     loading.add_argument("--json-paths", help='a file {"jsonpaths": [...]} with a path for each staged log column')
@@ -183,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = add("stream", stream, "warehouse", "logs", "progress")
     streaming.add_argument("name", choices=live.STREAMS)
-    streaming.add_argument("--songs", help="the folder where song documents land, for late-matches")
+    streaming.add_argument("--songs", help="the folder where song documents land, for warehouse and late-matches")
     streaming.add_argument("--every", help='keep running, with a micro-batch at an interval such as "5 minutes"')
 
     add("check", check, "warehouse")

@@ -35,7 +35,7 @@ def logged_plays(logs: DataFrame) -> DataFrame:
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """One row per play, with the smallest session id that it was logged under."""
-    return plays.groupBy(*PLAY_IDENTITY).agg(F.expr("min(sessionid) AS sessionid"))
+    return plays.groupBy(*PLAY_IDENTITY).agg(F.min("sessionid").alias("sessionid"))
 
 
 def known_id(column: str) -> str:

@@ -21,7 +21,7 @@ _ENTRY_BYTES = 80
 
 def smallest_ids() -> Column:
     """Aggregates to ``ids``, the winning pair among the candidates of a group."""
-    return F.expr("min(struct(song_id, artist_id)) AS ids")
+    return F.min(F.struct(*SONG_KEYS)).alias("ids")
 
 
 def candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def build_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per (title, artist_name, duration) with its ids; ``id_pairs`` above 1 marks an ambiguous one."""
     versions = drop_null_keys(songs, ["title", "duration"]).select(*SONG_KEYS, "title", "duration").distinct()
     entries = candidates(versions, artist_names(artists)).groupBy("title", "name", "duration")
-    return entries.agg(smallest_ids(), F.expr("count(*) AS id_pairs")).selectExpr(
+    return entries.agg(smallest_ids(), F.count("*").alias("id_pairs")).selectExpr(
         "title", "name AS artist_name", "duration", "ids.*", "id_pairs"
     )
 
@@ -60,7 +60,7 @@ def match_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> Dat
     few_names, many_names = (lookup(names, catch_alls, ["artist_id"], how) for how in ("left_anti", "left_semi"))
     listed = lookup(recordings, few_names, ["artist_id"], "inner")
     sought = lookup(tracks.select(*TRACK).distinct(), many_names, ["artist"], "inner")
-    lowest = recordings.groupBy("artist_id", "song", "length").agg(F.expr("min(song_id) AS song_id"))
+    lowest = recordings.groupBy("artist_id", "song", "length").agg(F.min("song_id").alias("song_id"))
     return _winners(listed.unionByName(lookup(sought, lowest, ["artist_id", "song", "length"], "inner")))
 
 
@@ -86,7 +86,7 @@ def _measure_listing(recordings: DataFrame, names: DataFrame) -> tuple[int, floa
         names.selectExpr("artist_id", "double(octet_length(artist)) AS name_bytes"), allowMissingColumns=True
     )
     by_artist = sizes.groupBy("artist_id").agg(
-        F.expr("count(name_bytes) AS names"),
+        F.count("name_bytes").alias("names"),
         F.expr("count(name_bytes) * sum(song_bytes) + count(song_bytes) * sum(name_bytes) AS bytes"),
     )
     return tuple(by_artist.selectExpr("coalesce(max(names), 0)", "coalesce(sum(bytes), 0)").first())

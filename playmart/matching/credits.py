@@ -23,7 +23,7 @@ def artist_names(artists: DataFrame) -> DataFrame:
 
 def many_named(names: DataFrame) -> DataFrame:
     """The artist ids that have more than a few of the given distinct names, with the number of their ``names``."""
-    return names.groupBy("artist_id").agg(F.expr("count(*) AS names")).where(f"names > {FEW_NAMES}")
+    return names.groupBy("artist_id").agg(F.count("*").alias("names")).where(f"names > {FEW_NAMES}")
 
 
 class Credits:

@@ -19,8 +19,8 @@ def diagnose_misses(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> D
     The reason is ``incomplete`` if the log lacks a piece. Otherwise it says how far the match got:
     ``length_differs``, ``title_unknown`` for that artist, or ``artist_unknown`` if no song is by that name.
     """
-    per_listener = plays.groupBy(*TRACK, "userid").agg(F.expr("count(DISTINCT ts) AS plays"))
-    tracks = per_listener.groupBy(*TRACK).agg(F.expr("sum(plays) AS plays"), F.expr("count(*) AS listeners"))
+    per_listener = plays.groupBy(*TRACK, "userid").agg(F.count_distinct("ts").alias("plays"))
+    tracks = per_listener.groupBy(*TRACK).agg(F.sum("plays").alias("plays"), F.count("*").alias("listeners"))
 
     credits = Credits(lookup(artists, songs.select("artist_id").distinct(), ["artist_id"], "left_semi"))
     recordings = credits.of_songs(songs).selectExpr("credit", "title AS song", "duration AS length")
@@ -47,7 +47,7 @@ def match_on_concat_key(plays: DataFrame, songs: DataFrame, artists: DataFrame)
     Such a key can't tell the song "ab" by "c" from the song "a" by "bc". ``false_match`` flags the tracks
     that have ids only for that reason.
     """
-    tracks = plays.groupBy(*TRACK).agg(F.expr("count(*) AS log_rows")).withColumn("key", concat_key(*TRACK))
+    tracks = plays.groupBy(*TRACK).agg(F.count("*").alias("log_rows")).withColumn("key", concat_key(*TRACK))
     entries = match_tracks(_readings(tracks.select("key"), songs), songs, artists)
     by_key = entries.groupBy(concat_key(*TRACK).alias("key")).agg(smallest_ids())
     found = lookup(lookup(tracks, by_key, ["key"]), entries.selectExpr(*TRACK, "true AS exact"), TRACK)

@@ -68,7 +68,7 @@ def match_misspelt_titles(
 
 
 def _missed_tracks(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    tracks = drop_null_keys(plays, TRACK).groupBy(*TRACK).agg(F.expr("count(*) AS log_rows"))
+    tracks = drop_null_keys(plays, TRACK).groupBy(*TRACK).agg(F.count("*").alias("log_rows"))
     return unmatched_tracks(materialize(tracks), songs, artists)
 
 

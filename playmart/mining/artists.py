@@ -43,7 +43,7 @@ def identity_groups(names: DataFrame) -> DataFrame:
     """
     spelled = names.where("artist_id IS NOT NULL").selectExpr("artist_id", "nullif(trim(lower(name)), '') AS name")
     spelled = materialize(spelled.distinct())
-    smallest = spelled.groupBy("name").agg(F.expr("min(artist_id) AS target"))
+    smallest = spelled.groupBy("name").agg(F.min("artist_id").alias("target"))
     links = lookup(spelled, smallest, ["name"], "inner").withColumnRenamed("artist_id", "source")
 
     roots = connected_components(links).toDF("artist_id", "group_id")
@@ -63,12 +63,12 @@ def scenes(songplays: DataFrame) -> DataFrame:
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     links = artist_steps(songplays).where("source <> target").selectExpr(both_ways, "weight")
-    found = communities(links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+    found = communities(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
-    artists = matched(songplays, "artist_id").groupBy("artist_id").agg(F.expr("count(*) AS plays"))
+    artists = matched(songplays, "artist_id").groupBy("artist_id").agg(F.count("*").alias("plays"))
     placed = materialize(artists.join(found.toDF("artist_id", "community"), "artist_id", "left"))
     described = placed.groupBy("community").agg(
-        F.expr("min(struct(-plays, artist_id)).artist_id AS leader"), F.expr("count(*) AS members")
+        F.expr("min(struct(-plays, artist_id)).artist_id AS leader"), F.count("*").alias("members")
     )
     return lookup(placed, described, ["community"]).selectExpr(
         "artist_id", "coalesce(leader, artist_id) AS community_id", "coalesce(members, 1) AS community_size", "plays"

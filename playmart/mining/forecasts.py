@@ -99,9 +99,9 @@ def behaviour(logs: DataFrame, cutoff: datetime, shifts: Sequence[int]) -> DataF
     cutoff_ms = (cutoff - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
     first_ms, end_ms = cutoff_ms - (max(shifts) + HISTORY_DAYS) * DAY_MS, cutoff_ms + HORIZON_DAYS * DAY_MS
     events = logs.where(f"userid IS NOT NULL AND ts >= {first_ms} AND ts < {end_ms}")
-    days = events.groupBy(F.expr("userid AS user_id"), period_no(f"ts - {cutoff_ms}", DAY_MS).alias("day")).agg(
-        F.expr("count(*) AS events"),
-        F.expr("max(ts) AS last_ts"),
+    days = events.groupBy(F.col("userid").alias("user_id"), period_no(f"ts - {cutoff_ms}", DAY_MS).alias("day")).agg(
+        F.count("*").alias("events"),
+        F.max("ts").alias("last_ts"),
         F.expr("max(ts) FILTER (WHERE NOT level <=> 'free') AS last_other_ts"),
         *(F.count_if(F.col("page").isin(*pages)).alias(count) for count, pages in COUNTED_PAGES.items()),
     )

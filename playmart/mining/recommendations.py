@@ -38,7 +38,7 @@ STRETCH = 10_000
 def recommend_songs(songplays: DataFrame, size: int = 10) -> DataFrame:
     """For each listener of ``songplays``, ``size`` of its songs that they haven't played; all such, if fewer."""
     plays = matched(songplays, "song_id")
-    heard = plays.groupBy("user_id", "song_id").agg(F.expr("count(*) AS plays"))
+    heard = plays.groupBy("user_id", "song_id").agg(F.count("*").alias("plays"))
     heard, whole_audience = materialize_measuring(heard, "count(*)")
     songs = _ranked_songs(plays, heard).selectExpr("*", f"listeners / {max(whole_audience, 1)}D AS popularity")
     charts = materialize(_charts(songs))
@@ -54,7 +54,7 @@ def _ranked_songs(plays: DataFrame, heard: DataFrame) -> DataFrame:
     """Each song with its artist, its number of listeners and its overall ``rank`` by them."""
     credits = plays.select("song_id", "artist_id").distinct()
     artists = credits.groupBy("song_id").agg(F.expr(f"min({known_id('artist_id')}) AS artist_id"))
-    songs = heard.groupBy("song_id").agg(F.expr("count(*) AS listeners")).join(artists, "song_id")
+    songs = heard.groupBy("song_id").agg(F.count("*").alias("listeners")).join(artists, "song_id")
     return number_rows(songs.orderBy(F.desc("listeners"), "song_id"), "rank")
 
 
@@ -71,9 +71,9 @@ def _charts(songs: DataFrame) -> DataFrame:
 
 def _interests(heard: DataFrame, charts: DataFrame) -> DataFrame:
     """For each listener and each chart that they have heard ``songs`` of, the ``liking`` for its artist."""
-    totals = heard.groupBy("user_id").agg(F.expr("sum(plays) AS all_plays"), F.expr("count(*) AS all_songs"))
+    totals = heard.groupBy("user_id").agg(F.sum("plays").alias("all_plays"), F.count("*").alias("all_songs"))
     credited = lookup(heard, charts.where("chart IS NOT NULL").select("song_id", "chart"), ["song_id"], "inner")
-    artists = credited.groupBy("user_id", "chart").agg(F.expr("sum(plays) AS plays"), F.expr("count(*) AS songs"))
+    artists = credited.groupBy("user_id", "chart").agg(F.sum("plays").alias("plays"), F.count("*").alias("songs"))
     liked = lookup(artists, totals, ["user_id"]).selectExpr(
         "user_id", "chart", "songs", f"plays / (all_plays + {SMOOTHING}) AS liking"
     )

@@ -85,12 +85,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The result is written out, so that a join with it needs no shuffle where repeats are as rare as they should be.
     """
-    counts = rows.groupBy(*key).agg(F.expr("count(*) AS _copies"))
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
     return materialize(counts.where("_copies > 1").select(*key))
 
 
 def count_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that several rows hold, with the number of those ``copies`` and of distinct ``versions`` among them."""
     repeats = join_nulls_equal(rows, repeated_keys(rows, key), key, "left_semi")
-    versions = repeats.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    return versions.groupBy(*key).agg(F.expr("sum(copies) AS copies"), F.expr("count(*) AS versions"))
+    versions = repeats.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return versions.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))

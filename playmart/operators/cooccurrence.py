@@ -36,14 +36,14 @@ def top_partners(
     The columns are item, partner, place, shared, and jaccard: the shared groups among those with either.
     """
     members = materialize(rows.selectExpr(*group, f"{item} AS item").distinct())
-    large = materialize(members.groupBy(*group).agg(F.expr("count(*) AS items")).where(f"items > {large_group}"))
+    large = materialize(members.groupBy(*group).agg(F.count("*").alias("items")).where(f"items > {large_group}"))
     if large.isEmpty():
         pairs = _count_pairs(members, members, group)
     else:
         pairs = _count_contending_pairs(lookup(members, large, group), group, size, large_group)
 
     top = top_per_group(pairs, ["item"], [F.desc("shared"), "partner"], size)
-    totals = members.groupBy("item").agg(F.expr("count(*) AS item_groups"))
+    totals = members.groupBy("item").agg(F.count("*").alias("item_groups"))
     sized = lookup(lookup(top, totals, ["item"]), totals.toDF("partner", "partner_groups"), ["partner"])
     return sized.selectExpr(
         "item", "partner", "place", "shared", "shared / (item_groups + partner_groups - shared) AS jaccard"
@@ -52,7 +52,7 @@ def top_partners(
 
 def _count_pairs(members: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = fan_out(members.select(*keys, "item"), keys).join(offered.selectExpr(*keys, "item AS partner"), list(keys))
-    return pairs.where("item <> partner").groupBy("item", "partner").agg(F.expr("count(*) AS shared"))
+    return pairs.where("item <> partner").groupBy("item", "partner").agg(F.count("*").alias("shared"))
 
 
 def _count_contending_pairs(members: DataFrame, group: Sequence[str], size: int, block_size: int) -> DataFrame:
@@ -69,7 +69,7 @@ def _count_contending_pairs(members: DataFrame, group: Sequence[str], size: int,
     maybe_shared = lookup(found, withheld.withColumnRenamed("item", "partner"), ["partner"], "inner")
     also_shared = lookup(maybe_shared, members.drop("items"), [*group, "item"], "left_semi")
     counts = found.unionByName(also_shared.selectExpr("item", "partner", "1L AS shared"))
-    return counts.groupBy("item", "partner").agg(F.expr("sum(shared) AS shared"))
+    return counts.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
 
 
 def _withheld(members: DataFrame, group: Sequence[str], size: int) -> DataFrame:

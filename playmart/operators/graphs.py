@@ -33,7 +33,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_QUERY == 0:
             scores = materialize(scores)
-        arriving = join_nulls_equal(flows, scores, ["node"], "inner").groupBy(F.expr("target AS node"))
+        arriving = join_nulls_equal(flows, scores, ["node"], "inner").groupBy(F.col("target").alias("node"))
         scores = arriving.agg(F.expr("sum(flow * score) AS score"))
     return scores.where("node IS NOT NULL")
 
@@ -44,7 +44,7 @@ def _with_even_spread(nodes: DataFrame, edges: DataFrame, damping: float) -> Dat
     The null node holds what the next iteration is to spread. So whoever gives to a target also gives
     the null node the part of that gift which the target will not pass along an edge.
     """
-    totals = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS total"))
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
     nodes, node_count = materialize_measuring(nodes.join(totals, "node", "left"), "count(*)")
     weighed = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner")
     along_edges = weighed.selectExpr("node", "target", f"{damping}D * weight / total AS flow")
@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(ordered.where("high <> low").distinct())
     steps, quiet_steps = (_large_star, _small_star), 0
     for step in itertools.cycle(steps):
-        relinked = step(links).groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
+        relinked = step(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         relinked, moves = materialize_measuring(relinked, "count_if(moved)")
         links, quiet_steps = relinked.drop("moved"), 0 if moves else quiet_steps + 1
         if quiet_steps == len(steps):
@@ -83,7 +83,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only the link to its lowest neighbour, and link its other lower neighbours there too."""
-    lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest"))
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     return lookup(links, lowest, ["high"]).selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved"
     )
@@ -107,7 +107,7 @@ def communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 3)) -
         placed = placed.drop("degree")
         membership = placed if membership is None else _relabelled(membership, "community", placed)
         between = _relabelled(_relabelled(links, "source", placed), "target", placed)
-        edges = between.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
+        edges = between.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     return membership
 
 
@@ -122,7 +122,7 @@ def _with_degrees_and_loops(edges: DataFrame) -> DataFrame:
     The loop makes a node's own community one of its neighbouring ones.
     """
     nodes = edges.groupBy("source").agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(if(source = target, weight, 0)) AS loop_weight")
+        F.sum("weight").alias("degree"), F.expr("sum(if(source = target, weight, 0)) AS loop_weight")
     )
     loops = nodes.selectExpr("source", "source AS target", "loop_weight AS weight", "degree")
     return lookup(edges.where("source <> target"), nodes.drop("loop_weight"), ["source"]).unionByName(loops)
@@ -131,14 +131,14 @@ def _with_degrees_and_loops(edges: DataFrame) -> DataFrame:
 def _moved(links: DataFrame, placed: DataFrame, level: int, sweep: int) -> DataFrame:
     """One sweep. Only some nodes may move in each, or neighbours would trade places for ever."""
     reached = lookup(links, placed.selectExpr("node AS target", "community"), ["target"])
-    options = reached.groupBy(F.expr("source AS node"), "community").agg(
+    options = reached.groupBy(F.col("source").alias("node"), "community").agg(
         F.expr("sum(if(source = target, 0, weight)) AS pull"),
         F.expr("bool_or(source = target) AS own"),
-        F.expr("max(degree) AS degree"),
+        F.max("degree").alias("degree"),
     )
-    volumes = placed.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
     open_options = options.where(f"own OR pmod(xxhash64(node, {level}, {sweep}), 100) < {_MOVING_PERCENT}")
     # Rounding keeps the order of floating-point sums from deciding between equal gains.
     gain = "round(pull / degree - volume + if(own, degree, 0), 12)"
     best = F.expr(f"max(struct({gain}, own, community)).community AS community")
-    return lookup(open_options, volumes, ["community"]).groupBy("node").agg(best, F.expr("max(degree) AS degree"))
+    return lookup(open_options, volumes, ["community"]).groupBy("node").agg(best, F.max("degree").alias("degree"))

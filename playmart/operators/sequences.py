@@ -2,8 +2,10 @@
 
 A window partitioned by key does just that. Here each history is cut into slices, typically hours. The
 window runs within a slice, and a second one runs over a summary of one or two rows per slice to carry
-state across the cuts. A task's share of a hot key is thus bounded by the length of a slice and by the
-number of slices. ``slice_by`` must never decrease as the order advances, and keys must not be null.
+state across the cuts. With one row per millisecond at most, a task thus gets no more than 3.6 million rows
+of a hot key for one hour, or two rows for each hour, however large the table is.
+
+``slice_by`` must never decrease as the order advances, and keys must not be null.
 """
 
 from __future__ import annotations
@@ -71,14 +73,14 @@ def _runs_in_slices(sliced: DataFrame, keys: Sequence[str], order: str, value: s
         sliced.withColumn("_changes", ~F.lag(F.struct(value)).over(inside).eqNullSafe(F.struct(value)))
         .withColumn("_run", F.count_if("_changes").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_slice", "_run", value)
-        .agg(F.expr(f"min({order}) AS start"), F.expr("count(*) AS size"))
+        .agg(F.min(order).alias("start"), F.count("*").alias("size"))
     )
 
 
 def _periods_before_slices(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each slice, as ``_offset``, the number of periods that have ended before its first run."""
     slices = runs.groupBy(*keys, "_slice").agg(
-        F.expr("count(*) AS _runs"),
+        F.count("*").alias("_runs"),
         F.expr(f"min_by(struct({value}), _run) AS _opening"),
         F.expr(f"max_by(struct({value}), _run) AS _closing"),
     )
@@ -94,9 +96,9 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, totals: Sequ
     together, so a plain aggregate leaves one row per slice for the window.
     """
     merged = [
-        F.expr("min(first_ms) AS first_ms"),
-        F.expr("max(last_ms) AS last_ms"),
-        *(F.expr(f"sum({total}) AS {total}") for total in totals),
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        *(F.sum(total).alias(total) for total in totals),
     ]
     ordered = Window.partitionBy(*keys).orderBy("first_ms")
     return (
@@ -126,6 +128,6 @@ def running_at_starts(spans: DataFrame, slice_ms: int) -> DataFrame:
     )
     so_far = Window.partitionBy("_slice").orderBy("at_ms").rowsBetween(Window.unboundedPreceding, 0)
     counts = steps.groupBy("_slice", "at_ms").agg(
-        F.expr("sum(started) AS started"), F.sum(F.sum("change")).over(so_far).alias("running")
+        F.sum("started").alias("started"), F.sum(F.sum("change")).over(so_far).alias("running")
     )
     return counts.where("started > 0").drop("_slice")

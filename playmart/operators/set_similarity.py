@@ -37,7 +37,7 @@ def similar_sets(
     elements = ranked.select("owner", "element")
     of_smaller = lookup(pairs, elements.toDF("smaller", "element"), ["smaller"], "inner")
     common = lookup(of_smaller, elements.toDF("larger", "element"), ["larger", "element"], "left_semi")
-    counted = common.groupBy("smaller", "larger", "sizes").agg(F.expr("count(*) AS shared"))
+    counted = common.groupBy("smaller", "larger", "sizes").agg(F.count("*").alias("shared"))
     return counted.where(_at_least("shared", min_jaccard, "sizes - shared")).selectExpr(
         "least(smaller, larger) AS owner",
         "greatest(smaller, larger) AS other_owner",
@@ -54,8 +54,8 @@ def _ranked_elements(rows: DataFrame, min_size: int, block_rows: int) -> DataFra
         F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) AS bits{word}")
         for word in range(_BITMAP_WORDS)
     ]
-    sets = elements.groupBy("owner").agg(F.expr("count(*) AS size"), *bitmap).where(f"size >= {min_size}")
-    frequencies = elements.groupBy("element").agg(F.expr("count(*) AS frequency"))
+    sets = elements.groupBy("owner").agg(F.count("*").alias("size"), *bitmap).where(f"size >= {min_size}")
+    frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency"))
     described = lookup(lookup(elements, frequencies, ["element"], "inner"), sets, ["owner"], "inner")
 
     # Lots divide the elements of equal frequency, so that a huge set falls into many slices.

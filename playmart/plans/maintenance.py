@@ -57,10 +57,10 @@ def rewrite_sorted(table: Table) -> DataFrame:
 def daily_fingerprint(songplays: DataFrame) -> DataFrame:
     """Counts and sums per day of play that any rewrite of the fact must leave as they were."""
     return songplays.groupBy(F.expr("date(start_time) AS play_date")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT songplay_id) AS distinct_ids"),
-        F.expr("min(songplay_id) AS min_id"),
-        F.expr("max(songplay_id) AS max_id"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("songplay_id").alias("distinct_ids"),
+        F.min("songplay_id").alias("min_id"),
+        F.max("songplay_id").alias("max_id"),
         F.expr("sum(octet_length(level) + octet_length(location) + octet_length(user_agent)) AS text_bytes"),
     )
 
@@ -97,7 +97,7 @@ def backfill_song_ids(fact: Table, logs: DataFrame, staged_songs: DataFrame) ->
     tracks = record_tracks(staged_songs).groupBy(*TRACK).agg(smallest_ids())
     wanted = unmatched.select(*SONGPLAYS.unique).distinct()
     events = lookup(lookup(with_fact_columns(plays), wanted, SONGPLAYS.unique, "left_semi"), tracks, TRACK, "inner")
-    found = materialize(events.groupBy(*SONGPLAYS.unique).agg(F.expr("min(ids) AS ids")))
+    found = materialize(events.groupBy(*SONGPLAYS.unique).agg(F.min("ids").alias("ids")))
 
     def with_found_ids(rows: DataFrame, how: str) -> DataFrame:
         ids = {key: F.expr(f"if({is_unmatched} AND ids IS NOT NULL, ids.{key}, {key})") for key in SONG_KEYS}

@@ -79,12 +79,12 @@ def stage_whole_files(warehouse: Warehouse, source: JsonSource, records: DataFra
     """
     parsed = materialize(parse_records(records, source))
     failed = parsed.where("reason IS NOT NULL").groupBy("path")
-    failed = materialize(failed.agg(F.expr("min(line_no) AS first_bad_line"), F.expr("count(*) AS bad_lines")))
+    failed = materialize(failed.agg(F.min("line_no").alias("first_bad_line"), F.count("*").alias("bad_lines")))
     loadable = lookup(drop_null_keys(parsed, source.required), failed, ["path"], "left_anti")
     staged = warehouse.table(staged_by_file(source)).replace(loadable)
 
     files = records.groupBy("path").agg(F.expr(f"count_if(NOT {is_blank('record')}) AS records"))
-    counts = staged.groupBy("path").agg(F.expr("count(*) AS rows_staged"))
+    counts = staged.groupBy("path").agg(F.count("*").alias("rows_staged"))
     report = files.join(failed, "path", "left").join(counts, "path", "left")
     return report.selectExpr(
         "path", "records", "first_bad_line", "bad_lines IS NULL AS loaded", "coalesce(rows_staged, 0) AS rows_staged"

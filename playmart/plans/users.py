@@ -27,7 +27,7 @@ def latest_plays(events: DataFrame, earlier: DataFrame | None = None) -> DataFra
     named = passing(events, USER_RULES).selectExpr(
         "userid AS user_id", "firstname AS first_name", "lastname AS last_name", "gender", "level", "ts"
     )
-    versions = named.groupBy(*USERS.columns).agg(F.expr("max(ts) AS ts"))
+    versions = named.groupBy(*USERS.columns).agg(F.max("ts").alias("ts"))
     return greatest_per_key(versions if earlier is None else versions.unionByName(earlier), USERS.key, RECENCY)
 
 

@@ -17,6 +17,7 @@ from playmart.runtime import side_by_side
 from playmart.sources.tables import Draft, draft_apart
 from playmart.sources.warehouse import Warehouse
 
+REQUIRED_FACT_COLUMNS = [FACT_NAMES.get(column, column) for column in REQUIRED_PLAY_COLUMNS]
 # A song can be looked up only if it has all of these.
 REQUIRED_CATALOGUE_COLUMNS = ("title", "name", "duration")
 
@@ -30,7 +31,7 @@ def check_required_values(
     and ``catalogue``. With ``strict`` a violation raises instead, and no table changes.
     """
     checks = [
-        ("songplays", with_fact_columns(plays), not_null(*(FACT_NAMES.get(c, c) for c in REQUIRED_PLAY_COLUMNS))),
+        ("songplays", with_fact_columns(plays), not_null(*REQUIRED_FACT_COLUMNS)),
         ("catalogue", candidates(songs, artists), not_null(*REQUIRED_CATALOGUE_COLUMNS)),
     ]
     drafts = side_by_side(warehouse.spark, lambda check: _draft_sorted_out(warehouse, *check, strict), checks)

@@ -9,18 +9,34 @@ from playmart.events import PLAY_IDENTITY, PLAY_RULES, distinct_plays, logged_pl
 from playmart.functions.instants import DAY_MS, hour_no, instant, period_no, utc_date
 from playmart.model import EVENT_KEYS, PLAY_PAGE, SONGPLAYS, TableSpec
 from playmart.operators.constraints import breaks_any, not_null, passing
-from playmart.operators.joins import lookup
+from playmart.operators.joins import join_nulls_equal, lookup
 from playmart.operators.merge import unseen_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.plans.songplays import with_fact_columns
 from playmart.runtime import materialize
 
-# What can become of a staged log row, in the order in which a load decides it.
-FATES = ("null_key", "other_page", "quarantined", "duplicates", "already_stored", "new_plays")
-
 
 def reconcile(logs: DataFrame, songplays: DataFrame) -> DataFrame:
-    """Per event date, the number of staged rows and how many of them would meet each fate in a fact load."""
+    """Per event date, the number of staged rows and how many of them would meet each fate in a fact load.
+
+    The fates, in the order in which a load decides them, are null_key, other_page, quarantined, duplicates,
+    already_stored and new_plays.
+    """
+    both = join_nulls_equal(_screened_rows(logs), _screened_plays(logs, songplays), ["event_date"], "left").fillna(0)
+    return both.selectExpr(
+        "event_date",
+        "staged",
+        "null_key",
+        "other_page",
+        "quarantined",
+        "loadable - already_stored - new_plays AS duplicates",
+        "already_stored",
+        "new_plays",
+    )
+
+
+def _screened_rows(logs: DataFrame) -> DataFrame:
+    """Per event date, the fates that a row meets on its own."""
     fate = f"""
         CASE
             WHEN {breaks_any(not_null(*EVENT_KEYS))} THEN 'null_key'
@@ -28,35 +44,31 @@ def reconcile(logs: DataFrame, songplays: DataFrame) -> DataFrame:
             WHEN {breaks_any(PLAY_RULES)} THEN 'quarantined'
             ELSE 'loadable'
         END AS fate"""
-    rows = logs.selectExpr("ts", fate)
+    fates = ("null_key", "other_page", "quarantined", "loadable")
+    by_date = logs.selectExpr("ts", fate).groupBy(utc_date("ts").alias("event_date"))
+    return by_date.agg(F.count("*").alias("staged"), *(F.expr(f"count_if(fate = '{f}') AS {f}") for f in fates))
 
-    same_hours = songplays.withColumn("hour", hour_no("start_time")).where(TimeRanges.of(logs, "ts").hold_hour("hour"))
-    stored = same_hours.selectExpr(*SONGPLAYS.unique, "'already_stored' AS fate").distinct()
-    kept = with_fact_columns(distinct_plays(passing(logged_plays(logs), PLAY_RULES)))
-    plays = lookup(kept, stored, SONGPLAYS.unique).selectExpr("ts", "coalesce(fate, 'new_plays') AS fate")
 
-    # Loadable rows are counted twice over: all of them, and once more each distinct play among them.
-    counts = {name: f"count_if(fate = '{name}')" for name in FATES}
-    distinct = f"({counts['already_stored']} + {counts['new_plays']})"
-    counts = {"staged": f"count(*) - {distinct}", **counts, "duplicates": f"count_if(fate = 'loadable') - {distinct}"}
-    by_date = rows.union(plays).groupBy(utc_date("ts").alias("event_date"))
-    return by_date.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+def _screened_plays(logs: DataFrame, songplays: DataFrame) -> DataFrame:
+    """Per event date, the distinct loadable plays that the fact has and that it lacks."""
+    same_hours = songplays.withColumn("hour", hour_no("start_time")).where(TimeRanges.of(logs, "ts").hold_hour("hour"))
+    stored = same_hours.selectExpr(*SONGPLAYS.unique, "true AS stored").distinct()
+    plays = with_fact_columns(distinct_plays(passing(logged_plays(logs), PLAY_RULES)))
+    by_date = lookup(plays, stored, SONGPLAYS.unique).groupBy(utc_date("ts").alias("event_date"))
+    return by_date.agg(F.count("stored").alias("already_stored"), F.expr("count_if(stored IS NULL) AS new_plays"))
 
 
 def collapsed_plays(deliveries: DataFrame) -> DataFrame:
     """Each play that was logged more than once: its copies, its sessions, the one kept and the batches concerned."""
-    by_session = logged_plays(deliveries).groupBy(*PLAY_IDENTITY, "sessionid")
-    sessions = by_session.agg(
-        F.expr("count(*) AS copies"), F.expr("min(batch_no) AS low"), F.expr("max(batch_no) AS high")
+    by_play = logged_plays(deliveries).groupBy(*PLAY_IDENTITY)
+    plays = by_play.agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("sessionid").alias("sessions"),
+        F.min("sessionid").alias("kept_session_id"),
+        F.min("batch_no").alias("first_batch"),
+        F.max("batch_no").alias("last_batch"),
     )
-    measures = {
-        "copies": "sum(copies)",
-        "sessions": "count(*)",
-        "kept_session_id": "min(sessionid)",
-        "first_batch": "min(low)",
-        "last_batch": "max(high)",
-    }
-    plays = sessions.groupBy(*PLAY_IDENTITY).agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
+    measures = [column for column in plays.columns if column not in PLAY_IDENTITY]
     repeated = with_fact_columns(plays.where("copies > 1"))
     return repeated.select("start_time", "user_id", "level", "song", "artist", *measures)
 
@@ -71,16 +83,16 @@ def lateness(deliveries: DataFrame) -> DataFrame:
     marks = materialize(deliveries.groupBy("batch_no").agg(F.max(F.max("ts")).over(earlier).alias("mark")))
     days = lookup(deliveries, marks, ["batch_no"]).groupBy("batch_no", "mark", period_no("ts", DAY_MS).alias("day"))
     days = days.agg(
-        F.expr("count(ts) AS timed"),
+        F.count("ts").alias("timed"),
         F.expr("count_if(ts < mark) AS late"),
         F.expr(f"count_if(ts < try_subtract(mark, {7 * DAY_MS})) AS over_week"),
-        F.expr("min(ts) AS earliest"),
+        F.min("ts").alias("earliest"),
     )
     report = days.groupBy("batch_no", "mark").agg(
-        F.expr("sum(timed) AS timed_rows"),
+        F.sum("timed").alias("timed_rows"),
         instant("mark").alias("high_mark"),
-        F.expr("sum(late) AS late_rows"),
-        F.expr("sum(over_week) AS late_over_week"),
+        F.sum("late").alias("late_rows"),
+        F.sum("over_week").alias("late_over_week"),
         F.expr("count_if(late > 0) AS late_dates"),
         F.expr("try_subtract(mark, min(earliest) FILTER (WHERE late > 0)) AS max_late_ms"),
     )
@@ -95,13 +107,13 @@ def sequence_gaps(logs: DataFrame) -> DataFrame:
     """
     items = member_events(logs).selectExpr("userid", "sessionid", "ts", "try_cast(iteminsession AS int) AS item")
     sessions = items.groupBy("userid", "sessionid").agg(
-        F.expr("min(ts) AS first_ts"),
+        F.min("ts").alias("first_ts"),
         F.expr("coalesce(bigint(max(item)) - min(item) + 1 - count(DISTINCT item), 0) AS missing"),
     )
     return sessions.groupBy(utc_date("first_ts").alias("session_date")).agg(
-        F.expr("count(*) AS sessions"),
+        F.count("*").alias("sessions"),
         F.expr("count_if(missing > 0) AS incomplete_sessions"),
-        F.expr("sum(missing) AS missing_events"),
+        F.sum("missing").alias("missing_events"),
     )
 
 
@@ -110,6 +122,6 @@ def ignored_changes(spec: TableSpec, delivered: DataFrame, stored: DataFrame) ->
 
     ``delivered`` has the dimension's columns and ``batch_no``.
     """
-    versions = delivered.groupBy(*spec.columns).agg(F.expr("min(batch_no) AS first_batch"))
-    known = stored.groupBy(*spec.key).agg(F.expr("count(*) AS stored_versions"))
+    versions = delivered.groupBy(*spec.columns).agg(F.min("batch_no").alias("first_batch"))
+    known = stored.groupBy(*spec.key).agg(F.count("*").alias("stored_versions"))
     return lookup(unseen_rows(versions, stored), known, spec.key, "inner")

@@ -22,8 +22,8 @@ def duplicate_keys(tables: Snapshot) -> DataFrame:
     def breaches(constraint: tuple[TableSpec, Sequence[str]]) -> DataFrame:
         spec, key = constraint
         return count_versions(tables[spec.name], key).select(
-            F.expr(f"'{spec.name}' AS table_name"),
-            F.expr(f"'{'|'.join(key)}' AS key_name"),
+            F.lit(spec.name).alias("table_name"),
+            F.lit("|".join(key)).alias("key_name"),
             _as_text(spec, key).alias("key_value"),
             "copies",
             "versions",
@@ -40,12 +40,12 @@ def dangling_keys(tables: Snapshot) -> DataFrame:
     def missing_from(dimension: TableSpec) -> DataFrame:
         (column,) = dimension.key
         pointing = matched(fact, column) if column in SONG_KEYS else drop_null_keys(fact, [column])
-        values = pointing.groupBy(column).agg(F.expr("count(*) AS plays"), F.expr("min(songplay_id) AS first_id"))
+        values = pointing.groupBy(column).agg(F.count("*").alias("plays"), F.min("songplay_id").alias("first_id"))
         return values.join(tables[dimension.name].select(column).distinct(), column, "left_anti").select(
-            F.expr(f"'{column}' AS column_name"),
+            F.lit(column).alias("column_name"),
             _as_text(dimension, [column]).alias("missing_value"),
             "plays",
-            F.expr("first_id AS first_songplay_id"),
+            F.col("first_id").alias("first_songplay_id"),
         )
 
     return union_all(map(missing_from, DIMENSIONS))

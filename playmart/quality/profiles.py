@@ -13,38 +13,39 @@ from playmart.operators.joins import union_all
 from playmart.sources.json_records import JsonSource, object_entries
 
 # Values are counted in one of three typed slots, so that numbers are compared as numbers.
-_SLOT_TYPES = ("string", "bigint", "double")
-_SLOT_OF_TYPE = {"int": "bigint", "bigint": "bigint", "float": "double", "double": "double"}
+_SLOT_TYPES = {"text": "string", "whole": "bigint", "real": "double"}
+_NUMBER_SLOTS = {"int": "whole", "bigint": "whole", "float": "real", "double": "real"}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A row per column with its rows, nulls, exact distinct values and the rows of its commonest value.
+    """A row per column with its rows, nulls, exact distinct values and the rows of its commonest value."""
+    return union_all(_profile(name, rows) for name, rows in tables.items())
 
-    One scan per table counts every value of every column. Repeats are summed before the shuffle.
-    """
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        stacked = []
-        for column, kind in rows.dtypes:
-            own_slot = _SLOT_OF_TYPE.get(kind, "string")
-            slots = [f"{slot}({column if slot == own_slot else 'NULL'})" for slot in _SLOT_TYPES]
-            stacked.append(", ".join([str(columns.index((name, column))), *slots, "1"]))
-        return rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (number, text, whole, real, weight)")
 
-    counted = union_all(cells(name, rows) for name, rows in tables.items())
-    # A cell without weight for each column keeps the columns of an empty table in the result.
-    blanks = counted.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "NULL", "NULL", "NULL", "0")
-    values = counted.union(blanks).groupBy("number", "text", "whole", "real").agg(F.expr("sum(weight) AS holders"))
-    is_null = "(text IS NULL AND whole IS NULL AND real IS NULL)"
-    profiles = values.groupBy("number").agg(
-        F.expr("sum(holders) AS row_count"),
-        F.expr(f"sum(if({is_null}, holders, 0)) AS null_count"),
-        F.expr(f"count_if(NOT {is_null}) AS distinct_values"),
-        F.expr(f"max(if({is_null}, 0, holders)) AS top_value_rows"),
+def _profile(name: str, rows: DataFrame) -> DataFrame:
+    # A count of nothing for each column keeps the columns of an empty table in the result.
+    nothing = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id)", "true", "0")
+    by_column = _count_values(rows).union(nothing).groupBy("column_no")
+    profiles = by_column.agg(
+        F.sum("holders").alias("row_count"),
+        F.expr("sum(if(is_null, holders, 0)) AS null_count"),
+        F.expr("count_if(NOT is_null) AS distinct_values"),
+        F.expr("max(if(is_null, 0, holders)) AS top_value_rows"),
     )
-    names = ", ".join(f"struct('{name}' AS table_name, '{column}' AS column_name)" for name, column in columns)
-    return profiles.selectExpr(f"inline(array(array({names})[number]))", "* EXCEPT (number)")
+    column_name = f"array({', '.join(map(quoted, rows.columns))})[column_no] AS column_name"
+    return profiles.selectExpr(f"{quoted(name)} AS table_name", column_name, "* EXCEPT (column_no)")
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    """(column_no, is_null, holders) for each value of each column. It takes one scan, and repeats are summed in it."""
+    cells = []
+    for column_no, (column, kind) in enumerate(rows.dtypes):
+        own_slot = _NUMBER_SLOTS.get(kind, "text")
+        slots = [f"{slot_type}({column if slot == own_slot else 'NULL'})" for slot, slot_type in _SLOT_TYPES.items()]
+        cells.append(f"{column_no}, {', '.join(slots)}")
+    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, {', '.join(_SLOT_TYPES)})")
+    values = stacked.groupBy("column_no", *_SLOT_TYPES).agg(F.count("*").alias("holders"))
+    return values.selectExpr("column_no", "text IS NULL AND whole IS NULL AND real IS NULL AS is_null", "holders")
 
 
 def schema_drift(records: DataFrame, source: JsonSource) -> DataFrame:
@@ -63,11 +64,11 @@ def schema_drift(records: DataFrame, source: JsonSource) -> DataFrame:
                 (key AS json_key, {json_type("kind")} AS json_type, lines),
                 (key AS json_key, 'missing' AS json_type, -lines AS lines))
         END"""
-    tallied = entries.agg(F.expr("count(*) AS lines")).selectExpr("path", f"inline({tallies})")
-    files = tallied.groupBy("json_key", "json_type", "path").agg(F.expr("sum(lines) AS lines")).where("lines > 0")
+    tallied = entries.agg(F.count("*").alias("lines")).selectExpr("path", f"inline({tallies})")
+    files = tallied.groupBy("json_key", "json_type", "path").agg(F.sum("lines").alias("lines")).where("lines > 0")
     return files.groupBy("json_key", "json_type").agg(
         F.expr(f"array_contains({declared}, json_key) AS declared"),
-        F.expr("sum(lines) AS line_count"),
-        F.expr("count(*) AS file_count"),
-        F.expr("min(path) AS first_path"),
+        F.sum("lines").alias("line_count"),
+        F.count("*").alias("file_count"),
+        F.min("path").alias("first_path"),
     )

@@ -17,13 +17,13 @@ def listening_hours(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Plays, paid plays, listeners and sessions by the stored weekday and hour, which are -1 where unknown."""
     dated = lookup(songplays, time, ["start_time"]).fillna(-1, ["weekday", "hour"])
     sessions = dated.groupBy("weekday", "hour", "user_id", "session_id").agg(
-        F.expr("count(*) AS plays"), F.expr("count_if(level = 'paid') AS paid_plays")
+        F.count("*").alias("plays"), F.expr("count_if(level = 'paid') AS paid_plays")
     )
     return sessions.groupBy("weekday", "hour").agg(
-        F.expr("sum(plays) AS plays"),
-        F.expr("sum(paid_plays) AS paid_plays"),
-        F.expr("count(DISTINCT user_id) AS listeners"),
-        F.expr("count(*) AS sessions"),
+        F.sum("plays").alias("plays"),
+        F.sum("paid_plays").alias("paid_plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count("*").alias("sessions"),
     )
 
 
@@ -44,9 +44,9 @@ def audience_subtotals(songplays: DataFrame, users: DataFrame) -> DataFrame:
 
     subsets = [subset for size in range(len(dimensions) + 1) for subset in itertools.combinations(dimensions, size)]
     cells = finest.groupingSets([[*subset, *members] for subset in subsets], *members, *dimensions)
-    cells = cells.agg(F.expr("sum(plays) AS plays"), F.expr("int(grouping_id()) AS rolled_up"))
+    cells = cells.agg(F.sum("plays").alias("plays"), F.expr("int(grouping_id()) AS rolled_up"))
     totals = cells.groupBy(*dimensions, "rolled_up").agg(
-        F.expr("sum(plays) AS plays"), F.expr("count(user_id) AS listeners"), F.expr("count(song_id) AS songs")
+        F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"), F.count("song_id").alias("songs")
     )
     return totals.withColumn("play_month", month_label("play_month"))
 
@@ -54,20 +54,20 @@ def audience_subtotals(songplays: DataFrame, users: DataFrame) -> DataFrame:
 def listener_profiles(users: DataFrame, songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """For each stored user: plays, sessions, active days, first and last play, seconds heard and top artist."""
     session_days = songplays.groupBy("user_id", "session_id", F.expr("date(start_time) AS day")).agg(
-        F.expr("count(*) AS plays"), F.expr("min(start_time) AS first_play"), F.expr("max(start_time) AS last_play")
+        F.count("*").alias("plays"), F.min("start_time").alias("first_play"), F.max("start_time").alias("last_play")
     )
     activity = session_days.groupBy("user_id").agg(
-        F.expr("sum(plays) AS plays"),
-        F.expr("count(DISTINCT session_id) AS sessions"),
-        F.expr("count(DISTINCT day) AS active_days"),
-        F.expr("min(first_play) AS first_play"),
-        F.expr("max(last_play) AS last_play"),
+        F.sum("plays").alias("plays"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("day").alias("active_days"),
+        F.min("first_play").alias("first_play"),
+        F.max("last_play").alias("last_play"),
     )
 
     def plays_per(column: str) -> DataFrame:
-        return matched(songplays, column).groupBy("user_id", column).agg(F.expr("count(*) AS plays"))
+        return matched(songplays, column).groupBy("user_id", column).agg(F.count("*").alias("plays"))
 
-    durations = songs.groupBy("song_id").agg(F.expr("min(duration) AS duration"))
+    durations = songs.groupBy("song_id").agg(F.min("duration").alias("duration"))
     heard = lookup(plays_per("song_id"), durations, ["song_id"], "inner")
     seconds = heard.groupBy("user_id").agg(F.expr("sum(plays * duration) AS song_seconds"))
     top_artist = F.expr("min(struct(-plays, artist_id)).artist_id AS top_artist_id")
@@ -92,7 +92,7 @@ def rolling_listeners(songplays: DataFrame, windows: Sequence[int] = (1, 7, 28))
         f"least(datediff(lead(day) {own_days}, day), {max(windows)}) AS stands_for",
         f"lag(day) {own_days} IS NULL AS is_new",
     )
-    groups = standing.groupBy("day", "stands_for").agg(F.expr("count(*) AS users"), F.expr("count_if(is_new) AS new"))
+    groups = standing.groupBy("day", "stands_for").agg(F.count("*").alias("users"), F.count_if("is_new").alias("new"))
     aged = groups.selectExpr("day", "users", "new", "explode(sequence(0, stands_for - 1)) AS age")
     counts = aged.groupBy(F.expr("day + age AS play_date")).agg(
         *(F.expr(f"sum(users) FILTER (WHERE age < {window}) AS users_{window}d") for window in windows),
@@ -106,7 +106,7 @@ def weekly_retention(songplays: DataFrame) -> DataFrame:
     """For the listeners of each starting week, how many play in each week from then to the last one."""
     weeks = songplays.select("user_id", week_start("start_time").alias("week")).distinct()
     active = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-    counts = active.groupBy("cohort_week", "week").agg(F.expr("count(*) AS users"))
+    counts = active.groupBy("cohort_week", "week").agg(F.count("*").alias("users"))
     # A cohort's map has one entry per calendar week at most.
     cohorts = counts.groupBy("cohort_week").agg(F.expr("map_from_entries(collect_list(struct(week, users))) AS users"))
     cohorts = cohorts.withColumn("last_week", weeks.select(F.max("week")).scalar())

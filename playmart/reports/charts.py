@@ -15,14 +15,14 @@ from playmart.runtime import materialize
 def most_played_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame, size: int = 100) -> DataFrame:
     """The ``size`` most played songs with title, artist name, plays, listeners and paid plays."""
     audiences = matched(songplays, "song_id").groupBy("song_id").agg(
-        F.expr("count(*) AS plays"),
-        F.expr("count(DISTINCT user_id) AS listeners"),
+        F.count("*").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
         F.expr("count_if(level = 'paid') AS paid_plays"),
     )
     order = [F.desc("plays"), "song_id"]
     chart = audiences.orderBy(*order).limit(size).withColumn("place", F.row_number().over(Window.orderBy(*order)))
     credited = lookup(songs, _display_names(artists), ["artist_id"])
-    labels = credited.groupBy("song_id").agg(F.expr("min(title) AS title"), F.expr("min(artist_name) AS artist_name"))
+    labels = credited.groupBy("song_id").agg(F.min("title").alias("title"), F.min("artist_name").alias("artist_name"))
     return chart.join(labels, "song_id", "left").select(
         "song_id", "place", "title", "artist_name", "plays", "listeners", "paid_plays"
     )
@@ -35,7 +35,7 @@ def artist_chart_by_week(songplays: DataFrame, artists: DataFrame, size: int = 1
     week, so it is found by counting the artists who did at least as well.
     """
     weekly = matched(songplays, "artist_id").groupBy(week_start("start_time").alias("week_start"), "artist_id")
-    counts = materialize(weekly.agg(F.expr("count(*) AS plays")))
+    counts = materialize(weekly.agg(F.count("*").alias("plays")))
     chart = top_per_group(counts, ["week_start"], [F.desc("plays"), "artist_id"], size)
     week_before = counts.selectExpr("week_start + 7 AS week_start", "artist_id", "plays AS plays_before")
     chart = materialize(chart.join(week_before, ["week_start", "artist_id"], "left"))
@@ -57,9 +57,9 @@ def artist_chart_by_week(songplays: DataFrame, artists: DataFrame, size: int = 1
 
 def local_favourites(songplays: DataFrame, size: int = 3) -> DataFrame:
     """Each location's first ``size`` songs, with their share there and its ``lift`` over their share everywhere."""
-    counts = materialize(matched(songplays, "song_id").groupBy("location", "song_id").agg(F.expr("count(*) AS plays")))
-    by_location = counts.groupBy("location").agg(F.expr("sum(plays) AS location_plays"))
-    by_song = counts.groupBy("song_id").agg(F.expr("sum(plays) AS song_plays"))
+    counts = materialize(matched(songplays, "song_id").groupBy("location", "song_id").agg(F.count("*").alias("plays")))
+    by_location = counts.groupBy("location").agg(F.sum("plays").alias("location_plays"))
+    by_song = counts.groupBy("song_id").agg(F.sum("plays").alias("song_plays"))
     chart = top_per_group(counts, ["location"], [F.desc("plays"), "song_id"], size).join(by_location, "location")
     totalled = lookup(chart, by_song, ["song_id"]).withColumn("all_plays", counts.select(F.sum("plays")).scalar())
     return totalled.selectExpr(
@@ -73,4 +73,4 @@ def local_favourites(songplays: DataFrame, size: int = 3) -> DataFrame:
 
 
 def _display_names(artists: DataFrame) -> DataFrame:
-    return artists.groupBy("artist_id").agg(F.expr("min(name) AS artist_name"))
+    return artists.groupBy("artist_id").agg(F.min("name").alias("artist_name"))

@@ -30,7 +30,7 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     hours = paced.groupBy(*SESSION, "hour").agg(
         F.expr("min(struct(ts, page IS NULL, page)) AS entry"),
         F.expr("min(struct(~ts, page IS NULL, page, ts)) AS exit"),
-        F.expr("count(*) AS events"),
+        F.count("*").alias("events"),
         F.expr(f"count_if(page = '{PLAY_PAGE}') AS plays"),
         F.expr("max(ts - before) AS pause"),
     )
@@ -38,8 +38,8 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     return linked.groupBy(*SESSION).agg(
         instant("min(entry).ts").alias("started"),
         instant("min(exit).ts").alias("ended"),
-        F.expr("sum(events) AS events"),
-        F.expr("sum(plays) AS plays"),
+        F.sum("events").alias("events"),
+        F.sum("plays").alias("plays"),
         F.expr("min(entry).page AS entry_page"),
         F.expr("min(exit).page AS exit_page"),
         F.expr("max(greatest(pause, try_subtract(entry.ts, before), 0)) AS longest_pause_ms"),
@@ -49,21 +49,21 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
 def level_periods(plays: DataFrame) -> DataFrame:
     """The periods in which each listener was free or paid. Paid wins where one instant has both."""
     levelled = plays.where("level IN ('free', 'paid')")
-    instants = levelled.groupBy(F.expr("userid AS user_id"), "ts").agg(F.expr("bool_or(level = 'paid') AS paid"))
+    instants = levelled.groupBy(F.col("userid").alias("user_id"), "ts").agg(F.expr("bool_or(level = 'paid') AS paid"))
     return periods(instants, ["user_id"], "ts", period_no("ts", HOUR_MS), "paid").select(
         "user_id",
         "period_no",
         F.expr("if(paid, 'paid', 'free') AS level"),
         instant("start").alias("valid_from"),
         instant("next_start").alias("valid_to"),
-        F.expr("size AS instants"),
+        F.col("size").alias("instants"),
     )
 
 
 def subscription_funnel(events: DataFrame) -> DataFrame:
     """By week of their first free play: the listeners, those who then open the upgrade page, and those who then pay."""
     free_plays = events.where(f"page = '{PLAY_PAGE}' AND level = 'free'")
-    entered = materialize(free_plays.groupBy("userid").agg(F.expr("min(ts) AS entered")))
+    entered = materialize(free_plays.groupBy("userid").agg(F.min("ts").alias("entered")))
 
     def first_after(reached: DataFrame, earlier_step: str, page: str, step: str) -> DataFrame:
         visits = lookup(events.where(f"page = '{page}'").select("userid", "ts"), reached, ["userid"], "inner")
@@ -74,9 +74,9 @@ def subscription_funnel(events: DataFrame) -> DataFrame:
     users = entered.join(looked, "userid", "left").join(subscribed, "userid", "left")
     by_week = users.withColumn("entry_date", utc_date("entered")).groupBy(week_start("entry_date").alias("entry_week"))
     return by_week.agg(
-        F.expr("count(*) AS entered"),
-        F.expr("count(looked) AS looked"),
-        F.expr("count(subscribed) AS subscribed"),
+        F.count("*").alias("entered"),
+        F.count("looked").alias("looked"),
+        F.count("subscribed").alias("subscribed"),
         F.expr(f"avg(double(subscribed) - entered) / {HOUR_MS} AS mean_hours"),
     )
 
@@ -93,9 +93,9 @@ def consecutive_plays(songplays: DataFrame, column: str) -> DataFrame:
 def next_songs(songplays: DataFrame) -> DataFrame:
     """How often, for how many listeners and with what probability one song follows another in a session."""
     steps = consecutive_plays(songplays, "song_id").where("previous IS NOT NULL AND song_id IS NOT NULL")
-    pairs = steps.groupBy(F.expr("previous AS from_song_id"), F.expr("song_id AS to_song_id"))
-    pairs = materialize(pairs.agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT user_id) AS listeners")))
-    totals = pairs.groupBy("from_song_id").agg(F.expr("sum(transitions) AS total"))
+    pairs = steps.groupBy(F.col("previous").alias("from_song_id"), F.col("song_id").alias("to_song_id"))
+    pairs = materialize(pairs.agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("listeners")))
+    totals = pairs.groupBy("from_song_id").agg(F.sum("transitions").alias("total"))
     return lookup(pairs, totals, ["from_song_id"]).selectExpr(*pairs.columns, "transitions / total AS probability")
 
 
@@ -103,10 +103,10 @@ def daily_peaks(plays: DataFrame) -> DataFrame:
     """For each day: the plays started, the most that ran at once at any start, and when that was first reached."""
     dated = plays.where(f"ts BETWEEN {-MAX_EPOCH_MS} AND {MAX_EPOCH_MS}")
     timed = dated.where(f"length > 0 AND length <= {LONGEST_PLAY_SECONDS}")
-    distinct = timed.groupBy("userid", "ts").agg(F.expr("max(length) AS length"))
+    distinct = timed.groupBy("userid", "ts").agg(F.max("length").alias("length"))
     spans = distinct.selectExpr("ts AS first_ms", "ts + ceil(length) * 1000 - 1 AS last_ms")
     starts = running_at_starts(spans, HOUR_MS).withColumn("play_date", utc_date("at_ms"))
     days = starts.groupBy("play_date").agg(
-        F.expr("sum(started) AS plays_started"), F.expr("min(struct(-running, at_ms, running)) AS top")
+        F.sum("started").alias("plays_started"), F.expr("min(struct(-running, at_ms, running)) AS top")
     )
     return days.withColumns({"peak": F.col("top.running"), "peak_time": instant("top.at_ms")}).drop("top")

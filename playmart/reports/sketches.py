@@ -32,12 +32,12 @@ def daily_audiences(songplays: DataFrame) -> DataFrame:
     Sketches merge, so those of new plays can be appended to the stored ones.
     """
     days = matched(songplays, "artist_id").groupBy("artist_id", F.expr("date(start_time) AS play_date"))
-    return days.agg(F.expr("count(*) AS plays"), F.expr(f"hll_sketch_agg(user_id, {AUDIENCE_BITS}) AS audience"))
+    return days.agg(F.count("*").alias("plays"), F.expr(f"hll_sketch_agg(user_id, {AUDIENCE_BITS}) AS audience"))
 
 
 def audience_by_period(audiences: DataFrame) -> DataFrame:
     """Each artist's exact plays and estimated listeners per month and over ``all`` time, from the daily sketches."""
-    plays, audience = F.expr("sum(plays) AS plays"), F.expr("hll_union_agg(audience) AS audience")
+    plays, audience = F.sum("plays").alias("plays"), F.hll_union_agg("audience").alias("audience")
     months = audiences.groupBy("artist_id", month_label("play_date").alias("month")).agg(plays, audience)
     periods = months.selectExpr("*", "explode(array(month, 'all')) AS period").groupBy("artist_id", "period")
     return periods.agg(plays, F.expr("hll_sketch_estimate(hll_union_agg(audience)) AS listeners"))
@@ -49,7 +49,7 @@ def length_quantiles(plays: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
     measured = plays.where("level IS NOT NULL AND length IS NOT NULL").coalesce(_QUANTILE_TASKS)
     levels = measured.groupBy("level").agg(
-        F.expr("count(*) AS plays"), F.expr(f"percentile_approx(length, {fractions}, {QUANTILE_ACCURACY}) AS lengths")
+        F.count("*").alias("plays"), F.expr(f"percentile_approx(length, {fractions}, {QUANTILE_ACCURACY}) AS lengths")
     )
     quantiles = levels.selectExpr("level", "plays", f"inline(arrays_zip({wanted}, lengths)) AS (pct, length)")
     return quantiles.select("level", "pct", "plays", "length")
@@ -67,11 +67,11 @@ def heavy_songs(plays: DataFrame, share: float = 0.002) -> DataFrame:
         "concat(length(song), ':', song, artist) AS item", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
     )
     sketches = named.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(item, {slots}) AS sketch"), F.expr("count(*) AS plays")
+        F.expr(f"approx_top_k_accumulate(item, {slots}) AS sketch"), F.count("*").alias("plays")
     )
     # Grouped by a constant, no plays give no row. An ungrouped aggregate would fail on merging no sketches.
     whole = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(plays) AS total_plays")
+        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.sum("plays").alias("total_plays")
     )
     items = whole.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (item, plays)", "total_plays"

@@ -57,8 +57,13 @@ class Dataset:
     def working_copy(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in the shared folder with copies of the given tables, for a job to change."""
         warehouse = Warehouse.scratch(self.spark)
-        side_by_side(self.spark, lambda spec: warehouse.table(spec).append(self.read(spec)), specs)
+        self.copy_into(warehouse, specs)
         return warehouse
 
+    def copy_into(self, warehouse: Warehouse, specs: Iterable[TableSpec]) -> None:
+        """Fill those of the given tables that the warehouse has never been loaded with, each all or nothing."""
+        unfilled = [table for table in map(warehouse.table, specs) if not table.has_files]
+        side_by_side(self.spark, lambda table: table.append(self.read(table.spec)), unfilled)
+
     def _scan(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self._warehouse.root.path(f"{name}.parquet"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from playmart.runtime import scratch_folder
 from playmart.sources.folders import Folder
 from playmart.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # The rows of some tables, by table name.
 Snapshot = Mapping[str, DataFrame]
 
@@ -24,8 +27,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new warehouse without tables in the shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """A new warehouse without tables in the shared folder, where it stays for inspection."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        logger.info("working in %s", warehouse.root.uri)
+        return warehouse
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its latest version."""

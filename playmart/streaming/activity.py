@@ -57,12 +57,12 @@ def count_hourly_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> N
     ledger.first_seen(epoch, plays, hours)
 
     by_session = ledger.table.read(hours).groupBy(period_no("ts", HOUR_MS).alias("hour"), "userid", "sessionid")
-    sessions = by_session.agg(F.expr("count(*) AS plays"))
+    sessions = by_session.agg(F.count("*").alias("plays"))
     recounted = sessions.groupBy("hour").agg(
         instant(f"try_multiply(hour, {HOUR_MS})").alias("hour_start"),
-        F.expr("sum(plays) AS plays"),
-        F.expr("count(*) AS sessions"),
-        F.expr("count(DISTINCT userid) AS listeners"),
+        F.sum("plays").alias("plays"),
+        F.count("*").alias("sessions"),
+        F.count_distinct("userid").alias("listeners"),
     )
     ChangeLog(warehouse, HOURLY_PLAYS).apply(epoch, recounted)
 
@@ -79,7 +79,7 @@ def count_window_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> N
 
     # Plays are summed per slide, and a song's slides brought together, before they are copied into their windows.
     slides = fresh.groupBy(period_no("ts", TREND_SLIDE_MS).alias("slide"), "song", "artist")
-    by_song = slides.agg(F.expr("count(*) AS plays")).repartition("song", "artist")
+    by_song = slides.agg(F.count("*").alias("plays")).repartition("song", "artist")
     copies = by_song.selectExpr("*", f"explode(sequence(0, {TREND_WINDOW_MS // TREND_SLIDE_MS - 1})) AS back")
     gains = _summed(copies.withColumn("window_start", instant(f"try_multiply(slide - back, {TREND_SLIDE_MS})")))
 
@@ -95,7 +95,7 @@ def trending_songs(warehouse: Warehouse, size: int = 5) -> DataFrame:
 
 
 def _summed(window_plays: DataFrame) -> DataFrame:
-    return window_plays.groupBy(*WINDOW_PLAYS.key).agg(F.expr("sum(plays) AS plays"))
+    return window_plays.groupBy(*WINDOW_PLAYS.key).agg(F.sum("plays").alias("plays"))
 
 
 def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
@@ -105,7 +105,7 @@ def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     batch_times = TimeRanges.of(events, "ts")
 
     instants = events.groupBy("user_id", "ts").agg(F.expr(f"max(int(page <=> '{PLAY_PAGE}')) AS plays"))
-    counted = ledger.possible_repeats(events, batch_times).groupBy("user_id", "ts").agg(F.expr("sum(plays) AS counted"))
+    counted = ledger.possible_repeats(events, batch_times).groupBy("user_id", "ts").agg(F.sum("plays").alias("counted"))
     uncounted = instants.join(counted, ["user_id", "ts"], "left").where("counted IS NULL OR plays > counted")
     gains = ledger.enter(epoch, uncounted.selectExpr("*", "int(counted IS NULL) AS instants"), batch_times)
 
@@ -114,7 +114,7 @@ def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     merged = merge_spans(spans, ["user_id"], VISIT_GAP_MS, ["instants", "plays"])
     # A visit that comes out of the merge as it went in cancels out, and isn't written again.
     signed = merged.selectExpr("*", "1 AS sign").unionByName(near.selectExpr("*", "-1 AS sign"))
-    differences = signed.groupBy(*VISITS.columns).agg(F.expr("sum(sign) AS sign")).where("sign <> 0")
+    differences = signed.groupBy(*VISITS.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
     visits.apply(epoch, differences.selectExpr("*", "sign < 0 AS removed"))
 
 

@@ -20,10 +20,10 @@ def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_records(Dataset(spark, data_dir).log_records(), loads.stage_log_records, warehouse)
     by_date = warehouse.read(STAGING_LOGS).groupBy(utc_date("ts").alias("event_date"))
     return by_date.agg(
-        F.expr("count(*) AS staged_rows"),
+        F.count("*").alias("staged_rows"),
         F.expr(f"count_if(page = '{PLAY_PAGE}') AS plays"),
-        F.expr("count(DISTINCT userid) AS users"),
-        F.expr("max(ts) AS last_ts"),
+        F.count_distinct("userid").alias("users"),
+        F.max("ts").alias("last_ts"),
     )
 
 

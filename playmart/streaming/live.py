@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, readable_rows, stream_records
@@ -10,14 +13,60 @@ from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, loads
 from playmart.streaming.epochs import Epoch, Step, start
 
-STREAMS: dict[str, Step] = {
-    "staging": loads.stage_log_records,
-    "songplays": loads.load_plays,
-    "user-levels": loads.track_user_levels,
-    "late-matches": loads.match_late_songs,
-    "hourly-plays": activity.count_hourly_plays,
-    "trending-songs": activity.count_window_plays,
-    "visits": activity.merge_visits,
+
+@dataclass(frozen=True)
+class Landing:
+    """The folders where files land, as the streams that the steps take."""
+
+    spark: SparkSession
+    log_folder: str
+    song_folder: str | None = None
+
+    def log_records(self) -> DataFrame:
+        """The raw log lines."""
+        return stream_records(self.spark, self.log_folder)
+
+    def song_records(self) -> DataFrame:
+        """The raw song documents, one per line."""
+        if self.song_folder is None:
+            raise ValueError("this stream needs a folder of songs")
+        return stream_records(self.spark, self.song_folder)
+
+    def all_records(self) -> DataFrame:
+        """The raw records of both folders."""
+        return loads.logs_and_songs(self.log_records(), self.song_records())
+
+    def events(self) -> DataFrame:
+        """The typed log rows. Unreadable lines are passed over; the streams of raw records quarantine them."""
+        return readable_rows(self.log_records(), LOG_SOURCE)
+
+    def tracks(self) -> DataFrame:
+        """The tracks of readable plays and songs."""
+        return loads.plays_and_songs(self.events(), readable_rows(self.song_records(), SONG_SOURCE))
+
+
+def _cached(step: Step) -> Step:
+    """A step on typed rows reads its micro-batch several times; this keeps the JSON from being parsed as often."""
+
+    def cached_step(warehouse: Warehouse, rows: DataFrame, epoch: Epoch) -> None:
+        try:
+            step(warehouse, rows.persist(), epoch)
+        finally:
+            rows.unpersist()
+
+    return cached_step
+
+
+# What each stream reads, and the step that it runs on every micro-batch.
+STREAMS: dict[str, tuple[Callable[[Landing], DataFrame], Step]] = {
+    "warehouse": (Landing.all_records, loads.load_new_files),
+    "staging": (Landing.log_records, loads.stage_log_records),
+    "songplays": (Landing.events, _cached(loads.load_plays)),
+    "user-levels": (Landing.events, _cached(loads.track_user_levels)),
+    "late-matches": (Landing.tracks, _cached(loads.match_late_songs)),
+    "hourly-plays": (Landing.events, _cached(activity.count_hourly_plays)),
+    "trending-songs": (Landing.events, _cached(activity.count_window_plays)),
+    "visits": (Landing.events, _cached(activity.merge_visits)),
 }
 
 # What the streams that store changes have arrived at, by the name of its view.
@@ -29,43 +78,13 @@ CURRENT_VIEWS = {
 }
 
 
-def follow(
-    name: str,
-    warehouse: Warehouse,
-    log_folder: str,
-    progress: str,
-    song_folder: str | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start one of :data:`STREAMS` on the files that land under ``log_folder``; see :func:`epochs.start`.
-
-    Only ``staging`` quarantines unreadable records; the other streams pass over them. ``late-matches``
-    also follows ``song_folder``.
-    """
-    records = stream_records(warehouse.spark, log_folder)
-    if name == "staging":
-        return start(records, STREAMS[name], warehouse, progress, every)
-    events = readable_rows(records, LOG_SOURCE)
-    if name == "late-matches":
-        if song_folder is None:
-            raise ValueError("the late-matches stream needs a folder of songs")
-        events = loads.plays_and_songs(events, readable_rows(stream_records(warehouse.spark, song_folder), SONG_SOURCE))
-    return start(events, _parsing_once(STREAMS[name]), warehouse, progress, every)
+def follow(name: str, landing: Landing, warehouse: Warehouse, progress: str, every: str | None) -> StreamingQuery:
+    """Start one of :data:`STREAMS`; ``progress`` and ``every`` are as for :func:`playmart.streaming.epochs.start`."""
+    read, step = STREAMS[name]
+    return start(read(landing), step, warehouse, progress, every)
 
 
 def register_current_views(warehouse: Warehouse) -> None:
     """Let ``spark.sql`` see each of :data:`CURRENT_VIEWS`."""
     for name, read in CURRENT_VIEWS.items():
         read(warehouse).createOrReplaceTempView(name)
-
-
-def _parsing_once(step: Step) -> Step:
-    """A step reads its micro-batch several times, so the parsed rows are cached while it runs."""
-
-    def cached_step(warehouse: Warehouse, rows: DataFrame, epoch: Epoch) -> None:
-        try:
-            step(warehouse, rows.persist(), epoch)
-        finally:
-            rows.unpersist()
-
-    return cached_step

@@ -1,4 +1,4 @@
-"""Micro-batch steps that load continuously: staging, the fact, user levels and matches with late songs."""
+"""Micro-batch steps that load continuously: the whole star schema, staging, the fact, user levels and late matches."""
 
 from __future__ import annotations
 
@@ -27,12 +27,13 @@ from playmart.operators.joins import lookup
 from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.plans.dimensions import draft_time
+from playmart.plans.load import load_star
 from playmart.plans.quarantine import rejected_events
 from playmart.plans.songplays import draft_numbered, greatest_id, with_fact_columns
-from playmart.plans.staging import draft_staging
+from playmart.plans.staging import draft_staging, stage
 from playmart.plans.users import RECENCY, latest_plays
 from playmart.runtime import checkpoint, together
-from playmart.sources.json_records import LOG_SOURCE
+from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE
 from playmart.sources.tables import Draft
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Epoch
@@ -58,6 +59,21 @@ PLAY_MATCHES = TableSpec(
 )
 
 
+def logs_and_songs(log_records: DataFrame, song_records: DataFrame) -> DataFrame:
+    """One stream of the raw records of two, for :func:`load_new_files`."""
+    return log_records.selectExpr("*", "true AS is_log").union(song_records.selectExpr("*", "false AS is_log"))
+
+
+def load_new_files(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
+    """Run the whole batch load on just the files that have landed since the last one.
+
+    The epoch needs no note, since repeating a load changes nothing.
+    """
+    warehouse.create()
+    deliveries = [(LOG_SOURCE, records.where("is_log")), (SONG_SOURCE, records.where("NOT is_log"))]
+    load_star(warehouse, *stage(warehouse, deliveries))
+
+
 def stage_log_records(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
     """Append the readable log records to ``staging_logs`` and the others to ``rejected_records``."""
     tables = warehouse.table(STAGING_LOGS), warehouse.table(REJECTED_RECORDS)

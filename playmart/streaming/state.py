@@ -43,7 +43,7 @@ class Ledger:
             during = TimeRanges.of(rows, timed_by)
         earlier = self.possible_repeats(rows, during).selectExpr(*columns, "true AS seen")
         both = rows.selectExpr(*columns, "false AS seen").union(earlier)
-        return self.enter(epoch, both.groupBy(*columns).agg(F.expr("bool_or(seen) AS seen")).where("NOT seen"), during)
+        return self.enter(epoch, both.groupBy(*columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen"), during)
 
     def possible_repeats(self, rows: DataFrame, during: TimeRanges | None) -> DataFrame:
         """The entries that one of the rows may repeat: those at the instant of a late row.

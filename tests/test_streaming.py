@@ -10,7 +10,7 @@ from playmart.functions.instants import DAY_MS, MINUTE_MS
 from playmart.model import REJECTED_RECORDS, SONGPLAYS, STAGING_LOGS, STAGING_SONGS, TIME, USERS, TableSpec
 from playmart.sources.json_records import stream_records
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import activity, epochs, loads
+from playmart.streaming import activity, epochs, live, loads
 from playmart.streaming.epochs import Epoch
 from playmart.streaming.replay import WAVES, replay_deliveries
 from playmart.streaming.state import ChangeLog, Ledger
@@ -20,6 +20,7 @@ from tests.support import (
     bag,
     event,
     frame,
+    log_line,
     song_record,
     stopping_before_each_commit,
     stored_play,
@@ -81,6 +82,22 @@ def test_a_failed_query_resumes_from_its_progress(spark, warehouse, tmp_path):
     assert values(warehouse.read(REJECTED_RECORDS), "raw_text") == ["broken 0", "broken 1"]
 
 
+def test_the_warehouse_stream_loads_only_new_files_and_survives_stops(spark, warehouse, tmp_path):
+    def catch_up():
+        landing = live.Landing(spark, str(tmp_path / "logs"), str(tmp_path / "songs"))
+        live.follow("warehouse", landing, warehouse, str(tmp_path / "progress"), every=None).awaitTermination()
+
+    write_files(tmp_path, {"logs/1.json": log_line(ts=1), "songs/1.json": json.dumps(song_record())})
+    catch_up()
+    write_files(tmp_path, {"logs/2.json": log_line(ts=2, level="paid")})
+    stopping_before_each_commit(catch_up)
+
+    assert values(warehouse.read(STAGING_LOGS), "ts") == [2]
+    assert sorted(bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id")) == [(1, "S1"), (2, "S1")]
+    assert values(warehouse.read(TIME), "start_time") == [at(1), at(2)]
+    assert values(warehouse.read(USERS), "level") == ["paid"]
+
+
 def test_a_stream_is_known_by_its_saved_progress_and_takes_files_of_any_age(spark, warehouse, tmp_path):
     seen = []
 
