@@ -13,7 +13,7 @@ from playmart.events import TRACK
 from playmart.matching.credits import FEW_NAMES, artist_names, many_named
 from playmart.model import SONG_KEYS, UNMATCHED
 from playmart.operators.constraints import drop_null_keys
-from playmart.operators.joins import broadcast_if_small, lookup
+from playmart.operators.joins import Salts, can_broadcast, lookup
 
 # What a row of (song, artist, length, song_id, artist_id) takes in Spark besides its text.
 _ENTRY_BYTES = 80
@@ -44,8 +44,38 @@ def build_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
+class SongMatcher:
+    """Gives plays the ids of their song and artist. ``tracks`` holds the log rows that those plays come from.
+
+    The catalogue is broadcast if it is measured to be small. Otherwise the plays are shuffled, and those
+    of a hit are salted.
+    """
+
+    def __init__(self, tracks: DataFrame, songs: DataFrame, artists: DataFrame):
+        self._matches, size_bound = _sized_matches(tracks, songs, artists)
+        self._salts = None if can_broadcast(tracks.sparkSession, size_bound) else Salts(tracks, TRACK)
+
+    def with_ids(self, plays: DataFrame, unmatched: str | None = UNMATCHED) -> DataFrame:
+        """Add song_id and artist_id; plays without a match get ``unmatched`` for both."""
+        if self._salts is None:
+            found = lookup(plays, F.broadcast(self._matches), TRACK)
+        else:
+            found = self._salts.lookup(plays, self._matches)
+        return found if unmatched is None else found.fillna(unmatched, list(SONG_KEYS))
+
+
 def match_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """One row of (song, artist, length, song_id, artist_id) for at least each of ``tracks`` that matches a song.
+    """One row of (song, artist, length, song_id, artist_id) for at least each of ``tracks`` that matches a song."""
+    return _sized_matches(tracks, songs, artists)[0]
+
+
+def unmatched_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The rows of ``tracks`` that the exact match misses."""
+    return lookup(tracks, match_tracks(tracks, songs, artists), TRACK, "left_anti")
+
+
+def _sized_matches(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> tuple[DataFrame, float]:
+    """The result of :func:`match_tracks`, and an upper bound of its bytes.
 
     Songs are listed under each name of their artist. A catch-all artist id can have very many songs and very
     many names, so for such an id the search runs the other way, from the tracks that carry one of its names.
@@ -54,25 +84,15 @@ def match_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> Dat
     recordings = drop_null_keys(songs.selectExpr("title AS song", "duration AS length", *SONG_KEYS), ["song", "length"])
     most_names, listing_bytes = _measure_listing(recordings, names)
     if most_names <= FEW_NAMES:
-        return broadcast_if_small(_winners(lookup(recordings, names, ["artist_id"], "inner")), listing_bytes)
+        return _winners(lookup(recordings, names, ["artist_id"], "inner")), listing_bytes
 
     catch_alls = many_named(names)
     few_names, many_names = (lookup(names, catch_alls, ["artist_id"], how) for how in ("left_anti", "left_semi"))
     listed = lookup(recordings, few_names, ["artist_id"], "inner")
     sought = lookup(tracks.select(*TRACK).distinct(), many_names, ["artist"], "inner")
     lowest = recordings.groupBy("artist_id", "song", "length").agg(F.min("song_id").alias("song_id"))
-    return _winners(listed.unionByName(lookup(sought, lowest, ["artist_id", "song", "length"], "inner")))
-
-
-def with_song_ids(plays: DataFrame, matches: DataFrame, unmatched: str | None = UNMATCHED) -> DataFrame:
-    """Add song_id and artist_id from :func:`match_tracks`; plays without a match get ``unmatched`` for both."""
-    found = lookup(plays, matches, TRACK)
-    return found if unmatched is None else found.fillna(unmatched, list(SONG_KEYS))
-
-
-def unmatched_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The rows of ``tracks`` that the exact match misses."""
-    return lookup(tracks, match_tracks(tracks, songs, artists), TRACK, "left_anti")
+    found = lookup(sought, lowest, ["artist_id", "song", "length"], "inner")
+    return _winners(listed.unionByName(found)), listing_bytes
 
 
 def _winners(entries: DataFrame) -> DataFrame:

@@ -5,11 +5,17 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.runtime import materialize
+
 # The most that is broadcast on the strength of a measured size. Spark's lower threshold allows for wrong estimates.
 MAX_BROADCAST_BYTES = 64 * 2**20
+# A key gets a salt for every so many of its rows.
+ROWS_PER_SALT = 50_000
+# Only the largest keys are salted. Any other holds under a thousandth of the rows, and is joined as usual.
+SALTED_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,7 +27,10 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     partitioning. A plain join with a table that was just grouped by the same keys fails that condition.
     Null-safe equality partitions by different expressions, so the join always gets shuffles of its own.
     """
-    return join_nulls_equal(rows, other.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys, how)
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    return join_nulls_equal(rows, other.where(has_key), keys, how)
 
 
 def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -32,10 +41,35 @@ def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: float) -> DataFrame:
-    """Ask for a broadcast of ``rows`` if an upper bound of their size allows it, unless the session forbids any."""
-    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return rows if forbidden or measured_bytes > MAX_BROADCAST_BYTES else F.broadcast(rows)
+def can_broadcast(spark: SparkSession, measured_bytes: float) -> bool:
+    """Whether rows of at most this size may be broadcast. A session that forbids broadcasts is obeyed."""
+    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return measured_bytes <= MAX_BROADCAST_BYTES and not forbidden
+
+
+class Salts:
+    """The hot keys of some rows, null ones included, with the number of tasks to divide each among.
+
+    Adaptive execution splits a partition only beyond hundreds of megabytes. Salting evens out smaller ones as
+    well, at the price of one pass over the key columns. That pays where the joined rows are wide.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._hash = f"xxhash64({', '.join(keys)}) AS _hash"
+        counts = rows.selectExpr(self._hash).groupBy("_hash").count().where(f"count > {ROWS_PER_SALT}")
+        largest = counts.orderBy(F.desc("count"), "_hash").limit(SALTED_KEYS)
+        self._salts = materialize(largest.selectExpr("_hash", f"ceil(count / {ROWS_PER_SALT}) AS _salts"))
+
+    def lookup(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """A left :func:`lookup` in which each row takes one salt of its key, and ``other`` is copied to them all."""
+        left = self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_salts, 1))")
+        right = self._salted(other, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        return lookup(left, right, [*self._keys, "_salt"]).drop("_salt")
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        counted = rows.selectExpr("*", self._hash).join(F.broadcast(self._salts), "_hash", "left")
+        return counted.selectExpr(*rows.columns, f"{salt} AS _salt")
 
 
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

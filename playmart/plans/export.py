@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playmart.events import matched
+from playmart.events import known_id
 from playmart.functions.instants import month_label
 from playmart.model import ARTISTS, SONGS, TIME, USERS, TableSpec
 from playmart.operators.joins import lookup
@@ -43,15 +43,14 @@ def with_user(plays: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Add title, release_year and duration from the song's smallest version."""
-    versions = smallest_per_key(matched(songs, "song_id"), SONGS.key)
-    return lookup(plays, versions.selectExpr("song_id", "title", "year AS release_year", "duration"), SONGS.key)
+    versions = smallest_per_key(songs, SONGS.key)
+    return _by_known_id(plays, versions, "song_id", "title", "year AS release_year", "duration")
 
 
 def with_artist(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Add artist_name and artist_location from the artist's smallest version."""
-    versions = smallest_per_key(matched(artists, "artist_id"), ARTISTS.key)
-    described = versions.selectExpr("artist_id", "name AS artist_name", "location AS artist_location")
-    return lookup(plays, described, ARTISTS.key)
+    versions = smallest_per_key(artists, ARTISTS.key)
+    return _by_known_id(plays, versions, "artist_id", "name AS artist_name", "location AS artist_location")
 
 
 def with_calendar(plays: DataFrame, time: DataFrame) -> DataFrame:
@@ -74,3 +73,13 @@ def export_by_month(target: Warehouse, wide: DataFrame) -> DataFrame:
     """
     dated = wide.withColumn("play_month", month_label("start_time")).select(*WIDE_PLAYS.columns)
     return target.table(WIDE_PLAYS).replace(dated.hint("rebalance", "play_month"))
+
+
+def _by_known_id(plays: DataFrame, dimension: DataFrame, column: str, *details: str) -> DataFrame:
+    """Look up details by song or artist id.
+
+    Unmatched plays are by far the largest group with one id. Each joins under its own number instead, which
+    matches nothing and spreads them evenly.
+    """
+    keyed = plays.selectExpr("*", f"coalesce('id:' || {known_id(column)}, string(songplay_id)) AS _key")
+    return lookup(keyed, dimension.selectExpr(f"'id:' || {column} AS _key", *details), ["_key"]).drop("_key")

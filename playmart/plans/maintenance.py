@@ -95,7 +95,7 @@ def backfill_song_ids(fact: Table, logs: DataFrame, staged_songs: DataFrame) ->
     unmatched = fact.read(during=logged).where(is_unmatched)
 
     tracks = record_tracks(staged_songs).groupBy(*TRACK).agg(smallest_ids())
-    wanted = unmatched.select(*SONGPLAYS.unique).distinct()
+    wanted = materialize(unmatched.select(*SONGPLAYS.unique).distinct())
     events = lookup(lookup(with_fact_columns(plays), wanted, SONGPLAYS.unique, "left_semi"), tracks, TRACK, "inner")
     found = materialize(events.groupBy(*SONGPLAYS.unique).agg(F.min("ids").alias("ids")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playmart.events import PLAY_RULES, distinct_plays
 from playmart.functions.instants import instant
-from playmart.matching.catalogue import match_tracks, with_song_ids
+from playmart.matching.catalogue import SongMatcher
 from playmart.model import SONGPLAYS, UNMATCHED
 from playmart.operators.constraints import passing
 from playmart.operators.merge import new_rows
@@ -38,13 +38,13 @@ def draft_songplays(
     stored plays, only those from the hours of the events are read.
     """
     fact = warehouse.table(SONGPLAYS)
-    plays, matches, last_id = together(
+    plays, matcher, last_id = together(
         warehouse.spark,
         lambda: _unstored_plays(fact, events),
-        lambda: match_tracks(events, songs, artists),
+        lambda: SongMatcher(events, songs, artists),
         lambda: greatest_id(fact),
     )
-    return draft_numbered(fact, with_song_ids(plays, matches, unmatched).orderBy(*NUMBERING_ORDER), last_id)
+    return draft_numbered(fact, matcher.with_ids(plays, unmatched).orderBy(*NUMBERING_ORDER), last_id)
 
 
 def draft_numbered(fact: Table, plays: DataFrame, last_id: int | None) -> Draft:

@@ -13,6 +13,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Copies of one row compress so well that millions of them stay under the default limit.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where every partition of a lookup's small side is measured to be under this, the plays need no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Staging writes good and bad records to two folders at once; with a file open in each it needs no sort either.

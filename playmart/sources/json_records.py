@@ -119,6 +119,7 @@ def _with_texts(records: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add ``is_object`` and ``texts``, a struct with the text at each column's key or path.
 
     Top-level keys are picked out while the record is parsed, which is faster than following paths through a variant.
+    A variant also forgets how a number was written, so beside a nested path ``7.0`` reads as ``7``.
     """
     keys = {column: _ONE_STEP_PATH.sub(r"\1\2", key) for column, key in keys.items()}
     if any(key.startswith("$") for key in keys.values()):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from playmart.events import PLAY_IDENTITY, PLAY_RULES, TRACK, logged_plays
 from playmart.functions.instants import instant
-from playmart.matching.catalogue import match_tracks, record_tracks, with_song_ids
+from playmart.matching.catalogue import SongMatcher, record_tracks
 from playmart.model import (
     ARTISTS,
     LATEST_PLAYS,
@@ -90,10 +90,10 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     """
     plays, fact, time = logged_plays(logs), warehouse.table(SONGPLAYS), warehouse.table(TIME)
     batch_times = TimeRanges.of(plays, "ts")
-    fresh, matches, last_id, _ = together(
+    fresh, matcher, last_id, _ = together(
         warehouse.spark,
         lambda: Ledger(warehouse, LOADED_PLAYS).first_seen(epoch, passing(plays, PLAY_RULES), batch_times),
-        lambda: match_tracks(plays, warehouse.read(SONGS), warehouse.read(ARTISTS)),
+        lambda: SongMatcher(plays, warehouse.read(SONGS), warehouse.read(ARTISTS)),
         lambda: greatest_id(fact),
         lambda: _quarantine(warehouse, plays, SONGPLAYS, epoch),
     )
@@ -103,7 +103,7 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
         new_plays = new_rows(new_plays, inherited, SONGPLAYS.unique)
 
     def draft_plays() -> Draft:
-        identified = with_song_ids(new_plays, matches).sortWithinPartitions("start_time")
+        identified = matcher.with_ids(new_plays).sortWithinPartitions("start_time")
         return draft_numbered(fact, identified, last_id).noting(_INHERITED_ID_NOTE, inherited_id)
 
     together(

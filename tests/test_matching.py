@@ -5,7 +5,7 @@ import random
 import pytest
 
 from playmart.events import TRACK
-from playmart.matching.catalogue import match_tracks, with_song_ids
+from playmart.matching.catalogue import SongMatcher
 from playmart.matching.credits import FEW_NAMES
 from playmart.matching.diagnosis import diagnose_misses, match_on_concat_key
 from playmart.matching.recovery import match_misspelt_titles, match_tolerantly
@@ -38,7 +38,7 @@ def test_the_smallest_ids_win_whether_or_not_an_artist_has_many_names(spark, mos
         return min((ids for ids in fitting if (ids[1], artist) in artists), default=["None", "None"])
 
     logged = plays(spark, tracks)
-    found = with_song_ids(logged, match_tracks(logged, *catalogue(spark, songs, artists)))
+    found = SongMatcher(logged, *catalogue(spark, songs, artists)).with_ids(logged)
     assert bag(found, *TRACK, "song_id", "artist_id") == {(*track, *expected_ids(*track)): 1 for track in tracks}
 
 
@@ -48,8 +48,8 @@ def test_the_catalogue_is_broadcast_only_if_it_is_measured_to_be_small(spark, mo
     stored = catalogue(spark, [("S1", "A1", "a", 1.5), ("S2", "A1", "b", 1.5)], [("A1", "c"), ("A1", "d")])
     logged = plays(spark, [("b", "c", 1.5)])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found = with_song_ids(logged, match_tracks(logged, *stored))
-        assert ("BroadcastHashJoin" in executed_plan(found)) == broadcast
+        found = SongMatcher(logged, *stored).with_ids(logged)
+        assert ("BroadcastHashJoin [coalesce(song#" in executed_plan(found)) == broadcast
     assert found.first().song_id == "S2"
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from playmart import runtime
 from playmart.functions.instants import DAY_MS, HOUR_MS, instant, period_no
 from playmart.jobs import JOBS
-from playmart.model import SONGPLAYS
-from playmart.operators.joins import lookup
+from playmart.model import SONGPLAYS, SONGS
+from playmart.operators import joins
+from playmart.operators.joins import Salts, lookup
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import number_rows, smallest_per_key
 from playmart.operators.sequences import with_previous
-from tests.support import executed_plan, frame, rows_scanned, settings, stored_play, table, values
+from playmart.plans.export import with_song
+from tests.support import bag, executed_plan, frame, rows_scanned, settings, song_record, stored_play, table, values
 
 ROWS = 90_000
 NOTHING_IS_SMALL = {
@@ -45,6 +47,23 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, how):
     assert "skew=true" not in executed_plan(skewed.join(totals, "k", how).selectExpr("max(hash(*))"))
 
 
+@pytest.mark.parametrize("hot_key", ["k", "nullif(k, 0)"])
+def test_salts_spread_a_hot_key_without_adaptive_execution_and_change_no_row(spark, skewed, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    rows = skewed.withColumn("k", F.expr(hot_key))
+    other = spark.range(0, ROWS, 2).selectExpr("id AS k", "-id AS found")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = Salts(rows, ["k"]).lookup(rows, other)
+        assert largest_partition(salted) < ROWS / 5
+        assert bag(salted) == bag(rows.join(other, "k", "left"))
+
+
+def test_unmatched_plays_are_spread_when_they_are_joined_with_songs(spark, skewed):
+    plays = skewed.selectExpr("id AS songplay_id", "if(k = 0, 'None', string(k)) AS song_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_partition(with_song(plays, frame(spark, SONGS, [song_record()]))) < ROWS / 5
+
+
 def test_one_row_per_key_is_picked_before_the_shuffle(skewed):
     plan = executed_plan(smallest_per_key(skewed, ["k"]).agg(F.max("text")))
     assert re.search(r"Exchange hashpartitioning\(k#.*\n.*WindowGroupLimit .*Partial", plan)
