@@ -150,8 +150,8 @@ def statement_for(name: str) -> str | None:
 
 def run_sql(folder: str | Path, statement: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for name in DATASET_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.execute(statement).fetchall()
 
 
