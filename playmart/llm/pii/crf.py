@@ -20,12 +20,13 @@ _PENALTY = 0.02
 
 @dataclass(frozen=True)
 class Graph:
-    """Feature codes and their values, in a column per node; the two ends of each edge, and its kind."""
+    """Feature codes and their values, in a column per node; the two ends of each edge, its kind and its value."""
 
     features: np.ndarray
     values: np.ndarray
     edges: np.ndarray
     edge_kinds: np.ndarray
+    edge_values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Crf:
 
         edges, nodes = len(graph.edge_kinds), scores.shape[1]
         senders, receivers = graph.edges.ravel(), graph.edges[::-1].ravel()
-        bonus = np.expm1(self.couplings[graph.edge_kinds])
+        bonus = np.expm1(self.couplings[graph.edge_kinds] * graph.edge_values)
         messages = np.zeros((len(scores), 2 * edges), np.float32)
         for _ in range(_ROUNDS):
             # What each sender believes, leaving out what its receiver has told it.
@@ -66,7 +67,7 @@ def fit_crf(graph: Graph, labels: np.ndarray, label_count: int, edge_kind_count:
         by_node, by_edge = crf.marginals(graph)
         gradients = (
             np.stack([np.bincount(numbers, (graph.values * error).ravel()) for error in truth - by_node]),
-            np.bincount(graph.edge_kinds, agreeing - by_edge, edge_kind_count),
+            np.bincount(graph.edge_kinds, graph.edge_values * (agreeing - by_edge), edge_kind_count),
         )
         for parameters, gradient, square in zip((crf.weights, crf.couplings), gradients, squares):
             gradient = gradient - _PENALTY * parameters
