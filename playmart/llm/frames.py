@@ -17,16 +17,20 @@ TEXT = "coalesce(make_valid_utf8(text), '')"
 
 
 def enclose(docs: DataFrame) -> DataFrame:
-    """Each document as its ``text`` and a struct ``document``, so that working columns can take any name."""
-    return docs.selectExpr("struct(*) AS document", f"{TEXT} AS text")
+    """The ``text`` of documents, with all their columns put aside so that working columns can take any name."""
+    return docs.selectExpr("*", TEXT).toDF(*_aliases(docs), "text")
 
 
-def disclose(enclosed: DataFrame, results: Sequence[str]) -> DataFrame:
-    """The columns that :func:`enclose` put aside, followed by ``results``, which replace any of their name."""
-    rows = enclosed.select("document.*", *results)
-    own = len(rows.columns) - len(results)
-    names = {f"_{i}": name for i, name in enumerate(rows.columns) if i >= own or name.lower() not in results}
-    return rows.toDF(*(f"_{i}" for i in range(len(rows.columns)))).select(*names).toDF(*names.values())
+def disclose(enclosed: DataFrame, docs: DataFrame, results: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``docs`` that were put aside, followed by ``results``, which replace any of their name."""
+    replaced = {result.lower() for result in results}
+    names = {alias: name for alias, name in _aliases(docs).items() if name.lower() not in replaced}
+    return enclosed.select(*names, *results).toDF(*names.values(), *results)
+
+
+def aside(docs: DataFrame, name: str) -> str:
+    """The name under which :func:`enclose` puts a column of ``docs`` aside."""
+    return next(alias for alias, own in _aliases(docs).items() if own.lower() == name)
 
 
 def bind(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -71,3 +75,7 @@ def runs_of(items: Iterable[Item], size: Callable[[Item], int], target: int) ->
             run, total = [], 0
     if run:
         yield run
+
+
+def _aliases(docs: DataFrame) -> dict[str, str]:
+    return {f"_{position}": name for position, name in enumerate(docs.columns)}

@@ -41,7 +41,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     index = LicenseIndex(templates, inverse_frequencies(docs, templates))
     scanned = enclose(docs).withColumn("scan", map_text(index.scan, _SCAN))
-    return disclose(scanned.select("document", "scan.*"), _SCAN.names)
+    return disclose(scanned.select("*", "scan.*"), docs, _SCAN.names)
 
 
 def inverse_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict[bytes, float]:

@@ -41,7 +41,7 @@ class MinHash:
             slice(dense, first, {per_long}), 0L,
             (bits, next) -> shiftleft(bits, {self.bits}) | next & {(1 << self.bits) - 1}))"""
         rows = bind(self._densified(self._binned(self._hashed(enclose(docs)))), packed=packed)
-        return disclose(rows.select("document", F.col("packed").alias(name)), [name])
+        return disclose(rows.withColumn(name, F.col("packed")), docs, [name])
 
     def similarity(self, left: Column | str, right: Column | str) -> Column:
         """The Jaccard similarity of two texts' shingles as their fingerprints estimate it; null if either is null.

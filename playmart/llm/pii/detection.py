@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playmart.llm.frames import TEXT, disclose, enclose, runs_of, sample_texts
+from playmart.llm.frames import TEXT, aside, disclose, enclose, runs_of, sample_texts
 from playmart.llm.pii.crf import Crf, fit_crf
 from playmart.llm.pii.examples import plant_examples
 from playmart.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
@@ -35,7 +35,7 @@ def find_personal_data(docs: DataFrame, tagger: Crf) -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, and ``masked_text``, with ``[KIND]`` in their place.
 
     Spans are (kind, start, end) in code points, in the order of :data:`KINDS` and then by start. Every row is
-    treated on its own, repeated ones too. A null or empty text has no spans and stays as it is. Other columns
+    treated on its own, repeated ones too. A null text is empty, and has no spans. Other columns
     pass through, null or not, unless a new column has their name.
     """
 
@@ -47,8 +47,22 @@ def find_personal_data(docs: DataFrame, tagger: Crf) -> DataFrame:
         return pa.array(findings, _FINDINGS)
 
     found = enclose(docs).withColumn("found", F.arrow_udf(find, from_arrow_type(_FINDINGS))("text"))
-    found = found.selectExpr("document", "found.spans", "coalesce(found.masked, document.text) AS masked_text")
-    return disclose(found, ["spans", "masked_text"])
+    found = found.selectExpr("*", "found.spans", "coalesce(found.masked, text) AS masked_text")
+    return disclose(found, docs, ["spans", "masked_text"])
+
+
+def redact(docs: DataFrame, tagger: Crf) -> DataFrame:
+    """The documents with their personal data masked in ``text``, and ``n_chars`` counted anew if they have it.
+
+    Rows without personal data stay exactly as they are, null texts included.
+    """
+    changes = {"text": F.col("masked_text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
+    found = find_personal_data(enclose(docs), tagger)
+    for name, value in changes.items():
+        found = found.withColumn(aside(docs, name), F.when(F.size("spans") > 0, value).otherwise(F.col(aside(docs, name))))
+    return disclose(found, docs)
 
 
 def fit_tagger(labelled: DataFrame, max_rows: int = 2_000, max_chars: int = 10_000) -> Crf:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import bind, disclose, enclose, map_text, sample_texts
+from playmart.llm.frames import disclose, enclose, map_text, sample_texts
 from playmart.llm.label_model import LabelModel, fit_label_model
 from playmart.llm.measures import STOP_WORDS
 
@@ -102,14 +102,14 @@ class QualityClassifier:
             signals, features = _described(text)
             return signals, _sigmoid(weights[features] @ _values(features)) if len(features) else 0.0
 
-        scored = bind(enclose(docs).withColumn("result", map_text(score, _SCORED)), scored="result")
-        judged = scored.select(
-            "document",
-            self.label_model.posterior(_votes(F.col("scored.signals"), self.labellers)).alias("weak_label"),
-            F.col("scored.score").alias("quality_score"),
-            (F.col("scored.score") >= threshold).alias("kept"),
-        )
-        return disclose(judged, judged.columns[1:])
+        # As the output of a generator, the score is not computed a second time for a filter on it.
+        scored = enclose(docs).select("*", F.inline(F.array(map_text(score, _SCORED))))
+        results = {
+            "weak_label": self.label_model.posterior(_votes(F.col("signals"), self.labellers)),
+            "quality_score": F.col("score"),
+            "kept": F.col("score") >= threshold,
+        }
+        return disclose(scored.withColumns(results), docs, list(results))
 
 
 def fit_classifier(

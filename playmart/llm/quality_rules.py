@@ -83,7 +83,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """
     bits = " | ".join(f"if({failed}, {BITS[rule]}L, 0L)" for rule, failed in RULES.items())
     measured = with_measures(enclose(docs)).withColumn("failure_bits", F.expr(bits))
-    return disclose(measured, [*MEASURES, "failure_bits"])
+    return disclose(measured, docs, [*MEASURES, "failure_bits"])
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

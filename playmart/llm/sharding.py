@@ -13,8 +13,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import disclose
-
 # Keeps the broadcast table within some tens of megabytes. A hundred slots per shard are enough.
 MAX_SLOTS = 1_000_003
 
@@ -43,8 +41,8 @@ def assign_shards(rows: DataFrame, table: Sequence[int], key: str = "doc_id") ->
     listed = F.split(F.lit(",".join(map(str, table))), ",").cast("array<int>")
     owners = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("slot", "shard"))
     slot = F.pmod(F.xxhash64(key), F.lit(len(table))).cast("int")
-    slotted = rows.select(F.struct("*").alias("document"), slot.alias("slot"))
-    return disclose(slotted.join(F.broadcast(owners), "slot"), ["slot", "shard"])
+    slotted = rows.withColumn("slot", slot).drop("shard")
+    return slotted.join(F.broadcast(owners), slotted["slot"] == owners["slot"]).drop(owners["slot"])
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
