@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.frames import disclose, enclose
 from playmart.llm.jobs import TOKENIZER_FILE, read_documents
 from playmart.llm.packing import pack
-from playmart.llm.pii.detection import bootstrap_tagger, find_personal_data
+from playmart.llm.pii.detection import bootstrap_tagger, redact
 from playmart.llm.quality_classifier import fit_classifier
 from playmart.llm.quality_rules import STANDARD, build_ledger
 from playmart.llm.simhash import drop_near_duplicates
@@ -21,7 +22,7 @@ from playmart.runtime import materialize
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the standard policy. Null and empty texts go; repeated rows share their fate."""
-    return build_ledger(_set_aside(docs)).where(STANDARD.keeps()).select("original.*")
+    return disclose(build_ledger(enclose(docs)).where(STANDARD.keeps()), docs)
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     It learns from the raw documents of the dataset, since the rules leave it too few bad examples.
     """
     classifier = fit_classifier(read_documents(spark, sf_dir))
-    return classifier.classify(_set_aside(docs)).where("kept").select("original.*")
+    return disclose(classifier.classify(enclose(docs)).where("kept"), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and count ``n_chars`` anew where a text changes. Every row stays, null texts as null."""
-    found = find_personal_data(_set_aside(docs), bootstrap_tagger(docs))
-    masked = F.col("original").withField("text", F.col("masked_text"))
-    if "n_chars" in docs.columns:
-        recounted = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
-        masked = masked.withField("n_chars", F.when(F.size("spans") > 0, recounted).otherwise(masked["n_chars"]))
-    return found.select(masked.alias("masked")).select("masked.*")
+    return redact(docs, bootstrap_tagger(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +65,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
-
-
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """The text beside the ``original`` row, which the columns that an operator adds cannot replace."""
-    return docs.select("text", F.struct("*").alias("original"))
