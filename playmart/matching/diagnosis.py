@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import TRACK
-from playmart.functions.text import concat_key
-from playmart.matching.catalogue import match_tracks, smallest_ids
-from playmart.matching.credits import Credits
+from playmart.functions.text import concat_key, plain_decimal
+from playmart.matching.catalogue import smallest_ids
+from playmart.matching.credits import Credits, artist_names
 from playmart.model import SONG_KEYS, UNMATCHED
+from playmart.operators.constraints import drop_null_keys
 from playmart.operators.joins import lookup
+from playmart.runtime import materialize_measuring
+
+# Songs are listed under each name of their artist, unless it has more than so many of both.
+MOST_LISTED = 64
 
 
 def diagnose_misses(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -48,22 +53,36 @@ def match_on_concat_key(plays: DataFrame, songs: DataFrame, artists: DataFrame)
     that have ids only for that reason.
     """
     tracks = plays.groupBy(*TRACK).agg(F.count("*").alias("log_rows")).withColumn("key", concat_key(*TRACK))
-    entries = match_tracks(_readings(tracks.select("key"), songs), songs, artists)
-    by_key = entries.groupBy(concat_key(*TRACK).alias("key")).agg(smallest_ids())
-    found = lookup(lookup(tracks, by_key, ["key"]), entries.selectExpr(*TRACK, "true AS exact"), TRACK)
-    flagged = found.selectExpr(*TRACK, "log_rows", "ids.*", "ids IS NOT NULL AND exact IS NULL AS false_match")
-    return flagged.fillna(UNMATCHED, list(SONG_KEYS))
-
-
-def _readings(keys: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each track that a key could stand for: a known title, then any name, then a number."""
-    titles = songs.selectExpr("title AS song").distinct()
-    cuts = keys.selectExpr("key", "explode(sequence(0, length(key))) AS cut")
-    halves = cuts.selectExpr("left(key, cut) AS song", "substring(key, cut + 1) AS rest")
-    longest_number = r"length(regexp_extract(rest, r'[-0-9.]*\z', 0))"
-    numbers = lookup(halves, titles, ["song"], "left_semi").selectExpr(
-        "*", f"explode(sequence(0, {longest_number})) AS digits"
-    )
-    return numbers.selectExpr(
-        "song", "left(rest, length(rest) - digits) AS artist", "try_cast(right(rest, digits) AS double) AS length"
+    # Equal keys have equal pieces if they are cut in the same places.
+    cuts = "array(length(song), length(artist))"
+    entries = _catalogue_entries(tracks.select("key"), songs, artists).groupBy(concat_key(*TRACK).alias("key"))
+    found = lookup(tracks, entries.agg(smallest_ids(), F.expr(f"collect_set({cuts}) AS cuts")), ["key"])
+    false_match = f"ids IS NOT NULL AND NOT array_contains(cuts, {cuts}) AS false_match"
+    return found.selectExpr(*TRACK, "log_rows", "ids.*", false_match).fillna(UNMATCHED, list(SONG_KEYS))
+
+
+def _catalogue_entries(keys: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The (song, artist, length, song_id, artist_id) of at least each song and name that spell one of the keys."""
+    names = artist_names(artists).withColumnRenamed("name", "artist")
+    recordings = drop_null_keys(songs.selectExpr("title AS song", "duration AS length", *SONG_KEYS), ["song", "length"])
+    many = [rows.groupBy("artist_id").count().where(f"count > {MOST_LISTED}") for rows in (names, recordings)]
+    catch_alls, how_many = materialize_measuring(many[0].join(many[1], "artist_id", "left_semi"), "count(*)")
+    if not how_many:
+        return lookup(recordings, names, ["artist_id"], "inner")
+
+    listed, unlisted = (lookup(recordings, catch_alls, ["artist_id"], how) for how in ("left_anti", "left_semi"))
+    spelt = unlisted.withColumn("number", plain_decimal("length"))
+    sought = lookup(_readings(keys, spelt), spelt.distinct(), ["song", "number"], "inner").drop("number")
+    found = lookup(sought, names, ["artist_id", "artist"], "left_semi")
+    return lookup(listed, names, ["artist_id"], "inner").unionByName(found)
+
+
+def _readings(keys: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The (song, artist, number) pieces of each key, cut as is any recording whose number has the same decimals."""
+    shapes = recordings.selectExpr(
+        "substring_index(number, '.', -1) AS decimals", "length(song) AS letters", "length(number) AS digits"
     )
+    ending = keys.selectExpr("key", "substring_index(key, '.', -1) AS decimals")
+    cut = lookup(ending, shapes.distinct(), ["decimals"], "inner").where("letters + digits <= length(key)")
+    name = "substring(key, letters + 1, length(key) - letters - digits)"
+    return cut.selectExpr("left(key, letters) AS song", f"{name} AS artist", "right(key, digits) AS number")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from playmart.events import TRACK
+from playmart.matching import diagnosis
 from playmart.matching.catalogue import SongMatcher
 from playmart.matching.credits import FEW_NAMES
 from playmart.matching.diagnosis import diagnose_misses, match_on_concat_key
@@ -71,8 +72,12 @@ def test_a_miss_is_explained_by_how_far_the_match_got(spark):
     assert {row[:3]: row.reason for row in misses.collect()} == reasons
 
 
+@pytest.mark.parametrize("most_listed", [0, diagnosis.MOST_LISTED])
 @pytest.mark.parametrize("other_names", [0, FEW_NAMES])
-def test_a_character_that_slipped_into_another_piece_of_the_key_is_a_false_match(spark, other_names):
+def test_a_character_that_slipped_into_another_piece_of_the_key_is_a_false_match(
+    spark, monkeypatch, other_names, most_listed
+):
+    monkeypatch.setattr(diagnosis, "MOST_LISTED", most_listed)
     stored = catalogue(spark, [("S1", "A1", "a", 21.5)], [("A1", name) for name in ["bc", *"defghijklm"[:other_names]]])
     outcomes = {
         ("a", "bc", 21.5): ("S1", False),
