@@ -1,14 +1,9 @@
 """Each item's most frequent partners across groups, exactly, without squaring the large groups.
 
 Counting every pair of a group of n items takes n² rows. That is a small multiple of the input while groups
-are small, and hopeless for a group that holds much of the catalogue. But few members of a large group can
-be anyone's top partner. List each item's large groups, largest first. Items whose lists agree down to some
-group are interchangeable as partners on the strength of those groups, and ties go to the smaller item. So
-only the smallest few are *offered* as partners in that group, and the others are *withheld*.
-
-A true top partner is always offered in the smallest group that the pair shares: otherwise the items offered
-in its place would share at least as many groups and outrank it. Every pair that matters is therefore found,
-and the groups in which its partner was withheld are added to its count afterwards.
+are small, and hopeless for a group that holds much of the catalogue. So in large groups each item is first paired
+with a few promising *probes*. The last of its top partners so far sets a *bar* that any true one must reach. Two
+items share no more large groups than either is in, its *reach*, and only pairs that could reach the bar are formed.
 """
 
 from __future__ import annotations
@@ -18,14 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fan_out, lookup
+from playmart.operators.joins import fan_out, lookup, union_all
 from playmart.operators.ranking import top_per_group
 from playmart.runtime import materialize
 
-# Groups with more items than this are large; their members are also divided into blocks of about this many.
+# Groups with more items than this are large.
 LARGE_GROUP = 64
-# An item can be withheld in at most this many groups, which bounds the list kept for it.
-LISTED_GROUPS = 32
 
 
 def top_partners(
@@ -36,13 +29,7 @@ def top_partners(
     The columns are item, partner, place, shared, and jaccard: the shared groups among those with either.
     """
     members = materialize(rows.selectExpr(*group, f"{item} AS item").distinct())
-    large = materialize(members.groupBy(*group).agg(F.count("*").alias("items")).where(f"items > {large_group}"))
-    if large.isEmpty():
-        pairs = _count_pairs(members, members, group)
-    else:
-        pairs = _count_contending_pairs(lookup(members, large, group), group, size, large_group)
-
-    top = top_per_group(pairs, ["item"], [F.desc("shared"), "partner"], size)
+    top = _ranked(contending_pairs(members, group, size, large_group), size)
     totals = members.groupBy("item").agg(F.count("*").alias("item_groups"))
     sized = lookup(lookup(top, totals, ["item"]), totals.toDF("partner", "partner_groups"), ["partner"])
     return sized.selectExpr(
@@ -50,32 +37,74 @@ def top_partners(
     )
 
 
+def contending_pairs(members: DataFrame, group: Sequence[str], size: int, large_group: int) -> DataFrame:
+    """(item, partner, shared) for at least each item's top partners. Other pairs may be undercounted."""
+    large = materialize(members.groupBy(*group).count().where(f"count > {large_group}").select(*group))
+    if large.isEmpty():
+        return _count_pairs(members, members, group)
+
+    in_small, in_large = (lookup(members, large, group, how) for how in ("left_anti", "left_semi"))
+    small_pairs = materialize(_count_pairs(in_small, in_small, group))
+    reaches = in_large.groupBy("item").agg(F.count("*").alias("reach"))
+    in_large = materialize(lookup(in_large, reaches, ["item"]))
+
+    # The commonest members set a high count, and the smallest ones win ties.
+    probes = top_per_group(in_large, group, [F.desc("reach"), "item"], 4 * size)
+    probes = probes.union(top_per_group(in_large, group, ["item"], 2 * size)).select(*group, "item").distinct()
+    last = _ranked(_summed(small_pairs, _count_pairs(in_large, probes, group)), size).where(f"place = {size}")
+    bars = last.selectExpr("item", "shared AS bar_shared", "partner AS bar_partner")
+    seekers = materialize(reaches.join(bars, "item", "left"))
+    return _summed(
+        small_pairs, _pair_contenders(in_large, seekers, group), _complete(small_pairs, in_large, seekers, group)
+    )
+
+
+def _pair_contenders(in_large: DataFrame, seekers: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Count the pairs that could reach the bar through large groups alone.
+
+    A group's members are divided into cells by their reach and their rank, and an item is joined only with the
+    cells whose best case reaches its bar.
+    """
+    tiered = in_large.selectExpr(*group, "item AS partner", "reach AS partner_reach", "int(4 * log2(reach)) AS tier")
+    rank = F.row_number().over(Window.partitionBy(*group, "tier").orderBy("partner"))
+    partners, cell = tiered.withColumn("rank_tier", F.log(4.0, rank).cast("int")), [*group, "tier", "rank_tier"]
+    best_cases = partners.groupBy(*cell).agg(F.min("partner"), F.max("partner_reach"))
+
+    contends = _reaches_bar("least(reach, partner_reach)")
+    seeking = fan_out(lookup(in_large.drop("reach"), seekers, ["item"]), [*group, "item"])
+    visits = lookup(seeking, best_cases.toDF(*cell, "partner", "partner_reach"), group, "inner").where(contends)
+    pairs = lookup(visits.drop("partner", "partner_reach"), partners, cell, "inner")
+    return pairs.where(f"item <> partner AND {contends}").selectExpr("item", "partner", "1L AS shared")
+
+
+def _complete(small_pairs: DataFrame, in_large: DataFrame, seekers: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Count the large groups of the pairs that could reach the bar only with the help of their small ones."""
+    partner_reaches = seekers.selectExpr("item AS partner", "reach AS partner_reach")
+    known = lookup(lookup(small_pairs, seekers, ["item"], "inner"), partner_reaches, ["partner"], "inner")
+    most = "least(reach, partner_reach)"
+    undecided = known.where(f"{_reaches_bar(f'shared + {most}')} AND NOT {_reaches_bar(most)}").selectExpr(
+        "item",
+        "partner",
+        "if(reach <= partner_reach, item, partner) AS rarer",
+        "if(reach <= partner_reach, partner, item) AS commoner",
+    )
+    tried = lookup(undecided, in_large.selectExpr(*group, "item AS rarer"), ["rarer"], "inner")
+    shared = lookup(tried, in_large.selectExpr(*group, "item AS commoner"), [*group, "commoner"], "left_semi")
+    return shared.selectExpr("item", "partner", "1L AS shared")
+
+
+def _reaches_bar(shared: str) -> str:
+    return f"(bar_shared IS NULL OR {shared} > bar_shared OR {shared} = bar_shared AND partner <= bar_partner)"
+
+
 def _count_pairs(members: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = fan_out(members.select(*keys, "item"), keys).join(offered.selectExpr(*keys, "item AS partner"), list(keys))
     return pairs.where("item <> partner").groupBy("item", "partner").agg(F.count("*").alias("shared"))
 
 
-def _count_contending_pairs(members: DataFrame, group: Sequence[str], size: int, block_size: int) -> DataFrame:
-    withheld = materialize(_withheld(members.where("items IS NOT NULL"), group, size))
-    offered = lookup(members, withheld, [*group, "item"], "left_anti")
-    blocks = f"coalesce(ceil(items / {block_size}), 1)"
-    found = materialize(
-        _count_pairs(
-            members.selectExpr("*", f"pmod(xxhash64(item), {blocks}) AS block"),
-            offered.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block"),
-            [*group, "block"],
-        )
-    )
-    maybe_shared = lookup(found, withheld.withColumnRenamed("item", "partner"), ["partner"], "inner")
-    also_shared = lookup(maybe_shared, members.drop("items"), [*group, "item"], "left_semi")
-    counts = found.unionByName(also_shared.selectExpr("item", "partner", "1L AS shared"))
-    return counts.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
-
-
-def _withheld(members: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    """The memberships of large groups in which more than ``size`` smaller items can stand in for the item."""
-    listed = top_per_group(members, ["item"], [F.desc("items"), *group], LISTED_GROUPS)
-    so_far = F.collect_list(F.struct(*group)).over(Window.partitionBy("item").orderBy("place"))
-    classes = listed.select(*group, "item", so_far.alias("groups_so_far"))
-    offered = top_per_group(classes, ["groups_so_far"], ["item"], size + 1)
-    return listed.select(*group, "item").join(offered, [*group, "item"], "left_anti")
+def _summed(*counts: DataFrame) -> DataFrame:
+    return union_all(counts).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+
+
+def _ranked(pairs: DataFrame, size: int) -> DataFrame:
+    return top_per_group(pairs, ["item"], [F.desc("shared"), "partner"], size)
