@@ -7,7 +7,6 @@ written to the shared folder along the way, which keeps plans short and limits w
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from playmart.runtime import materialize, materialize_measuring
 _ITERATIONS_PER_QUERY = 5
 # The share of the nodes that may change their community in one sweep.
 _MOVING_PERCENT = 60
+# A level ends after so many sweeps in a row that raise modularity by less than this.
+_IDLE_SWEEPS = 2
+_LEAST_GAIN = 1e-4
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -89,26 +91,37 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 3)) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """The (node, community) of the (source, target, weight) edges, each of which must be given in both directions.
 
-    This is the Louvain method (Blondel et al., 2008) with a fixed budget. In each sweep nodes move to the
-    neighbouring community that raises modularity most. After a level's sweeps, each community becomes one
-    node of the next level's graph. A community is named after one of its nodes, or a former one.
+    This is the Louvain method (Blondel et al., 2008). In each sweep nodes move to the neighbouring community that
+    raises modularity most. When sweeps no longer help, each community becomes one node of the next level's graph,
+    until a whole level doesn't help either. A community is named after one of its nodes, or a former one.
     """
     edges, total = materialize_measuring(edges, "double(sum(weight))")
     edges = edges.selectExpr("source", "target", f"weight / {total or 1.0!r}D AS weight")
     membership = None
-    for level, sweeps in enumerate(sweeps_per_level):
+    for level in itertools.count():
         links = materialize(_with_degrees_and_loops(edges))
-        placed = links.where("source = target").selectExpr("source AS node", "source AS community", "degree")
-        for sweep in range(sweeps):
-            placed = materialize(_moved(links, placed, level, sweep))
-        placed = placed.drop("degree")
+        placed, gain = _best_placement(links, level)
         membership = placed if membership is None else _relabelled(membership, "community", placed)
+        if gain < _LEAST_GAIN:
+            return membership
         between = _relabelled(_relabelled(links, "source", placed), "target", placed)
         edges = between.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return membership
+
+
+def _best_placement(links: DataFrame, level: int) -> tuple[DataFrame, float]:
+    """The best (node, community) that sweeps reach from single nodes, and by how much it raises modularity."""
+    placed = links.where("source = target").selectExpr("source AS node", "source AS community", "degree")
+    tried: list[tuple[float, DataFrame]] = []
+    for sweep in itertools.count():
+        moved, score = materialize_measuring(_moved(links, placed, level, sweep), "round(nvl(sum(score), 0), 9)")
+        tried.append((score, placed))
+        placed = moved.drop("score")
+        best_score, best = max(tried, key=lambda each: each[0])
+        if any(best_score - earlier < _LEAST_GAIN for earlier, _ in tried[:-_IDLE_SWEEPS]):
+            return best.drop("degree"), best_score - tried[0][0]
 
 
 def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
@@ -129,7 +142,10 @@ def _with_degrees_and_loops(edges: DataFrame) -> DataFrame:
 
 
 def _moved(links: DataFrame, placed: DataFrame, level: int, sweep: int) -> DataFrame:
-    """One sweep. Only some nodes may move in each, or neighbours would trade places for ever."""
+    """One sweep. Only some nodes may move in each, or neighbours would trade places for ever.
+
+    ``score`` is a node's share of the modularity before the sweep, without its loop, which counts alike anywhere.
+    """
     reached = lookup(links, placed.selectExpr("node AS target", "community"), ["target"])
     options = reached.groupBy(F.col("source").alias("node"), "community").agg(
         F.expr("sum(if(source = target, 0, weight)) AS pull"),
@@ -141,4 +157,5 @@ def _moved(links: DataFrame, placed: DataFrame, level: int, sweep: int) -> DataF
     # Rounding keeps the order of floating-point sums from deciding between equal gains.
     gain = "round(pull / degree - volume + if(own, degree, 0), 12)"
     best = F.expr(f"max(struct({gain}, own, community)).community AS community")
-    return lookup(open_options, volumes, ["community"]).groupBy("node").agg(best, F.max("degree").alias("degree"))
+    score = F.expr("sum(if(own, pull - degree * volume, 0)) AS score")
+    return lookup(open_options, volumes, ["community"]).groupBy("node").agg(best, F.max("degree").alias("degree"), score)

@@ -229,7 +229,7 @@ def test_a_further_level_merges_no_communities_that_are_better_apart(spark):
     cliques = [range(0, 6), range(6, 12)]
     edges = [(a, b, 4) for clique in cliques for a, b in itertools.permutations(clique, 2)]
     edges += [edge for a, b in itertools.product(*cliques) for edge in [(a, b, 2), (b, a, 2)]]
-    found = graphs.communities(table(spark, "source int, target int, weight int", edges), sweeps_per_level=(8, 1, 1))
+    found = graphs.communities(table(spark, "source int, target int, weight int", edges))
     members = brute_force.sets_by_owner(bag(found, "community", "node"))
     assert sorted(map(sorted, members.values())) == list(map(list, cliques))
 
