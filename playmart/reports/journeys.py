@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.events import known_id
-from playmart.functions.instants import HOUR_MS, MAX_EPOCH_MS, hour_no, instant, period_no, utc_date, week_start
+from playmart.events import TIME_RULES, known_id
+from playmart.functions.instants import HOUR_MS, hour_no, instant, period_no, utc_date, week_start
 from playmart.model import PLAY_PAGE
+from playmart.operators.constraints import passing, violating
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import periods, running_at_starts, with_previous
 from playmart.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 # Different users can share a session id.
 SESSION = ("user_id", "session_id")
 # A logged length beyond this is a fault, not a song.
@@ -100,9 +105,13 @@ def next_songs(songplays: DataFrame) -> DataFrame:
 
 
 def daily_peaks(plays: DataFrame) -> DataFrame:
-    """For each day: the plays started, the most that ran at once at any start, and when that was first reached."""
-    dated = plays.where(f"ts BETWEEN {-MAX_EPOCH_MS} AND {MAX_EPOCH_MS}")
-    timed = dated.where(f"length > 0 AND length <= {LONGEST_PLAY_SECONDS}")
+    """For each day: the plays started, the most that ran at once at any start, and when that was first reached.
+
+    Plays at instants that no timestamp can hold belong to no day. A warning gives their number.
+    """
+    if undated := violating(plays, TIME_RULES).count():
+        logger.warning("%d plays lie beyond the range of timestamps and are left out of the daily peaks", undated)
+    timed = passing(plays, TIME_RULES).where(f"length > 0 AND length <= {LONGEST_PLAY_SECONDS}")
     distinct = timed.groupBy("userid", "ts").agg(F.max("length").alias("length"))
     spans = distinct.selectExpr("ts AS first_ms", "ts + ceil(length) * 1000 - 1 AS last_ms")
     starts = running_at_starts(spans, HOUR_MS).withColumn("play_date", utc_date("at_ms"))

@@ -20,7 +20,8 @@ DAILY_AUDIENCES = TableSpec(
 AUDIENCE_BITS = 13
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 5_000
-# One task merges a level's quantile summaries, so at most this many tasks make one.
+# One task merges a level's quantile summaries, so at most this many tasks make one. A shuffle keeps that limit
+# from reaching the scan.
 _QUANTILE_TASKS = 4_096
 # The frequent items of all tasks are merged in this many groups first, so that no one task has to merge them all.
 _MERGE_GROUPS = 256
@@ -47,8 +48,9 @@ def length_quantiles(plays: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     """For each level and percentage, the level's plays and a played length at about that rank."""
     wanted = f"array({', '.join(map(str, percents))})"
     fractions = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
-    measured = plays.where("level IS NOT NULL AND length IS NOT NULL").coalesce(_QUANTILE_TASKS)
-    levels = measured.groupBy("level").agg(
+    measured = plays.where("level IS NOT NULL AND length IS NOT NULL").select("level", "length")
+    by_level = measured.hint("rebalance").coalesce(_QUANTILE_TASKS).groupBy("level")
+    levels = by_level.agg(
         F.count("*").alias("plays"), F.expr(f"percentile_approx(length, {fractions}, {QUANTILE_ACCURACY}) AS lengths")
     )
     quantiles = levels.selectExpr("level", "plays", f"inline(arrays_zip({wanted}, lengths)) AS (pct, length)")
