@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -26,27 +24,28 @@ from playmart.model import (
     UNMATCHED,
 )
 from playmart.operators.constraints import ConstraintError
-from playmart.plans import export, load, maintenance, summaries
+from playmart.plans import erasure, export, load, maintenance, summaries
+from playmart.quality.comparison import compare_stars
 from playmart.quality.keys import dangling_keys, duplicate_keys
-from playmart.runtime import materialize
+from playmart.runtime import materialize_measuring
 from playmart.session import build_session
 from playmart.sources.dataset import Dataset
-from playmart.sources.json_records import LOG_SOURCE, JsonSource
+from playmart.sources.json_records import BATCH_BYTES, LOG_SOURCE, log_source_from
 from playmart.sources.tables import ConcurrentWriteError
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import live
+from playmart.streaming.epochs import ProgressMismatch
 
 logger = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
 LOAD_FLAGS = {
-    "--strict": "fail on a record that cannot be loaded, instead of quarantining it",
+    "--strict": "fail on any record that breaks a declared constraint, instead of quarantining or loading it",
     "--all-pages": "load events of every page as plays",
     "--time-from-log": "fill the time table from the log instead of the fact",
     "--all-versions": "store every distinct version of a new song or artist",
     "--null-ids": f"store null instead of '{UNMATCHED}' for plays that match no song",
-    "--whole-song-files": "read each song file as one document, which may span lines",
 }
 
 REPAIRS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -80,35 +79,45 @@ def import_tables(args: argparse.Namespace) -> None:
 def load_delivery(args: argparse.Namespace) -> None:
     """Load folders of JSON logs and song documents, adding only what is new."""
     warehouse = _warehouse(args)
-    options = load.LoadOptions(
-        page=None if args.all_pages else PLAY_PAGE,
-        time_from_log=args.time_from_log,
-        all_versions=args.all_versions,
-        unmatched=None if args.null_ids else UNMATCHED,
-        strict=args.strict,
-        whole_song_files=args.whole_song_files,
-        log_source=_log_source(warehouse.spark, args.json_paths),
-    )
     before = warehouse.snapshot(STAR_TABLES)
-    written = load.load_folders(warehouse, args.logs, args.songs, options)
+    written = load.load_folders(warehouse, args.logs, args.songs, _load_options(warehouse.spark, args))
     _show(summaries.load_summary(before, warehouse.snapshot(STAR_TABLES), written[SONGPLAYS.name]))
 
 
 def stream(args: argparse.Namespace) -> None:
     """Keep tables current from the JSON files that land in a folder, resuming from the progress folder."""
     warehouse = _warehouse(args)
-    landing = live.Landing(warehouse.spark, args.logs, args.songs)
-    live.follow(args.name, landing, warehouse, args.progress, args.every).awaitTermination()
+    landing = live.Landing(warehouse.spark, args.logs, args.songs, args.batch_bytes)
+    options = _load_options(warehouse.spark, args)
+    live.follow(args.name, landing, warehouse, args.progress, args.every, options).awaitTermination()
 
 
 def check(args: argparse.Namespace) -> int:
-    """Show repeated and dangling keys of the star tables; exit with 1 if there are any."""
-    tables = _warehouse(args).snapshot(STAR_TABLES)
-    reports = [materialize(duplicate_keys(tables)), materialize(dangling_keys(tables))]
-    findings = [rows for rows in reports if not rows.isEmpty()]
-    for rows in findings:
-        _show(rows)
-    return 1 if findings else 0
+    """Count and show repeated and dangling keys of the star tables; exit with 1 if there are any."""
+    tables, total = _warehouse(args).snapshot(STAR_TABLES), 0
+    for report in (duplicate_keys, dangling_keys):
+        findings, count = materialize_measuring(report(tables), "count(*)")
+        print(f"{report.__name__}: {count} findings")
+        if count or args.output:
+            _deliver(findings, args.output and f"{args.output}/{report.__name__}")
+        total += count
+    return 1 if total else 0
+
+
+def compare(args: argparse.Namespace) -> None:
+    """Compare the star tables of two warehouses or datasets, and write the table differences to a third folder."""
+    spark = _session(args)
+    sides = (Dataset(spark, folder).snapshot(STAR_TABLES) for folder in (args.stored, args.rebuilt))
+    _show(compare_stars(*sides, Warehouse(spark, args.output)))
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Delete the listeners who are inactive since a cutoff, and print the old folders that you must then remove."""
+    warehouse = _warehouse(args)
+    report = erasure.erase_inactive_listeners(warehouse, args.cutoff)
+    logger.info("erased %d listeners", report.where("erased").count())
+    for folder in warehouse.unused_folders(kept_versions=1):
+        print(folder)
 
 
 def repair(args: argparse.Namespace) -> None:
@@ -117,10 +126,9 @@ def repair(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite the star tables in key order, merging the small files that appends leave."""
+    """Rewrite the star tables in key order and day by day, merging the small files that appends leave."""
     for table in map(_warehouse(args).table, STAR_TABLES):
-        if table.has_files:
-            maintenance.rewrite_sorted(table)
+        maintenance.compact(table)
 
 
 def list_unused(args: argparse.Namespace) -> None:
@@ -165,7 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         return args.command(args) or 0
-    except (ConstraintError, ConcurrentWriteError) as refusal:
+    except (ConstraintError, ConcurrentWriteError, ProgressMismatch) as refusal:
         logger.error("%s", refusal)
         return 1
 
@@ -188,16 +196,22 @@ def _parser() -> argparse.ArgumentParser:
     add("import", import_tables, "warehouse", "dataset")
 
     loading = add("load", load_delivery, "warehouse", "logs", "songs")
-    loading.add_argument("--json-paths", help='a file {"jsonpaths": [...]} with a path for each staged log column')
-    for flag, purpose in LOAD_FLAGS.items():
-        loading.add_argument(flag, action="store_true", help=purpose)
+    loading.add_argument("--whole-song-files", action="store_true", help="read each song file as one document")
 
     streaming = add("stream", stream, "warehouse", "logs", "progress")
     streaming.add_argument("name", choices=live.STREAMS)
     streaming.add_argument("--songs", help="the folder where song documents land, for warehouse and late-matches")
     streaming.add_argument("--every", help='keep running, with a micro-batch at an interval such as "5 minutes"')
-
-    add("check", check, "warehouse")
+    streaming.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much a micro-batch reads at most")
+    streaming.set_defaults(whole_song_files=False)
+    for own in (loading, streaming):
+        own.add_argument("--json-paths", help='a file {"jsonpaths": [...]} with a path for each staged log column')
+        for flag, purpose in LOAD_FLAGS.items():
+            own.add_argument(flag, action="store_true", help=purpose)
+
+    add("check", check, "warehouse").add_argument("--output", help="a new folder for all findings as Parquet")
+    add("compare", compare, "stored", "rebuilt", "output")
+    add("erase", erase, "warehouse").add_argument("cutoff", type=datetime.fromisoformat, help="a date or time in UTC")
     add("repair", repair, "warehouse").add_argument("fault", choices=REPAIRS)
     add("compact", compact, "warehouse")
     listing = add("unused", list_unused, "warehouse")
@@ -207,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     querying, running = add("sql", query, "warehouse", "statement"), add("run", run)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("dataset")
-    running.add_argument("--cutoff", type=datetime.fromisoformat, help="for a model: the end of its training, in UTC")
+    running.add_argument("--cutoff", type=datetime.fromisoformat, help="for a model or an erasure, in UTC")
     for own in (querying, running):
         own.add_argument("--output", help="a new folder for the whole result as Parquet, instead of showing its start")
     add("jobs", list_jobs)
@@ -227,11 +241,16 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse)
 
 
-def _log_source(spark: SparkSession, paths_file: str | None) -> JsonSource:
-    if paths_file is None:
-        return LOG_SOURCE
-    paths = json.loads(spark.read.text(paths_file, wholetext=True).first().value)["jsonpaths"]
-    return dataclasses.replace(LOG_SOURCE, bindings=dict(zip(STAGING_LOGS.columns, paths, strict=True)))
+def _load_options(spark: SparkSession, args: argparse.Namespace) -> load.LoadOptions:
+    return load.LoadOptions(
+        page=None if args.all_pages else PLAY_PAGE,
+        time_from_log=args.time_from_log,
+        all_versions=args.all_versions,
+        unmatched=None if args.null_ids else UNMATCHED,
+        strict=args.strict,
+        whole_song_files=args.whole_song_files,
+        log_source=log_source_from(spark, args.json_paths) if args.json_paths else LOG_SOURCE,
+    )
 
 
 def _show(rows: DataFrame) -> None:

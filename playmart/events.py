@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import MAX_EPOCH_MS
-from playmart.model import EVENT_KEYS, PLAY_PAGE, SONGPLAYS, TEXT_BYTES, UNMATCHED, USERS
-from playmart.operators.constraints import drop_null_keys, max_bytes, not_null, within
+from playmart.model import (
+    DEFAULT_TEXT_BYTES,
+    EVENT_KEYS,
+    PLAY_PAGE,
+    SONGPLAYS,
+    TEXT_BYTES,
+    TIME,
+    UNMATCHED,
+    USERS,
+    TableSpec,
+)
+from playmart.operators.constraints import Rule, drop_null_keys, max_bytes, not_null, within
 
 # All that the log says about the song played.
 TRACK = ("song", "artist", "length")
@@ -19,7 +29,15 @@ USER_RULES = max_bytes(TEXT_BYTES)
 REQUIRED_PLAY_COLUMNS = ("level", "location", "useragent")
 TIME_RULES = [*not_null("ts"), *within("ts", -MAX_EPOCH_MS, MAX_EPOCH_MS)]
 PLAY_RULES = [*not_null(*REQUIRED_PLAY_COLUMNS), *max_bytes({"level": TEXT_BYTES["level"]}), *TIME_RULES]
-RULES_BY_TARGET = {USERS.name: USER_RULES, SONGPLAYS.name: PLAY_RULES}
+RULES_BY_TARGET = {USERS.name: USER_RULES, SONGPLAYS.name: PLAY_RULES, TIME.name: TIME_RULES}
+# What a staged song must have for plays to be matched with it.
+CATALOGUE_RULES = not_null("title", "artist_name", "duration")
+
+
+def width_rules(spec: TableSpec) -> list[Rule]:
+    """The declared width of each text column of a table."""
+    texts = [column for column, kind in spec.types.items() if kind == "string"]
+    return max_bytes({column: TEXT_BYTES.get(column, DEFAULT_TEXT_BYTES) for column in texts})
 
 
 def member_events(logs: DataFrame, page: str | None = None) -> DataFrame:

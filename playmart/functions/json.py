@@ -3,23 +3,32 @@
 Spark's parsers stop after the first complete value, so they accept ``{"a": 1} junk``. Here one more key is put
 in before a record's last brace. The parser finds that key at the top level only if the brace closes the object
 that the record starts with, so the one parse that reads the values also settles whether the record is valid.
+
+That parse sets no limit on size or depth, and its verdict holds everywhere. Variants are faster where all keys or
+nested ones are wanted, but have such limits; a record that makes no variant gets a second look by other means.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from collections.abc import Callable, Sequence
 
-from playmart.functions.text import blank_as_null
+from playmart.functions.text import blank_as_null, quoted
 
 # The added key. It is drawn anew in each process, so that no record can bring it along.
 END_KEY = f"end_{uuid.uuid4().hex[:16]}"
 _ERROR_FIELD = "_parse_error"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR_FIELD}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR_FIELD,
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+# The parser's limit on the length of a key has no option. Keys are shortened to this, far beyond any that is sought.
+_KEY_CHARS = 20_000
+_CHAR = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+_PATH_STEP = re.compile(r"""\.([^.[]+)|\['([^']*)'\]|\["([^"]*)"\]|\[([0-9]+)\]""")
 _PADDED_END = r"r'\}[ \t\r\n]+\z'"
 
 # The grammar of JSON numbers, and of those among them that are written as whole numbers.
@@ -28,10 +37,11 @@ _NUMBER = _WHOLE_NUMBER + "(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _GRAMMARS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _NUMBER}
 
 
-def parse_keys(record: str, keys: Sequence[str]) -> Column:
-    """A struct with the text under each top-level key. It means nothing unless :func:`keys_are_valid` holds."""
-    schema = StructType([StructField(key, StringType()) for key in (*keys, END_KEY, _ERROR_FIELD)])
-    return F.from_json(_with_end_key(record), schema, _STRICT)
+def parse_keys(record: str, keys: Sequence[str]) -> str:
+    """SQL for a struct with the text under each top-level key. It means nothing unless :func:`keys_are_valid`."""
+    marked = _with_short_keys(record, _with_end_key)
+    fields = ", ".join(f"{_field(key)} string" for key in (*keys, END_KEY, _ERROR_FIELD))
+    return _from_json(marked, f"struct<{fields}>")
 
 
 def keys_are_valid(parsed: str) -> str:
@@ -39,27 +49,61 @@ def keys_are_valid(parsed: str) -> str:
     return f"({parsed}.{END_KEY} IS NOT NULL AND {parsed}.{_ERROR_FIELD} IS NULL)"
 
 
-def parse_document(record: str) -> Column:
-    """The record as a variant, with all its nesting and :data:`END_KEY`. See :func:`document_is_valid`."""
-    return F.try_parse_json(_with_end_key(record))
+def parse_document(record: str) -> str:
+    """SQL for the record as a variant, with all its nesting and :data:`END_KEY`. See :func:`document_is_valid`."""
+    return f"try_parse_json({_with_end_key(record)})"
 
 
 def document_is_valid(document: str) -> str:
-    """SQL that tests whether the record behind a result of :func:`parse_document` is exactly one JSON object."""
+    """SQL that tests whether a result of :func:`parse_document` holds a record that is exactly one JSON object."""
     return f"(try_variant_get({document}, '$.{END_KEY}', 'int') IS NOT NULL)"
 
 
-def json_type(variant_schema: str) -> str:
-    """SQL for the JSON type behind a result of ``schema_of_variant``."""
-    return f"""
-        CASE substring_index({variant_schema}, '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'VOID' THEN 'null'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE 'number'
-        END"""
+def is_object(record: str, document: str) -> str:
+    """SQL that tests whether a record is exactly one JSON object, whether or not its variant could be made."""
+    return f"({document_is_valid(document)} OR {keys_are_valid(parse_keys(record, []))})"
+
+
+def text_at(record: str, document: str, path: str) -> str:
+    """SQL for the text at a path in a valid record with its variant.
+
+    A variant rounds long numbers and forgets how fractions were written, so those are read from the record.
+    """
+    kind, steps = "string", _PATH_STEP.findall(path)
+    for *key, position in reversed(steps):
+        kind = f"array<{kind}>" if position else f"struct<{_field(''.join(key))} {kind}>"
+    access = _from_json(_with_short_keys(record), kind)
+    for *key, position in steps:
+        access = f"get({access}, {position})" if position else f"{access}.{_field(''.join(key))}"
+    quick = f"try_variant_get({document}, {quoted(path)}, 'string')"
+    is_inexact = f"schema_of_variant(try_variant_get({document}, {quoted(path)})) LIKE ANY ('DOUBLE', 'DECIMAL%')"
+    return f"coalesce(if({document} IS NULL OR {is_inexact}, {access}, NULL), {quick})"
+
+
+def typed_keys(record: str, document: str) -> str:
+    """SQL for the array of (key, json_type) at the top level of a valid record with its variant."""
+    from_variant = f"""transform(
+        filter(map_entries(variant_get({document}, '$', 'map<string, variant>')), entry -> entry.key <> '{END_KEY}'),
+        entry -> struct(
+            entry.key AS key,
+            decode(substring_index(schema_of_variant(entry.value), '<', 1), 'STRING', 'string', 'VOID', 'null',
+                'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object', 'number') AS json_type))"""
+    # Without a variant, brackets are counted. What starts at depth 1 is a key and a value by turns.
+    tokens = rf"""regexp_extract_all({record}, r'"{_CHAR}*+"|[-+.\w]++|[\[\]{{}}]', 0)"""
+    entry = f"""struct(
+        {_from_json("concat('[', seen.key, ']')", "array<string>")}[0] AS key,
+        decode(left(token, 1), '"', 'string', 'n', 'null', 't', 'boolean', 'f', 'boolean',
+            '[', 'array', '{{', 'object', 'number') AS json_type)"""
+    from_text = f"""aggregate(
+        {tokens},
+        CAST(struct(0, NULL, array()) AS
+            struct<depth int, key string, entries array<struct<key string, json_type string>>>),
+        (seen, token) -> struct(
+            seen.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')) AS depth,
+            if(seen.depth = 1 AND seen.key IS NULL, token, NULL) AS key,
+            if(seen.key IS NULL, seen.entries, concat(seen.entries, array({entry}))) AS entries),
+        seen -> seen.entries)"""
+    return f"if({document} IS NULL, {from_text}, {from_variant})"
 
 
 def typed(text: str, kind: str) -> str:
@@ -76,7 +120,23 @@ def typed(text: str, kind: str) -> str:
     return f"if({fits}, {number}, NULL)"
 
 
-def _with_end_key(record: str) -> Column:
+def _from_json(text: str, kind: str) -> str:
+    options = ", ".join(quoted(part) for option in _OPTIONS.items() for part in option)
+    return f"from_json({text}, {quoted(kind)}, map({options}))"
+
+
+def _field(key: str) -> str:
+    return "`" + key.replace("`", "``") + "`"
+
+
+def _with_short_keys(record: str, then: Callable[[str], str] = str) -> str:
+    """SQL for the record with its overlong keys shortened, and ``then`` changed further."""
+    shortened = rf"""regexp_replace({record},
+        r'("{_CHAR}{{0,{_KEY_CHARS}}}+)(?:{_CHAR}++(?="\s*+:))?({_CHAR}*+")', '$1$2')"""
+    return f"if(octet_length({record}) > {_KEY_CHARS}, {then(shortened)}, {then(record)})"
+
+
+def _with_end_key(record: str) -> str:
     """The record with one more key; null if it doesn't end in a brace. Cutting off a byte is the fast, usual case."""
     unclosed = f"""
         CASE
@@ -85,4 +145,4 @@ def _with_end_key(record: str) -> Column:
         END"""
     # An object without a quotation mark has no keys, so the added one takes no comma.
     comma = f"""if(contains({record}, '"'), ',', '')"""
-    return F.expr(f"""concat({unclosed}, {comma}, '"{END_KEY}":0}}')""")
+    return f"""concat({unclosed}, {comma}, '"{END_KEY}":0}}')"""

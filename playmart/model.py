@@ -23,6 +23,8 @@ class TableSpec:
     key: the primary key, and the order in which loads store rows.
     unique: other columns whose values no two rows should share.
     timed_by: the timestamp or epoch milliseconds by which readers ask for a part of its history.
+    daily: whether each day of ``timed_by`` has folders of its own, so that other days need not be opened.
+    hashed_by: the columns by whose hash rows are dealt into folders, for readers who ask for a few values.
     partition_by: the columns whose values get a folder each.
 
     Parquet enforces no key; the checks in :mod:`playmart.quality` report where one is broken.
@@ -33,6 +35,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     timed_by: str | None = None
+    daily: bool = False
+    hashed_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
     @property
@@ -46,7 +50,8 @@ class TableSpec:
     def combinations(self, name: str, *columns: str) -> TableSpec:
         """Another table, for the distinct combinations of values in some of this one's columns."""
         types = {column: self.types[column] for column in columns}
-        return TableSpec(name, types, key=columns, timed_by=self.timed_by if self.timed_by in columns else None)
+        timed_by = self.timed_by if self.timed_by in columns else None
+        return TableSpec(name, types, key=columns, timed_by=timed_by, daily=bool(timed_by))
 
 
 STAGING_LOGS = TableSpec(
@@ -106,6 +111,7 @@ SONGPLAYS = TableSpec(
     key=("songplay_id",),
     unique=("start_time", "user_id", "session_id"),
     timed_by="start_time",
+    daily=True,
 )
 
 USERS = TableSpec(
@@ -139,6 +145,7 @@ TIME = TableSpec(
     },
     key=("start_time",),
     timed_by="start_time",
+    daily=True,
 )
 
 # Each listener's latest play over all loads so far, so that a late delivery cannot bring back an old level.

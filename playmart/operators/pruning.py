@@ -23,6 +23,11 @@ _LOWEST_MS, _HIGHEST_MS = -(2**63), 2**63 - 1
 Range = tuple[int, int]
 
 
+def bounded_day(day: Column) -> Column:
+    """The number of a day, or of the outermost one that is told apart."""
+    return F.when(day > _OUTERMOST_DAY, _OUTERMOST_DAY).otherwise(F.greatest(day, F.lit(-_OUTERMOST_DAY)))
+
+
 @dataclass(frozen=True)
 class TimeRanges:
     """At most :data:`MAX_RANGES` inclusive ranges of epoch milliseconds.
@@ -69,6 +74,12 @@ class TimeRanges:
             (start - start % period_ms, end - end % period_ms + period_ms - 1) for start, end in self.ranges
         )
 
+    def meet_day(self, day: int) -> bool:
+        """Whether a result of :func:`bounded_day` stands for an instant in a range."""
+        first = day * DAY_MS if day > -_OUTERMOST_DAY else _LOWEST_MS
+        last = (day + 1) * DAY_MS - 1 if day < _OUTERMOST_DAY else _HIGHEST_MS
+        return any(last >= start and first <= end for start, end in self.ranges)
+
     def hold(self, epoch_ms: str) -> Column:
         """Whether an instant in epoch milliseconds lies in a range."""
         return self.overlap(epoch_ms, epoch_ms)

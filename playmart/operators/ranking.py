@@ -40,7 +40,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
 
 
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows in the order they are in, from ``after + 1`` without gaps, and keep that order.
+    """Number the rows in the order they are in, from ``after + 1`` without gaps, and keep that order."""
+    return number_and_count(rows, name, after)[0]
+
+
+def number_and_count(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """The result of :func:`number_rows`, and how many rows it has.
 
     ``row_number()`` over a whole table would run in one task. Here the rows are checkpointed with their
     position in their partition, which fixes the numbers even if executors are lost. Only one count per
@@ -57,4 +62,5 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     # As one text, the first numbers of a hundred thousand partitions are still a single node in the plan.
     listed = ",".join(map(str, itertools.accumulate(sizes, initial=after + 1)))
     first_numbers = f"CAST(split('{listed}', ',') AS array<bigint>)"
-    return slots.selectExpr(f"{first_numbers}[{partition}] + {position} AS {name}", "* EXCEPT (_slot)")
+    numbered = slots.selectExpr(f"{first_numbers}[{partition}] + {position} AS {name}", "* EXCEPT (_slot)")
+    return numbered, sum(counted.values())

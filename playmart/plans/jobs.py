@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.events import logged_plays, member_events
+from playmart.events import logged_plays
 from playmart.model import (
     ARTISTS,
     DECLARED_TABLES,
@@ -24,7 +25,7 @@ from playmart.model import (
     USERS,
 )
 from playmart.operators.joins import union_all
-from playmart.plans import dimensions, export, load, maintenance, songplays, staging, summaries, users
+from playmart.plans import dimensions, erasure, export, load, maintenance, songplays, staging, summaries, users, validated
 from playmart.plans.drill import LoadStopped, StoppingWarehouse
 from playmart.runtime import scratch_folder, side_by_side, together
 from playmart.sources.dataset import Dataset
@@ -32,6 +33,8 @@ from playmart.sources.files import spread_records
 from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, JsonSource, read_records
 from playmart.sources.warehouse import Warehouse
 
+ERASURE_CUTOFF = datetime(2020, 12, 1)
+
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new star schema from the archived JSON; return each stored play with its dimensions."""
@@ -71,6 +74,21 @@ def warehouse_all_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.with_user(dated, warehouse.read(USERS)).select(*SONGPLAYS.columns, "user_level", "day", "weekday")
 
 
+def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star schema that keeps every declared constraint; return its plays under concatenated ids."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    validated.load_validated(warehouse, data.read(STAGING_LOGS), data.read(STAGING_SONGS))
+    return export.with_user(warehouse.read(SONGPLAYS), warehouse.read(USERS)).select(*SONGPLAYS.columns, "user_level")
+
+
+def warehouse_erase_listeners(spark: SparkSession, data_dir: str, cutoff: datetime = ERASURE_CUTOFF) -> DataFrame:
+    """Erase the listeners who are inactive since the cutoff; return what was deleted and what is left of each."""
+    warehouse = Dataset(spark, data_dir).working_copy(STAGING_LOGS, SONGPLAYS, USERS)
+    report = erasure.erase_inactive_listeners(warehouse, cutoff)
+    warehouse.remove_old_versions()
+    return report
+
+
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a filled warehouse; return the columns of the created tables with row counts before and after."""
     warehouse = Dataset(spark, data_dir).working_copy(*DECLARED_TABLES)
@@ -201,7 +219,7 @@ def time_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the instants of all member events that the time dimension lacks; return the added rows."""
     data = Dataset(spark, data_dir)
-    return dimensions.draft_time_from_events(data.working_copy(TIME), member_events(data.read(STAGING_LOGS))).commit()
+    return load.load_logged_instants(data.working_copy(TIME), data.read(STAGING_LOGS))
 
 
 def time_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.events import logged_plays, member_events
-from playmart.model import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, UNMATCHED, USERS
-from playmart.operators.constraints import require_none
+from playmart.model import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, TIME, UNMATCHED, USERS
 from playmart.operators.joins import union_all
 from playmart.plans.dimensions import draft_artists, draft_songs, draft_time_from_events, draft_time_from_plays
-from playmart.plans.quarantine import draft_rejected_events, rejected_events
+from playmart.plans.quarantine import draft_rejected_events, require_sound_logs, require_sound_songs
 from playmart.plans.songplays import draft_songplays
 from playmart.plans.staging import stage
 from playmart.plans.users import draft_users
+from playmart.runtime import dropping_intermediates, together
 from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, JsonSource, read_records
 from playmart.sources.tables import commit_in_order
 from playmart.sources.warehouse import Warehouse
@@ -37,7 +38,8 @@ class LoadOptions:
     time_from_log: fill the time table from all staged events, ahead of the fact, instead of from the plays.
     all_versions: store every distinct version of a new song or artist instead of one.
     unmatched: the song and artist id of plays that match no song; None stores nulls.
-    strict: fail on a record or event that cannot be loaded, instead of quarantining it.
+    strict: fail on a record or event that cannot be loaded, instead of quarantining it, and also on any text
+        beyond its declared width and any song without title, artist name or duration.
     whole_song_files: read each song file as one document, which may span lines.
     log_source: how log records are bound to staging columns.
     """
@@ -68,6 +70,7 @@ def load_folders(
     return load_star(warehouse, logs, songs, options)
 
 
+@dropping_intermediates()
 def load_star(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, options: LoadOptions = LoadOptions()) -> Written:
     """Load staged rows, committing users, songs, artists, songplays and time in that order.
 
@@ -75,7 +78,7 @@ def load_star(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, options:
     """
     events = member_events(logs, options.page)
     if options.strict:
-        require_none(rejected_events(events, [USERS, SONGPLAYS]), "an event breaks a constraint")
+        together(warehouse.spark, partial(require_sound_logs, logs, options.page), partial(require_sound_songs, songs))
 
     dimensions = commit_in_order(
         warehouse.spark,
@@ -88,10 +91,13 @@ def load_star(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, options:
     catalogue = warehouse.read(SONGS), warehouse.read(ARTISTS)
     fact = partial(draft_songplays, warehouse, events, *catalogue, options.unmatched)
     if options.time_from_log:
-        steps = [partial(draft_time_from_events, warehouse, member_events(logs)), fact]
+        # The events that the fact rejects are in quarantine already.
+        others = member_events(logs).where(~F.col("page").eqNullSafe(options.page) if options.page else "false")
+        undated = partial(draft_rejected_events, warehouse, others, [TIME])
+        steps = [undated, partial(draft_time_from_events, warehouse, member_events(logs)), fact]
     else:
         steps = [fact, partial(draft_time_from_plays, warehouse, events)]
-    return dimensions | commit_in_order(warehouse.spark, *steps)
+    return commit_in_order(warehouse.spark, *steps) | dimensions
 
 
 def load_users(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
@@ -105,6 +111,7 @@ def load_users(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     return written[USERS.name]
 
 
+@dropping_intermediates()
 def load_songplays(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Load only the fact, matching against the given songs and artists, and return the added rows."""
     plays = logged_plays(logs)
@@ -116,6 +123,17 @@ def load_songplays(warehouse: Warehouse, logs: DataFrame, songs: DataFrame, arti
     return written[SONGPLAYS.name]
 
 
+def load_logged_instants(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
+    """Load only the time table, from the events of every page, and return the added rows."""
+    events = member_events(logs)
+    written = commit_in_order(
+        warehouse.spark,
+        partial(draft_rejected_events, warehouse, events, [TIME]),
+        partial(draft_time_from_events, warehouse, events),
+    )
+    return written[TIME.name]
+
+
 def batches(*staged: DataFrame) -> Iterator[tuple[int, list[DataFrame]]]:
     """Each ``batch_no`` of the staged tables in ascending order, with every table's rows of that delivery."""
     numbers = union_all(rows.select("batch_no") for rows in staged).distinct().collect()

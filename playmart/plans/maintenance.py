@@ -1,11 +1,12 @@
 """Repairs of stored tables.
 
 Each commits one new version, so readers see the old table or the new, never a mix. A repair finds its rows
-first and copies only the folders that hold one, so a sound table is not written at all.
+first and copies only the days or writes that hold one, so a sound table is not written at all.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ from playmart.operators.joins import lookup
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import smallest_per_key
 from playmart.plans.songplays import with_fact_columns
-from playmart.runtime import materialize
-from playmart.sources.tables import Table
+from playmart.runtime import dropping_intermediates, materialize
+from playmart.sources.tables import Draft, Table
 
 
 def delete_null_keys(table: Table, keys: Sequence[str], first_step: int = 1) -> DataFrame:
@@ -49,9 +50,17 @@ def delete_null_keys(table: Table, keys: Sequence[str], first_step: int = 1) ->
 def rewrite_sorted(table: Table) -> DataFrame:
     """Rewrite a table into files with separate key ranges, so that a read of one range skips the others.
 
-    This also merges the many small folders that appends leave. Rows with the same key share a file.
+    Rows with the same key share a file. Since late plays have high ids, that rules out folders per day, and
+    every load has to open the rewritten files until :func:`compact` is run.
     """
-    return table.replace(table.read().orderBy(*table.spec.key))
+    undated = Table(table.spark, table.root, dataclasses.replace(table.spec, daily=False))
+    return Draft(table, undated.draft(table.read().orderBy(*table.spec.key)).folders, table.head.folders).commit()
+
+
+def compact(table: Table) -> None:
+    """Merge the many small files that appends leave, in key order and day by day if the table is daily."""
+    if table.has_files:
+        table.merge(table.head.folders)
 
 
 def daily_fingerprint(songplays: DataFrame) -> DataFrame:
@@ -65,6 +74,7 @@ def daily_fingerprint(songplays: DataFrame) -> DataFrame:
     )
 
 
+@dropping_intermediates()
 def remove_repeats(table: Table) -> DataFrame:
     """Make a table's unique columns, or else its primary key, unique again, and return the table.
 
@@ -79,7 +89,7 @@ def remove_repeats(table: Table) -> DataFrame:
 
     def without_repeats(rows: DataFrame) -> DataFrame:
         single = lookup(rows, repeated, key, "left_anti")
-        return single.union(smallest_per_key(repeats(rows), key)).sortWithinPartitions(*table.spec.key)
+        return single.union(smallest_per_key(repeats(rows), key))
 
     table.rewrite(repeats, without_repeats)
     return table.read()
@@ -105,7 +115,7 @@ def backfill_song_ids(fact: Table, logs: DataFrame, staged_songs: DataFrame) ->
 
     fact.rewrite(
         affected=lambda rows: with_found_ids(rows.where(is_unmatched), "inner"),
-        change=lambda rows: with_found_ids(rows, "left").sortWithinPartitions(*SONGPLAYS.key),
+        change=lambda rows: with_found_ids(rows, "left"),
         during=logged,
     )
     return with_found_ids(unmatched, "inner")
@@ -119,5 +129,5 @@ def repair_calendar(time: Table) -> DataFrame:
     def wrong_rows(rows: DataFrame) -> DataFrame:
         return rows.withColumn("wrong_fields", wrong_fields).where("wrong_fields > 0")
 
-    time.rewrite(wrong_rows, lambda rows: rows.withColumns(right).sortWithinPartitions(*time.spec.key))
+    time.rewrite(wrong_rows, lambda rows: rows.withColumns(right))
     return wrong_rows(before).withColumns(right)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.events import RULES_BY_TARGET
-from playmart.model import REJECTED_EVENTS, STAGING_LOGS, TableSpec
-from playmart.operators.constraints import breaks_any, broken_rules
+from playmart.events import CATALOGUE_RULES, PLAY_RULES, RULES_BY_TARGET, member_events, width_rules
+from playmart.model import REJECTED_EVENTS, SONG_KEYS, STAGING_LOGS, STAGING_SONGS, TableSpec
+from playmart.operators.constraints import breaks_any, broken_rules, drop_null_keys, require_none, violating
 from playmart.operators.merge import unseen_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.sources.tables import Draft
@@ -30,3 +30,15 @@ def draft_rejected_events(warehouse: Warehouse, events: DataFrame, targets: Sequ
     if table.has_files:
         rejected = unseen_rows(rejected, table.read(during=TimeRanges.of(events, "ts")))
     return table.draft(rejected)
+
+
+def require_sound_logs(logs: DataFrame, page: str | None) -> None:
+    """Fail if any staged text is too long for its column, or the fact cannot take an event of the page."""
+    require_none(violating(logs, width_rules(STAGING_LOGS)), "a logged value is too long")
+    require_none(violating(member_events(logs, page), PLAY_RULES), "an event breaks a constraint")
+
+
+def require_sound_songs(songs: DataFrame) -> None:
+    """Fail if any staged text is too long for its column, or a song lacks what plays are matched by."""
+    require_none(violating(songs, width_rules(STAGING_SONGS)), "a value of a song is too long")
+    require_none(violating(drop_null_keys(songs, SONG_KEYS), CATALOGUE_RULES), "a song lacks a required value")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.events import PLAY_RULES, distinct_plays
-from playmart.functions.instants import instant
+from playmart.functions.instants import epoch_micros, instant
 from playmart.matching.catalogue import SongMatcher
 from playmart.model import SONGPLAYS, UNMATCHED
 from playmart.operators.constraints import passing
 from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
-from playmart.operators.ranking import number_rows
+from playmart.operators.ranking import number_and_count, number_rows
 from playmart.runtime import together
 from playmart.sources.tables import Draft, Table
 from playmart.sources.warehouse import Warehouse
@@ -20,8 +23,9 @@ from playmart.sources.warehouse import Warehouse
 FACT_NAMES = {"userid": "user_id", "sessionid": "session_id", "useragent": "user_agent"}
 # Ids ascend with time; the other columns make the numbering repeatable.
 NUMBERING_ORDER = (*SONGPLAYS.unique, "level", "song_id", "artist_id", "location", "user_agent")
-
-_LAST_ID_NOTE = "last_id"
+# SQL for the id that is written as a play's running number followed by its epoch milliseconds. Such ids outgrow
+# 64 bits before the millionth play.
+CONCATENATED_ID = "CAST(concat(row_no, ts) AS decimal(38, 0)) AS songplay_id"
 
 
 def with_fact_columns(events: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def draft_songplays(
     """Draft the loadable events as plays: once each, unless their time, user and session are stored.
 
     Ids count on from the greatest stored one and ascend with time, and the files are sorted by id. Of the
-    stored plays, only those from the hours of the events are read.
+    stored plays, only those from the hours of late events are read.
     """
     fact = warehouse.table(SONGPLAYS)
     plays, matcher, last_id = together(
@@ -49,43 +53,36 @@ def draft_songplays(
 
 def draft_numbered(fact: Table, plays: DataFrame, last_id: int | None) -> Draft:
     """Draft ``plays`` in the order they are in, with ids that count on from ``last_id``, the greatest stored one."""
-    numbered = number_rows(plays.select(*NUMBERING_ORDER), "songplay_id", after=last_id or 0)
-    return fact.draft(numbered).noting(_LAST_ID_NOTE, last_id)
+    numbered, count = number_and_count(plays.select(*NUMBERING_ORDER), "songplay_id", after=last_id or 0)
+    return dataclasses.replace(fact.draft(numbered), greatest_key=(last_id or 0) + count if count else last_id)
 
 
 def greatest_id(fact: Table) -> int | None:
-    """The greatest stored songplay_id.
-
-    The search starts from the id that the last load counted on from, so that Parquet skips all older plays.
-    Only if the plays from there on have been removed is the whole column read.
-    """
-    if not fact.has_files:
-        return None
-    plays, noted = fact.read(), fact.head.notes.get(_LAST_ID_NOTE)
-    if noted is not None and (recent := _max_id(plays.where(f"songplay_id >= {noted}"))) is not None:
-        return recent
-    return _max_id(plays)
+    """The greatest stored songplay_id. Loads note it in their commit; after any other change the column is read."""
+    if fact.head.greatest_key is not None or not fact.has_files:
+        return fact.head.greatest_key
+    return fact.read().selectExpr("max(songplay_id)").first()[0]
 
 
 def concatenated_ids(plays: DataFrame) -> DataFrame:
     """Give each play the id that is written as its running number followed by its epoch milliseconds.
 
-    Such ids outgrow 64 bits before the millionth play, hence the decimal type. Plays from before
-    the epoch have no such id and are left out.
+    Plays from before the epoch have no such id and are left out.
     """
     order = ("ts", "userid", "sessionid")
     numbered = number_rows(distinct_plays(plays.where("ts >= 0")).select(*order).orderBy(*order), "row_no")
-    return with_fact_columns(numbered).selectExpr(
-        "row_no", "CAST(concat(row_no, ts) AS decimal(38, 0)) AS songplay_id", "start_time", "user_id", "session_id"
-    )
+    return with_fact_columns(numbered).selectExpr("row_no", CONCATENATED_ID, "start_time", "user_id", "session_id")
 
 
-def _max_id(plays: DataFrame) -> int | None:
-    return plays.selectExpr("max(songplay_id)").first()[0]
+def _unstored_plays(fact: Table, events: DataFrame) -> DataFrame:
+    """Most events are newer than all stored plays. Only the late ones are shuffled to be compared with those."""
 
+    def plays_of(rows: DataFrame) -> DataFrame:
+        return with_fact_columns(distinct_plays(passing(rows, PLAY_RULES)))
 
-def _unstored_plays(fact: Table, events: DataFrame) -> DataFrame:
-    plays = with_fact_columns(distinct_plays(passing(events, PLAY_RULES)))
-    if not fact.has_files:
-        return plays
-    return new_rows(plays, fact.read(during=TimeRanges.of(events, "ts")), SONGPLAYS.unique)
+    latest = fact.read_last_day().select(F.max(epoch_micros("start_time"))).first()[0] if fact.has_files else None
+    if latest is None:
+        return plays_of(events)
+    late, newer = events.where(f"ts <= {latest // 1000}"), events.where(f"ts > {latest // 1000}")
+    stored = fact.read(during=TimeRanges.of(late, "ts"))
+    return plays_of(newer).unionByName(new_rows(plays_of(late), stored, SONGPLAYS.unique))

@@ -256,6 +256,52 @@ FROM {_numbered(with_ids(_distinct_plays(EVENTS), _SMALLEST_VERSIONS))} f
 LEFT JOIN {latest_users(EVENTS)} u ON f.user_id = u.user_id
 LEFT JOIN {_EVENT_CALENDAR} t ON f.start_time = t.start_time"""
 
+# The five star tables that a first load makes of the staged rows, as common table expressions.
+REBUILT_TABLES = f"""
+users AS (SELECT * EXCLUDE (ts) FROM {latest_users(PLAYS)}),
+songs AS {_songs(SONG_RECORDS)},
+artists AS {_artists(SONG_RECORDS)},
+songplays AS MATERIALIZED {with_ids(_distinct_plays(PLAYS), _SMALLEST_VERSIONS)},
+time AS {_calendar("songplays")}"""
+
+# The catalogue that the archived song documents make, as common table expressions.
+ARCHIVED_CATALOGUE = f"""
+records AS MATERIALIZED {STAGED_SONGS},
+songs AS {_songs("records")},
+artists AS {_artists("records")},
+candidates AS {_candidates("songs", "artists")}"""
+
+
+def _fit(*columns: str) -> str:
+    return " AND ".join(f"coalesce(strlen({column}) <= 256, true)" for column in columns)
+
+
+WAREHOUSE_VALIDATED_LOAD = f"""
+WITH plays AS (
+    FROM {PLAYS}
+    WHERE {FITS_FACT} AND {FITS_USERS} AND ts >= 0 AND ts < epoch_ms(TIMESTAMP '10000-01-01')
+        AND {_fit(*"artist auth firstname iteminsession lastname location method song status useragent".split())}),
+records AS (
+    FROM {SONG_RECORDS}
+    WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
+        AND {_fit("artist_id", "artist_location", "artist_name", "song_id", "title")}),
+winners AS {first_rows(_distinct_plays("plays"), "ts, userid, sessionid", PLAY_IDENTITY)},
+fact AS {_numbered(with_ids("winners", _candidates(_songs("records"), _artists("records"))))}
+SELECT f.* REPLACE (concat(songplay_id, epoch_ms(start_time))::DECIMAL(38, 0) AS songplay_id), u.level AS user_level
+FROM fact f LEFT JOIN {latest_users("plays")} u ON f.user_id = u.user_id"""
+
+WAREHOUSE_ERASE_LISTENERS = """
+WITH personal AS (
+    SELECT user_id, 'users' AS kind, false AS active FROM dw_users
+    UNION ALL SELECT user_id, 'plays', start_time >= '2020-12-01' FROM dw_songplays
+    UNION ALL SELECT userid, 'logs', ts >= epoch_ms(TIMESTAMP '2020-12-01') FROM staging_logs WHERE userid IS NOT NULL)
+SELECT user_id, bool_or(active) IS NOT TRUE AS erased,
+    if(erased, count(*) FILTER (kind = 'users'), 0) AS users_deleted,
+    if(erased, count(*) FILTER (kind = 'plays'), 0) AS plays_deleted,
+    if(erased, count(*) FILTER (kind = 'logs'), 0) AS logs_deleted,
+    if(erased, 0, count(*)) AS rows_left
+FROM personal GROUP BY user_id"""
+
 WAREHOUSE_RESTART = f"""
 SELECT 'users' AS table_name, count(*) AS rows_after_stop, count(*) AS rows_after_restart FROM {latest_users(PLAYS)}
 UNION ALL SELECT 'songs', count(DISTINCT song_id), count(DISTINCT song_id) FROM {SONG_RECORDS}

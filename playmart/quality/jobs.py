@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.events import logged_plays
 from playmart.model import ARTISTS, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES
 from playmart.plans.dimensions import staged_artists, staged_songs
-from playmart.quality import columns, deliveries, keys, profiles
+from playmart.plans.load import load_star
+from playmart.quality import columns, comparison, deliveries, keys, profiles
 from playmart.sources.dataset import Dataset
 from playmart.sources.json_records import LOG_SOURCE
 from playmart.sources.warehouse import Warehouse
@@ -35,6 +36,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.dangling_keys(Dataset(spark, data_dir).snapshot(STAR_TABLES))
 
 
+def warehouse_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star schema from the staged rows, and count where each column differs from the stored one."""
+    data, rebuilt = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    load_star(rebuilt, data.read(STAGING_LOGS), data.read(STAGING_SONGS))
+    return comparison.compare_stars(data.snapshot(STAR_TABLES), rebuilt.snapshot(STAR_TABLES), Warehouse.scratch(spark))
+
+
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and skew of every staged column."""
     return profiles.profile_columns(_staging_tables(Dataset(spark, data_dir)))

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json import json_type
 from playmart.functions.text import quoted
 from playmart.operators.joins import union_all
 from playmart.sources.json_records import JsonSource, object_entries
@@ -55,13 +54,13 @@ def schema_drift(records: DataFrame, source: JsonSource) -> DataFrame:
     of lines and files concerned and the first file. The records are parsed once and counted per file.
     """
     declared = f"array({', '.join(map(quoted, source.keys.values()))})"
-    entries = object_entries(records).groupBy("path", "key", F.expr("schema_of_variant(value) AS kind"))
+    entries = object_entries(records).groupBy("path", "key", "json_type")
     # Each object counts as lacking every declared key, and each key that it does have takes that back.
     tallies = f"""
         CASE
             WHEN key IS NULL THEN transform({declared}, name -> (name AS json_key, 'missing' AS json_type, lines))
             ELSE array(
-                (key AS json_key, {json_type("kind")} AS json_type, lines),
+                (key AS json_key, json_type, lines),
                 (key AS json_key, 'missing' AS json_type, -lines AS lines))
         END"""
     tallied = entries.agg(F.count("*").alias("lines")).selectExpr("path", f"inline({tallies})")

@@ -1,5 +1,6 @@
 """What the checks and audits return, as DuckDB statements over a dataset's tables."""
 
+from playmart.plans.sql import REBUILT_TABLES
 from playmart.sql import (
     CANDIDATES,
     EVENTS,
@@ -164,3 +165,28 @@ sessions AS (
 SELECT session_date, count(*) AS sessions, count(*) FILTER (missing > 0) AS incomplete_sessions,
     sum(missing)::BIGINT AS missing_events
 FROM sessions GROUP BY ALL"""
+
+# The key and the other compared columns of each star table.
+_COMPARED = {
+    "users": ("user_id", "first_name last_name gender level"),
+    "songs": ("song_id", "title artist_id year duration"),
+    "artists": ("artist_id", "name location latitude longitude"),
+    "time": ("start_time", "hour day week month year weekday"),
+    "songplays": ("start_time, user_id, session_id", "level song_id artist_id location user_agent"),
+}
+
+
+def _compared_column(table: str, key: str, column: str) -> str:
+    def value_sets(rows: str) -> str:
+        return f"(SELECT {key}, list_sort(list(DISTINCT {column})) AS held FROM {rows} GROUP BY ALL)"
+
+    return f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) FILTER (r.held IS NULL) AS only_stored,
+            count(*) FILTER (s.held IS NULL) AS only_rebuilt, count(*) - only_stored - only_rebuilt AS shared_keys,
+            count(*) FILTER (s.held IS DISTINCT FROM r.held) - only_stored - only_rebuilt AS differing_keys
+        FROM {value_sets(f"dw_{table}")} s FULL JOIN {value_sets(table)} r USING ({key})"""
+
+
+WAREHOUSE_COMPARE = f"WITH {REBUILT_TABLES}" + " UNION ALL ".join(
+    _compared_column(table, key, column) for table, (key, columns) in _COMPARED.items() for column in columns.split()
+)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import contextvars
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.sources.folders import Folder
+from playmart.sources.folders import OwnFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,7 +24,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folders_lock = threading.RLock()
 # The folder that this process has made for its intermediate rows, by the shared folder that it lies in.
-_own_folders: dict[str, Folder] = {}
+_own_folders: dict[str, OwnFolder] = {}
+# What is to be removed when the innermost running step ends.
+_step_cleanup: contextvars.ContextVar[ExitStack | None] = contextvars.ContextVar("step_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,16 +53,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/playmart/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """A step, as a block or a decorated function, at whose end all that it materialised or checkpointed is removed.
+
+    Only rows that it has written to tables may be read afterwards.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read them from there.
 
     This cuts the lineage and gives the optimiser the true size of the rows, so it broadcasts them
-    exactly when they are under its threshold. The table lasts until the application exits.
+    exactly when they are under its threshold. The table lasts until the step or the application ends.
     """
     spark = rows.sparkSession
-    path = _own_folder(spark).path(uuid.uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _own_folder(spark), uuid.uuid4().hex
+    _when_step_ends(lambda: folder.remove(name))
+    rows.write.parquet(folder.path(name))
+    return spark.read.schema(rows.schema).parquet(folder.path(name))
 
 
 def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -70,7 +86,10 @@ def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, A
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Save ``rows`` in the shared folder, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved, context = rows.checkpoint(), rows.sparkSession.sparkContext
+    checkpoints = getattr(context._jvm, "org.apache.spark.rdd.ReliableRDDCheckpointData")
+    _when_step_ends(lambda: checkpoints.cleanCheckpoint(context._jsc.sc(), saved._jdf.logicalPlan().rdd().id()))
+    return saved
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -82,7 +101,9 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     if len(items) < 2:
         return [job(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
     return [future.result() for future in running]
 
 
@@ -91,9 +112,15 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return side_by_side(spark, lambda job: job(), jobs)
 
 
-def _own_folder(spark: SparkSession) -> Folder:
+def _when_step_ends(removal: Callable[[], None]) -> None:
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(removal)
+
+
+def _own_folder(spark: SparkSession) -> OwnFolder:
     with _folders_lock:
         shared = shared_folder(spark)
         if shared not in _own_folders:
-            _own_folders[shared] = Folder.temporary(spark, f"{shared}/playmart")
+            _own_folders[shared] = OwnFolder(spark, f"{shared}/playmart", "temporary")
+            _own_folders[shared].remove_at_exit()
         return _own_folders[shared]

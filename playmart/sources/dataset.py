@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.model import SONGPLAYS, STAR_TABLES, TableSpec
 from playmart.runtime import side_by_side
-from playmart.sources.warehouse import Snapshot, Warehouse
+from playmart.sources.warehouse import ScratchWarehouse, Snapshot, Warehouse
 
 # Raw deliveries as archived: a row for each line of a log file, and for each song document.
 LOG_LINES = TableSpec("log_lines", {"path": "string", "line_no": "bigint", "line": "string"})
@@ -54,7 +54,7 @@ class Dataset:
         """The archived song documents as (path, line_no, record)."""
         return self.read(SONG_FILES).selectExpr("path", "1L AS line_no", "body AS record")
 
-    def working_copy(self, *specs: TableSpec) -> Warehouse:
+    def working_copy(self, *specs: TableSpec) -> ScratchWarehouse:
         """A new warehouse in the shared folder with copies of the given tables, for a job to change."""
         warehouse = Warehouse.scratch(self.spark)
         self.copy_into(warehouse, specs)
@@ -63,7 +63,7 @@ class Dataset:
     def copy_into(self, warehouse: Warehouse, specs: Iterable[TableSpec]) -> None:
         """Fill those of the given tables that the warehouse has never been loaded with, each all or nothing."""
         unfilled = [table for table in map(warehouse.table, specs) if not table.has_files]
-        side_by_side(self.spark, lambda table: table.append(self.read(table.spec)), unfilled)
+        side_by_side(self.spark, lambda table: table.append(table.gathered(self.read(table.spec))), unfilled)
 
     def _scan(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self._warehouse.root.path(f"{name}.parquet"))

@@ -12,26 +12,30 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.sources.folders import Folder
+from playmart.sources.folders import Folder, arrow_uri, literal
+from playmart.sources.hidden import hidden_files, is_hidden
 
 # The scheme and host at the start of a Hadoop URI.
 _URI_ORIGIN = r"^[^:/]+:(//[^/]*)?"
 _BLOCK_LINES = 256
+_LISTING = pyarrow.schema({"path": pyarrow.string(), "length": pyarrow.int64()})
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The path below ``root``, folder and size of each file whose path starts with ``prefix``.
 
-    Only the listing is read, not the content. As in a load, marker and checksum files, whose names
-    start with ``_`` or ``.``, and files of no bytes are passed over.
+    Only the listing is read, not the content, and only below the prefix. As in a load, markers, checksums,
+    unfinished writes and files of no bytes are passed over.
     """
-    uri = Folder(spark, root).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
-    below_root = F.length(F.regexp_replace(F.lit(f"{uri}/"), _URI_ORIGIN, "")) + 1
-    relative = files.withColumn("path", F.substr(F.regexp_replace("path", _URI_ORIGIN, ""), below_root))
-    return relative.where(F.col("path").startswith(prefix)).selectExpr(
-        "path", "regexp_extract(path, '(?s)^(.*)/', 1) AS folder", "length AS size_bytes"
-    )
+    folder = Folder(spark, root)
+    hidden = [{"path": file.name, "length": file.size_bytes} for file in hidden_files(folder, prefix)]
+    files = spark.createDataFrame(pyarrow.Table.from_pylist(hidden, _LISTING))
+    if visible := [entry.name for entry in folder.matches(f"{literal(prefix)}*") if not is_hidden(entry.name)]:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        below_root = F.length(F.regexp_replace(F.lit(f"{folder.uri}/"), _URI_ORIGIN, "")) + 1
+        relative = F.substr(F.regexp_replace("path", _URI_ORIGIN, ""), below_root)
+        files = files.union(reader.load([literal(folder.path(name)) for name in visible]).select(relative, "length"))
+    return files.selectExpr("path", "regexp_extract(path, '(?s)^(.*)/', 1) AS folder", "length AS size_bytes")
 
 
 def spread_records(records: DataFrame, folder: str) -> str:
@@ -46,18 +50,22 @@ def spread_records(records: DataFrame, folder: str) -> str:
 
 
 def restore_files(records: DataFrame, root: str) -> None:
-    """Write each archived file at its own path under ``root``, a folder that must not exist yet.
+    """Write each archived file at its own path under ``root``, a folder that must not exist yet."""
+    add_files(records, Folder(records.sparkSession, root).create())
+
+
+def add_files(records: DataFrame, root: Folder) -> None:
+    """Write archived files at their own paths under a folder that was made for them and has none of these yet.
 
     A file can have only one writer, so all that can be is done before: Spark sorts and joins the lines in
     small blocks, spread over all tasks, and the writer just streams a file's blocks out. No file has to fit
     in memory. A file gets its name only when it is complete, which makes a repeated task harmless.
     """
-    uri = Folder(records.sparkSession, root).create().uri
-    arrow_uri = uri.removeprefix("file:").replace("s3a://", "s3://", 1)
+    uri = arrow_uri(root.uri)
 
     # As a local function this is sent to the executors by value, so they don't need the package installed.
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(arrow_uri)
+        files, base = pyarrow.fs.FileSystem.from_uri(uri)
         blocks = (block for batch in batches for block in zip(batch["path"].to_pylist(), batch["text"], strict=True))
         for path, own_blocks in itertools.groupby(blocks, key=lambda block: block[0]):
             target = posixpath.normpath(f"{base}/{path}")

@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its name below the folder that was searched."""
+
+    name: str
+    is_folder: bool
+    size_bytes: int
+
+
+def literal(name: str) -> str:
+    """A glob pattern that matches just this name."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", name)
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow's file systems take it."""
+    return uri.removeprefix("file:").replace("s3a://", "s3://", 1)
+
+
 class Folder:
     """A folder addressed through Hadoop, so local paths, HDFS and object stores all work."""
 
@@ -17,19 +38,17 @@ class Folder:
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(location).toString().rstrip("/")
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
-        """Make a folder of a new name inside ``parent``. That folder alone is removed when the application exits."""
-        folder = cls(spark, f"{parent}/temporary-{uuid.uuid4().hex}").create()
-        folder._files.deleteOnExit(folder._locate(""))
-        return folder
-
     def create(self) -> Folder:
         """Make the folder; fail if it exists."""
         if self.holds("") or not self._files.mkdirs(self._locate("")):
             raise FileExistsError(self.uri)
         return self
 
+    def ensure(self) -> Folder:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._locate(""))
+        return self
+
     def path(self, name: str) -> str:
         """The full URI of a name below the folder."""
         return f"{self.uri}/{name}"
@@ -43,6 +62,15 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.holds(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def matches(self, pattern: str) -> Iterator[Entry]:
+        """The entries below the folder that a glob pattern matches. The search itself runs in the JVM."""
+        for entry in self._glob(pattern):
+            yield Entry(entry.getPath().toString().removeprefix(f"{self.uri}/"), entry.isDirectory(), entry.getLen())
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether a glob pattern matches any entry below the folder."""
+        return len(self._glob(pattern)) > 0
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         with closing(self._files.open(self._locate(name))) as stream:
@@ -60,5 +88,24 @@ class Folder:
         if self.holds(name) or not self._files.rename(self._locate(pending), self._locate(name)):
             raise FileExistsError(self.path(name))
 
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{literal(self.uri)}/{pattern}")) or []
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+class OwnFolder(Folder):
+    """A folder of a new name that this object makes inside ``parent``. Only such a folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or one below it."""
+        self._files.delete(self._locate(name), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application exits."""
+        self._files.deleteOnExit(self._locate(""))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,9 +11,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.json import END_KEY, document_is_valid, keys_are_valid, parse_document, parse_keys, typed
+from playmart.functions.json import is_object, keys_are_valid, parse_document, parse_keys, text_at, typed, typed_keys
 from playmart.functions.text import blank_as_null, is_blank, quoted
 from playmart.model import EVENT_KEYS, SONG_KEYS, STAGING_LOGS, STAGING_SONGS, TableSpec
+from playmart.sources.folders import Folder
+from playmart.sources.hidden import hidden_uris, read_hidden
+
+# A stream works through a larger backlog in several micro-batches.
+BATCH_BYTES = 64 * 2**30
 
 _RECORD_COLUMNS = ("_metadata.file_path AS path", "CAST(NULL AS bigint) AS line_no", "value AS record")
 # A path of one step, $.key or $['key'], says no more than its key.
@@ -56,19 +63,26 @@ LOG_SOURCE = JsonSource(
 SONG_SOURCE = JsonSource("songs", STAGING_SONGS, SONG_KEYS)
 
 
+def log_source_from(spark: SparkSession, paths_file: str) -> JsonSource:
+    """The log source as bound by a file ``{"jsonpaths": [...]}`` with one path for each staged column, in order."""
+    paths = json.loads(spark.read.text(paths_file, wholetext=True).first().value)["jsonpaths"]
+    return dataclasses.replace(LOG_SOURCE, bindings=dict(zip(STAGING_LOGS.columns, paths, strict=True)))
+
+
 def read_records(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """Each line of each file under ``folder``, at any depth, as (path, line_no, record).
 
     With ``whole_files`` a file is one record, for documents that span lines.
     """
     lines = spark.read.text(folder, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(*_RECORD_COLUMNS)
+    records, hidden = lines.selectExpr(*_RECORD_COLUMNS), hidden_uris(Folder(spark, folder))
+    return records.union(read_hidden(spark, hidden, whole_files)) if hidden else records
 
 
-def stream_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_records`, as a stream of the files that land under ``folder``."""
-    lines = spark.readStream.option("maxFileAge", _ANY_FILE_AGE).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(*_RECORD_COLUMNS)
+def stream_records(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Like :func:`read_records`, as a stream of the files that land under ``folder`` with no hidden name."""
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(*_RECORD_COLUMNS)
 
 
 def parse_records(records: DataFrame, source: JsonSource) -> DataFrame:
@@ -90,11 +104,6 @@ def parse_records(records: DataFrame, source: JsonSource) -> DataFrame:
     return values.withColumn("bad_key", _first_unfit_key(source)).select("path", "line_no", verdict)
 
 
-def readable_rows(records: DataFrame, source: JsonSource) -> DataFrame:
-    """The staging columns of the records that can be read."""
-    return parse_records(records, source).where("reason IS NULL").select(*source.table.columns)
-
-
 def extract_paths(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Path, line_no and a text column for each of ``paths``, for the records that are JSON objects.
 
@@ -105,33 +114,31 @@ def extract_paths(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
 
 def object_entries(records: DataFrame) -> DataFrame:
-    """(path, key, value) for each top-level key of each record that is a JSON object, with the value as a variant.
+    """(path, key, json_type) for each top-level key of each record that is a JSON object.
 
     Each object has one more row, with a null key, so that objects can be counted along with their keys.
     """
-    documents = records.select("path", parse_document("record").alias("document"))
-    objects = documents.selectExpr("path", f"if({document_is_valid('document')}, document, NULL) AS document")
-    entries = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("document").outer()))
-    return entries.selectExpr("path", f"nullif(key, '{END_KEY}') AS key", "value")
+    documents = records.select("path", "record", _computed_once(f"{parse_document('record')} AS document"))
+    entries = f"concat({typed_keys('record', 'document')}, array(NULL))"
+    return documents.selectExpr("path", f"inline(if({is_object('record', 'document')}, {entries}, NULL))")
 
 
 def _with_texts(records: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add ``is_object`` and ``texts``, a struct with the text at each column's key or path.
 
     Top-level keys are picked out while the record is parsed, which is faster than following paths through a variant.
-    A variant also forgets how a number was written, so beside a nested path ``7.0`` reads as ``7``.
     """
     keys = {column: _ONE_STEP_PATH.sub(r"\1\2", key) for column, key in keys.items()}
     if any(key.startswith("$") for key in keys.values()):
-        parsed, is_object = parse_document("record"), document_is_valid("parsed")
+        parsed, valid = parse_document("record"), is_object("record", "parsed")
         paths = [key if key.startswith("$") else f"$['{key}']" for key in keys.values()]
-        texts = [f"try_variant_get(parsed, {quoted(path)}, 'string')" for path in paths]
+        texts = [text_at("record", "parsed", path) for path in paths]
     else:
-        parsed, is_object = parse_keys("record", sorted(set(keys.values()))), keys_are_valid("parsed")
+        parsed, valid = parse_keys("record", sorted(set(keys.values()))), keys_are_valid("parsed")
         texts = [f"parsed[{quoted(key)}]" for key in keys.values()]
     fields = ", ".join(f"{text} AS {column}" for column, text in zip(keys, texts, strict=True))
-    return records.withColumn("parsed", parsed).selectExpr(
-        *records.columns, f"{is_object} AS is_object", f"struct({fields}) AS texts"
+    return records.withColumn("parsed", F.expr(parsed)).selectExpr(
+        *records.columns, f"{valid} AS is_object", f"struct({fields}) AS texts"
     )
 
 

@@ -7,6 +7,9 @@ that make up the table::
     <warehouse>/<table>/<write id>/part-*.parquet
     <warehouse>/<table>/commit-00000007.json
 
+A daily or hashed table has a subfolder ``_part=<number>`` for each day or hash in a write, and its commits list
+those. Readers choose among them before anything is opened, and a repair copies only the ones that it changes.
+
 Readers follow the highest commit. Nothing is ever deleted or overwritten: a write that stops leaves a
 folder that no commit names, and a DataFrame keeps seeing the version that it was made from.
 """
@@ -15,18 +18,20 @@ from __future__ import annotations
 
 import bisect
 import dataclasses
+import itertools
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.functions.instants import hour_no
+from playmart.functions.instants import DAY_MS, hour_no, period_no
 from playmart.model import TableSpec
-from playmart.operators.pruning import TimeRanges
+from playmart.operators.pruning import TimeRanges, bounded_day
 from playmart.runtime import together
 from playmart.sources.folders import Folder
 
@@ -37,8 +42,11 @@ Transform = Callable[[DataFrame], DataFrame]
 # Spark skips Parquet row groups by numbers but not by zoneless timestamps. So the files of a table that is
 # timed by such a timestamp hold one more column, the number of its hour.
 _HOUR = "_hour"
-# SQL for the id of the write that made the file a row is read from.
-_WRITE_ID = "regexp_extract(_metadata.file_path, '.*/([0-9a-f]{32})/', 1)"
+# A hashed table has so many parts.
+HASHED_PARTS = 16
+_PART = "_part"
+# SQL for the write that made the file a row is read from, with its part if it has one.
+_ORIGIN = f"regexp_extract(_metadata.file_path, '.*/([0-9a-f]{{32}}(/{_PART}=[-0-9]+)?)/', 1)"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -49,12 +57,15 @@ class ConcurrentWriteError(RuntimeError):
 class Commit:
     """One version of a table. It has no ``types`` where the table doesn't exist.
 
-    ``notes`` is for writers that must remember their progress together with the rows.
+    ``notes`` is for writers that must remember their progress together with the rows. ``greatest_key`` is
+    known only if the writer of this version said so. ``layout`` is the rest of the table's declaration.
     """
 
     types: Mapping[str, str] = field(default_factory=dict)
     folders: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    greatest_key: int | None = None
+    layout: Mapping[str, Any] = field(default_factory=dict)
 
 
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -81,6 +92,11 @@ class Table:
     def has_files(self) -> bool:
         return bool(self.head.folders)
 
+    @property
+    def writes(self) -> list[list[str]]:
+        """The table's folders by the write that made them, oldest first."""
+        return [list(own) for _, own in itertools.groupby(self.head.folders, _write_id)]
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists:
@@ -95,6 +111,16 @@ class Table:
         """The committed rows: all, or at least those ``during`` some ranges. A missing table reads as empty."""
         return self.scan(self.head.folders, during)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """Of a hashed table, at least the rows that share their hashed columns with one of ``rows``."""
+        if not self.has_files:
+            return self.read()
+        return self._read_parts({part for (part,) in rows.select(self._part).distinct().collect()})
+
+    def read_last_day(self) -> DataFrame:
+        """Of a daily table, at least the rows of its last day."""
+        return self._read_parts(sorted(set(map(_part_of, self.head.folders)) - {None})[-1:])
+
     def written_since(self, version: int) -> DataFrame:
         """The rows that were appended or rewritten after ``version``."""
         known = set(self.commit_at(version).folders)
@@ -116,18 +142,31 @@ class Table:
         """
         if not self.has_files:
             return
-        located = self.read(during).selectExpr("*", f"{_WRITE_ID} AS _write_id")
-        write_ids = {write_id for (write_id,) in affected(located).select("_write_id").distinct().collect()}
-        self.rewrite_folders([folder for folder in self.head.folders if write_ids & set(folder.split("/"))], change)
+        located = self.read(during).selectExpr("*", f"{_ORIGIN} AS _origin")
+        origins = {origin for (origin,) in affected(located).select("_origin").distinct().collect()}
+        if folders := [folder for folder in self.head.folders if _origin(folder) in origins]:
+            Draft(self, self._write(self.in_order(change(self.scan(folders)))), replaced=folders).commit()
 
-    def rewrite_folders(self, folders: Sequence[str], change: Transform) -> None:
-        """Put one new folder in the place of some, with what ``change`` makes of their rows."""
-        if folders:
-            Draft(self, [self._write(change(self.scan(folders)))], replaced=folders).commit()
+    def merge(self, folders: Sequence[str], reduce: Transform | None = None) -> None:
+        """Put one write in the place of some folders. ``reduce`` may leave out rows that others make obsolete."""
+        rows = reduce(self.scan(folders)) if reduce else self.scan(folders)
+        Draft(self, self._write(self.in_order(rows)), folders, greatest_key=self.head.greatest_key).commit()
+
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """Rows sorted by part and key, so that they make few files, with separate key ranges in each part."""
+        order = [*([self._part] if self._has_parts else []), *self.spec.key]
+        return rows.orderBy(*order) if order else rows
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows in no particular order, brought together by part. A large part is still divided among tasks."""
+        return rows.withColumn(_PART, self._part).hint("rebalance", _PART) if self._has_parts else rows
 
     def draft(self, rows: DataFrame, replaces: bool = False) -> Draft:
-        """Write ``rows`` where no reader looks yet. Columns are taken by name, and the row order is kept."""
-        return Draft(self, [self._write(rows)], replaced=self.head.folders if replaces else ())
+        """Write ``rows`` where no reader looks yet. Columns are taken by name.
+
+        Rows stay in their partitions, and in their order unless the table has parts, whose files go by key.
+        """
+        return Draft(self, self._write(rows), replaced=self.head.folders if replaces else ())
 
     def new_folder(self) -> str:
         """A name below the warehouse for the files of one write."""
@@ -136,6 +175,8 @@ class Table:
     def scan(self, folders: Sequence[str], during: TimeRanges | None = None) -> DataFrame:
         """Like :meth:`read`, for some of the table's folders. The schema is the one that the table was created with."""
         stored = dataclasses.replace(self.spec, types=self.head.types or self.spec.types)
+        if during is not None and self.spec.daily:
+            folders = [folder for folder in folders if (day := _part_of(folder)) is None or during.meet_day(day)]
         if not folders:
             return no_rows(self.spark, stored)
         rows = self.spark.read.schema(f"{stored.ddl}, {_HOUR} bigint").parquet(*map(self.root.path, folders))
@@ -157,14 +198,32 @@ class Table:
         self.head = commit
         logger.info("%s: committed version %d", self.spec.name, self.version)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _read_parts(self, parts: Container[int]) -> DataFrame:
+        return self.scan([own for own in self.head.folders if (part := _part_of(own)) is None or part in parts])
+
+    def _write(self, rows: DataFrame) -> list[str]:
         folder = self.new_folder()
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()]
         stored = rows.selectExpr(*columns)
         if self._stores_hours:
             stored = stored.withColumn(_HOUR, hour_no(self.spec.timed_by))
-        stored.write.partitionBy(*self.spec.partition_by).parquet(self.root.path(folder))
-        return folder
+        if not self._has_parts:
+            stored.write.partitionBy(*self.spec.partition_by).parquet(self.root.path(folder))
+            return [folder]
+        parted = stored.withColumn(_PART, self._part).sortWithinPartitions(_PART, *self.spec.key)
+        parted.write.partitionBy(_PART).parquet(self.root.path(folder))
+        return [f"{folder}/{name}" for name in self.root.subfolders(folder) if name.startswith(f"{_PART}=")]
+
+    @property
+    def _has_parts(self) -> bool:
+        return self.spec.daily or bool(self.spec.hashed_by)
+
+    @property
+    def _part(self) -> Column:
+        if self.spec.hashed_by:
+            return F.expr(f"pmod(xxhash64({', '.join(self.spec.hashed_by)}), {HASHED_PARTS})")
+        timed_by = self.spec.timed_by
+        return bounded_day(F.expr(f"unix_date(date({timed_by}))") if self._stores_hours else period_no(timed_by, DAY_MS))
 
     @property
     def _stores_hours(self) -> bool:
@@ -193,6 +252,7 @@ class Draft:
     folders: Sequence[str]
     replaced: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    greatest_key: int | None = None
 
     def read(self) -> DataFrame:
         """The drafted rows."""
@@ -208,7 +268,9 @@ class Draft:
         kept = [folder for folder in head.folders if folder not in replaced]
         if kept and (spec.partition_by or head.types != spec.types):
             raise ValueError(f"{spec.name} is partitioned or stored with other columns; it can only be replaced")
-        self.table.publish(Commit(spec.types, [*kept, *self.folders], {**head.notes, **self.notes}))
+        layout = {name: value for name, value in vars(spec).items() if name not in ("name", "types")}
+        notes = {**head.notes, **self.notes}
+        self.table.publish(Commit(spec.types, [*kept, *self.folders], notes, self.greatest_key, layout))
         return self.read()
 
 
@@ -237,3 +299,16 @@ def draft_apart(
         return Draft(table, [own] if table.root.holds(own) else [], replaced=table.head.folders if replaces else ())
 
     return draft(passing, "passing"), draft(failing, "failing")
+
+
+def _write_id(folder: str) -> str:
+    return folder.split("/")[1]
+
+
+def _part_of(folder: str) -> int | None:
+    _, marked, number = folder.partition(f"/{_PART}=")
+    return int(number) if marked else None
+
+
+def _origin(folder: str) -> str:
+    return _write_id(folder) if _part_of(folder) is None else folder.partition("/")[2]

@@ -8,8 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.model import DECLARED_TABLES, TableSpec
-from playmart.runtime import scratch_folder
-from playmart.sources.folders import Folder
+from playmart.runtime import shared_folder
+from playmart.sources.folders import Folder, OwnFolder
 from playmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -25,17 +25,20 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, path)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    @staticmethod
+    def scratch(spark: SparkSession) -> ScratchWarehouse:
         """A new warehouse without tables in the shared folder, where it stays for inspection."""
-        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        logger.info("working in %s", warehouse.root.uri)
-        return warehouse
+        return ScratchWarehouse(spark)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its latest version."""
         return Table(self.spark, self.root, spec)
 
+    def tables(self) -> list[Table]:
+        """Every table that exists, opened as it was declared when its rows were last written."""
+        heads = {table.spec.name: table.head for table in self._all_tables() if table.exists}
+        return [self.table(TableSpec(name, head.types, **head.layout)) for name, head in heads.items()]
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The committed rows of a table as they are now."""
         return self.table(spec).read()
@@ -57,9 +60,8 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Let ``spark.sql`` see the current version of each table under its name."""
-        for table in self._all_tables():
-            if table.exists:
-                table.read().createOrReplaceTempView(table.spec.name)
+        for table in self.tables():
+            table.read().createOrReplaceTempView(table.spec.name)
 
     def unused_folders(self, kept_versions: int = 2) -> list[str]:
         """The URIs of the data folders that none of any table's last ``kept_versions`` versions reads.
@@ -74,7 +76,7 @@ class Warehouse:
             for version in range(max(table.version - kept_versions, 0), table.version)
             for folder in table.commit_at(version + 1).folders
         }
-        # A write that was divided between two tables can be in use by halves.
+        # A write that was divided into parts, or between two tables, can be in use in part.
         partly_used = {folder.rpartition("/")[0] for folder in used}
         writes = [f"{table.spec.name}/{name}" for table in tables for name in self.root.subfolders(table.spec.name)]
         unused = []
@@ -87,3 +89,17 @@ class Warehouse:
         """Every table that has a commit, dropped ones too, opened by name alone and so not for writing rows."""
         tables = [self.table(TableSpec(name, {})) for name in self.root.subfolders()]
         return [table for table in tables if table.version]
+
+
+class ScratchWarehouse(Warehouse):
+    """A warehouse in a folder that this object makes for it, and may therefore clear."""
+
+    def __init__(self, spark: SparkSession):
+        self._own = OwnFolder(spark, f"{shared_folder(spark)}/playmart", "warehouse")
+        super().__init__(spark, self._own.uri)
+        logger.info("working in %s", self.root.uri)
+
+    def remove_old_versions(self) -> None:
+        """Remove every data folder that the current version of no table reads."""
+        for uri in self.unused_folders(kept_versions=1):
+            self._own.remove(uri.removeprefix(f"{self.root.uri}/"))

@@ -42,11 +42,13 @@ COUNTED_INSTANTS = TableSpec(
     {"user_id": "bigint", "ts": "bigint", "instants": "bigint", "plays": "bigint"},
     key=("ts", "user_id", "plays"),
     timed_by="ts",
+    daily=True,
 )
 VISITS = TableSpec(
     "visits",
     {"user_id": "bigint", "first_ms": "bigint", "last_ms": "bigint", "instants": "bigint", "plays": "bigint"},
     key=("first_ms", "last_ms", "user_id"),
+    hashed_by=("user_id",),
 )
 
 
@@ -109,7 +111,7 @@ def merge_visits(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
     uncounted = instants.join(counted, ["user_id", "ts"], "left").where("counted IS NULL OR plays > counted")
     gains = ledger.enter(epoch, uncounted.selectExpr("*", "int(counted IS NULL) AS instants"), batch_times)
 
-    near = visits.read().where(batch_times.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))
+    near = visits.read_beside(gains).where(batch_times.widened(VISIT_GAP_MS).overlap("first_ms", "last_ms"))
     spans = gains.selectExpr("user_id", "ts AS first_ms", "ts AS last_ms", "instants", "plays").union(near)
     merged = merge_spans(spans, ["user_id"], VISIT_GAP_MS, ["instants", "plays"])
     # A visit that comes out of the merge as it went in cancels out, and isn't written again.

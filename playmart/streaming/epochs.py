@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.model import TableSpec
+from playmart.runtime import dropping_intermediates
+from playmart.sources.folders import Folder
 from playmart.sources.tables import Draft, Table, Transform
 from playmart.sources.warehouse import Warehouse
 
-# Each micro-batch adds a folder to a table. So many are merged into one, and so many of those again.
+# Each micro-batch adds a write to a table. So many are merged into one, and so many of those again.
 MERGED_FOLDERS = 16
 # Spark keeps this id in the progress folder, so it names a stream across restarts, however the path is spelt.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# The file in a progress folder, and the note in a warehouse, that hold the token which binds the two.
+_BOND = "bond"
+
+
+class ProgressMismatch(RuntimeError):
+    """A progress folder doesn't describe what its stream has done to the warehouse."""
 
 
 @dataclass(frozen=True)
@@ -27,32 +37,28 @@ class Epoch:
     def commit_once(self, table: Table, draft: Callable[[], Draft], reduce: Transform | None = None) -> DataFrame:
         """Commit ``draft()`` unless this epoch has committed to the table before; return its rows either way.
 
-        The epoch's number is noted in the same commit as its rows. Now and then the table's newest folders
+        The epoch's number is noted in the same commit as its rows. Now and then the table's newest writes
         are merged afterwards; ``reduce`` may then leave out rows that others have made obsolete.
         """
         done = table.head.notes.get(self.stream)
         if done and done["epoch"] > self.number:
-            raise RuntimeError(f"{table.spec.name} is ahead of the progress saved by stream {self.stream}")
+            raise ProgressMismatch(f"{table.spec.name} is ahead of the progress saved by stream {self.stream}")
         if done and done["epoch"] == self.number:
             return table.scan(done["folders"])
         written = draft()
         rows = written.noting(self.stream, {"epoch": self.number, "folders": list(written.folders)}).commit()
-        self._merge_newest_folders(table, reduce)
+        self._merge_newest_writes(table, reduce)
         return rows
 
-    def _merge_newest_folders(self, table: Table, reduce: Transform | None) -> None:
-        """Merge as a counter carries digits: folders, and copies of a row, grow with the logarithm of the epochs."""
+    def _merge_newest_writes(self, table: Table, reduce: Transform | None) -> None:
+        """Merge as a counter carries digits: writes, and copies of a row, grow with the logarithm of the epochs."""
         epochs, due = self.number + 1, 1
         while epochs % MERGED_FOLDERS == 0:
             epochs, due = epochs // MERGED_FOLDERS, due + MERGED_FOLDERS - 1
 
-        def merged(rows: DataFrame) -> DataFrame:
-            rows = reduce(rows) if reduce else rows
-            return rows.orderBy(*table.spec.key) if table.spec.key else rows
-
-        # A table with fewer folders has been compacted in the meantime, and shouldn't be copied whole again.
-        if 1 < due <= len(table.head.folders):
-            table.rewrite_folders(table.head.folders[-due:], merged)
+        # A table with fewer writes has been compacted in the meantime, and shouldn't be copied whole again.
+        if 1 < due <= len(table.writes):
+            table.merge([folder for write in table.writes[-due:] for folder in write], reduce)
 
 
 # Applies the rows of one micro-batch to a warehouse.
@@ -60,16 +66,35 @@ Step = Callable[[Warehouse, DataFrame, Epoch], None]
 
 
 def start(
-    stream: DataFrame, step: Step, warehouse: Warehouse, progress: str, every: str | None = None
+    stream: DataFrame, step: Step, warehouse: Warehouse, progress: str, every: str | None = None, name: str = "replay"
 ) -> StreamingQuery:
     """Run ``step`` on each micro-batch, resuming from the ``progress`` folder.
 
     The query stops when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
+
+    The first start binds the folder to the stream of this ``name`` in the warehouse. With another folder the
+    stream would take every file again, and after a reset it would skip them all, so both are refused.
     """
+    folder = Folder(warehouse.spark, progress)
+    _require_bond(warehouse, folder, name)
 
+    @dropping_intermediates()
     def run_step(rows: DataFrame, number: int) -> None:
+        _require_bond(warehouse, folder, name)
         query_id = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         step(warehouse, rows, Epoch(query_id or progress, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(run_step).option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def _require_bond(warehouse: Warehouse, progress: Folder, name: str) -> None:
+    """Fail unless both hold the same token, which they are given if the stream has begun in neither."""
+    marker = warehouse.table(TableSpec(f"stream_{name.replace('-', '_')}", {"stream": "string"}))
+    # Spark writes its metadata file when a query first starts.
+    if not marker.exists and not progress.holds("metadata"):
+        if not progress.holds(_BOND):
+            progress.publish_text(_BOND, uuid.uuid4().hex)
+        Draft(marker, []).noting(_BOND, progress.read_text(_BOND)).commit()
+    if not progress.holds(_BOND) or progress.read_text(_BOND) != marker.head.notes.get(_BOND):
+        raise ProgressMismatch(f"{progress.uri} is not the progress of the stream {name} in {warehouse.root.uri}")

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import utc_date
-from playmart.model import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_TABLES, TableSpec
+from playmart.model import ARTISTS, DIMENSIONS, PLAY_PAGE, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_TABLES, TableSpec
+from playmart.plans.export import widen
 from playmart.sources.dataset import Dataset
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, loads
 from playmart.streaming.epochs import Step
-from playmart.streaming.replay import replay_deliveries, replay_records
+from playmart.streaming.replay import replay_deliveries, replay_landing, replay_records
+
+
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the whole star schema current from JSON files as they land; return each play with its dimensions."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    replay_landing("star", data.log_records(), data.song_records(), warehouse)
+    wide = widen(warehouse.read(SONGPLAYS), *map(warehouse.read, DIMENSIONS))
+    return wide.select(*SONGPLAYS.columns, "last_name", "user_level", "title", "artist_name", "week", "weekday")
 
 
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import dataclasses
+import functools
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE, readable_rows, stream_records
+from playmart.model import REJECTED_RECORDS, TableSpec
+from playmart.operators.constraints import require_none
+from playmart.operators.joins import union_all
+from playmart.plans.load import LoadOptions
+from playmart.runtime import materialize, side_by_side
+from playmart.sources.folders import Folder
+from playmart.sources.hidden import RECORD_SCHEMA, relay_hidden
+from playmart.sources.json_records import BATCH_BYTES, LOG_SOURCE, SONG_SOURCE, parse_records, stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, loads
 from playmart.streaming.epochs import Epoch, Step, start
@@ -16,57 +25,40 @@ from playmart.streaming.epochs import Epoch, Step, start
 
 @dataclass(frozen=True)
 class Landing:
-    """The folders where files land, as the streams that the steps take."""
+    """The folders where files land, and how much of each a micro-batch takes at most."""
 
     spark: SparkSession
     log_folder: str
     song_folder: str | None = None
+    batch_bytes: int = BATCH_BYTES
 
-    def log_records(self) -> DataFrame:
-        """The raw log lines."""
-        return stream_records(self.spark, self.log_folder)
 
-    def song_records(self) -> DataFrame:
-        """The raw song documents, one per line."""
-        if self.song_folder is None:
-            raise ValueError("this stream needs a folder of songs")
-        return stream_records(self.spark, self.song_folder)
-
-    def all_records(self) -> DataFrame:
-        """The raw records of both folders."""
-        return loads.logs_and_songs(self.log_records(), self.song_records())
-
-    def events(self) -> DataFrame:
-        """The typed log rows. Unreadable lines are passed over; the streams of raw records quarantine them."""
-        return readable_rows(self.log_records(), LOG_SOURCE)
-
-    def tracks(self) -> DataFrame:
-        """The tracks of readable plays and songs."""
-        return loads.plays_and_songs(self.events(), readable_rows(self.song_records(), SONG_SOURCE))
-
-
-def _cached(step: Step) -> Step:
-    """A step on typed rows reads its micro-batch several times; this keeps the JSON from being parsed as often."""
-
-    def cached_step(warehouse: Warehouse, rows: DataFrame, epoch: Epoch) -> None:
-        try:
-            step(warehouse, rows.persist(), epoch)
-        finally:
-            rows.unpersist()
-
-    return cached_step
-
-
-# What each stream reads, and the step that it runs on every micro-batch.
-STREAMS: dict[str, tuple[Callable[[Landing], DataFrame], Step]] = {
-    "warehouse": (Landing.all_records, loads.load_new_files),
-    "staging": (Landing.log_records, loads.stage_log_records),
-    "songplays": (Landing.events, _cached(loads.load_plays)),
-    "user-levels": (Landing.events, _cached(loads.track_user_levels)),
-    "late-matches": (Landing.tracks, _cached(loads.match_late_songs)),
-    "hourly-plays": (Landing.events, _cached(activity.count_hourly_plays)),
-    "trending-songs": (Landing.events, _cached(activity.count_window_plays)),
-    "visits": (Landing.events, _cached(activity.merge_visits)),
+@dataclass(frozen=True)
+class Stream:
+    """How a stream treats each micro-batch.
+
+    step: what it does to the warehouse.
+    typed: makes the step's rows of the typed logs, and songs if it reads them. None gives it the raw records.
+    reads_songs: whether it follows the folder of songs too.
+    takes_options: whether the step has a parameter for :class:`LoadOptions`.
+    """
+
+    step: Step
+    typed: Callable[..., DataFrame] | None = lambda logs: logs
+    reads_songs: bool = False
+    takes_options: bool = False
+
+
+STREAMS = {
+    "warehouse": Stream(loads.load_new_files, None, reads_songs=True, takes_options=True),
+    "star": Stream(loads.keep_star_current, loads.logs_and_songs, reads_songs=True, takes_options=True),
+    "staging": Stream(loads.stage_log_records, None, takes_options=True),
+    "songplays": Stream(loads.load_plays, takes_options=True),
+    "user-levels": Stream(loads.track_user_levels),
+    "late-matches": Stream(loads.match_late_songs, loads.plays_and_songs, reads_songs=True),
+    "hourly-plays": Stream(activity.count_hourly_plays),
+    "trending-songs": Stream(activity.count_window_plays),
+    "visits": Stream(activity.merge_visits),
 }
 
 # What the streams that store changes have arrived at, by the name of its view.
@@ -78,13 +70,72 @@ CURRENT_VIEWS = {
 }
 
 
-def follow(name: str, landing: Landing, warehouse: Warehouse, progress: str, every: str | None) -> StreamingQuery:
-    """Start one of :data:`STREAMS`; ``progress`` and ``every`` are as for :func:`playmart.streaming.epochs.start`."""
-    read, step = STREAMS[name]
-    return start(read(landing), step, warehouse, progress, every)
+def follow(
+    name: str,
+    landing: Landing,
+    warehouse: Warehouse,
+    progress: str,
+    every: str | None = None,
+    options: LoadOptions = LoadOptions(),
+) -> StreamingQuery:
+    """Start one of :data:`STREAMS`; ``progress`` and ``every`` are as for :func:`playmart.streaming.epochs.start`.
+
+    Files with hidden names are looked for now and after each micro-batch of a stream that keeps running.
+    """
+    stream, folders = STREAMS[name], {LOG_SOURCE.name: landing.log_folder}
+    if stream.reads_songs:
+        if landing.song_folder is None:
+            raise ValueError("this stream needs a folder of songs")
+        folders[SONG_SOURCE.name] = landing.song_folder
+    relays = {source: Folder(landing.spark, f"{progress}/hidden-{source}").ensure() for source in folders}
+    step = functools.partial(stream.step, options=options) if stream.takes_options else stream.step
+
+    def relay() -> None:
+        for source, folder in folders.items():
+            relay_hidden(landing.spark, folder, relays[source])
+
+    def run_step(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
+        rows = stream.typed(*_readable(name, warehouse, records, epoch, options)) if stream.typed else records
+        step(warehouse, rows, epoch)
+        if every:
+            relay()
+
+    relay()
+    return start(_records(landing, folders, relays), run_step, warehouse, progress, every, name)
+
+
+def unreadable_records_of(name: str) -> TableSpec:
+    """Where a stream of typed rows quarantines the records that it cannot read."""
+    return dataclasses.replace(REJECTED_RECORDS, name=f"{REJECTED_RECORDS.name}_{name.replace('-', '_')}")
 
 
 def register_current_views(warehouse: Warehouse) -> None:
     """Let ``spark.sql`` see each of :data:`CURRENT_VIEWS`."""
     for name, read in CURRENT_VIEWS.items():
         read(warehouse).createOrReplaceTempView(name)
+
+
+def _records(landing: Landing, folders: Mapping[str, str], relays: Mapping[str, Folder]) -> DataFrame:
+    """One stream of the raw records of all folders, with the name of their ``source``."""
+
+    def of(source: str) -> DataFrame:
+        reader = landing.spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", landing.batch_bytes)
+        relayed = reader.parquet(relays[source].uri, recursiveFileLookup=True)
+        landed = stream_records(landing.spark, folders[source], landing.batch_bytes)
+        return landed.union(relayed).selectExpr("*", f"'{source}' AS source")
+
+    return union_all(map(of, folders))
+
+
+def _readable(name: str, warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions) -> list[DataFrame]:
+    """Parse a micro-batch once, quarantine its unreadable records, and return the typed rows of each source."""
+    sources = [options.log_source, SONG_SOURCE][: 1 + STREAMS[name].reads_songs]
+    parsed = side_by_side(
+        warehouse.spark, lambda source: materialize(parse_records(loads.records_of(source, records), source)), sources
+    )
+    unreadable = union_all(rows.where("reason IS NOT NULL").select(*REJECTED_RECORDS.columns) for rows in parsed)
+    if options.strict:
+        require_none(unreadable, "a record cannot be read")
+    quarantine = warehouse.table(unreadable_records_of(name))
+    epoch.commit_once(quarantine, lambda: quarantine.draft(unreadable))
+    return [rows.where("reason IS NULL").select(*source.table.columns) for source, rows in zip(sources, parsed)]

@@ -6,7 +6,7 @@ import dataclasses
 
 from pyspark.sql import DataFrame
 
-from playmart.events import PLAY_IDENTITY, PLAY_RULES, TRACK, logged_plays
+from playmart.events import PLAY_IDENTITY, PLAY_RULES, TRACK, logged_plays, member_events
 from playmart.functions.instants import instant
 from playmart.matching.catalogue import SongMatcher, record_tracks
 from playmart.model import (
@@ -18,77 +18,125 @@ from playmart.model import (
     SONGPLAYS,
     SONGS,
     STAGING_LOGS,
+    STAGING_SONGS,
     TIME,
     USERS,
     TableSpec,
 )
-from playmart.operators.constraints import drop_null_keys, passing
+from playmart.operators.constraints import drop_null_keys, passing, require_none
 from playmart.operators.joins import lookup
 from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
-from playmart.plans.dimensions import draft_time
-from playmart.plans.load import load_star
-from playmart.plans.quarantine import rejected_events
-from playmart.plans.songplays import draft_numbered, greatest_id, with_fact_columns
+from playmart.plans.dimensions import draft_artists, draft_songs, draft_time
+from playmart.plans.load import LoadOptions, load_star
+from playmart.plans.quarantine import rejected_events, require_sound_logs, require_sound_songs
+from playmart.plans.songplays import NUMBERING_ORDER, draft_numbered, greatest_id, with_fact_columns
 from playmart.plans.staging import draft_staging, stage
 from playmart.plans.users import RECENCY, latest_plays
-from playmart.runtime import checkpoint, together
-from playmart.sources.json_records import LOG_SOURCE, SONG_SOURCE
-from playmart.sources.tables import Draft
+from playmart.runtime import materialize, together
+from playmart.sources.json_records import SONG_SOURCE, JsonSource
+from playmart.sources.tables import Draft, commit_in_order
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Epoch
 from playmart.streaming.state import ChangeLog, Ledger
 
 # The fact doesn't keep what was played, so it can't tell a repeat from a second song at the same instant.
 LOADED_PLAYS = STAGING_LOGS.combinations("loaded_plays", *PLAY_IDENTITY, "sessionid")
-# The fact notes its greatest id from before the stream, since the ledger doesn't know the plays up to there.
-_INHERITED_ID_NOTE = "last_id_before_stream"
-USER_LEVELS = TableSpec("user_levels", {**LATEST_PLAYS.types, "level_time": "timestamp_ntz"}, key=USERS.key)
+# The fact notes the ranges of ids that the stream has given. The ledger knows nothing of plays with other ids.
+_STREAMED_IDS_NOTE = "streamed_ids"
+USER_LEVELS = TableSpec(
+    "user_levels", {**LATEST_PLAYS.types, "level_time": "timestamp_ntz"}, key=USERS.key, hashed_by=USERS.key
+)
 
-PLAYED_TRACKS = STAGING_LOGS.combinations("played_tracks", "ts", "userid", "sessionid", *TRACK)
+PLAYED_TRACKS = TableSpec(
+    "played_tracks",
+    {column: STAGING_LOGS.types[column] for column in (*TRACK, "ts", "userid", "sessionid")},
+    key=TRACK,
+    hashed_by=TRACK,
+)
 CATALOGUED_TRACKS = TableSpec(
     "catalogued_tracks",
     {"song": "string", "artist": "string", "length": "double", "song_id": "string", "artist_id": "string"},
     key=(*TRACK, *SONG_KEYS),
+    hashed_by=TRACK,
 )
 PLAY_MATCHES = TableSpec(
     "play_matches",
     {"ts": "bigint", **{column: SONGPLAYS.types[column] for column in (*SONGPLAYS.unique, *SONG_KEYS)}},
     key=(*SONGPLAYS.unique, *SONG_KEYS),
     timed_by="ts",
+    daily=True,
 )
 
 
-def logs_and_songs(log_records: DataFrame, song_records: DataFrame) -> DataFrame:
-    """One stream of the raw records of two, for :func:`load_new_files`."""
-    return log_records.selectExpr("*", "true AS is_log").union(song_records.selectExpr("*", "false AS is_log"))
+def records_of(source: JsonSource, records: DataFrame) -> DataFrame:
+    """The raw records of one source, among those of a stream that names the ``source`` of each."""
+    return records.where(f"source = '{source.name}'").drop("source")
 
 
-def load_new_files(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
+def load_new_files(warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()) -> None:
     """Run the whole batch load on just the files that have landed since the last one.
 
     The epoch needs no note, since repeating a load changes nothing.
     """
     warehouse.create()
-    deliveries = [(LOG_SOURCE, records.where("is_log")), (SONG_SOURCE, records.where("NOT is_log"))]
-    load_star(warehouse, *stage(warehouse, deliveries))
+    deliveries = [(source, records_of(source, records)) for source in (options.log_source, SONG_SOURCE)]
+    load_star(warehouse, *stage(warehouse, deliveries, options.strict), options)
+
+
+def logs_and_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """The typed rows of two streams as one, for :func:`keep_star_current`."""
+    return logs.unionByName(drop_null_keys(songs, SONG_KEYS), allowMissingColumns=True)
+
+
+def keep_star_current(warehouse: Warehouse, rows: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()) -> None:
+    """Update all five star tables so that users and plays don't depend on how the logs are cut into micro-batches.
 
+    A user is as their latest play says, and plays are stored as by :func:`load_plays`.
+    """
+    logs = rows.where("song_id IS NULL").select(*STAGING_LOGS.columns)
+    songs = rows.where("song_id IS NOT NULL").select(*STAGING_SONGS.columns)
+    if options.strict:
+        require_sound_logs(logs, options.page)
+        require_sound_songs(songs)
+    plays, history = member_events(logs, options.page), warehouse.table(LATEST_PLAYS)
+
+    def draft_latest_users() -> Draft:
+        _quarantine(warehouse, plays, USERS, epoch)
+        latest = history.replace(latest_plays(plays, history.read()))
+        return warehouse.table(USERS).draft(latest.orderBy(*USERS.key), replaces=True)
+
+    commit_in_order(
+        warehouse.spark,
+        draft_latest_users,
+        lambda: draft_songs(warehouse, songs, options.all_versions),
+        lambda: draft_artists(warehouse, songs, options.all_versions),
+    )
+    load_plays(warehouse, logs, epoch, dataclasses.replace(options, strict=False))
 
-def stage_log_records(warehouse: Warehouse, records: DataFrame, epoch: Epoch) -> None:
+
+def stage_log_records(
+    warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()
+) -> None:
     """Append the readable log records to ``staging_logs`` and the others to ``rejected_records``."""
     tables = warehouse.table(STAGING_LOGS), warehouse.table(REJECTED_RECORDS)
-    staged, rejected = draft_staging(LOG_SOURCE, records, *tables, replaces=False)
+    staged, rejected = draft_staging(options.log_source, records, *tables, replaces=False)
+    if options.strict:
+        require_none(rejected.read(), "a record cannot be read")
     epoch.commit_once(rejected.table, lambda: rejected)
     epoch.commit_once(staged.table, lambda: staged)
 
 
-def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
+def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()) -> None:
     """Append the plays never seen before to the fact, and their instants to the time table.
 
     Plays are matched against the songs and artists as stored at this moment. Unlike in a batch load,
     copies under different session ids all stay: which of them came first must not affect the result.
+    A play whose time, user and session were stored in another way, before or between micro-batches, is skipped.
     """
-    plays, fact, time = logged_plays(logs), warehouse.table(SONGPLAYS), warehouse.table(TIME)
+    if options.strict:
+        require_sound_logs(logs, options.page)
+    plays, fact, time = member_events(logs, options.page), warehouse.table(SONGPLAYS), warehouse.table(TIME)
     batch_times = TimeRanges.of(plays, "ts")
     fresh, matcher, last_id, _ = together(
         warehouse.spark,
@@ -97,14 +145,15 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> None:
         lambda: greatest_id(fact),
         lambda: _quarantine(warehouse, plays, SONGPLAYS, epoch),
     )
-    new_plays, inherited_id = with_fact_columns(fresh), fact.head.notes.get(_INHERITED_ID_NOTE, last_id)
-    if inherited_id is not None:
-        inherited = fact.read(batch_times).where(f"songplay_id <= {inherited_id}")
-        new_plays = new_rows(new_plays, inherited, SONGPLAYS.unique)
+    new_plays, streamed = with_fact_columns(fresh), fact.head.notes.get(_STREAMED_IDS_NOTE, [])
+    is_streamed = " OR ".join(f"songplay_id >= {first} AND songplay_id <= {last}" for first, last in streamed)
+    stored_otherwise = fact.read(batch_times).where(f"NOT ({is_streamed or 'false'})")
+    if not stored_otherwise.isEmpty():
+        new_plays = new_rows(new_plays, stored_otherwise, SONGPLAYS.unique)
 
     def draft_plays() -> Draft:
-        identified = matcher.with_ids(new_plays).sortWithinPartitions("start_time")
-        return draft_numbered(fact, identified, last_id).noting(_INHERITED_ID_NOTE, inherited_id)
+        draft = draft_numbered(fact, matcher.with_ids(new_plays, options.unmatched).orderBy(*NUMBERING_ORDER), last_id)
+        return draft.noting(_STREAMED_IDS_NOTE, _with_range(streamed, (last_id or 0) + 1, draft.greatest_key or 0))
 
     together(
         warehouse.spark,
@@ -117,7 +166,8 @@ def track_user_levels(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> No
     """Upsert into ``user_levels`` each user whose latest play in the batch is later than the stored one."""
     plays, levels = logged_plays(logs), ChangeLog(warehouse, USER_LEVELS)
     recency = f"struct({', '.join(RECENCY)})"
-    compared = latest_plays(plays).join(levels.read().selectExpr("user_id", f"{recency} AS stored"), "user_id", "left")
+    stored = levels.read_beside(plays.selectExpr("userid AS user_id"))
+    compared = latest_plays(plays).join(stored.selectExpr("user_id", f"{recency} AS stored"), "user_id", "left")
     changes = compared.where(f"stored IS NULL OR {recency} > stored").withColumn("level_time", instant("ts"))
     together(warehouse.spark, lambda: levels.apply(epoch, changes), lambda: _quarantine(warehouse, plays, USERS, epoch))
 
@@ -135,18 +185,18 @@ def plays_and_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 def match_late_songs(warehouse: Warehouse, tracks: DataFrame, epoch: Epoch) -> None:
     """Append to ``play_matches`` each pair of a play and a song that the batch completes, whichever came first."""
-    played, catalogued = Ledger(warehouse, PLAYED_TRACKS), Ledger(warehouse, CATALOGUED_TRACKS)
+    played, catalogued = warehouse.table(PLAYED_TRACKS), Ledger(warehouse, CATALOGUED_TRACKS)
     plays, songs = tracks.where("song_id IS NULL"), tracks.where("song_id IS NOT NULL")
-    earlier_plays = played.table.read()
+    earlier_plays = played.read_beside(songs)
     new_plays, new_songs = together(
         warehouse.spark,
-        lambda: played.first_seen(epoch, plays),
+        lambda: epoch.commit_once(played, lambda: played.draft(played.gathered(plays)), lambda rows: rows.distinct()),
         lambda: catalogued.first_seen(epoch, songs),
     )
-    of_new_plays = lookup(new_plays, catalogued.table.read(), TRACK, "inner")
+    of_new_plays = lookup(new_plays, catalogued.table.read_beside(new_plays), TRACK, "inner")
     of_new_songs = lookup(earlier_plays, new_songs, TRACK, "inner")
-    # Two tracks logged for one play can lead to the same song, so even these pairs may be stored already.
-    pairs = checkpoint(with_fact_columns(of_new_plays.union(of_new_songs)).select(*PLAY_MATCHES.columns))
+    # Plays repeat, and two tracks logged for one play can lead to the same song, so pairs may be stored already.
+    pairs = materialize(with_fact_columns(of_new_plays.unionByName(of_new_songs)).select(*PLAY_MATCHES.columns))
     Ledger(warehouse, PLAY_MATCHES).first_seen(epoch, pairs)
 
 
@@ -155,6 +205,15 @@ def rejects_of(target: TableSpec) -> TableSpec:
     return dataclasses.replace(REJECTED_EVENTS, name=f"rejected_stream_{target.name}")
 
 
+def _with_range(ranges: list[list[int]], first: int, last: int) -> list[list[int]]:
+    """Inclusive ranges with one more at the end, which extends the last if it follows right after it."""
+    if first > last:
+        return ranges
+    if ranges and ranges[-1][1] + 1 == first:
+        return [*ranges[:-1], [ranges[-1][0], last]]
+    return [*ranges, [first, last]]
+
+
 def _quarantine(warehouse: Warehouse, plays: DataFrame, target: TableSpec, epoch: Epoch) -> None:
     table = warehouse.table(rejects_of(target))
     epoch.commit_once(table, lambda: table.draft(rejected_events(plays, [target])))

@@ -6,17 +6,20 @@ from its saved progress.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from playmart.operators.joins import union_all
+from playmart.plans.load import LoadOptions
 from playmart.runtime import scratch_folder, side_by_side
-from playmart.sources.files import spread_records
+from playmart.sources.files import add_files, spread_records
 from playmart.sources.folders import Folder
-from playmart.sources.json_records import stream_records
+from playmart.sources.json_records import LOG_SOURCE, log_source_from, stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.epochs import Step, start
+from playmart.streaming.live import Landing, follow
 
 WAVES = 3
 
@@ -30,6 +33,24 @@ def replay_records(records: DataFrame, step: Step, warehouse: Warehouse, waves:
     _replay(write_wave, lambda landing: stream_records(warehouse.spark, landing), step, warehouse, waves)
 
 
+def replay_landing(name: str, logs: DataFrame, songs: DataFrame, warehouse: Warehouse, waves: int = WAVES) -> None:
+    """Run a live stream while archived records land as files at their own paths: all songs first, the logs in waves.
+
+    The log columns are bound through a file of JSON paths.
+    """
+    spark = warehouse.spark
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    log_folder, song_folder = (Folder(spark, folder.path(source)).create() for source in ("logs", "songs"))
+    folder.publish_text("paths.json", json.dumps({"jsonpaths": [f"$['{key}']" for key in LOG_SOURCE.keys.values()]}))
+    options = LoadOptions(log_source=log_source_from(spark, folder.path("paths.json")))
+    landing = Landing(spark, log_folder.uri, song_folder.uri)
+
+    add_files(songs, song_folder)
+    for wave in range(waves):
+        add_files(logs.where(f"pmod(crc32(path), {waves}) = {wave}"), log_folder)
+        follow(name, landing, warehouse, folder.path("progress"), options=options).awaitTermination()
+
+
 def replay_deliveries(
     tables: Sequence[DataFrame],
     step: Step,

@@ -1,5 +1,6 @@
 """The end states of the streams, as DuckDB statements over a dataset's tables taken all at once."""
 
+from playmart.plans.sql import ARCHIVED_CATALOGUE
 from playmart.sql import CANDIDATES, FITS_FACT, PLAY_IDENTITY, PLAYS, SONG_RECORDS, STAGED_LOGS, latest_users, with_ids
 
 STREAM_STAGE_LOGS = f"""
@@ -12,6 +13,17 @@ STREAMED_PLAYS_WITHOUT_IDS = "FROM " + with_ids(
     f"(SELECT DISTINCT {PLAY_IDENTITY}, sessionid FROM {PLAYS} WHERE {FITS_FACT})", CANDIDATES
 )
 
+STREAMED_STAR_WITHOUT_IDS = f"""
+WITH {ARCHIVED_CATALOGUE},
+plays AS MATERIALIZED (FROM {STAGED_LOGS} WHERE page = 'NextSong'),
+fact AS {with_ids(f"(SELECT DISTINCT {PLAY_IDENTITY}, sessionid FROM plays WHERE {FITS_FACT})", "candidates")}
+SELECT f.*, last_name, u.level AS user_level, title, name AS artist_name, week(start_time)::INT AS week,
+    dayofweek(start_time)::INT AS weekday
+FROM fact f
+LEFT JOIN {latest_users("plays")} u ON f.user_id = u.user_id
+LEFT JOIN songs s ON nullif(f.song_id, 'None') = s.song_id
+LEFT JOIN artists a ON nullif(f.artist_id, 'None') = a.artist_id"""
+
 STREAM_USER_LEVELS = f"SELECT * EXCLUDE (ts), epoch_ms(ts) AS level_time FROM {latest_users(PLAYS)}"
 
 STREAM_HOURLY_PLAYS = f"""

@@ -2,7 +2,7 @@
 
 Events can be weeks late and none may be dropped, so no watermark could ever clear Spark's state store, and
 its size would be that of all history. The streams keep their state in Parquet tables instead. A micro-batch
-reads only the hours that it touches, and its joins get the same hot-key handling as any batch job.
+opens only the days, or the parts by hash, that it touches, and its joins get the same hot-key handling as any batch job.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class Ledger:
         """
         timed_by, high_mark = self.table.spec.timed_by, self.table.head.notes.get(_HIGH_MARK_NOTE)
         if high_mark is None:
-            return self.table.read(during)
+            return self.table.read_beside(rows) if self.table.spec.hashed_by else self.table.read(during)
         late = rows.where(f"{timed_by} <= {high_mark}").select(timed_by).distinct()
         return lookup(self.table.read(during), late, [timed_by], "left_semi")
 
@@ -61,7 +61,7 @@ class Ledger:
         """Add an epoch's entries once, and return them as stored."""
         marks = [self.table.head.notes.get(_HIGH_MARK_NOTE), *(end for _, end in (during.ranges if during else []))]
         high_mark = max((mark for mark in marks if mark is not None), default=None)
-        ordered = entries.sortWithinPartitions(*self.table.spec.key)
+        ordered = self.table.gathered(entries).sortWithinPartitions(*self.table.spec.key)
         return epoch.commit_once(self.table, lambda: self.table.draft(ordered).noting(_HIGH_MARK_NOTE, high_mark))
 
 
@@ -75,15 +75,23 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """The current row of each key. Filters on key columns reach the files."""
-        return self._latest(self.log.read()).where("NOT removed").select(*self.spec.columns)
+        return self._current(self.log.read())
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`read`, for only the keys that share their hashed columns with one of ``rows``."""
+        wanted = rows.select(*self.spec.hashed_by).distinct()
+        return self._current(lookup(self.log.read_beside(rows), wanted, self.spec.hashed_by, "left_semi"))
 
     def apply(self, epoch: Epoch, changes: DataFrame) -> None:
         """Upsert an epoch's changes once. If they have a ``removed`` column, true deletes the key."""
         removed = "removed" if "removed" in changes.columns else "false AS removed"
         rows = changes.selectExpr(*self.spec.columns, f"{self.log.version + 1}L AS version", removed)
-        ordered = rows.sortWithinPartitions(*self.spec.key)
+        ordered = self.log.gathered(rows).sortWithinPartitions(*self.spec.key)
         epoch.commit_once(self.log, lambda: self.log.draft(ordered), reduce=self._latest)
 
+    def _current(self, changes: DataFrame) -> DataFrame:
+        return self._latest(changes).where("NOT removed").select(*self.spec.columns)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         """Where one version both removes and stores a key, the stored row wins."""
         return first_per_key(changes, self.spec.key, [F.desc("version"), "removed"])

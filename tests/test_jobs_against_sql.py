@@ -1,13 +1,16 @@
-"""Every job whose result SQL can state returns exactly that, on ordinary, awkward, sparse and empty tables."""
+"""Every job whose result SQL can state returns exactly that, on ordinary, awkward, sparse and empty tables.
+
+The awkward tables are joined as large ones would be, without any broadcast.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playmart.jobs import JOBS
-from playmart.streaming.sql import STREAMED_PLAYS_WITHOUT_IDS
+from playmart.streaming.sql import STREAMED_PLAYS_WITHOUT_IDS, STREAMED_STAR_WITHOUT_IDS
 from tests.awkward import write_awkward_dataset, write_sparse_dataset
-from tests.support import assert_matches_sql, statement_for, values, write_dataset
+from tests.support import assert_matches_sql, settings, statement_for, values, write_dataset
 
 BUILT_DATASETS = {
     "awkward": lambda folder: write_awkward_dataset(folder, seed=1),
@@ -17,10 +20,10 @@ BUILT_DATASETS = {
 
 
 @pytest.fixture(scope="module", params=["ordinary", *BUILT_DATASETS])
-def dataset(request, data_root, tmp_path_factory) -> str:
-    if request.param == "ordinary":
-        return str(data_root / "sf0.01")
-    return BUILT_DATASETS[request.param](tmp_path_factory.mktemp(request.param))
+def dataset(request, spark, data_root, tmp_path_factory):
+    build = BUILT_DATASETS.get(request.param)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if request.param == "awkward" else {}):
+        yield build(tmp_path_factory.mktemp(request.param)) if build else str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +48,9 @@ def test_streamed_fact_has_the_stated_plays_under_unique_ids(spark, dataset):
     fact = JOBS["stream_songplays"](spark, dataset)
     assert_matches_sql(fact.drop("songplay_id"), dataset, STREAMED_PLAYS_WITHOUT_IDS)
     assert values(fact, "songplay_id") == list(range(1, fact.count() + 1))
+
+
+def test_streamed_star_has_the_stated_plays_and_dimensions(spark, dataset):
+    plays = JOBS["stream_warehouse_load"](spark, dataset)
+    assert_matches_sql(plays.drop("songplay_id"), dataset, STREAMED_STAR_WITHOUT_IDS)
+    assert values(plays, "songplay_id") == list(range(1, plays.count() + 1))

@@ -1,11 +1,13 @@
 """Binding JSON records to typed columns. The broken records here are made up for the tests."""
 
+import gzip
 import json
 import random
 
 import pytest
 
 from playmart.model import TableSpec
+from playmart.quality.profiles import schema_drift
 from playmart.sources.files import list_files, restore_files, spread_records
 from playmart.sources.json_records import (
     LOG_SOURCE,
@@ -15,7 +17,7 @@ from playmart.sources.json_records import (
     parse_records,
     read_records,
 )
-from tests.support import bag, executed_plan, records, table, values
+from tests.support import bag, executed_plan, records, table, values, write_files
 
 NOT_OBJECTS = [
     '{"ts": 1',
@@ -89,6 +91,35 @@ def test_randomly_damaged_records_are_judged_as_a_strict_parser_judges_them(spar
     assert values(extract_paths(records(spark, lines), {"ts": path}), "line_no") == expected
 
 
+@pytest.mark.parametrize(
+    "key, value, json_type",
+    [
+        ("other", json.dumps("x" * 21_000_000), "string"),
+        ("other", "7" * 1_100, "number"),
+        ("other", "[" * 11_000 + "]" * 11_000, "array"),
+        ("other", '{"twice": 1, "twice": "]"}', "object"),
+        ("k\u00e9" * 30_000, "null", "null"),
+    ],
+    ids=["large", "long number", "deep", "repeated key", "long key"],
+)
+def test_a_valid_record_counts_everywhere_whatever_another_key_holds(spark, key, value, json_type):
+    valid = f'{{"a": {{"b": [1, "x"]}}, {json.dumps(key)}: {value}, "ts": 5}}'
+    lines = [valid, f"{valid} }}"]
+    assert [row.reason or row.ts for row in parsed(spark, lines)] == [5, "not_object"]
+    paths = {"ts": "$.ts", "b": "$.a['b'][1]", "wrong_kind": "$.a.b.c"}
+    assert extract_paths(records(spark, lines), paths).drop("path").collect() == [(1, "5", "x", None)]
+    drift = schema_drift(records(spark, lines), LOG_SOURCE).where("json_type <> 'missing'")
+    found = set(bag(drift, "json_key", "json_type", "line_count"))
+    assert found == {("a", "object", 1), (key, json_type, 1), ("ts", "number", 1)}
+
+
+def test_numbers_beside_nested_paths_keep_their_digits(spark):
+    digits = "1234567890" * 4
+    line = f'{{"id": {digits}, "a": {{"b": [-{digits}, 7.0]}}}}'
+    found = extract_paths(records(spark, [line]), {"id": "$['id']", "first": "$.a.b[0]", "second": "$.a.b[1]"})
+    assert found.select("id", "first", "second").collect() == [(digits, f"-{digits}", "7.0")]
+
+
 def test_blank_records_are_skipped_and_padded_ones_are_read(spark):
     assert [(row.line_no, row.ts) for row in parsed(spark, ["", " \t\r\x0b\x0c", ' {"ts": 5}\r'])] == [(3, 5)]
 
@@ -181,6 +212,23 @@ def test_restored_files_have_their_lines_in_order_and_are_listed_by_prefix(spark
     assert set(bag(list_files(spark, str(root), "log"))) == {("log/a b/1.json", "log/a b", 4), ("log.gz", "", 2)}
 
 
+def test_files_with_hidden_names_are_listed_and_read_unless_they_are_housekeeping(spark, tmp_path):
+    data = ["log/a.json", "log/_late/b.json", "log/_c.json", "log/x [1]/.d/_e/f.json", "log/_day=1/g.json", "log/_day=1/_h"]
+    others = ["log/_SUCCESS", "log/_late/.x.json.crc", "log/_temporary/0/part.json", "log/.1f.pending", "song/_i.json"]
+    write_files(tmp_path, {name: f"{name}\n" for name in data + others})
+    assert bag(list_files(spark, str(tmp_path), "lo"), "path", "size_bytes") == {(name, len(name) + 1): 1 for name in data}
+    assert values(list_files(spark, str(tmp_path), "log/_la"), "path") == ["log/_late/b.json"]
+
+    (tmp_path / "log/_packed.json.gz").write_bytes(gzip.compress(b"one\n\ntwo"))
+    assert values(read_records(spark, str(tmp_path / "log")), "record") == sorted([*data, "one", "", "two"])
+
+
+def test_folders_outside_the_prefix_are_not_indexed(spark, tmp_path):
+    write_files(tmp_path, {"log/a.json": "a", "song/b.json": "b"})
+    assert list_files(spark, str(tmp_path), "log").inputFiles() == [(tmp_path / "log/a.json").as_uri()]
+    assert list_files(spark, str(tmp_path), "none").isEmpty()
+
+
 def test_restoring_touches_nothing_that_exists(spark, tmp_path):
     with pytest.raises(FileExistsError):
         restore_files(records(spark, ["x"]), str(tmp_path))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
@@ -21,10 +22,12 @@ from playmart.model import (
     USERS,
 )
 from playmart.operators.constraints import ConstraintError
-from playmart.plans import export, maintenance
+from playmart.plans import erasure, export, maintenance
 from playmart.plans.drill import LoadStopped, StoppingWarehouse
-from playmart.plans.load import LoadOptions, full_load, load_folders, load_star, load_users
+from playmart.plans.load import LoadOptions, full_load, load_folders, load_logged_instants, load_star, load_users
 from playmart.plans.songplays import concatenated_ids
+from playmart.plans.validated import REJECTED_SONGS, load_validated
+from playmart.quality.keys import dangling_keys, duplicate_keys
 from playmart.sources.tables import Table
 from playmart.sources.warehouse import Warehouse
 from tests.support import (
@@ -119,6 +122,58 @@ def test_a_strict_load_commits_nothing_if_one_event_breaks_a_constraint(warehous
     assert load(warehouse, [event()], strict=True)[SONGPLAYS.name].count() == 1
 
 
+@pytest.mark.parametrize(
+    "logged, song, label",
+    [
+        ({"useragent": "x" * 5_000}, {}, "useragent:too_long"),
+        ({"page": "Home", "location": "é" * 129}, {}, "location:too_long"),
+        ({}, {"title": "x" * 257}, "title:too_long"),
+        *(({}, {column: None}, f"{column}:null") for column in ("title", "artist_name", "duration")),
+    ],
+)
+def test_a_strict_load_enforces_every_width_and_required_value(warehouse, logged, song, label):
+    with pytest.raises(ConstraintError, match=label):
+        load(warehouse, [event(), event(**logged)], [song_record(**song)], strict=True)
+    assert not warehouse.tables()
+
+
+def test_a_validated_load_keeps_every_key_and_quarantines_rows_uncut(spark, warehouse):
+    events = [event(), event(), event(song="Zither"), event(ts=-1), event(userid=2, useragent="x" * 300), event(ts=5)]
+    staged = frame(spark, STAGING_LOGS, events), frame(spark, STAGING_SONGS, [song_record(), song_record(title=None)])
+    with pytest.raises(ConstraintError, match="not_unique"):
+        load_validated(warehouse, frame(spark, STAGING_LOGS, events[:3]), staged[1].limit(0), strict=True)
+    assert not warehouse.tables()
+
+    load_validated(warehouse, *staged)
+    assert sorted(bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id")) == [(15, "S1"), (int(f"2{MONDAY_MS}"), "S1")]
+    assert sorted(warehouse.read(REJECTED_EVENTS).select("violations", "song", "useragent").collect()) == [
+        (["ts:out_of_range"], "Tune", "app"),
+        (["useragent:too_long"], "Tune", "x" * 300),
+        (["userid|sessionid|ts:not_unique"], "Zither", "app"),
+    ]
+    assert values(warehouse.read(REJECTED_SONGS), "violations") == [["title:null"]]
+    assert all(check(warehouse.snapshot(STAR_TABLES)).isEmpty() for check in (duplicate_keys, dangling_keys))
+
+
+def test_a_stopped_erasure_is_finished_by_the_next_and_leaves_the_listener_in_no_file(spark, monkeypatch):
+    warehouse, committed, publish = Warehouse.scratch(spark), [], Table.publish
+    gone = {"userid": 777, "ts": MONDAY_MS - 1}
+    events = [event(), event(ts=5), event(userid=None, ts=5), event(**gone), event(**gone, level="premium")]
+    load(warehouse, events)
+    warehouse.table(STAGING_LOGS).append(frame(spark, STAGING_LOGS, events))
+
+    monkeypatch.setattr(Table, "publish", lambda table, commit: (publish(table, commit), committed.append(table.spec)))
+    stopping_before_each_commit(lambda: erasure.erase_inactive_listeners(warehouse, at(MONDAY_MS)))
+    assert len(committed) == 5 and committed[-1].name == USERS.name
+    assert erasure.erase_inactive_listeners(warehouse, at(MONDAY_MS)).collect() == [(1, False, 0, 0, 0, 5)]
+    assert values(warehouse.read(STAGING_LOGS), "userid") == [None, 1, 1]
+
+    warehouse.remove_old_versions()
+    files = Path(warehouse.root.uri.removeprefix("file:")).rglob("*.parquet")
+    rows = [row for file in files for row in pyarrow.parquet.ParquetFile(file).read().to_pylist()]
+    assert rows and not any(777 in row.values() for row in rows)
+
+
 @pytest.mark.parametrize(
     "time_from_log, last_two", [(False, ["songplays", "time"]), (True, ["time", "songplays"])], ids=["fact", "log"]
 )
@@ -186,6 +241,13 @@ def test_a_time_that_no_timestamp_can_hold_is_quarantined(warehouse):
     assert values(warehouse.read(REJECTED_EVENTS), "violations") == [["ts:out_of_range"]]
 
 
+def test_such_a_time_is_quarantined_on_any_page_that_fills_the_time_table(spark, warehouse):
+    events = [event(page="Home"), event(page="Home", ts=2**63 - 1)]
+    assert load_logged_instants(warehouse, frame(spark, STAGING_LOGS, events)).count() == 1
+    load(warehouse, [*events, event(page=None, ts=-(2**63))], time_from_log=True)
+    assert sorted(bag(warehouse.read(REJECTED_EVENTS), "target", "ts").elements()) == [("time", -(2**63)), ("time", 2**63 - 1)]
+
+
 def test_each_star_table_is_stored_sorted_by_its_key(spark, warehouse):
     numbers = [number * 37 % 101 for number in range(101)]
     with settings(spark, UNMERGED_PARTITIONS):
@@ -223,6 +285,13 @@ def test_repeats_are_removed_across_loads_and_a_second_run_writes_nothing(spark,
     assert fact.version == 4 and sound_folder in fact.head.folders
 
 
+def test_a_repair_keeps_the_id_ranges_of_files_apart(spark, warehouse):
+    fact = warehouse.table(SONGPLAYS)
+    fact.append(frame(spark, SONGPLAYS, [stored_play(songplay_id=n, user_id=n % 150) for n in range(200)]))
+    with settings(spark, UNMERGED_PARTITIONS):
+        assert_sorted_into_separate_ranges(maintenance.remove_repeats(fact), "songplay_id")
+
+
 def test_backfill_changes_only_unmatched_plays_in_the_stored_table(spark, warehouse):
     unmatched = stored_play(song_id="None", artist_id="None")
     untouched = [stored_play(song_id="S9"), {**unmatched, "user_id": 2}, stored_play(user_id=2, song_id=None)]

@@ -1,6 +1,8 @@
 """Properties that decide whether a job holds up on a cluster, shown on small data with Spark's limits turned down."""
 
+import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,14 +11,31 @@ from pyspark.sql import functions as F
 from playmart import runtime
 from playmart.functions.instants import DAY_MS, HOUR_MS, instant, period_no
 from playmart.jobs import JOBS
-from playmart.model import SONGPLAYS, SONGS
+from playmart.matching.diagnosis import match_on_concat_key
+from playmart.model import ARTISTS, SONGPLAYS, SONGS, STAGING_LOGS, TIME
 from playmart.operators import joins
+from playmart.operators.cooccurrence import top_partners
 from playmart.operators.joins import Salts, lookup
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import number_rows, smallest_per_key
 from playmart.operators.sequences import with_previous
+from playmart.plans import maintenance
+from playmart.plans.dimensions import draft_time
 from playmart.plans.export import with_song
-from tests.support import bag, executed_plan, frame, rows_scanned, settings, song_record, stored_play, table, values
+from playmart.plans.songplays import draft_songplays
+from tests.support import (
+    bag,
+    event,
+    executed_plan,
+    frame,
+    rows_scanned,
+    rows_shuffled,
+    settings,
+    song_record,
+    stored_play,
+    table,
+    values,
+)
 
 ROWS = 90_000
 NOTHING_IS_SMALL = {
@@ -93,6 +112,77 @@ def test_a_batch_with_one_late_row_reads_only_its_own_stretches_of_the_fact(spar
     same_hours = fact.read(during=TimeRanges.of(batch, "ts"))
     assert same_hours.count() == 3
     assert rows_scanned(same_hours) == 2 * 24
+    assert {uri.split("/")[-2] for uri in same_hours.inputFiles()} == {"_part=1", "_part=19"}
+
+
+def test_a_repair_of_one_row_after_compaction_leaves_the_files_of_other_days_alone(spark, warehouse):
+    time = warehouse.table(TIME)
+    for offset in range(2):
+        draft_time(time, spark.range(5).select(instant(f"id * {DAY_MS} + {offset}").alias("start_time"))).commit()
+    time.append(time.read().where("day = 3").limit(1).withColumn("start_time", instant(f"{3 * DAY_MS} + 5")))
+    maintenance.compact(time)
+    compacted = set(time.read().inputFiles())
+
+    assert maintenance.repair_calendar(time).count() == 1
+    assert len(compacted) == 5
+    assert [uri.split("/")[-2] for uri in compacted - set(time.read().inputFiles())] == ["_part=3"]
+    assert time.read().count() == 11
+
+
+def test_plays_newer_than_the_fact_are_not_shuffled_to_be_compared_with_it(spark, warehouse):
+    warehouse.table(SONGPLAYS).append(frame(spark, SONGPLAYS, [stored_play()]))
+    logs = frame(spark, STAGING_LOGS, [event(ts=event()["ts"] + later) for later in range(-9, 5_000)])
+    catalogue = frame(spark, SONGS, [song_record()]), frame(spark, ARTISTS, [{"artist_id": "A1", "name": "Band"}])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = rows_shuffled(spark, lambda: draft_songplays(warehouse, logs, *catalogue).commit())
+    # Once each to remove copies, to find the song and to be numbered.
+    assert 3 * 5_000 < shuffled < 3.1 * 5_000
+    assert warehouse.table(SONGPLAYS).head.greatest_key == warehouse.read(SONGPLAYS).count() == 5_009
+
+
+@pytest.mark.parametrize("names, songs, most", [(9, 200, 1.5), (100, 200, 2.5)])
+def test_a_many_named_artist_and_a_long_title_add_little_to_the_text_key_match(spark, names, songs, most):
+    def shuffled(name_count: int, title: str) -> int:
+        logs = [event(song=f"Tune {n}", length=200 + n / 2_000) for n in range(2_000)] + [event(song=title)]
+        stored = [
+            song_record(song_id=f"S{n}", artist_id=f"A{max(n, songs)}", title=f"Tune {n}", duration=200 + n / 2_000)
+            for n in range(2_000)
+        ]
+        artists = [{"artist_id": f"A{n}", "name": "Band"} for n in range(2_000)]
+        artists += [{"artist_id": f"A{songs}", "name": f"Band {n}"} for n in range(name_count - 1)]
+        tables = frame(spark, STAGING_LOGS, logs), frame(spark, SONGS, stored), frame(spark, ARTISTS, artists)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return rows_shuffled(spark, lambda: match_on_concat_key(*tables).collect())
+
+    assert shuffled(names, "la" * 20_000) < most * shuffled(1, "la")
+
+
+def test_overlapping_long_sessions_give_exact_partners_from_far_fewer_pairs(spark):
+    def partners(artists: int, **options) -> tuple:
+        rng, found = random.Random(0), []
+        popularity = [1 / rank for rank in rng.sample(range(1, artists + 1), artists)]
+        heard = [(session, i) for session in range(20) for i in rng.choices(range(artists), popularity, k=artists)]
+        rows = table(spark, "g int, i int", heard)
+        return rows_shuffled(spark, lambda: found.append(bag(top_partners(rows, ["g"], "i", 10, **options)))), found
+
+    (pruned, found), (all_pairs, expected) = partners(4_000), partners(4_000, large_group=10**6)
+    assert found == expected
+    assert pruned < all_pairs / 3
+    assert partners(8_000)[0] < 2.5 * pruned
+
+
+def test_intermediates_go_when_their_step_ends(spark):
+    def files() -> set[Path]:
+        return {path for path in Path(runtime.shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+
+    lasting = runtime.materialize(spark.range(3))
+    before = files()
+    with pytest.raises(ZeroDivisionError), runtime.dropping_intermediates():
+        runtime.together(spark, lambda: runtime.materialize(spark.range(3)), lambda: runtime.checkpoint(spark.range(3)))
+        assert len({path.parent for path in files() - before}) == 2
+        raise ZeroDivisionError
+    assert files() <= before
+    assert lasting.count() == 3
 
 
 @pytest.mark.parametrize(

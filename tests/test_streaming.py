@@ -3,15 +3,18 @@
 import json
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from playmart.functions.instants import DAY_MS, MINUTE_MS
 from playmart.model import REJECTED_RECORDS, SONGPLAYS, STAGING_LOGS, STAGING_SONGS, TIME, USERS, TableSpec
+from playmart.plans.load import LoadOptions, load_star
+from playmart.runtime import shared_folder
 from playmart.sources.json_records import stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, epochs, live, loads
-from playmart.streaming.epochs import Epoch
+from playmart.streaming.epochs import Epoch, ProgressMismatch
 from playmart.streaming.replay import WAVES, replay_deliveries
 from playmart.streaming.state import ChangeLog, Ledger
 from tests.support import (
@@ -48,6 +51,19 @@ def feed(warehouse, step, batches, first=0):
         step(warehouse, frame(warehouse.spark, STAGING_LOGS, events), Epoch("test", number))
 
 
+@pytest.fixture
+def follow(spark, warehouse, tmp_path):
+    """Lands some files and lets a live stream catch up."""
+    write_files(tmp_path, {"songs/1.json": json.dumps(song_record())})
+
+    def catch_up(name, files, progress="progress", batch_bytes=2**20, **options):
+        write_files(tmp_path / "logs", files)
+        landing = live.Landing(spark, str(tmp_path / "logs"), str(tmp_path / "songs"), batch_bytes)
+        live.follow(name, landing, warehouse, str(tmp_path / progress), None, LoadOptions(**options)).awaitTermination()
+
+    return catch_up
+
+
 @pytest.mark.parametrize("step", STEPS, ids=lambda step: step.__name__)
 def test_a_batch_that_is_stopped_and_repeated_counts_once(spark, warehouse, tmp_path, step):
     def end_state(store):
@@ -75,7 +91,8 @@ def test_a_failed_query_resumes_from_its_progress(spark, warehouse, tmp_path):
     # The second line of each file is broken for the test.
     for ts, name in enumerate(["a.json", "deep/b.json"]):
         (landing / name).write_text(json.dumps({"userId": 1, "sessionId": 1, "ts": ts}) + f"\nbroken {ts}\n")
-        assert stopping_before_each_commit(catch_up) == {STAGING_LOGS.name, REJECTED_RECORDS.name}
+        first_start = set() if ts else {"stream_replay"}
+        assert stopping_before_each_commit(catch_up) == {STAGING_LOGS.name, REJECTED_RECORDS.name, *first_start}
     catch_up()
 
     assert values(warehouse.read(STAGING_LOGS), "ts") == [0, 1]
@@ -101,17 +118,19 @@ def test_the_warehouse_stream_loads_only_new_files_and_survives_stops(spark, war
 def test_a_stream_is_known_by_its_saved_progress_and_takes_files_of_any_age(spark, warehouse, tmp_path):
     seen = []
 
-    def catch_up(progress):
+    def count(_, rows, epoch):
+        seen.append((epoch, rows.count()))
+
+    def catch_up(progress, name="counting"):
         stream = stream_records(spark, str(tmp_path / "landing"))
-        query = epochs.start(stream, lambda _, rows, epoch: seen.append((epoch, rows.count())), warehouse, progress)
-        query.awaitTermination()
+        epochs.start(stream, count, warehouse, progress, name=name).awaitTermination()
 
     write_files(tmp_path, {"landing/new.json": "{}"})
     catch_up(f"{tmp_path}/progress")
     write_files(tmp_path, {"landing/old.json": "{}"})
     os.utime(tmp_path / "landing/old.json", (1, 1))
     catch_up(f"{tmp_path}/progress/")
-    catch_up(f"{tmp_path}/other")
+    catch_up(f"{tmp_path}/other", "another")
 
     assert [(epoch.number, rows) for epoch, rows in seen] == [(0, 1), (1, 1), (0, 2)]
     first, resumed, other = (epoch.stream for epoch, _ in seen)
@@ -130,6 +149,60 @@ def test_a_stream_that_takes_over_a_loaded_fact_skips_its_plays(spark, warehouse
     assert sorted(bag(warehouse.read(SONGPLAYS), "songplay_id", "user_id")) == [(40, 1), (41, 2), (42, 2)]
 
 
+def test_a_play_that_a_batch_load_stored_between_micro_batches_is_not_doubled(spark, warehouse, follow):
+    follow("songplays", {"1.json": log_line(userid=1)})
+    load_star(warehouse, frame(spark, STAGING_LOGS, [event(userid=2)]), frame(spark, STAGING_SONGS, []))
+    follow("songplays", {"2.json": "\n".join([log_line(userid=2), log_line(song="Second at that instant")])})
+    assert sorted(bag(warehouse.read(SONGPLAYS), "songplay_id", "user_id").elements()) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_new_or_stale_progress_is_refused(warehouse, follow):
+    follow("staging", {"1.json": log_line()})
+    with pytest.raises(ProgressMismatch):
+        follow("staging", {}, progress="new")
+    with pytest.raises(ProgressMismatch):
+        follow("visits", {})
+    warehouse.reset()
+    with pytest.raises(ProgressMismatch):
+        follow("staging", {})
+    follow("staging", {}, progress="new")
+    assert warehouse.read(STAGING_LOGS).count() == 1
+
+
+def test_a_backlog_drains_over_several_batches_that_leave_no_intermediates(spark, warehouse, follow):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    follow("songplays", {f"{ts}.json": log_line(ts=ts) for ts in range(3)}, batch_bytes=1)
+    assert values(warehouse.read(SONGPLAYS), "start_time") == [at(0), at(1), at(2)]
+    assert len(warehouse.table(SONGPLAYS).writes) == 3
+    assert set(shared.rglob("part-*")) <= before
+
+
+def test_a_stream_takes_hidden_files_once_and_quarantines_unreadable_lines(warehouse, follow):
+    follow("hourly-plays", {"_late/a.json": log_line() + "\nbroken for the test", "_SUCCESS": "done"})
+    follow("hourly-plays", {"_b.json": log_line(userid=2), "c.json": log_line(userid=3)})
+    assert values(activity.hourly_plays(warehouse), "plays") == [3]
+    (rejected,) = warehouse.read(live.unreadable_records_of("hourly-plays")).collect()
+    assert rejected.raw_text == "broken for the test" and rejected.path.endswith("logs/_late/a.json")
+
+
+@pytest.mark.parametrize("name", ["warehouse", "star"])
+def test_the_streams_of_the_whole_schema_follow_the_options_of_a_load(warehouse, follow, name):
+    follow(name, {"1.json": log_line(page="Home")}, page=None, strict=True)
+    with pytest.raises(Exception, match="useragent:too_long"):
+        follow(name, {"2.json": log_line(userid=2, useragent="x" * 300)}, strict=True)
+    assert values(warehouse.read(SONGPLAYS), "song_id") == ["S1"]
+    assert values(warehouse.read(USERS), "user_id") == [1]
+
+
+def test_state_is_read_only_beside_the_keys_of_a_batch(spark, warehouse):
+    feed(warehouse, loads.track_user_levels, [[event(userid=user) for user in range(200)]])
+    levels = ChangeLog(warehouse, loads.USER_LEVELS)
+    beside = levels.read_beside(table(spark, "user_id bigint", [(7,)]))
+    assert values(beside, "user_id") == [7]
+    assert (len(beside.inputFiles()), len(levels.read().inputFiles())) == (1, 16)
+
+
 def test_a_late_event_joins_two_visits_across_midnight(warehouse):
     before, after = MONDAY_MS - 30 * MINUTE_MS, MONDAY_MS + 30 * MINUTE_MS
     feed(warehouse, activity.merge_visits, [[event(ts=before, page="Home"), event(ts=after, page=None)]])
