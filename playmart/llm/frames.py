@@ -49,10 +49,13 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def sample_texts(docs: DataFrame, max_rows: int) -> DataFrame:
-    """The ``max_rows`` distinct texts with the smallest hashes: a sample that copies and row order don't sway."""
-    texts = docs.selectExpr(f"{TEXT} AS text")
-    smallest = texts.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(max_rows)
-    return texts.where(F.xxhash64("text") <= F.lit(smallest.agg(F.max("hash")).first()[0])).distinct()
+    """At most ``max_rows`` distinct texts, chosen by hash so that neither copies nor row order sway the sample.
+
+    Hashes fall into that many classes, and the smallest of each wins. Only the winners' texts are shuffled.
+    """
+    texts = docs.selectExpr(f"{TEXT} AS text").withColumn("hash", F.xxhash64("text"))
+    winners = texts.groupBy(F.pmod("hash", F.lit(max_rows))).agg(F.min("hash").alias("hash")).select("hash")
+    return texts.join(F.broadcast(winners), "hash", "left_semi").select("text").distinct()
 
 
 def map_text(function: Callable[[bytes], Any], result: pa.DataType) -> Column:

@@ -47,7 +47,7 @@ def test_the_scorer_learns_words_that_no_labeller_looks_at(spark):
 
 
 def test_the_training_sample_is_bounded_and_ignores_copies_and_order(spark):
-    texts = [f"text {number}" for number in range(50)]
+    texts = [f"text {number}" for number in range(500)]
     sample = bag(sample_texts(numbered(spark, texts), 10))
     assert sample.total() == 10
     assert bag(sample_texts(numbered(spark, texts[::-1] * 3).repartition(5), 10)) == sample
