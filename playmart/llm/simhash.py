@@ -98,7 +98,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     meetings = invited.groupBy("key", F.least("slice", "other"), F.greatest("slice", "other"))
     verify = functools.partial(_verify, max_distance=max_distance)
     met = meetings.agg(F.collect_list("members").alias("slices")).select("slices")
-    return met.mapInArrow(verify, "source bigint, target bigint")
+    # A task that is run again may find other stars for the same groups. Storing them keeps two attempts from mixing.
+    return materialize(met.mapInArrow(verify, "source bigint, target bigint"))
 
 
 def _fingerprint(shingle_words: int) -> Column:
