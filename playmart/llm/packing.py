@@ -3,11 +3,15 @@
 Attention within a document costs the square of its length, so full sequences can differ much in the time they
 take, and a training step waits for the slowest. Documents are dealt by hash into pools of bounded size. Each
 pool is a fair sample of the corpus, and is tokenised and packed by one task.
+
+``token_ids`` are little-endian unsigned 32-bit integers in one binary value, which a loader can map as it is.
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.frames import TEXT
+from playmart.llm.frames import TEXT, runs_of
 from playmart.llm.vocabulary import TOKEN_ID
 
 POOL_BYTES = 4 * 2**20
 
 # What a document costs in a pool beside its text.
 _ROW_BYTES = 64
+_POOLS_PER_TASK = 32
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset"], pa.int64()),
@@ -78,29 +83,10 @@ def pack(docs: DataFrame, encode: Callable[[str], list[int]], options: PackingOp
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     pools = (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // POOL_BYTES + 1
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        first_sequence = pool["pool"][0].as_py() << 32
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        doc_ids = pool["doc_id"].to_pylist()
-        tokens = [np.array([*encode(text.as_py()), options.end_id], TOKEN_ID) for text in pool["text"]]
-        pieces = [
-            {
-                "doc_id": doc_ids[document],
-                "doc_tokens": len(tokens[document]),
-                "start": start,
-                "length": length,
-                "sequence_id": first_sequence + sequence,
-                "offset": offset,
-                "cost": options.cost(length),
-                "token_ids": tokens[document][start : start + length].tobytes(),
-            }
-            for document, start, length, sequence, offset in place(list(map(len, tokens)), options)
-        ]
-        return pa.Table.from_pylist(pieces, _PIECES)
-
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, from_arrow_schema(_PIECES))
+    tasks = min(pools, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), pools // _POOLS_PER_TASK))
+    pooled = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int").alias("pool"), "*")
+    in_order = pooled.repartitionById(tasks, "pool").sortWithinPartitions(*pooled.columns)
+    return in_order.mapInArrow(functools.partial(_pack_pools, encode=encode, options=options), from_arrow_schema(_PIECES))
 
 
 def place(lengths: Sequence[int], options: PackingOptions) -> Iterator[Placement]:
@@ -146,3 +132,29 @@ def assemble(pieces: DataFrame, capacity: int = PackingOptions.capacity, pad_id:
     padding = np.array(pad_id, TOKEN_ID).tobytes().hex()
     padded = f"rpad({filled}, {capacity * TOKEN_ID.itemsize}, X'{padding}')"
     return sequences.selectExpr("sequence_id", "cost", "pieces.length AS lengths", f"{padded} AS token_ids")
+
+
+def _pack_pools(
+    batches: Iterator[pa.RecordBatch], encode: Callable[[str], list[int]], options: PackingOptions
+) -> Iterator[pa.RecordBatch]:
+    """Pack sorted (pool, doc_id, text) rows. A pool that repeats of one row have swollen is taken in several runs."""
+    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    for pool, members in itertools.groupby(rows, lambda row: row[0]):
+        first_sequence = pool << 32
+        for run in runs_of(members, lambda row: len(row[2]) + _ROW_BYTES, 2 * POOL_BYTES):
+            tokens = [np.array([*encode(text), options.end_id], TOKEN_ID) for _, _, text in run]
+            pieces = [
+                {
+                    "doc_id": run[document][1],
+                    "doc_tokens": len(tokens[document]),
+                    "start": start,
+                    "length": length,
+                    "sequence_id": first_sequence + sequence,
+                    "offset": offset,
+                    "cost": options.cost(length),
+                    "token_ids": tokens[document][start : start + length].tobytes(),
+                }
+                for document, start, length, sequence, offset in place(list(map(len, tokens)), options)
+            ]
+            first_sequence = max(piece["sequence_id"] for piece in pieces) + 1
+            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
