@@ -158,4 +158,5 @@ def _moved(links: DataFrame, placed: DataFrame, level: int, sweep: int) -> DataF
     gain = "round(pull / degree - volume + if(own, degree, 0), 12)"
     best = F.expr(f"max(struct({gain}, own, community)).community AS community")
     score = F.expr("sum(if(own, pull - degree * volume, 0)) AS score")
-    return lookup(open_options, volumes, ["community"]).groupBy("node").agg(best, F.max("degree").alias("degree"), score)
+    by_node = lookup(open_options, volumes, ["community"]).groupBy("node")
+    return by_node.agg(best, F.max("degree").alias("degree"), score)

@@ -41,15 +41,16 @@ def erase_inactive_listeners(warehouse: Warehouse, cutoff: datetime) -> DataFram
 
     left = _rows_by_listener(warehouse, is_active).groupBy("user_id").count()
     deleted = (f"if(erased, {kind}, 0) AS {kind}_deleted" for kind in _COUNTED)
-    return listeners.join(left, "user_id", "left").selectExpr("user_id", "erased", *deleted, "nvl(count, 0) AS rows_left")
+    report = listeners.join(left, "user_id", "left")
+    return report.selectExpr("user_id", "erased", *deleted, "coalesce(count, 0) AS rows_left")
 
 
 def _rows_by_listener(warehouse: Warehouse, is_active: dict[str, str]) -> DataFrame:
-    tables = {kind: warehouse.table(spec) for kind, spec in _COUNTED.items()}
-    return union_all(
-        table.read().selectExpr(f"{_user_column(table)} AS user_id", f"'{kind}' AS kind", f"{is_active[kind]} AS active")
-        for kind, table in tables.items()
-    ).where("user_id IS NOT NULL")
+    def rows_of(kind: str) -> DataFrame:
+        table = warehouse.table(_COUNTED[kind])
+        return table.read().selectExpr(_user_column(table), f"'{kind}'", is_active[kind])
+
+    return union_all(rows_of(kind).toDF("user_id", "kind", "active") for kind in _COUNTED).where("user_id IS NOT NULL")
 
 
 def _delete(table: Table, erased: DataFrame) -> None:

@@ -25,8 +25,9 @@ from playmart.model import (
     USERS,
 )
 from playmart.operators.joins import union_all
-from playmart.plans import dimensions, erasure, export, load, maintenance, songplays, staging, summaries, users, validated
+from playmart.plans import dimensions, erasure, export, load, maintenance, songplays, staging, summaries, users
 from playmart.plans.drill import LoadStopped, StoppingWarehouse
+from playmart.plans.validated import load_validated
 from playmart.runtime import scratch_folder, side_by_side, together
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import spread_records
@@ -77,7 +78,7 @@ def warehouse_all_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star schema that keeps every declared constraint; return its plays under concatenated ids."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    validated.load_validated(warehouse, data.read(STAGING_LOGS), data.read(STAGING_SONGS))
+    load_validated(warehouse, data.read(STAGING_LOGS), data.read(STAGING_SONGS))
     return export.with_user(warehouse.read(SONGPLAYS), warehouse.read(USERS)).select(*SONGPLAYS.columns, "user_level")
 
 

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Staging writes good and bad records to two folders at once; with a file open in each it needs no sort either.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Tables have a folder per day, and a job to list a few months of them takes longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One load generates more classes than the default cache holds, and each micro-batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

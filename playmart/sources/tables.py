@@ -223,7 +223,8 @@ class Table:
         if self.spec.hashed_by:
             return F.expr(f"pmod(xxhash64({', '.join(self.spec.hashed_by)}), {HASHED_PARTS})")
         timed_by = self.spec.timed_by
-        return bounded_day(F.expr(f"unix_date(date({timed_by}))") if self._stores_hours else period_no(timed_by, DAY_MS))
+        day = F.expr(f"unix_date(date({timed_by}))") if self._stores_hours else period_no(timed_by, DAY_MS)
+        return bounded_day(day)
 
     @property
     def _stores_hours(self) -> bool:

@@ -127,7 +127,9 @@ def _records(landing: Landing, folders: Mapping[str, str], relays: Mapping[str,
     return union_all(map(of, folders))
 
 
-def _readable(name: str, warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions) -> list[DataFrame]:
+def _readable(
+    name: str, warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions
+) -> list[DataFrame]:
     """Parse a micro-batch once, quarantine its unreadable records, and return the typed rows of each source."""
     sources = [options.log_source, SONG_SOURCE][: 1 + STREAMS[name].reads_songs]
     parsed = side_by_side(

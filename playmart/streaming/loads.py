@@ -74,7 +74,9 @@ def records_of(source: JsonSource, records: DataFrame) -> DataFrame:
     return records.where(f"source = '{source.name}'").drop("source")
 
 
-def load_new_files(warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()) -> None:
+def load_new_files(
+    warehouse: Warehouse, records: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()
+) -> None:
     """Run the whole batch load on just the files that have landed since the last one.
 
     The epoch needs no note, since repeating a load changes nothing.
@@ -89,7 +91,9 @@ def logs_and_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
     return logs.unionByName(drop_null_keys(songs, SONG_KEYS), allowMissingColumns=True)
 
 
-def keep_star_current(warehouse: Warehouse, rows: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()) -> None:
+def keep_star_current(
+    warehouse: Warehouse, rows: DataFrame, epoch: Epoch, options: LoadOptions = LoadOptions()
+) -> None:
     """Update all five star tables so that users and plays don't depend on how the logs are cut into micro-batches.
 
     A user is as their latest play says, and plays are stored as by :func:`load_plays`.

@@ -2,7 +2,7 @@
 
 Events can be weeks late and none may be dropped, so no watermark could ever clear Spark's state store, and
 its size would be that of all history. The streams keep their state in Parquet tables instead. A micro-batch
-opens only the days, or the parts by hash, that it touches, and its joins get the same hot-key handling as any batch job.
+opens only the days, or the parts by hash, that it touches, and its joins split hot keys like any batch job.
 """
 
 from __future__ import annotations

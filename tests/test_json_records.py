@@ -213,10 +213,12 @@ def test_restored_files_have_their_lines_in_order_and_are_listed_by_prefix(spark
 
 
 def test_files_with_hidden_names_are_listed_and_read_unless_they_are_housekeeping(spark, tmp_path):
-    data = ["log/a.json", "log/_late/b.json", "log/_c.json", "log/x [1]/.d/_e/f.json", "log/_day=1/g.json", "log/_day=1/_h"]
+    data = ["log/a.json", "log/_late/b.json", "log/_c.json"]
+    data += ["log/x [1]/.d/_e/f.json", "log/_day=1/g.json", "log/_day=1/_h"]
     others = ["log/_SUCCESS", "log/_late/.x.json.crc", "log/_temporary/0/part.json", "log/.1f.pending", "song/_i.json"]
     write_files(tmp_path, {name: f"{name}\n" for name in data + others})
-    assert bag(list_files(spark, str(tmp_path), "lo"), "path", "size_bytes") == {(name, len(name) + 1): 1 for name in data}
+    listed = list_files(spark, str(tmp_path), "lo")
+    assert bag(listed, "path", "size_bytes") == {(name, len(name) + 1): 1 for name in data}
     assert values(list_files(spark, str(tmp_path), "log/_la"), "path") == ["log/_late/b.json"]
 
     (tmp_path / "log/_packed.json.gz").write_bytes(gzip.compress(b"one\n\ntwo"))

@@ -145,7 +145,8 @@ def test_a_validated_load_keeps_every_key_and_quarantines_rows_uncut(spark, ware
     assert not warehouse.tables()
 
     load_validated(warehouse, *staged)
-    assert sorted(bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id")) == [(15, "S1"), (int(f"2{MONDAY_MS}"), "S1")]
+    plays = bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id")
+    assert sorted(plays) == [(15, "S1"), (int(f"2{MONDAY_MS}"), "S1")]
     assert sorted(warehouse.read(REJECTED_EVENTS).select("violations", "song", "useragent").collect()) == [
         (["ts:out_of_range"], "Tune", "app"),
         (["useragent:too_long"], "Tune", "x" * 300),
@@ -245,7 +246,8 @@ def test_such_a_time_is_quarantined_on_any_page_that_fills_the_time_table(spark,
     events = [event(page="Home"), event(page="Home", ts=2**63 - 1)]
     assert load_logged_instants(warehouse, frame(spark, STAGING_LOGS, events)).count() == 1
     load(warehouse, [*events, event(page=None, ts=-(2**63))], time_from_log=True)
-    assert sorted(bag(warehouse.read(REJECTED_EVENTS), "target", "ts").elements()) == [("time", -(2**63)), ("time", 2**63 - 1)]
+    rejected = bag(warehouse.read(REJECTED_EVENTS), "target", "ts")
+    assert sorted(rejected.elements()) == [("time", -(2**63)), ("time", 2**63 - 1)]
 
 
 def test_each_star_table_is_stored_sorted_by_its_key(spark, warehouse):

@@ -141,7 +141,8 @@ def test_upgrade_funnel(result):
         for user, steps in hours.items()
         for hour, page in zip(steps, ["NextSong", "Upgrade", "SubmitUpgrade"])
     ]
-    assert result("upgrade_funnel", staging_logs=[*logs, logged(userid=5, level="paid")]) == {(november(9), 4, 3, 2, 4.5): 1}
+    logs.append(logged(userid=5, level="paid"))
+    assert result("upgrade_funnel", staging_logs=logs) == {(november(9), 4, 3, 2, 4.5): 1}
 
 
 def test_song_transitions(result):
@@ -206,4 +207,5 @@ def test_ignored_changes(result):
 
 def test_staging_profile(result):
     logs = [logged(level=level) for level in ("free", "free", "Free", "", None)]
-    assert result("staging_profile", "column_name = 'level'", staging_logs=logs) == {("staging_logs", "level", 5, 1, 3, 2): 1}
+    profile = result("staging_profile", "column_name = 'level'", staging_logs=logs)
+    assert profile == {("staging_logs", "level", 5, 1, 3, 2): 1}
