@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from difflib import SequenceMatcher
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ class LicenseIndex:
         votes = Counter((wording, at - position) for at in hits for wording, position in postings[words[at]])
         aligned = (candidate for candidate, count in votes.items() if count == len(candidate[0].anchors))
         matches = filter(None, (wording.verify(words, origin) for wording, origin in aligned))
-        return {"n_words": len(words), "matches": sorted(matches, key=lambda found: (found["start"], found["template"]))}
+        return {"n_words": len(words), "matches": sorted(matches, key=itemgetter("start", "template"))}
 
 
 class _Wording:

@@ -58,7 +58,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     rows = bind(bind(rows, unsorted=f"transform(words, (word, start) -> {hashed})"), keys="sort_array(unsorted)")
     shares_hash = "shiftright(key ^ get(keys, i - 1), 32) = 0 OR shiftright(key ^ get(keys, i + 1), 32) = 0"
     suspects = f"transform(filter(keys, (key, i) -> {shares_hash}), key -> int(key & {2**32 - 1}))"
-    spelt = "struct(concat_ws(' ', words[start], get(words, start + 1), get(words, start + 2)) AS phrase, start AS start)"
-    rows = bind(rows, windows=f"sort_array(transform({suspects}, start -> {spelt}))")
+    phrase = "concat_ws(' ', words[start], get(words, start + 1), get(words, start + 2))"
+    rows = bind(rows, windows=f"sort_array(transform({suspects}, start -> struct({phrase} AS phrase, start AS start)))")
     repeated = "this.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase)"
     return bind(rows, repeats=f"sort_array(filter(windows, (this, i) -> {repeated}).start)")

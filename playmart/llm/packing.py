@@ -86,7 +86,8 @@ def pack(docs: DataFrame, encode: Callable[[str], list[int]], options: PackingOp
     tasks = min(pools, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), pools // _POOLS_PER_TASK))
     pooled = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int").alias("pool"), "*")
     in_order = pooled.repartitionById(tasks, "pool").sortWithinPartitions(*pooled.columns)
-    return in_order.mapInArrow(functools.partial(_pack_pools, encode=encode, options=options), from_arrow_schema(_PIECES))
+    pack_pools = functools.partial(_pack_pools, encode=encode, options=options)
+    return in_order.mapInArrow(pack_pools, from_arrow_schema(_PIECES))
 
 
 def place(lengths: Sequence[int], options: PackingOptions) -> Iterator[Placement]:

@@ -61,7 +61,8 @@ def redact(docs: DataFrame, tagger: Crf) -> DataFrame:
         changes["n_chars"] = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
     found = find_personal_data(enclose(docs), tagger)
     for name, value in changes.items():
-        found = found.withColumn(aside(docs, name), F.when(F.size("spans") > 0, value).otherwise(F.col(aside(docs, name))))
+        original = aside(docs, name)
+        found = found.withColumn(original, F.when(F.size("spans") > 0, value).otherwise(F.col(original)))
     return disclose(found, docs)
 
 

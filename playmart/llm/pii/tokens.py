@@ -90,7 +90,8 @@ class TokenGraph:
         first = np.fromiter(map(seen.setdefault, mentions, range(len(at))), np.int64, len(at))
         chained, repeats = np.flatnonzero(self.continues), np.flatnonzero(first != np.arange(len(at)))
         # The repeats of two neighbours share one potential, or their many loops would drown all other evidence.
-        _, pair, pairings = np.unique(first[chained - 1] << 32 | first[chained], return_inverse=True, return_counts=True)
+        neighbours = first[chained - 1] << 32 | first[chained]
+        _, pair, pairings = np.unique(neighbours, return_inverse=True, return_counts=True)
         self.graph = Graph(
             *_features(kinds, gaps, at, np.bincount(first)[first]),
             edges=np.concatenate([[chained - 1, chained], [first[repeats], repeats]], axis=1),

@@ -41,7 +41,7 @@ def test_the_end_of_a_very_long_text_counts(spark):
 
 
 def test_case_spacing_and_missing_texts_make_no_difference(spark):
-    assert estimates(spark, MinHash(), [("One  two\nÉ", "one two é"), (None, " \n"), ("a b", "b a")])[:2] == [1.0, 1.0]
+    assert estimates(spark, MinHash(), [("One  two\nÉ", "one two é"), (None, " \n")]) == [1.0, 1.0]
     unknown = MinHash().similarity("fingerprint", F.lit(None).cast("array<bigint>"))
     assert MinHash().fingerprint(numbered(spark, ["a"])).select(unknown).first()[0] is None
 

@@ -79,7 +79,8 @@ def test_the_job_reports_every_pattern_span(spark, data_root):
 )
 def test_message_passing_agrees_with_summing_over_all_labellings(edges, tolerance):
     weights = np.random.default_rng(0).normal(size=(3, 6)).astype(np.float32)
-    graph = Graph(np.arange(6)[None], np.ones((1, 6)), np.array(edges).T, np.zeros(len(edges), int), np.ones(len(edges)))
+    kinds = np.zeros(len(edges), int)
+    graph = Graph(np.arange(6)[None], np.ones((1, 6)), np.array(edges).T, kinds, np.ones(len(edges)))
     by_node, by_edge = np.zeros((3, 6)), np.zeros(len(edges))
     for labels in itertools.product(range(3), repeat=6):
         agreeing = np.array([labels[one] == labels[other] for one, other in edges])
