@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # A fixed schedule, so that the labels of a document don't depend on which others share its batch.
-_ROUNDS = 10
+_SWEEPS = 10
 _DAMPING = 0.25
 _TRAINING_STEPS = 80
 _LEARNING_RATE = 1.5
@@ -47,7 +47,7 @@ class Crf:
         senders, receivers = graph.edges.ravel(), graph.edges[::-1].ravel()
         bonus = np.expm1(self.couplings[graph.edge_kinds] * graph.edge_values)
         messages = np.zeros((len(scores), 2 * edges), np.float32)
-        for _ in range(_ROUNDS):
+        for _ in range(_SWEEPS):
             # What each sender believes, leaving out what its receiver has told it.
             told = _softmax(beliefs.take(senders, axis=1) - np.roll(messages, edges, axis=1))
             messages = _DAMPING * messages + (1 - _DAMPING) * np.log(1 + np.tile(bonus, 2) * told)
