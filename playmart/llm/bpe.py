@@ -43,7 +43,7 @@ _POSITIONS = {"doc_ids": pa.list_(pa.int64()), "word_counts": pa.binary(), "slot
 _WORDS = {"bucket": pa.int32(), "slot_steps": pa.binary(), "words": pa.binary()}
 _EXPLODED = pa.schema({"block": pa.int64(), **_POSITIONS, **_WORDS})
 _WORD_IDS = pa.schema({"block": pa.int64(), "slot_steps": pa.binary(), "id_counts": pa.binary(), "ids": pa.binary()})
-_ENCODED = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary()})
+_ENCODED = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.list_(pa.int32())})
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -68,24 +68,17 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     return blocks.applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
 
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add the ``decoded`` bytes of ``token_ids``; null if those are null or one is not in the vocabulary.
+def decode(encoded: DataFrame, ranks: Mapping[bytes, int], name: str = "decoded") -> DataFrame:
+    """Add the bytes that ``token_ids`` stand for; null if those are null or one is not in the vocabulary.
 
-    The table of token bytes is as small as the vocabulary, so it is broadcast and joined to the ids inside each
-    task, which keeps them in order without a shuffle. Other columns pass through.
+    The table of token bytes is as small as the vocabulary, so it goes to every task, indexed by id. Joining it
+    inside the array keeps the tokens in order without a shuffle. Other columns pass through.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
-
-    def joined(token_ids: pa.BinaryScalar) -> bytes | None:
-        tokens = token_bytes.value.take(np.minimum(np.frombuffer(token_ids.as_buffer(), TOKEN_ID), unknown))
-        return None if tokens.null_count else tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
-
-    def join_token_bytes(rows: pa.Array) -> pa.Array:
-        return pa.array((joined(row) if row.is_valid else None for row in rows), pa.binary(), size=len(rows))
-
-    return encoded.withColumn("decoded", F.arrow_udf(join_token_bytes, "binary")("token_ids"))
+    by_id = {rank: token.hex() for token, rank in ranks.items()}
+    # Tokens are no valid text on their own, so they are joined in hexadecimal. Any other digit makes the result null.
+    table = f"split('{','.join(by_id.get(rank, '?') for rank in range(max(by_id) + 1))}', ',')"
+    joined = f"unhex(array_join(transform(token_ids, id -> get({table}, id)), '', '?'))"
+    return encoded.withColumn(name, F.expr(joined))
 
 
 def _explode(batches: Iterator[pa.RecordBatch], pattern: str, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -149,8 +142,7 @@ def _reassemble(positions: pa.Table, word_ids: pa.Table) -> pa.Table:
     for run in positions.to_pylist():
         in_order = ids_by_slot.take(_unpack(run["slot_at"]))
         bounds = in_order.offsets.to_numpy()[_bounds(_unpack(run["word_counts"]))]
-        tokens = in_order.values.to_numpy()
-        token_ids = [tokens[start:end].tobytes() for start, end in itertools.pairwise(bounds)]
+        token_ids = pa.ListArray.from_arrays(bounds, in_order.values.view(pa.int32()))
         batches.append(pa.record_batch([run["doc_ids"], np.diff(bounds).tolist(), token_ids], schema=_ENCODED))
     return pa.Table.from_batches(batches, _ENCODED)
 

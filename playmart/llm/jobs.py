@@ -72,8 +72,9 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | N
     """Encode every document and decode it again; return its number of tokens and digests of both results."""
     ranks = read_ranks(tokenizer_file(RANKS_FILE, tokenizer_folder))
     decoded = bpe.decode(bpe.encode(read_documents(spark, folder), ranks), ranks)
-    return decoded.selectExpr(
-        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    little_endian = {rank.to_bytes(4, "little"): rank for rank in ranks.values()}
+    return bpe.decode(decoded, little_endian, "id_bytes").selectExpr(
+        "doc_id", "n_tokens", "sha2(id_bytes, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

@@ -1,7 +1,6 @@
 """Byte-level BPE vocabularies: reading their files, and turning one word or text into token ids.
 
-Files are read where the job is submitted, and travel to the executors with the tasks. In tables, ``token_ids``
-are little-endian unsigned 32-bit integers in one binary value, which a training loader can map as it is.
+Files are read where the job is submitted, and travel to the executors with the tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import regex
-import tiktoken
+from tiktoken import Encoding
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
@@ -89,14 +88,15 @@ class TextEncoder:
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._ranks = _as_ranks(json.loads(self._definition))
+        # The libraries' own objects are built where they are first used, so that tasks need not carry them.
         self._general: Tokenizer | None = None
-        self._fast: tiktoken.Encoding | None = None
+        self._fast: Encoding | None = None
 
     def encode(self, text: str) -> list[int]:
         """Encode without adding special tokens, padding or truncating."""
         if self._ranks and not _has_long_run(text):
             if not self._fast:
-                self._fast = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+                self._fast = Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
             return self._fast.encode_ordinary(text)
         if not self._general:
             self._general = Tokenizer.from_str(self._definition)
