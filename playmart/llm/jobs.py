@@ -16,14 +16,21 @@ from playmart.llm.sharding import assign_shards, fill_table, write_shards
 from playmart.llm.simhash import near_duplicate_groups
 from playmart.llm.vocabulary import TextEncoder, read_ranks, tokenizer_file
 from playmart.runtime import materialize, scratch_folder
+from playmart.sources.folders import Folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The usual size of the pieces in which Parquet files can be read side by side.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a dataset."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """The documents of a dataset. A lone small file would keep just one core busy, so its rows are dealt out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    (stored,) = Folder(spark, folder).matches("documents.parquet")
+    is_small = not stored.is_folder and stored.size_bytes < _ROW_GROUP_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if is_small else docs
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,7 @@ def test_every_row_is_judged_whatever_its_id_and_other_columns(spark):
 
 
 def test_a_filter_on_the_ledger_splits_each_text_once_without_python_or_a_shuffle(spark, data_root):
-    plan = executed_plan(build_ledger(jobs.read_documents(spark, data_root / "sf0.001")).where(STANDARD.keeps()))
+    docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
+    plan = executed_plan(build_ledger(docs).where(STANDARD.keeps()))
     assert plan.count(r"\S+") == 1
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
