@@ -77,9 +77,12 @@ def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would leave such work to a few.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(full_width(rows.sparkSession), *keys)
+
+
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle that is to keep all cores busy however few bytes it has."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -48,7 +48,7 @@ def draft_time(time: Table, rows: DataFrame, during: TimeRanges | None = None) -
     if time.has_files:
         stored = time.read(during or TimeRanges.of_timestamps(rows, "start_time"))
         instants = instants.join(stored, list(TIME.key), "left_anti")
-    return time.draft(instants.orderBy(*TIME.key).withColumns(calendar_fields("start_time")))
+    return time.draft(time.in_order(instants).withColumns(calendar_fields("start_time")))
 
 
 def draft_time_from_plays(warehouse: Warehouse, events: DataFrame) -> Draft:

@@ -49,7 +49,9 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived JSON into a copy of the stored star schema; return what changed per table."""
     data = Dataset(spark, data_dir)
-    warehouse, folders = together(spark, lambda: data.working_copy(*STAR_TABLES), lambda: _source_folders(data))
+    warehouse, folders = together(
+        spark, lambda: data.working_copy(*STAR_TABLES, by_day=False), lambda: _source_folders(data)
+    )
     before = warehouse.snapshot(STAR_TABLES)
     written = load.load_folders(warehouse, *folders)
     return summaries.load_summary(before, warehouse.snapshot(STAR_TABLES), written[SONGPLAYS.name])
@@ -92,7 +94,7 @@ def warehouse_erase_listeners(spark: SparkSession, data_dir: str, cutoff: dateti
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a filled warehouse; return the columns of the created tables with row counts before and after."""
-    warehouse = Dataset(spark, data_dir).working_copy(*DECLARED_TABLES)
+    warehouse = Dataset(spark, data_dir).working_copy(*DECLARED_TABLES, by_day=False)
     before = warehouse.snapshot(DECLARED_TABLES)
     warehouse.reset()
     return summaries.reset_summary(before, warehouse.snapshot(DECLARED_TABLES))
@@ -194,7 +196,7 @@ def artists_all_versions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged plays that the fact lacks; return the added rows."""
     data = Dataset(spark, data_dir)
-    warehouse = data.working_copy(SONGPLAYS)
+    warehouse = data.working_copy(SONGPLAYS, by_day=False)
     return load.load_songplays(warehouse, data.read(STAGING_LOGS), data.read(SONGS), data.read(ARTISTS))
 
 
@@ -214,13 +216,14 @@ def songplay_concat_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the instants of play that the time dimension lacks; return the added rows."""
     data = Dataset(spark, data_dir)
-    return dimensions.draft_time(data.working_copy(TIME).table(TIME), data.read(SONGPLAYS)).commit()
+    time = data.working_copy(TIME, by_day=False).table(TIME)
+    return dimensions.draft_time(time, data.read(SONGPLAYS)).commit()
 
 
 def time_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the instants of all member events that the time dimension lacks; return the added rows."""
     data = Dataset(spark, data_dir)
-    return load.load_logged_instants(data.working_copy(TIME), data.read(STAGING_LOGS))
+    return load.load_logged_instants(data.working_copy(TIME, by_day=False), data.read(STAGING_LOGS))
 
 
 def time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +255,7 @@ def songplays_backfill_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_sorted_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact in id order; return counts per day that show that nothing was lost."""
-    fact = Dataset(spark, data_dir).working_copy(SONGPLAYS).table(SONGPLAYS)
+    fact = Dataset(spark, data_dir).working_copy(SONGPLAYS, by_day=False).table(SONGPLAYS)
     return maintenance.daily_fingerprint(maintenance.rewrite_sorted(fact))
 
 

@@ -6,7 +6,6 @@ first and copies only the days or writes that hold one, so a sound table is not
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import smallest_per_key
 from playmart.plans.songplays import with_fact_columns
 from playmart.runtime import dropping_intermediates, materialize
-from playmart.sources.tables import Draft, Table
+from playmart.sources.tables import Table
 
 
 def delete_null_keys(table: Table, keys: Sequence[str], first_step: int = 1) -> DataFrame:
@@ -53,8 +52,7 @@ def rewrite_sorted(table: Table) -> DataFrame:
     Rows with the same key share a file. Since late plays have high ids, that rules out folders per day, and
     every load has to open the rewritten files until :func:`compact` is run.
     """
-    undated = Table(table.spark, table.root, dataclasses.replace(table.spec, daily=False))
-    return Draft(table, undated.draft(table.read().orderBy(*table.spec.key)).folders, table.head.folders).commit()
+    return table.replace_undivided(table.read().orderBy(*table.spec.key))
 
 
 def compact(table: Table) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.model import SONGPLAYS, STAR_TABLES, TableSpec
 from playmart.runtime import side_by_side
+from playmart.sources.tables import Table
 from playmart.sources.warehouse import ScratchWarehouse, Snapshot, Warehouse
 
 # Raw deliveries as archived: a row for each line of a log file, and for each song document.
@@ -54,16 +55,27 @@ class Dataset:
         """The archived song documents as (path, line_no, record)."""
         return self.read(SONG_FILES).selectExpr("path", "1L AS line_no", "body AS record")
 
-    def working_copy(self, *specs: TableSpec) -> ScratchWarehouse:
-        """A new warehouse in the shared folder with copies of the given tables, for a job to change."""
+    def working_copy(self, *specs: TableSpec, by_day: bool = True) -> ScratchWarehouse:
+        """A new warehouse in the shared folder with copies of the given tables, for a job to change.
+
+        Sorting a daily table into its days takes a shuffle of all its rows. A job that appends just once never
+        earns that back, and turns ``by_day`` off.
+        """
         warehouse = Warehouse.scratch(self.spark)
-        self.copy_into(warehouse, specs)
+        self.copy_into(warehouse, specs, by_day)
         return warehouse
 
-    def copy_into(self, warehouse: Warehouse, specs: Iterable[TableSpec]) -> None:
+    def copy_into(self, warehouse: Warehouse, specs: Iterable[TableSpec], by_day: bool = True) -> None:
         """Fill those of the given tables that the warehouse has never been loaded with, each all or nothing."""
-        unfilled = [table for table in map(warehouse.table, specs) if not table.has_files]
-        side_by_side(self.spark, lambda table: table.append(table.gathered(self.read(table.spec))), unfilled)
+
+        def fill(table: Table) -> None:
+            rows = self.read(table.spec)
+            if by_day and table.spec.daily:
+                table.append(table.in_order(rows))
+            else:
+                table.replace_undivided(rows)
+
+        side_by_side(self.spark, fill, [table for table in map(warehouse.table, specs) if not table.has_files])
 
     def _scan(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self._warehouse.root.path(f"{name}.parquet"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import DAY_MS, hour_no, period_no
 from playmart.model import TableSpec
+from playmart.operators.joins import full_width
 from playmart.operators.pruning import TimeRanges, bounded_day
 from playmart.runtime import together
 from playmart.sources.folders import Folder
@@ -134,6 +135,10 @@ class Table:
         """Swap the table's content for ``rows``, which may be computed from it, and return them as stored."""
         return self.draft(rows, replaces=True).commit()
 
+    def replace_undivided(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, but keep the rows as they are in one folder, which every reader has to open."""
+        return Draft(self, self._write(rows, divided=False), replaced=self.head.folders).commit()
+
     def rewrite(self, affected: Transform, change: Transform, during: TimeRanges | None = None) -> None:
         """Update or delete some rows all or nothing, copying only the folders that hold one.
 
@@ -153,12 +158,16 @@ class Table:
         Draft(self, self._write(self.in_order(rows)), folders, greatest_key=self.head.greatest_key).commit()
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        """Rows sorted by part and key, so that they make few files, with separate key ranges in each part."""
-        order = [*([self._part] if self._has_parts else []), *self.spec.key]
-        return rows.orderBy(*order) if order else rows
+        """Rows divided so that they make few files, with separate key ranges in each part.
+
+        Parts are spread over all cores, since opening their files can take longer than filling them.
+        """
+        if self._has_parts:
+            return rows.repartitionByRange(full_width(self.spark), self._part, *self.spec.key)
+        return rows.orderBy(*self.spec.key) if self.spec.key else rows
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows in no particular order, brought together by part. A large part is still divided among tasks."""
+        """Rows brought together by part, without the extra pass of :meth:`in_order`. A large part is divided."""
         return rows.withColumn(_PART, self._part).hint("rebalance", _PART) if self._has_parts else rows
 
     def draft(self, rows: DataFrame, replaces: bool = False) -> Draft:
@@ -201,13 +210,13 @@ class Table:
     def _read_parts(self, parts: Container[int]) -> DataFrame:
         return self.scan([own for own in self.head.folders if (part := _part_of(own)) is None or part in parts])
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, divided: bool = True) -> list[str]:
         folder = self.new_folder()
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()]
         stored = rows.selectExpr(*columns)
         if self._stores_hours:
             stored = stored.withColumn(_HOUR, hour_no(self.spec.timed_by))
-        if not self._has_parts:
+        if not (divided and self._has_parts):
             stored.write.partitionBy(*self.spec.partition_by).parquet(self.root.path(folder))
             return [folder]
         parted = stored.withColumn(_PART, self._part).sortWithinPartitions(_PART, *self.spec.key)

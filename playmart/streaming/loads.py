@@ -30,7 +30,7 @@ from playmart.operators.pruning import TimeRanges
 from playmart.plans.dimensions import draft_artists, draft_songs, draft_time
 from playmart.plans.load import LoadOptions, load_star
 from playmart.plans.quarantine import rejected_events, require_sound_logs, require_sound_songs
-from playmart.plans.songplays import NUMBERING_ORDER, draft_numbered, greatest_id, with_fact_columns
+from playmart.plans.songplays import draft_numbered, greatest_id, with_fact_columns
 from playmart.plans.staging import draft_staging, stage
 from playmart.plans.users import RECENCY, latest_plays
 from playmart.runtime import materialize, together
@@ -156,7 +156,7 @@ def load_plays(warehouse: Warehouse, logs: DataFrame, epoch: Epoch, options: Loa
         new_plays = new_rows(new_plays, stored_otherwise, SONGPLAYS.unique)
 
     def draft_plays() -> Draft:
-        draft = draft_numbered(fact, matcher.with_ids(new_plays, options.unmatched).orderBy(*NUMBERING_ORDER), last_id)
+        draft = draft_numbered(fact, matcher.with_ids(new_plays, options.unmatched), last_id)
         return draft.noting(_STREAMED_IDS_NOTE, _with_range(streamed, (last_id or 0) + 1, draft.greatest_key or 0))
 
     together(
@@ -170,10 +170,14 @@ def track_user_levels(warehouse: Warehouse, logs: DataFrame, epoch: Epoch) -> No
     """Upsert into ``user_levels`` each user whose latest play in the batch is later than the stored one."""
     plays, levels = logged_plays(logs), ChangeLog(warehouse, USER_LEVELS)
     recency = f"struct({', '.join(RECENCY)})"
-    stored = levels.read_beside(plays.selectExpr("userid AS user_id"))
-    compared = latest_plays(plays).join(stored.selectExpr("user_id", f"{recency} AS stored"), "user_id", "left")
-    changes = compared.where(f"stored IS NULL OR {recency} > stored").withColumn("level_time", instant("ts"))
-    together(warehouse.spark, lambda: levels.apply(epoch, changes), lambda: _quarantine(warehouse, plays, USERS, epoch))
+
+    def apply_changes() -> None:
+        latest = materialize(latest_plays(plays))
+        stored = levels.read_beside(latest).selectExpr("user_id", f"{recency} AS stored")
+        changes = latest.join(stored, "user_id", "left").where(f"stored IS NULL OR {recency} > stored")
+        levels.apply(epoch, changes.withColumn("level_time", instant("ts")))
+
+    together(warehouse.spark, apply_changes, lambda: _quarantine(warehouse, plays, USERS, epoch))
 
 
 def current_levels(warehouse: Warehouse) -> DataFrame:
