@@ -12,7 +12,6 @@ from playmart.functions.instants import epoch_micros, instant
 from playmart.matching.catalogue import SongMatcher
 from playmart.model import SONGPLAYS, UNMATCHED
 from playmart.operators.constraints import passing
-from playmart.operators.joins import full_width
 from playmart.operators.merge import new_rows
 from playmart.operators.pruning import TimeRanges
 from playmart.operators.ranking import number_and_count, number_rows
@@ -54,8 +53,8 @@ def draft_songplays(
 
 def draft_numbered(fact: Table, plays: DataFrame, last_id: int | None) -> Draft:
     """Draft ``plays`` with ids that ascend with time and count on from ``last_id``, the greatest stored one."""
-    ranges = plays.select(*NUMBERING_ORDER).repartitionByRange(full_width(fact.spark), *NUMBERING_ORDER)
-    numbered, count = number_and_count(ranges.sortWithinPartitions(*NUMBERING_ORDER), "songplay_id", last_id or 0)
+    in_order = plays.select(*NUMBERING_ORDER).orderBy(*NUMBERING_ORDER)
+    numbered, count = number_and_count(in_order, "songplay_id", after=last_id or 0)
     return dataclasses.replace(fact.draft(numbered), greatest_key=(last_id or 0) + count if count else last_id)
 
 
