@@ -1,7 +1,8 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), with candidates from Golay-code fuzzy hashing.
 
-Only distinct fingerprints are compared, so any number of exact copies counts as one. No link is missed, and no
-task sees more than two slices of a bucket at a time.
+Only distinct fingerprints are compared, so any number of exact copies counts as one. A large group of near copies
+crowds its buckets; their members get finer keys, down to ones that no more than 4,096 fingerprints can share. So
+the work per fingerprint is bounded, no link is missed, and no task sees more than two slices of a bucket at a time.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from playmart.llm.frames import map_text, runs_of
 from playmart.llm.golay import MAX_DISTANCE, fuzzy_keys
 from playmart.operators.graphs import connected_components
-from playmart.operators.joins import fan_out, lookup
+from playmart.operators.joins import fan_out, lookup, union_all
 from playmart.operators.ranking import first_per_key
-from playmart.runtime import materialize
+from playmart.runtime import materialize, materialize_measuring
 
 HASH_SEED = 42
 # A larger bucket is cut into slices of about this many fingerprints.
 SLICE_SIZE = 512
+# The members of a bucket that is larger still are not compared there, but get finer keys.
+CROWD_SIZE = 4096
 
 _HASHES_AT_ONCE = 2**16
 _LINKS_AT_ONCE = 2**19
@@ -82,24 +85,49 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The (source, target) links that connect each ``fingerprint`` with all that are reachable from it.
 
-    Fingerprints that share a fuzzy key are compared bit by bit. A task passes on only a star for each group that
-    it finds, not the pairs within it.
+    Fingerprints that share a fuzzy key are compared bit by bit. Both ends of a link in a crowded bucket move on to
+    :func:`masked_keys`, and meet there. A task passes on only a star for each group that it finds, not its pairs.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the fuzzy keys cover distances from 0 to {MAX_DISTANCE}")
-    keyed = fuzzy_keys(fan_out(fingerprints.select("fingerprint").distinct(), [F.xxhash64("fingerprint")]))
-    shared = keyed.groupBy("key").count().where("count > 1")
-    sliced = lookup(keyed, shared, ["key"], "inner").selectExpr(
-        "key", f"pmod(xxhash64(key, fingerprint), ceil(count / {SLICE_SIZE})) AS slice", "count", "fingerprint"
-    )
+    waiting, meetings = fingerprints, []
+    keyings = (fuzzy_keys, functools.partial(masked_keys, blocks=8), functools.partial(masked_keys, blocks=16))
+    for keys_of in keyings:
+        keyed = keys_of(fan_out(waiting.select("fingerprint").distinct(), [F.xxhash64("fingerprint")]))
+        shared = keyed.groupBy("key").count().where("count > 1")
+        shared, crowds = materialize_measuring(shared, f"count_if(count > {CROWD_SIZE})")
+        members = lookup(keyed, shared, ["key"], "inner")
+        if not crowds or keys_of is keyings[-1]:
+            meetings.append(_meetings(members))
+            break
+        meetings.append(_meetings(members.where(f"count <= {CROWD_SIZE}")))
+        waiting = members.where(f"count > {CROWD_SIZE}")
+    verify = functools.partial(_verify, max_distance=max_distance)
+    # A task that is run again may find other stars for the same groups. Storing them keeps two attempts from mixing.
+    return materialize(union_all(meetings).mapInArrow(verify, "source bigint, target bigint"))
+
+
+def masked_keys(fingerprints: DataFrame, blocks: int) -> DataFrame:
+    """A (key, fingerprint) row for each way to blank out 3 of so many interleaved blocks of a fingerprint's bits.
+
+    Three differing bits lie in at most three blocks, so near fingerprints share a key. Those that share one differ
+    only in its blank bits: with 16 blocks there are 12, and so at most 4,096 fingerprints to a key.
+    """
+    parts = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
+    blanks = np.array(list(map(sum, itertools.combinations(parts, MAX_DISTANCE))), np.uint64).view(np.int64)
+    listed = f"CAST(split('{','.join(map(str, blanks))}', ',') AS array<bigint>)"
+    blanked = fingerprints.selectExpr("fingerprint", f"explode({listed}) AS blank")
+    return blanked.selectExpr("xxhash64(blank, fingerprint & ~blank) AS key", "fingerprint")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """The one or two ``slices`` to compare at a time, for (key, fingerprint) rows with the ``count`` of their key."""
+    sliced = members.withColumn("slice", F.expr(f"pmod(xxhash64(key, fingerprint), ceil(count / {SLICE_SIZE}))"))
     slices = sliced.groupBy("key", "slice", "count").agg(F.collect_list("fingerprint").alias("members"))
     # Each slice goes to one meeting with every slice of its bucket, itself included. Meetings spread over all tasks.
     invited = slices.selectExpr("*", f"explode(sequence(0, ceil(count / {SLICE_SIZE}) - 1)) AS other")
     meetings = invited.groupBy("key", F.least("slice", "other"), F.greatest("slice", "other"))
-    verify = functools.partial(_verify, max_distance=max_distance)
-    met = meetings.agg(F.collect_list("members").alias("slices")).select("slices")
-    # A task that is run again may find other stars for the same groups. Storing them keeps two attempts from mixing.
-    return materialize(met.mapInArrow(verify, "source bigint, target bigint"))
+    return meetings.agg(F.collect_list("members").alias("slices")).select("slices")
 
 
 def _fingerprint(shingle_words: int) -> Column:

@@ -78,6 +78,24 @@ def test_crowded_buckets_are_sliced_without_losing_a_link(spark, monkeypatch, di
     assert len(links) <= 8 * len(prints)
 
 
+@pytest.mark.parametrize("crowd", [1, 40])
+def test_members_of_crowded_buckets_meet_under_finer_keys(spark, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD_SIZE", crowd)
+    random = Random(crowd)
+    prints = {flipped(-12345, random.sample(range(22, 64), random.choice([2, 3, 4, 6]))) for _ in range(600)}
+    prints |= {flipped(start, bits) for start in (2**62 // 3, 2**62 // 7) for bits in ([], [1, 30, 63])}
+    pairs = [pair for pair in itertools.combinations(prints, 2) if is_near(*pair)]
+    links = spanning_links(table(spark, "fingerprint bigint", zip(prints))).collect()
+    assert smallest_reachable(prints, links) == smallest_reachable(prints, pairs)
+
+
+def test_the_finest_keys_bound_the_buckets_of_the_densest_group(spark):
+    bits = [bit for bit in range(64) if bit % 16 < 3] + [3]
+    spread = " | ".join(f"shiftleft(shiftright(id, {place}) & 1, {bit})" for place, bit in enumerate(bits))
+    keyed = simhash.masked_keys(spark.range(2 ** len(bits)).selectExpr(f"{spread} AS fingerprint"), blocks=16)
+    assert keyed.groupBy("key").count().selectExpr("max(count)").first()[0] == simhash.CROWD_SIZE
+
+
 def test_a_distance_that_the_keys_cannot_cover_is_refused(spark):
     with pytest.raises(ValueError, match="distances"):
         near_duplicate_groups(numbered(spark, []), max_distance=4)
