@@ -5,43 +5,50 @@
 2. Words are shuffled to buckets by their hash. A bucket encodes each of its words once, for all blocks.
 3. The ids are joined back to the blocks, which put them in the order of the positions.
 
-The words that one block sends to one bucket travel compressed in one row, as do their ids on the way back.
+The words that one block sends to one bucket travel compressed in one row, as do their ids on the way back. There
+are only as many buckets as the distinct words need, so those rows stay well filled as the corpus grows.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.frames import TEXT, runs_of, text_bytes
+from playmart.llm.frames import TEXT, runs_of
 from playmart.llm.vocabulary import SPLIT_PATTERN, TOKEN_ID, merge_bytes, word_splitter
 from playmart.runtime import materialize
 
 # The positions of about this many characters are stored in one row, and this many rows share their slots.
 RUN_CHARS = 2**20
 RUNS_PER_BLOCK = 40
-# A bucket remembers its distinct words, so there is one for every so much text.
-TEXT_BYTES_PER_BUCKET = 64 * 2**20
+# A bucket remembers its distinct words, which should take about this much memory.
+BUCKET_BYTES = 128 * 2**20
 
 # What a document costs in memory beside its text, counted in characters.
 _ROW_CHARS = 16
+# What remembering a word costs: a fixed part, and for each of its bytes that byte and at most one id.
+_WORD_BYTES = 200
+_BYTES_PER_BYTE = 1 + TOKEN_ID.itemsize
+# So many words, those with the lowest hashes, tell the size of all distinct words to within about 6%.
+_SKETCH_WORDS = 256
 # UTF-8 never holds this byte.
 _SEPARATOR = b"\xff"
 
 _POSITIONS = {"doc_ids": pa.list_(pa.int64()), "word_counts": pa.binary(), "slot_at": pa.binary()}
-_WORDS = {"bucket": pa.int32(), "slot_steps": pa.binary(), "words": pa.binary()}
-_EXPLODED = pa.schema({"block": pa.int64(), **_POSITIONS, **_WORDS})
+_SKETCH = pa.list_(pa.struct({"hash": pa.float64(), "size": pa.int64()}))
+_EXPLODED = pa.schema({"block": pa.int64(), **_POSITIONS, "words": pa.binary(), "sketch": _SKETCH})
+_BUNDLES = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "slot_steps": pa.binary(), "words": pa.binary()})
 _WORD_IDS = pa.schema({"block": pa.int64(), "slot_steps": pa.binary(), "id_counts": pa.binary(), "ids": pa.binary()})
 _ENCODED = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.list_(pa.int32())})
 
@@ -52,18 +59,20 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     There is one row for each input row, also where ids are null or repeated. A null or empty text has no
     tokens. Other columns are left out.
     """
-    buckets = max(4 * docs.sparkSession.sparkContext.defaultParallelism, text_bytes(docs) // TEXT_BYTES_PER_BUCKET)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    explode = functools.partial(_explode, pattern=pattern, buckets=buckets)
+    explode = functools.partial(_explode, pattern=pattern)
     # Blocks follow the order of the rows. Storing them keeps slots and positions in step if a task is run again.
     exploded = materialize(texts.mapInArrow(explode, from_arrow_schema(_EXPLODED)))
 
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode_words(batches, ranks)
 
-    words = exploded.where("bucket IS NOT NULL").select("block", *_WORDS).repartition(buckets, "bucket")
-    word_ids = words.groupBy("bucket").applyInArrow(encode_bucket, from_arrow_schema(_WORD_IDS))
-    positions = exploded.where("bucket IS NULL").select("block", *_POSITIONS)
+    buckets = max(4 * docs.sparkSession.sparkContext.defaultParallelism, _vocabulary_bytes(exploded) // BUCKET_BYTES)
+    words = exploded.where("words IS NOT NULL").select("block", "words")
+    bundles = words.mapInArrow(functools.partial(_bundle, buckets=buckets), from_arrow_schema(_BUNDLES))
+    by_bucket = bundles.repartition(buckets, "bucket").groupBy("bucket")
+    word_ids = by_bucket.applyInArrow(encode_bucket, from_arrow_schema(_WORD_IDS))
+    positions = exploded.where("slot_at IS NOT NULL").select("block", *_POSITIONS)
     blocks = positions.groupBy("block").cogroup(word_ids.groupBy("block"))
     return blocks.applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
 
@@ -81,8 +90,8 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], name: str = "decoded"
     return encoded.withColumn(name, F.expr(joined))
 
 
-def _explode(batches: Iterator[pa.RecordBatch], pattern: str, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Cut a partition into blocks, and give the rows of positions and of words for each."""
+def _explode(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    """Cut a partition into blocks, and give the rows of positions and the row of distinct words for each."""
     split = word_splitter(pattern)
     docs = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch.columns))
     runs = runs_of(docs, lambda doc: len(doc[1]) + _ROW_CHARS, RUN_CHARS)
@@ -94,24 +103,39 @@ def _explode(batches: Iterator[pa.RecordBatch], pattern: str, buckets: int) -> I
             numbered.append(([doc_id for doc_id, _ in run], list(map(len, each)), np.concatenate(each)))
         if not numbered:
             return
-        rows = _block_rows(numbered, list(numbers), buckets)
+        rows = _block_rows(numbered, [word.encode() for word in numbers])
         yield pa.RecordBatch.from_pylist([{"block": block, **row} for row in rows], _EXPLODED)
 
 
-def _block_rows(runs: list[tuple[list, list[int], np.ndarray]], words: list[str], buckets: int) -> Iterator[dict]:
-    """Common words get the low slots, and equally common ones of a bucket consecutive slots: both compress well."""
+def _block_rows(runs: list[tuple[list, list[int], np.ndarray]], words: list[bytes]) -> Iterator[dict]:
+    """Common words get the low slots, and equally common ones go by hash as buckets do: both compress well."""
     frequency = sum(np.bincount(numbers, minlength=len(words)) for _, _, numbers in runs)
-    bucket_of = np.fromiter((zlib.crc32(word.encode()) % buckets for word in words), np.int32)
-    word_in = np.lexsort((bucket_of, -frequency))
+    hashes = _hashes(words)
+    word_in = np.lexsort((hashes, -frequency))
     slot_of = np.argsort(word_in)
     for doc_ids, word_counts, numbers in runs:
         yield {"doc_ids": doc_ids, "word_counts": _pack(word_counts), "slot_at": _pack(slot_of[numbers])}
+    if words:
+        sketch = [(hashes[number], len(words[number])) for number in np.argsort(hashes)[:_SKETCH_WORDS]]
+        yield {"words": _pack_words(words, word_in), "sketch": sketch}
 
-    by_bucket = np.argsort(bucket_of[word_in], kind="stable")
-    used, sizes = np.unique(bucket_of, return_counts=True)
-    for bucket, slots in zip(used.tolist(), np.split(by_bucket, np.cumsum(sizes))):
-        listed = zstandard.compress(_SEPARATOR.join(words[number].encode() for number in word_in[slots].tolist()))
-        yield {"bucket": bucket, "slot_steps": _pack(np.diff(slots, prepend=0)), "words": listed}
+
+def _vocabulary_bytes(exploded: DataFrame) -> int:
+    """About the memory that all distinct words take. The words up to some hash are that share of them all."""
+    lowest = exploded.select(F.inline("sketch")).distinct().orderBy("hash").limit(_SKETCH_WORDS)
+    share = f"if(count(*) < {_SKETCH_WORDS}, 1, max(hash))"
+    return int(lowest.selectExpr(f"sum({_WORD_BYTES} + {_BYTES_PER_BYTE} * size) / {share}").first()[0] or 0)
+
+
+def _bundle(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Divide the words of each block among the buckets, together with their slots."""
+    for block, packed in (row for batch in batches for row in zip(*batch.columns)):
+        words = _unpack_words(packed.as_py())
+        bucket_of = (_hashes(words) * buckets).astype(np.int32)
+        used, sizes = np.unique(bucket_of, return_counts=True)
+        slots = np.split(np.argsort(bucket_of, kind="stable"), np.cumsum(sizes)[:-1])
+        steps, listed = [_pack(np.diff(own, prepend=0)) for own in slots], [_pack_words(words, own) for own in slots]
+        yield pa.record_batch([pa.repeat(block, len(used)), used, steps, listed], schema=_BUNDLES)
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +148,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int])
     for batch in batches:
         rows = batch.to_pylist()
         for row in rows:
-            each = list(map(ids_of, zstandard.decompress(row.pop("words")).split(_SEPARATOR)))
+            each = list(map(ids_of, _unpack_words(row.pop("words"))))
             row["id_counts"] = _pack([len(ids) // TOKEN_ID.itemsize for ids in each])
             row["ids"] = _pack(np.frombuffer(b"".join(each), TOKEN_ID))
         yield pa.RecordBatch.from_pylist(rows, _WORD_IDS)
@@ -147,6 +171,19 @@ def _reassemble(positions: pa.Table, word_ids: pa.Table) -> pa.Table:
     return pa.Table.from_batches(batches, _ENCODED)
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """A hash of each word, from 0 up to 1."""
+    return (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> 11) / 2**53
+
+
+def _pack_words(words: list[bytes], chosen: np.ndarray) -> bytes:
+    return zstandard.compress(_SEPARATOR.join(map(words.__getitem__, chosen.tolist())))
+
+
+def _unpack_words(packed: bytes) -> list[bytes]:
+    return zstandard.decompress(packed).split(_SEPARATOR)
+
+
 def _pack(numbers: Iterable[int]) -> bytes:
     """Compress 32-bit numbers with their first bytes together, then their second ones, and so on."""
     return zstandard.compress(np.asarray(numbers, TOKEN_ID).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)

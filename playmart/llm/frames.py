@@ -43,11 +43,6 @@ def bind(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def sample_texts(docs: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct texts, chosen by hash so that neither copies nor row order sway the sample.
 

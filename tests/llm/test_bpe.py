@@ -1,4 +1,5 @@
 import hashlib
+import re
 import struct
 from collections import Counter
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm import bpe, jobs
 from playmart.llm.vocabulary import SPLIT_PATTERN, TextEncoder, merge_bytes, read_ranks, tokenizer_file, word_splitter
-from tests.llm.support import ODD_ROWS, documents, prose, read_texts, with_clashes
+from tests.llm.support import ODD_ROWS, documents, numbered, prose, read_texts, with_clashes
 from tests.support import bag
 
 
@@ -54,6 +55,18 @@ def test_every_row_is_encoded_however_blocks_are_cut(spark, ranks, library, monk
     assert found == Counter((doc_id, len(ids), packed(ids)) for doc_id, ids in expected)
 
 
+def test_buckets_follow_the_distinct_words_and_not_the_amount_of_text(spark, ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "BUCKET_BYTES", 1000)
+
+    def buckets(texts: list[str]) -> int:
+        plan = bpe.encode(numbered(spark, texts).repartition(3), ranks)._jdf.queryExecution().analyzed().toString()
+        return int(re.search(r"RepartitionByExpression \[bucket#\d+\], (\d+)", plan)[1])
+
+    few, many = (" ".join(map(str, range(10**5, 10**5 + words))) for words in (5_000, 50_000))
+    assert buckets([few] * 30) == buckets([few])
+    assert buckets([many]) == pytest.approx(10 * buckets([few]), rel=0.25)
+
+
 def test_texts_without_any_word_have_no_tokens(spark, ranks):
     encoded = bpe.encode(documents(spark, [(1, None), (2, "")]), ranks)
     assert sorted(bpe.decode(encoded, ranks).collect()) == [(1, 0, [], b""), (2, 0, [], b"")]
