@@ -129,6 +129,12 @@ def test_context_decides_what_is_masked(tagger, text, expected):
     assert masked(text, tagger) == (expected or text)
 
 
+@pytest.mark.parametrize("style", [str.title, str.upper])
+def test_a_long_run_of_capitalised_words_is_no_name(tagger, style):
+    heading = style(prose(9, 300).replace(".", ""))
+    assert masked(heading, tagger) == heading
+
+
 def test_documents_of_one_batch_do_not_sway_each_other(tagger):
     texts = ["Ask Dr.", "Zorble is a town", "", "Dr. Zorble", "Zorble", "said nobody"]
     assert find_spans(texts, tagger) == [find_spans([text], tagger)[0] for text in texts]
