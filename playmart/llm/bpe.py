@@ -73,7 +73,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     by_bucket = bundles.repartition(buckets, "bucket").groupBy("bucket")
     word_ids = by_bucket.applyInArrow(encode_bucket, from_arrow_schema(_WORD_IDS))
     positions = exploded.where("slot_at IS NOT NULL").select("block", *_POSITIONS)
-    blocks = positions.groupBy("block").cogroup(word_ids.groupBy("block"))
+    blocks = positions.unionByName(word_ids, allowMissingColumns=True).groupBy("block")
     return blocks.applyInArrow(_reassemble, from_arrow_schema(_ENCODED))
 
 
@@ -154,21 +154,20 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int])
         yield pa.RecordBatch.from_pylist(rows, _WORD_IDS)
 
 
-def _reassemble(positions: pa.Table, word_ids: pa.Table) -> pa.Table:
-    """The documents of one block, from its positions and the ids of its words."""
-    answers = word_ids.to_pylist()
+def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of one block, from its positions and the ids of its words. One run is unpacked at a time."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    runs, answers = [row for row in rows if row["slot_at"]], [row for row in rows if row["ids"]]
     slots = _chained(np.cumsum(_unpack(row["slot_steps"])) for row in answers)
     id_counts = _chained(_unpack(row["id_counts"]) for row in answers)
     ids = pa.ListArray.from_arrays(_bounds(id_counts), _chained(_unpack(row["ids"]) for row in answers))
     ids_by_slot = ids.take(np.argsort(slots))
 
-    batches = []
-    for run in positions.to_pylist():
+    for run in runs:
         in_order = ids_by_slot.take(_unpack(run["slot_at"]))
         bounds = in_order.offsets.to_numpy()[_bounds(_unpack(run["word_counts"]))]
         token_ids = pa.ListArray.from_arrays(bounds, in_order.values.view(pa.int32()))
-        batches.append(pa.record_batch([run["doc_ids"], np.diff(bounds).tolist(), token_ids], schema=_ENCODED))
-    return pa.Table.from_batches(batches, _ENCODED)
+        yield pa.record_batch([run["doc_ids"], np.diff(bounds).tolist(), token_ids], schema=_ENCODED)
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
