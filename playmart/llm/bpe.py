@@ -184,12 +184,26 @@ def _unpack_words(packed: bytes) -> list[bytes]:
 
 
 def _pack(numbers: Iterable[int]) -> bytes:
-    """Compress 32-bit numbers with their first bytes together, then their second ones, and so on."""
-    return zstandard.compress(np.asarray(numbers, TOKEN_ID).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress a count and so many varints, with all their first bytes together, then the second ones, and so on."""
+    rest = np.asarray(numbers, TOKEN_ID)
+    planes = [len(rest).to_bytes(4)]
+    while len(rest):
+        goes_on = rest > 0x7F
+        planes.append((rest.astype(np.uint8) | goes_on.view(np.uint8) << 7).tobytes())
+        rest = rest[goes_on] >> 7
+    return zstandard.compress(b"".join(planes))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), TOKEN_ID)
+    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return _varints(data[4:], int.from_bytes(data[:4]))
+
+
+def _varints(planes: np.ndarray, count: int) -> np.ndarray:
+    numbers, going_on = (planes[:count] & 0x7F).astype(TOKEN_ID), np.flatnonzero(planes[:count] > 0x7F)
+    if len(going_on):
+        numbers[going_on] |= _varints(planes[count:], len(going_on)) << 7
+    return numbers
 
 
 def _chained(arrays: Iterable[np.ndarray]) -> np.ndarray:

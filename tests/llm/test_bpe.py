@@ -67,6 +67,13 @@ def test_buckets_follow_the_distinct_words_and_not_the_amount_of_text(spark, ran
     assert buckets([many]) == pytest.approx(10 * buckets([few]), rel=0.25)
 
 
+def test_ids_of_every_width_survive_the_shuffle(spark):
+    ids = [0, 127, 128, 255, 2**14 - 1, 2**14, 2**21, 2**28 - 1, 2**28, 2**31 - 1]
+    letters = "abcdefghij"
+    encoded = bpe.encode(documents(spark, [(1, letters)]), dict(zip(map(str.encode, letters), ids)))
+    assert encoded.collect() == [(1, len(ids), ids)]
+
+
 def test_texts_without_any_word_have_no_tokens(spark, ranks):
     encoded = bpe.encode(documents(spark, [(1, None), (2, "")]), ranks)
     assert sorted(bpe.decode(encoded, ranks).collect()) == [(1, 0, [], b""), (2, 0, [], b"")]
