@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import functools
 import itertools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import map_text, runs_of
@@ -22,12 +23,12 @@ from playmart.llm.golay import MAX_DISTANCE, fuzzy_keys
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import fan_out, lookup, union_all
 from playmart.operators.ranking import first_per_key
-from playmart.runtime import materialize, materialize_measuring
+from playmart.runtime import materialize
 
 HASH_SEED = 42
 # A larger bucket is cut into slices of about this many fingerprints.
 SLICE_SIZE = 512
-# The members of a bucket that is larger still are not compared there, but get finer keys.
+# In a bucket that is larger still, slices don't meet each other. Its members get finer keys instead.
 CROWD_SIZE = 4096
 
 _HASHES_AT_ONCE = 2**16
@@ -90,21 +91,23 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the fuzzy keys cover distances from 0 to {MAX_DISTANCE}")
-    waiting, meetings = fingerprints, []
-    keyings = (fuzzy_keys, functools.partial(masked_keys, blocks=8), functools.partial(masked_keys, blocks=16))
-    for keys_of in keyings:
+    verify = functools.partial(_verify, max_distance=max_distance)
+    waiting, links = fingerprints, []
+    for keys_of, crowd_size in (
+        (fuzzy_keys, CROWD_SIZE),
+        (functools.partial(masked_keys, blocks=8), CROWD_SIZE),
+        (functools.partial(masked_keys, blocks=16), sys.maxsize),
+    ):
         keyed = keys_of(fan_out(waiting.select("fingerprint").distinct(), [F.xxhash64("fingerprint")]))
-        shared = keyed.groupBy("key").count().where("count > 1")
-        shared, crowds = materialize_measuring(shared, f"count_if(count > {CROWD_SIZE})")
-        members = lookup(keyed, shared, ["key"], "inner")
-        if not crowds or keys_of is keyings[-1]:
-            meetings.append(_meetings(members))
+        members = lookup(keyed, keyed.groupBy("key").count().where("count > 1"), ["key"], "inner")
+        is_crowded, seen = F.col("count") > crowd_size, Observation()
+        met = _meetings(members, is_crowded).observe(seen, F.bool_or(is_crowded).alias("crowds")).select("slices")
+        # A task that is run again may find other stars for the same groups. Storing them keeps attempts from mixing.
+        links.append(materialize(met.mapInArrow(verify, "source bigint, target bigint")))
+        if not seen.get["crowds"]:
             break
-        meetings.append(_meetings(members.where(f"count <= {CROWD_SIZE}")))
-        waiting = members.where(f"count > {CROWD_SIZE}")
-    verify = functools.partial(_verify, max_distance=max_distance)
-    # A task that is run again may find other stars for the same groups. Storing them keeps two attempts from mixing.
-    return materialize(union_all(meetings).mapInArrow(verify, "source bigint, target bigint"))
+        waiting = members.where(is_crowded)
+    return union_all(links)
 
 
 def masked_keys(fingerprints: DataFrame, blocks: int) -> DataFrame:
@@ -120,14 +123,15 @@ def masked_keys(fingerprints: DataFrame, blocks: int) -> DataFrame:
     return blanked.selectExpr("xxhash64(blank, fingerprint & ~blank) AS key", "fingerprint")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame, is_crowded: Column) -> DataFrame:
     """The one or two ``slices`` to compare at a time, for (key, fingerprint) rows with the ``count`` of their key."""
     sliced = members.withColumn("slice", F.expr(f"pmod(xxhash64(key, fingerprint), ceil(count / {SLICE_SIZE}))"))
     slices = sliced.groupBy("key", "slice", "count").agg(F.collect_list("fingerprint").alias("members"))
-    # Each slice goes to one meeting with every slice of its bucket, itself included. Meetings spread over all tasks.
-    invited = slices.selectExpr("*", f"explode(sequence(0, ceil(count / {SLICE_SIZE}) - 1)) AS other")
-    meetings = invited.groupBy("key", F.least("slice", "other"), F.greatest("slice", "other"))
-    return meetings.agg(F.collect_list("members").alias("slices")).select("slices")
+    # A slice meets every slice of its bucket, or in a crowd only itself. Meetings spread over all tasks.
+    others = F.when(is_crowded, F.array("slice")).otherwise(F.expr(f"sequence(0, ceil(count / {SLICE_SIZE}) - 1)"))
+    invited = slices.withColumn("other", F.explode(others))
+    meetings = invited.groupBy("key", "count", F.least("slice", "other"), F.greatest("slice", "other"))
+    return meetings.agg(F.collect_list("members").alias("slices")).select("count", "slices")
 
 
 def _fingerprint(shingle_words: int) -> Column:
