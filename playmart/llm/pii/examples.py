@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from random import Random
 
 from playmart.llm.pii.patterns import Span
-from playmart.llm.pii.tokens import CUES, has_cue
+from playmart.llm.pii.tokens import CUES, FUNCTION_WORDS, has_cue
 
 # How each kind of entity, shown as @, is announced. A name in braces stands for any cue word of that list.
 _ANNOUNCEMENTS = {
@@ -72,10 +72,14 @@ def _phrases(random: Random) -> Iterator[list[_Piece]]:
             mention = random.choice((entity, entity.split()[-1]))
             yield [(mention.upper() if random.random() < 0.2 else mention, kind)]
     yield _filled(random, "{secret}=@", (_word(random).lower(), "secret"))
-    yield [(f"{random.choice(CUES['given']).title()} {_word(random)}", "person")]
+    middle = random.choice(("", "", "O. "))
+    yield [(f"{random.choice(CUES['given']).title()} {middle}{_word(random)}", "person")]
     yield [(random.choice(("AKIA", "ghp_", "sk-")) + _drawn(random, string.ascii_uppercase + "234567", 16), "secret")]
     yield _filled(random, random.choice(_FALSE_ALARMS), (_word(random), None))
-    for decoy in (f"{_word(random)} {_word(random)}", _word(random).upper(), _secret(random), _identifier(random)):
+    institution = " ".join(_word(random) for _ in range(random.choice((1, 2))))
+    yield _filled(random, f"{random.choice(FUNCTION_WORDS['article'])} @ {{speech}}", (institution, None))
+    words = (f"{_word(random)} {_word(random)}", f"{random.choice('QUVXYZ')}. {_word(random)}", _word(random).upper())
+    for decoy in (*words, _secret(random), _identifier(random)):
         yield from [[(decoy, None)]] * random.choice((1, 1, 2, 4))
 
 
@@ -86,7 +90,10 @@ def _filled(random: Random, wording: str, entity: _Piece) -> list[_Piece]:
 
 def _person(random: Random) -> str:
     given = random.choice(CUES["given"]).title()
-    return random.choice((given, _word(random), f"{given} {_word(random)}", f"{_word(random)} {_word(random)}"))
+    one, other = (f"{letter}." for letter in random.sample("BCDEFGHJKLMNPRSTW", 2))
+    first, middle = random.choice((given, _word(random))), random.choice((other, *FUNCTION_WORDS["particle"][:2]))
+    forenames = random.choice(("", given, _word(random), random.choice((one, f"{one} {other}")), f"{first} {middle}"))
+    return given if random.random() < 0.2 else f"{forenames} {_word(random)}".lstrip()
 
 
 def _secret(random: Random) -> str:

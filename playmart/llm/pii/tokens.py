@@ -1,8 +1,9 @@
 """Texts as the graph of a skip-chain conditional random field (Sutton and McCallum, 2004).
 
-Nodes are the tokens that could be personal data: all but cue words and plain lower-case words, whose label is
-fixed and which serve as context. Chain edges join neighbours. Skip edges join each token with the first one in
-its document that is equal to it, or equal but for case and accents, however far away that is.
+Nodes are the tokens that could be personal data: all but cue words, articles, pronouns and plain lower-case
+words, whose label is fixed and which serve as context. Chain edges join neighbours, also across the full stop of
+an initial or a particle such as "van". Skip edges join each token with the first one in its document that is equal
+to it, or equal but for case, accents and a final s, however far away that is.
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ CUES = {
 }
 # Words that may stand between a cue and what it announces.
 LINKS = "is was est ist es number no id numéro nummer número".split()
+# Words that are no names even where they begin a sentence, and words that join the parts of a name.
+FUNCTION_WORDS = {
+    "article": "the a an le la les un une der die das ein eine el los las una".split(),
+    "pronoun": """i you he she it we they this that who someone nobody everyone
+        je il elle on nous ils elles ich er sie wir man yo él ella ellos ellas""".split(),
+    "particle": "van von de da di bin ibn".split(),
+}
 
 # The first pattern that matches a whole token names its shape.
 _SHAPES = {
@@ -43,21 +51,26 @@ _SHAPES = {
     "short_code": r"(?=.*\d).+",
 }
 _SHAPE = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _SHAPES.items()))
-_CASES = ("lower", "upper", "capitalised", "other")
+_CASES = ("lower", "upper", "capitalised", "initial", "other")
+_NAME_LIKE = ("upper", "capitalised", "initial", "given")
 # The kinds of tokens. The edge of a text counts as one.
-_KINDS = {kind: number for number, kind in enumerate(("edge", "link", *_CASES, *_SHAPES, *CUES))}
-_LISTED = {word: _KINDS[kind] for kind, words in {"link": LINKS, **CUES}.items() for word in words}
+_KINDS = {kind: number for number, kind in enumerate(("edge", "link", *_CASES, *_SHAPES, *CUES, *FUNCTION_WORDS))}
+_LISTED = {word: _KINDS[kind] for kind, words in {"link": LINKS, **CUES, **FUNCTION_WORDS}.items() for word in words}
 _IS_CUE = np.array([kind in CUES for kind in _KINDS])
-_IS_OPEN = np.array([kind in ("upper", "capitalised", "given", *_SHAPES) for kind in _KINDS])
+_IS_FUNCTION_WORD = np.array([kind in FUNCTION_WORDS for kind in _KINDS])
+_LEADS_NAME = np.array([kind in ("title", "given") for kind in _KINDS])
+_IS_OPEN = np.array([kind in (*_NAME_LIKE, *_SHAPES) for kind in _KINDS])
 # Cue features tell only whether a token looks like a name, a code or neither.
-_LOOK = np.array([2 if kind in _SHAPES else kind in ("upper", "capitalised", "given") for kind in _KINDS])
+_LOOK = np.array([2 if kind in _SHAPES else kind in _NAME_LIKE for kind in _KINDS])
 
 # What may lie between two tokens: a space, an assignment, a full stop, a comma, a quote, or anything else.
 _GAP = re.compile(r"""( )|(["']? *[=:] *["']?)|(\. ?)|(,\s*)|( ["'])|(.*)""", re.DOTALL)
-_SPACE, _ASSIGNMENT = 1, 2
+_SPACE, _ASSIGNMENT, _FULL_STOP = 1, 2, 3
 _TOKEN = re.compile(r"(\w++(?:(?:[-/+]|'(?=[A-Z]))\w++)*+)")
 
-EDGE_KINDS = ("next", "equal", "similar")
+# Neighbours are bound more tightly where the first is an initial, or a particle lies between them.
+EDGE_KINDS = ("next", "bound", "equal", "similar")
+_NEXT, _BOUND, _EQUAL, _SIMILAR = range(len(EDGE_KINDS))
 # Features look this many tokens to either side. As many edge tokens keep the texts of a batch apart.
 _REACH = 3
 
@@ -75,14 +88,17 @@ class TokenGraph:
         tokens = parts[1::2]
         kinds = np.fromiter(map(functools.cache(kind_of), tokens), np.int64, len(tokens))
         gaps = np.fromiter(map(functools.cache(_gap_kind), parts[::2]), np.int64, len(tokens))
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        _reread_names(tokens, lengths[1::2], kinds, gaps)
         at = np.flatnonzero(_IS_OPEN[kinds] | (gaps == _ASSIGNMENT) & (kinds != _KINDS["edge"]))
 
-        bounds = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        bounds = np.cumsum(lengths)
         self.texts = np.searchsorted(firsts, at, side="right") - 1
         origins = bounds[2 * np.array(firsts, np.int64) - 1][self.texts]
         self.starts, self.ends = bounds[2 * at] - origins, bounds[2 * at + 1] - origins
-        # Whether only a space lies between a node and the one before it.
-        self.continues = (np.diff(at, prepend=0) == 1) & (gaps[at] == _SPACE)
+        # Whether only a space, or a particle between two spaces, lies between a node and the one before it.
+        steps, after_particle = np.diff(at, prepend=0), (kinds[at - 1] == _KINDS["particle"]) & (gaps[at - 1] == _SPACE)
+        self.continues = ((steps == 1) | (steps == 2) & after_particle) & (gaps[at] == _SPACE)
 
         spellings = np.array([tokens[i] for i in at.tolist()], object)
         seen: dict[tuple[int, str], int] = {}
@@ -92,10 +108,12 @@ class TokenGraph:
         # The repeats of two neighbours share one potential, or their many loops would drown all other evidence.
         neighbours = first[chained - 1] << 32 | first[chained]
         _, pair, pairings = np.unique(neighbours, return_inverse=True, return_counts=True)
+        chain_kinds = np.where((steps[chained] == 2) | (kinds[at[chained - 1]] == _KINDS["initial"]), _BOUND, _NEXT)
+        skip_kinds = np.where(spellings[repeats] == spellings[first[repeats]], _EQUAL, _SIMILAR)
         self.graph = Graph(
             *_features(kinds, gaps, at, np.bincount(first)[first]),
             edges=np.concatenate([[chained - 1, chained], [first[repeats], repeats]], axis=1),
-            edge_kinds=np.concatenate([np.zeros_like(chained), 1 + (spellings[repeats] != spellings[first[repeats]])]),
+            edge_kinds=np.concatenate([chain_kinds, skip_kinds]),
             edge_values=np.concatenate([1 / pairings[pair], np.ones(len(repeats))], dtype=np.float32),
         )
 
@@ -119,15 +137,27 @@ def has_cue(text: str) -> bool:
     return any(_IS_CUE[kind] or kind == _KINDS["access_key"] for kind in map(kind_of, _TOKEN.findall(text)))
 
 
+def _reread_names(tokens: Sequence[str], lengths: np.ndarray, kinds: np.ndarray, gaps: np.ndarray) -> None:
+    """Take the last words of "Dr. He" and "Laura A." for no function words, and an initial's full stop for a space."""
+    for i in np.flatnonzero(_IS_FUNCTION_WORD[kinds[1:]] & _LEADS_NAME[kinds[:-1]]) + 1:
+        if tokens[i].istitle() and (kinds[i - 1] == _KINDS["title"] or lengths[i] == 1 and gaps[i] == _SPACE):
+            kinds[i] = _KINDS["capitalised"]
+    is_initial = (lengths[:-1] == 1) & (kinds[:-1] == _KINDS["capitalised"]) & (gaps[1:] == _FULL_STOP)
+    kinds[:-1][is_initial], gaps[1:][is_initial] = _KINDS["initial"], _SPACE
+
+
 def _features(kinds: np.ndarray, gaps: np.ndarray, at: np.ndarray, mentions: np.ndarray) -> tuple[np.ndarray, ...]:
     """The codes and values of the features of the tokens ``at``, each of which has so many ``mentions``.
 
     The mentions of a token share the potential of its shape, so one telling context outweighs any number of bare
-    repeats. A context counts where it has a cue.
+    repeats. A context counts where it has a cue. A speaker with an article, as in "the Times wrote", is told apart.
     """
     kind = {offset: kinds[at + offset] for offset in range(-_REACH, _REACH)}
     gap = {offset: gaps[at + offset] for offset in range(-1, _REACH)}
     look = _LOOK[kind[0]]
+    has_article = (gap[0] == _SPACE) & (
+        (kind[-1] == _KINDS["article"]) | _IS_OPEN[kind[-1]] & (gap[-1] == _SPACE) & (kind[-2] == _KINDS["article"])
+    )
     templates = (
         ((kind[0],), 1 / mentions),
         ((look, gap[0], kind[-1]), _IS_CUE[kind[-1]]),
@@ -136,6 +166,7 @@ def _features(kinds: np.ndarray, gaps: np.ndarray, at: np.ndarray, mentions: np.
         ((look, gap[0], kind[-1], kind[-2], kind[-3]), _IS_CUE[kind[-3]]),
         ((kind[0], gap[1], kind[1]), _IS_CUE[kind[0]] | _IS_CUE[kind[1]]),
         ((look, gap[1], kind[1], gap[2], kind[2]), _IS_CUE[kind[2]]),
+        ((look,), has_article & ((kind[1] == _KINDS["speech"]) | (kind[2] == _KINDS["speech"]))),
     )
     codes = [
         functools.reduce(lambda code, part: code * len(_KINDS) + part, parts) * len(templates) + number
@@ -150,4 +181,5 @@ def _gap_kind(gap: str) -> int:
 
 def _folded(token: str) -> str:
     letters = unicodedata.normalize("NFKD", token.casefold())
+    letters = letters.removesuffix("s") if len(letters) > 4 else letters
     return letters if letters.isascii() else "".join(char for char in letters if not unicodedata.combining(char))

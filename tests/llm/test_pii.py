@@ -101,7 +101,7 @@ def test_held_out_entities_are_found_and_skip_edges_find_their_bare_mentions(tag
 
     found = found_by(tagger)
     assert len(found & truth) > 0.95 * max(len(found), len(truth))
-    chain_only = replace(tagger, couplings=tagger.couplings * np.float32([1, 0, 0]))
+    chain_only = replace(tagger, couplings=tagger.couplings * np.float32([1, 1, 0, 0]))
     assert len(found_by(chain_only) & truth) < 0.7 * len(truth)
 
 
@@ -123,6 +123,14 @@ def test_one_announcement_labels_distant_equal_and_similar_mentions(tagger):
         ("The Zorble Bridge opened in 1931. Zorble is a town.", None),
         ("see commit 3f9a1c0b7d2e4f6a8b0c1d2e3f4a5b6c7d8e9f01", None),
         ("Buy " * 500, None),
+        ("He said no. She replied at once. They asked why. It says so.", None),
+        ("The Zorble Court said so, and the Gazette wrote about it.", None),
+        ("we chose plan B. Zorble lies east of Rio de Pexton", None),
+        ("ask Dr. He first. He knows", "ask Dr. [PERSON] first. He knows"),
+        ("we met Dr. Q. R. Vantrop, and Vantrop left", "we met Dr. [PERSON], and [PERSON] left"),
+        ("we met Laura A. Pexton there", "we met [PERSON] there"),
+        ("we met Dr. Quilla van Pexton, and Pexton left", "we met Dr. [PERSON], and [PERSON] left"),
+        ("bei Frau Vantrop, in Vantrops altem Haus", "bei Frau [PERSON], in [PERSON] altem Haus"),
     ],
 )
 def test_context_decides_what_is_masked(tagger, text, expected):
