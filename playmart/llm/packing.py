@@ -2,7 +2,8 @@
 
 Attention within a document costs the square of its length, so full sequences can differ much in the time they
 take, and a training step waits for the slowest. Documents are dealt by hash into pools of bounded size. Each
-pool is a fair sample of the corpus, and is tokenised and packed by one task.
+pool is a fair sample of the corpus, and is tokenised and packed by one task. The many repeats of one row would
+all share a pool, so they are counted before the shuffle and dealt out in portions.
 
 ``token_ids`` are little-endian unsigned 32-bit integers in one binary value, which a loader can map as it is.
 """
@@ -30,6 +31,8 @@ POOL_BYTES = 4 * 2**20
 # What a document costs in a pool beside its text.
 _ROW_BYTES = 64
 _POOLS_PER_TASK = 32
+# Bytes are summed for so many classes of rows, by their hash. Many repeats of one row show as a swollen class.
+_CLASSES = 4096
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset"], pa.int64()),
@@ -81,10 +84,10 @@ def pack(docs: DataFrame, encode: Callable[[str], list[int]], options: PackingOp
     A null or empty text is the end id alone. Every row is packed, also where ids are null or rows repeat. Other
     columns are left out.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    pools = (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // POOL_BYTES + 1
+    portions, total_bytes = _portions(docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text"))
+    pools = total_bytes // POOL_BYTES + 1
     tasks = min(pools, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), pools // _POOLS_PER_TASK))
-    pooled = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int").alias("pool"), "*")
+    pooled = portions.selectExpr(f"int(pmod(hash, {pools})) AS pool", "doc_id", "text", "copies")
     in_order = pooled.repartitionById(tasks, "pool").sortWithinPartitions(*pooled.columns)
     pack_pools = functools.partial(_pack_pools, encode=encode, options=options)
     return in_order.mapInArrow(pack_pools, from_arrow_schema(_PIECES))
@@ -135,11 +138,30 @@ def assemble(pieces: DataFrame, capacity: int = PackingOptions.capacity, pad_id:
     return sequences.selectExpr("sequence_id", "cost", "pieces.length AS lengths", f"{padded} AS token_ids")
 
 
+def _portions(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The (doc_id, text) rows, each standing for so many ``copies`` and with a ``hash``, and the size of them all."""
+    row_bytes = F.octet_length("text") + _ROW_BYTES
+    row_class = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_CLASSES))
+    sizes = dict(texts.groupBy(row_class).agg(F.sum(row_bytes)).collect())
+    total = sum(sizes.values())
+    single = texts.selectExpr("*", "1L AS copies", "xxhash64(doc_id, text) AS hash")
+    swollen = [number for number, size in sizes.items() if size > 2 * (POOL_BYTES + total / _CLASSES)]
+    if not swollen:
+        return single, total
+    counted = texts.where(row_class.isin(swollen)).groupBy("doc_id", "text").count()
+    stepped = counted.withColumn("step", F.ceil(POOL_BYTES / row_bytes))
+    several = stepped.selectExpr("*", "explode(sequence(0, count - 1, step)) AS dealt").selectExpr(
+        "doc_id", "text", "least(step, count - dealt) AS copies", "xxhash64(doc_id, text, dealt) AS hash"
+    )
+    return single.where(~row_class.isin(swollen)).unionByName(several), total
+
+
 def _pack_pools(
     batches: Iterator[pa.RecordBatch], encode: Callable[[str], list[int]], options: PackingOptions
 ) -> Iterator[pa.RecordBatch]:
-    """Pack sorted (pool, doc_id, text) rows. A pool that repeats of one row have swollen is taken in several runs."""
-    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    """Pack sorted (pool, doc_id, text, copies) rows. A pool that has come out large is taken in several runs."""
+    portions = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    rows = (row for *row, copies in portions for _ in range(copies))
     for pool, members in itertools.groupby(rows, lambda row: row[0]):
         first_sequence = pool << 32
         for run in runs_of(members, lambda row: len(row[2]) + _ROW_BYTES, 2 * POOL_BYTES):

@@ -4,8 +4,10 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm import jobs, packing
@@ -81,3 +83,14 @@ def test_sequences_are_assembled_in_order_and_padded(spark):
     (sequence,) = assemble(pieces, capacity=9, pad_id=300).collect()
     assert sequence.lengths == [4, 2, 1]
     assert struct.unpack("<9I", sequence.token_ids) == (2, 3, 4, 7, 1, 7, 7, 300, 300)
+
+
+@pytest.mark.parametrize("repeated", [(7, "again"), (None, None)])
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_packed_whole_by_many_tasks(spark, monkeypatch, repeated):
+    monkeypatch.setattr(packing, "POOL_BYTES", 2_000)
+    rows = [(doc_id, f"text {doc_id}") for doc_id in range(100, 6_100)] + [repeated] * 3_001
+    pieces = pack(documents(spark, rows), lambda text: list(text.encode()))
+    assert bag(pieces, "doc_id", "length") == Counter((doc_id, len(text or "") + 1) for doc_id, text in rows)
+    assert max(bag(pieces, "sequence_id", "offset").values()) == 1
+    assert max(bag(pieces.select("doc_id", F.spark_partition_id())).values()) < 1_000
+    assert bag(pack(documents(spark, rows[::-1]).repartition(3), lambda text: list(text.encode()))) == bag(pieces)
