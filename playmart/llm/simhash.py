@@ -99,7 +99,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         (functools.partial(masked_keys, blocks=16), sys.maxsize),
     ):
         keyed = keys_of(fan_out(waiting.select("fingerprint").distinct(), [F.xxhash64("fingerprint")]))
-        members = lookup(keyed, keyed.groupBy("key").count().where("count > 1"), ["key"], "inner")
+        # Spark takes the keys for as small as the fingerprints that they come from, and would broadcast either side.
+        shared = keyed.groupBy("key").count().where("count > 1").hint("merge")
+        members = lookup(keyed, shared, ["key"], "inner")
         is_crowded, seen = F.col("count") > crowd_size, Observation()
         met = _meetings(members, is_crowded).observe(seen, F.bool_or(is_crowded).alias("crowds")).select("slices")
         # A task that is run again may find other stars for the same groups. Storing them keeps attempts from mixing.

@@ -6,10 +6,11 @@ from random import Random
 import pytest
 import xxhash
 
+from playmart import runtime
 from playmart.llm import golay, jobs, simhash
 from playmart.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.llm.support import ODD_ROWS, documents, numbered, prose, read_texts, with_clashes
-from tests.support import bag, table
+from tests.support import bag, executed_plan, table
 
 
 def plain_fingerprint(text: str) -> int:
@@ -89,6 +90,25 @@ def test_members_of_crowded_buckets_meet_under_finer_keys(spark, monkeypatch, cr
     assert smallest_reachable(prints, links) == smallest_reachable(prints, pairs)
 
 
+@pytest.fixture
+def plans_of_passes(spark, monkeypatch) -> list[str]:
+    """How two near fingerprints are brought together in each pass, if every bucket counts as crowded."""
+    plans, meetings = [], simhash._meetings
+
+    def noting_plan(*arguments):
+        plans.append(executed_plan(met := meetings(*arguments)))
+        return met
+
+    monkeypatch.setattr(simhash, "CROWD_SIZE", 1)
+    monkeypatch.setattr(simhash, "_meetings", noting_plan)
+    spanning_links(runtime.materialize(table(spark, "fingerprint bigint", [(0,), (1,)])))
+    return plans
+
+
+def test_the_keys_of_few_fingerprints_are_not_broadcast(plans_of_passes):
+    assert ["Broadcast" in plan for plan in plans_of_passes] == [False, False, False]
+
+
 def test_the_finest_keys_bound_the_buckets_of_the_densest_group(spark):
     bits = [bit for bit in range(64) if bit % 16 < 3] + [3]
     spread = " | ".join(f"shiftleft(shiftright(id, {place}) & 1, {bit})" for place, bit in enumerate(bits))
