@@ -15,15 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import map_text, runs_of
+from playmart.llm.frames import map_text
 from playmart.llm.golay import MAX_DISTANCE, fuzzy_keys
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import fan_out, lookup, union_all
 from playmart.operators.ranking import first_per_key
-from playmart.runtime import materialize
+from playmart.runtime import materialize, materialize_measuring
 
 HASH_SEED = 42
 # A larger bucket is cut into slices of about this many fingerprints.
@@ -101,14 +101,14 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         keyed = keys_of(fan_out(waiting.select("fingerprint").distinct(), [F.xxhash64("fingerprint")]))
         # Spark takes the keys for as small as the fingerprints that they come from, and would broadcast either side.
         shared = keyed.groupBy("key").count().where("count > 1").hint("merge")
-        members = lookup(keyed, shared, ["key"], "inner")
-        is_crowded, seen = F.col("count") > crowd_size, Observation()
-        met = _meetings(members, is_crowded).observe(seen, F.bool_or(is_crowded).alias("crowds")).select("slices")
+        met = _meetings(lookup(keyed, shared, ["key"], "inner"), F.col("count") > crowd_size)
+        verified = met.mapInArrow(verify, "source bigint, target bigint")
         # A task that is run again may find other stars for the same groups. Storing them keeps attempts from mixing.
-        links.append(materialize(met.mapInArrow(verify, "source bigint, target bigint")))
-        if not seen.get["crowds"]:
+        found, crowded = materialize_measuring(verified, "count_if(target IS NULL)")
+        links.append(found.where("target IS NOT NULL"))
+        if not crowded:
             break
-        waiting = members.where(is_crowded)
+        waiting = found.where("target IS NULL").selectExpr("source AS fingerprint")
     return union_all(links)
 
 
@@ -133,7 +133,7 @@ def _meetings(members: DataFrame, is_crowded: Column) -> DataFrame:
     others = F.when(is_crowded, F.array("slice")).otherwise(F.expr(f"sequence(0, ceil(count / {SLICE_SIZE}) - 1)"))
     invited = slices.withColumn("other", F.explode(others))
     meetings = invited.groupBy("key", "count", F.least("slice", "other"), F.greatest("slice", "other"))
-    return meetings.agg(F.collect_list("members").alias("slices")).select("count", "slices")
+    return meetings.agg(F.collect_list("members").alias("slices")).select(is_crowded.alias("is_crowded"), "slices")
 
 
 def _fingerprint(shingle_words: int) -> Column:
@@ -148,14 +148,25 @@ def _with_groups(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """The stars of the near fingerprints that meet, and a row without a target for each member of a crowd."""
+
     def links_of(slices: pa.ListArray) -> np.ndarray:
         left, right = slices[0].values.to_numpy(), slices[-1].values.to_numpy()
         distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
         rows, columns = np.nonzero((distances > 0) & (distances <= max_distance))
         return np.stack([left[rows], right[columns]], axis=1)
 
-    found = (links_of(meeting.values) for batch in batches for meeting in batch["slices"])
-    for run in runs_of(filter(len, found), len, _LINKS_AT_ONCE):
+    run, size = [], 0
+    for batch in batches:
+        crowd = batch["slices"].filter(batch["is_crowded"]).flatten().flatten().unique()
+        yield pa.record_batch({"source": crowd, "target": pa.nulls(len(crowd), pa.int64())})
+        for links in filter(len, (links_of(meeting.values) for meeting in batch["slices"])):
+            run.append(links)
+            size += len(links)
+            if size >= _LINKS_AT_ONCE:
+                yield _stars(np.concatenate(run))
+                run, size = [], 0
+    if run:
         yield _stars(np.concatenate(run))
 
 

@@ -109,6 +109,10 @@ def test_the_keys_of_few_fingerprints_are_not_broadcast(plans_of_passes):
     assert ["Broadcast" in plan for plan in plans_of_passes] == [False, False, False]
 
 
+def test_a_finer_pass_does_not_repeat_the_passes_before_it(plans_of_passes):
+    assert [plan.count("Join ") for plan in plans_of_passes] == [1, 1, 1]
+
+
 def test_the_finest_keys_bound_the_buckets_of_the_densest_group(spark):
     bits = [bit for bit in range(64) if bit % 16 < 3] + [3]
     spread = " | ".join(f"shiftleft(shiftright(id, {place}) & 1, {bit})" for place, bit in enumerate(bits))
