@@ -3,19 +3,20 @@
 A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and texts a backslash is doubled and
 ``<|`` becomes ``<\\|``, so nothing that a speaker says can pass for a marker, and the original can be restored.
 
-Spelt out, the examples of a conversation grow with the square of its length. So a long one is cut into blocks of
-turns, each expanded by itself, and its examples share the blocks before their own. No task gathers more than one
-block, and the output grows in step with the input even if one conversation holds most of it.
+Each reply is the target of one example, whose prefix is every turn before it. So the examples of a conversation
+grow with the square of its length. To spread that work, a long one is cut into blocks of turns. Each is expanded
+by its own task, which then puts the earlier blocks in front of every example.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fan_out, join_nulls_equal
+from playmart.operators.joins import fan_out, join_nulls_equal, union_all
 from playmart.operators.ranking import number_rows
 from playmart.runtime import materialize_measuring
 
@@ -38,10 +39,15 @@ class Expansion:
     examples: DataFrame
     contexts: DataFrame
 
-    def spelt_out(self) -> DataFrame:
-        """The examples with all their context in ``text`` and the loss span moved along. Each must fit in a row."""
+    def spelt_out(self, consume: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The examples with all their context in ``text`` and the loss span moved along. Each must fit in a row.
+
+        With ``consume``, its result for those examples is returned. It gets them in two portions, with their
+        ``shared_blocks``, and can group them by that and conv_id without a shuffle.
+        """
         keys = ["conv_id", "shared_blocks"]
-        sharing = self.examples.where("shared_blocks > 0").select(*keys, F.struct("*").alias("example"))
+        example = F.struct(*self.examples.drop(*keys).columns).alias("example")
+        sharing = self.examples.where("shared_blocks > 0").select(*keys, example)
         wanted = sharing.select(*keys).distinct().withColumn("block", F.expr("explode(sequence(0, shared_blocks - 1))"))
         earlier = join_nulls_equal(wanted, self.contexts, ["conv_id", "block"], "inner")
         by_block = fan_out(sharing.unionByName(earlier, allowMissingColumns=True), keys).groupBy(*keys)
@@ -49,20 +55,30 @@ class Expansion:
             F.expr("array_join(sort_array(collect_list(struct(block, text))).text, '') AS context"),
             F.collect_list("example").alias("examples"),
         )
-        whole = gathered.select("context", F.inline("examples")).selectExpr(
+        whole = gathered.select(*keys, "context", F.inline("examples")).selectExpr(
             "conv_id",
             "n_turns",
             "concat(context, text) AS text",
             "length(context) + loss_start AS loss_start",
             "length(context) + loss_end AS loss_end",
             "is_last",
+            "shared_blocks",
         )
-        return self.examples.where("shared_blocks = 0").drop("shared_blocks").unionByName(whole)
+        portions = self.examples.where("shared_blocks = 0"), whole
+        return union_all(map(consume, portions)) if consume else union_all(portions).drop("shared_blocks")
+
 
+def expand_replies(
+    turns: DataFrame,
+    trainable_role: str = "assistant",
+    keep_unanswered: bool = False,
+    consume: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row for each reply, whose ``text`` holds every turn up to it, however long the conversation is.
 
-def expand_replies(turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
-    """The examples of :func:`expand_in_blocks`, each spelt out in one row."""
-    return expand_in_blocks(turns, trainable_role, keep_unanswered).spelt_out()
+    The rules are those of :func:`expand_in_blocks`, and ``consume`` is as for :meth:`Expansion.spelt_out`.
+    """
+    return expand_in_blocks(turns, trainable_role, keep_unanswered).spelt_out(consume)
 
 
 def expand_in_blocks(
