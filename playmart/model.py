@@ -26,6 +26,7 @@ class TableSpec:
     daily: whether each day of ``timed_by`` has folders of its own, so that other days need not be opened.
     hashed_by: the columns by whose hash rows are dealt into folders, for readers who ask for a few values.
     partition_by: the columns whose values get a folder each.
+    compression: the Parquet codec of its files, if not that of the session.
 
     Parquet enforces no key; the checks in :mod:`playmart.quality` report where one is broken.
     """
@@ -38,6 +39,7 @@ class TableSpec:
     daily: bool = False
     hashed_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def columns(self) -> list[str]:

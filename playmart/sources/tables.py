@@ -207,15 +207,16 @@ class Table:
 
     def _write(self, rows: DataFrame, divided: bool = True) -> list[str]:
         folder = self.new_folder()
+        path = self.root.path(folder)
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items()]
         stored = rows.selectExpr(*columns)
         if self._stores_hours:
             stored = stored.withColumn(_HOUR, hour_no(self.spec.timed_by))
         if not (divided and self._has_parts):
-            stored.write.partitionBy(*self.spec.partition_by).parquet(self.root.path(folder))
+            stored.write.partitionBy(*self.spec.partition_by).parquet(path, compression=self.spec.compression)
             return [folder]
         parted = stored.withColumn(_PART, self._part).sortWithinPartitions(_PART, *self.spec.key)
-        parted.write.partitionBy(_PART).parquet(self.root.path(folder))
+        parted.write.partitionBy(_PART).parquet(path, compression=self.spec.compression)
         return [f"{folder}/{name}" for name in self.root.subfolders(folder) if name.startswith(f"{_PART}=")]
 
     @property
