@@ -51,9 +51,9 @@ def logged_plays(logs: DataFrame) -> DataFrame:
     return member_events(logs, PLAY_PAGE)
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per play, with the smallest session id that it was logged under."""
-    return plays.groupBy(*PLAY_IDENTITY).agg(F.min("sessionid").alias("sessionid"))
+def distinct_plays(plays: DataFrame, *also: str) -> DataFrame:
+    """One row per play, with the smallest session id that it was logged under and ``also`` columns its copies share."""
+    return plays.groupBy(*PLAY_IDENTITY, *also).agg(F.min("sessionid").alias("sessionid"))
 
 
 def known_id(column: str) -> str:

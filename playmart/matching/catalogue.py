@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.events import TRACK
+from playmart.events import TRACK, distinct_plays
 from playmart.matching.credits import FEW_NAMES, artist_names, many_named
 from playmart.model import SONG_KEYS, UNMATCHED
 from playmart.operators.constraints import drop_null_keys
@@ -61,7 +61,13 @@ class SongMatcher:
             found = lookup(plays, F.broadcast(self._matches), TRACK)
         else:
             found = self._salts.lookup(plays, self._matches)
-        return found if unmatched is None else found.fillna(unmatched, list(SONG_KEYS))
+        return _marked(found, unmatched)
+
+    def distinct_with_ids(self, events: DataFrame, unmatched: str | None = UNMATCHED) -> DataFrame:
+        """Like :meth:`with_ids` for the distinct plays among ``events``, in one shuffle whatever the catalogue."""
+        if self._salts is None:
+            return self.with_ids(distinct_plays(events), unmatched)
+        return _marked(self._salts.lookup_grouped(events, distinct_plays, self._matches), unmatched)
 
 
 def match_tracks(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -95,6 +101,10 @@ def _sized_matches(tracks: DataFrame, songs: DataFrame, artists: DataFrame) -> t
     return _winners(listed.unionByName(found)), listing_bytes
 
 
+def _marked(plays: DataFrame, unmatched: str | None) -> DataFrame:
+    return plays if unmatched is None else plays.fillna(unmatched, list(SONG_KEYS))
+
+
 def _winners(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*TRACK).agg(smallest_ids()).selectExpr(*TRACK, "ids.*")
 

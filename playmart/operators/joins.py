@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.runtime import materialize
+from playmart.runtime import materialize_measuring
 
 # The most that is broadcast on the strength of a measured size. Spark's lower threshold allows for wrong estimates.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -59,7 +59,8 @@ class Salts:
         self._hash = f"xxhash64({', '.join(keys)}) AS _hash"
         counts = rows.selectExpr(self._hash).groupBy("_hash").count().where(f"count > {ROWS_PER_SALT}")
         largest = counts.orderBy(F.desc("count"), "_hash").limit(SALTED_KEYS)
-        self._salts = materialize(largest.selectExpr("_hash", f"ceil(count / {ROWS_PER_SALT}) AS _salts"))
+        salts = largest.selectExpr("_hash", f"ceil(count / {ROWS_PER_SALT}) AS _salts")
+        self._salts, self._hot_keys = materialize_measuring(salts, "count(*)")
 
     def lookup(self, rows: DataFrame, other: DataFrame) -> DataFrame:
         """A left :func:`lookup` in which each row takes one salt of its key, and ``other`` is copied to them all."""
@@ -67,9 +68,31 @@ class Salts:
         right = self._salted(other, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return lookup(left, right, [*self._keys, "_salt"]).drop("_salt")
 
+    def lookup_grouped(self, rows: DataFrame, group: Callable[..., DataFrame], other: DataFrame) -> DataFrame:
+        """A left :func:`lookup` of ``group(rows)`` in a table with one row per key, in one shuffle of the rows.
+
+        ``group`` aggregates by columns that include the keys, and by any more that it is given after the rows.
+        Rows of an ordinary key go to one task, which groups and joins them. Those of a hot key are grouped all
+        over the cluster, and its one row of ``other`` is broadcast.
+        """
+        counted, other_counted = self._counted(rows), self._counted(other)
+        grouped = group(counted.where("_salts IS NULL").repartition("_hash"), "_hash")
+        renamed = {column: f"_other_{column}" for column in ["_hash", *self._keys]}
+        # Written as equalities, the keys would become join keys, and Spark would shuffle the rows again by them.
+        same_key = [f"{key} >= {renamed[key]} AND {key} <= {renamed[key]}" for key in self._keys]
+        condition = F.expr(" AND ".join([f"_hash = {renamed['_hash']}", *same_key]))
+        joined = grouped.join(other.selectExpr("*", self._hash).withColumnsRenamed(renamed), condition, "left")
+        ordinary = joined.drop("_hash", *renamed.values())
+        if not self._hot_keys:
+            return ordinary
+        hot, few = (each.where("_salts IS NOT NULL").drop("_hash", "_salts") for each in (counted, other_counted))
+        return ordinary.unionByName(lookup(group(hot), F.broadcast(few), self._keys))
+
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        counted = rows.selectExpr("*", self._hash).join(F.broadcast(self._salts), "_hash", "left")
-        return counted.selectExpr(*rows.columns, f"{salt} AS _salt")
+        return self._counted(rows).selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", self._hash).join(F.broadcast(self._salts), "_hash", "left")
 
 
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -42,13 +42,21 @@ def draft_songplays(
     stored plays, only those from the hours of late events are read.
     """
     fact = warehouse.table(SONGPLAYS)
-    plays, matcher, last_id = together(
+    overlap, matcher, last_id = together(
         warehouse.spark,
-        lambda: _unstored_plays(fact, events),
+        lambda: _overlap(fact, events),
         lambda: SongMatcher(events, songs, artists),
         lambda: greatest_id(fact),
     )
-    return draft_numbered(fact, matcher.with_ids(plays, unmatched), last_id)
+
+    def plays_of(rows: DataFrame) -> DataFrame:
+        return with_fact_columns(matcher.distinct_with_ids(passing(rows, PLAY_RULES), unmatched))
+
+    if overlap is None:
+        return draft_numbered(fact, plays_of(events), last_id)
+    newer, late, stored = overlap
+    unstored = plays_of(newer).unionByName(new_rows(plays_of(late), stored, SONGPLAYS.unique))
+    return draft_numbered(fact, unstored, last_id)
 
 
 def draft_numbered(fact: Table, plays: DataFrame, last_id: int | None) -> Draft:
@@ -75,15 +83,13 @@ def concatenated_ids(plays: DataFrame) -> DataFrame:
     return with_fact_columns(numbered).selectExpr("row_no", CONCATENATED_ID, "start_time", "user_id", "session_id")
 
 
-def _unstored_plays(fact: Table, events: DataFrame) -> DataFrame:
-    """Most events are newer than all stored plays. Only the late ones are shuffled to be compared with those."""
-
-    def plays_of(rows: DataFrame) -> DataFrame:
-        return with_fact_columns(distinct_plays(passing(rows, PLAY_RULES)))
+def _overlap(fact: Table, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """The events newer than all stored plays, the late ones, and the stored plays beside those; None if there is none.
 
+    Most events are newer. Only the late ones need be shuffled to be compared with stored plays.
+    """
     latest = fact.read_last_day().select(F.max(epoch_micros("start_time"))).first()[0] if fact.has_files else None
     if latest is None:
-        return plays_of(events)
+        return None
     late, newer = events.where(f"ts <= {latest // 1000}"), events.where(f"ts > {latest // 1000}")
-    stored = fact.read(during=TimeRanges.of(late, "ts"))
-    return plays_of(newer).unionByName(new_rows(plays_of(late), stored, SONGPLAYS.unique))
+    return newer, late, fact.read(during=TimeRanges.of(late, "ts"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import runtime
+from playmart.events import TRACK, distinct_plays
 from playmart.functions.instants import DAY_MS, HOUR_MS, instant, period_no
 from playmart.jobs import JOBS
 from playmart.matching.diagnosis import match_on_concat_key
@@ -77,6 +78,26 @@ def test_salts_spread_a_hot_key_without_adaptive_execution_and_change_no_row(spa
         assert bag(salted) == bag(rows.join(other, "k", "left"))
 
 
+def test_plays_are_grouped_and_looked_up_in_one_shuffle_that_spreads_a_hit(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    lengths = "array(0D, -0D, double('NaN'), NULL, 1D)"
+    events = skewed.selectExpr(
+        "id % 45000 AS ts",
+        "id AS sessionid",
+        "string(k % 3000) AS song",
+        f"{lengths}[int(k % 5)] AS length",
+        *(f"'any' AS {column}" for column in ("userid", "level", "location", "useragent", "artist")),
+    )
+    songs = spark.range(0, 3000, 2).selectExpr(
+        "string(id) AS song", "'any' AS artist", f"abs({lengths}[int(id % 5)]) AS length", "id AS found"
+    )
+    plays = Salts(events, TRACK).lookup_grouped(events, distinct_plays, songs)
+    assert rows_shuffled(spark, plays.write.format("noop").mode("append").save) < 1.05 * ROWS
+    assert largest_partition(plays) < ROWS / 2 / 5
+    expected, columns = lookup(distinct_plays(events), songs, TRACK), ("ts", "song", "sessionid", "found")
+    assert bag(plays, *columns) == bag(expected, *columns)
+
+
 def test_unmatched_plays_are_spread_when_they_are_joined_with_songs(spark, skewed):
     plays = skewed.selectExpr("id AS songplay_id", "if(k = 0, 'None', string(k)) AS song_id")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -135,8 +156,8 @@ def test_plays_newer_than_the_fact_are_not_shuffled_to_be_compared_with_it(spark
     catalogue = frame(spark, SONGS, [song_record()]), frame(spark, ARTISTS, [{"artist_id": "A1", "name": "Band"}])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = rows_shuffled(spark, lambda: draft_songplays(warehouse, logs, *catalogue).commit())
-    # Once each to remove copies, to find the song and to be numbered.
-    assert 3 * 5_000 < shuffled < 3.1 * 5_000
+    # Once to remove copies and find the song, and once to be numbered.
+    assert 2 * 5_000 < shuffled < 2.1 * 5_000
     assert warehouse.table(SONGPLAYS).head.greatest_key == warehouse.read(SONGPLAYS).count() == 5_009
 
 
