@@ -62,8 +62,10 @@ def widen(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: Dat
     """The plays with all four dimensions.
 
     Time is about as large as the fact and always needs a shuffle, so it is joined while rows are still narrow.
+    Its files are so small for their rows that Spark must be kept from broadcasting it.
     """
-    return with_artist(with_song(with_user(with_calendar(songplays, time), users), songs), artists)
+    dated = with_calendar(songplays, time.hint("merge"))
+    return with_artist(with_song(with_user(dated, users), songs), artists)
 
 
 def export_by_month(target: Warehouse, wide: DataFrame) -> DataFrame:

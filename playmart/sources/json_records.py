@@ -20,7 +20,7 @@ from playmart.sources.hidden import hidden_uris, read_hidden
 # A stream works through a larger backlog in several micro-batches.
 BATCH_BYTES = 64 * 2**30
 
-_RECORD_COLUMNS = ("_metadata.file_path AS path", "CAST(NULL AS bigint) AS line_no", "value AS record")
+RECORD_COLUMNS = ("_metadata.file_path AS path", "CAST(NULL AS bigint) AS line_no", "value AS record")
 # A path of one step, $.key or $['key'], says no more than its key.
 _ONE_STEP_PATH = re.compile(r"\A[$](?:[.](\w+)|\['([^'$][^']*)'\])\Z")
 # By default a stream ignores a file that lands with a modification time over a week behind the newest.
@@ -75,14 +75,14 @@ def read_records(spark: SparkSession, folder: str, whole_files: bool = False) ->
     With ``whole_files`` a file is one record, for documents that span lines.
     """
     lines = spark.read.text(folder, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
-    records, hidden = lines.selectExpr(*_RECORD_COLUMNS), hidden_uris(Folder(spark, folder))
+    records, hidden = lines.selectExpr(*RECORD_COLUMNS), hidden_uris(Folder(spark, folder))
     return records.union(read_hidden(spark, hidden, whole_files)) if hidden else records
 
 
 def stream_records(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Like :func:`read_records`, as a stream of the files that land under ``folder`` with no hidden name."""
     reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(*_RECORD_COLUMNS)
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(*RECORD_COLUMNS)
 
 
 def parse_records(records: DataFrame, source: JsonSource) -> DataFrame:

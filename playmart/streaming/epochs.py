@@ -88,6 +88,25 @@ def start(
     return stream.writeStream.foreachBatch(run_step).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def repeat(
+    catch_up: Callable[[], StreamingQuery], warehouse: Warehouse, progress: str, every: str, name: str
+) -> StreamingQuery:
+    """A query that lets a stream catch up at every interval, for one that must prepare its input each time."""
+    folder = Folder(warehouse.spark, progress)
+    _require_bond(warehouse, folder, name)
+
+    def tick(_rows: DataFrame, _number: int) -> None:
+        query = catch_up()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    ticks = clock.writeStream.foreachBatch(tick).option("checkpointLocation", folder.path("clock"))
+    return ticks.trigger(processingTime=every).start()
+
+
 def _require_bond(warehouse: Warehouse, progress: Folder, name: str) -> None:
     """Fail unless both hold the same token, which they are given if the stream has begun in neither."""
     marker = warehouse.table(TableSpec(f"stream_{name.replace('-', '_')}", {"stream": "string"}))

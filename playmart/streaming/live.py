@@ -17,10 +17,13 @@ from playmart.plans.load import LoadOptions
 from playmart.runtime import materialize, side_by_side
 from playmart.sources.folders import Folder
 from playmart.sources.hidden import RECORD_SCHEMA, relay_hidden
+from playmart.sources.intake import relay_new_files, tasks_can_list
 from playmart.sources.json_records import BATCH_BYTES, LOG_SOURCE, SONG_SOURCE, parse_records, stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, loads
-from playmart.streaming.epochs import Epoch, Step, start
+from playmart.streaming.epochs import Epoch, Step, repeat, start
+
+_GATHERED_SONGS = "gathered-songs"
 
 
 @dataclass(frozen=True)
@@ -81,13 +84,24 @@ def follow(
     """Start one of :data:`STREAMS`; ``progress`` and ``every`` are as for :func:`playmart.streaming.epochs.start`.
 
     Files with hidden names are looked for now and after each micro-batch of a stream that keeps running.
+    Songs come in a file each, so tasks gather the new ones each time before the stream looks for logs.
     """
     stream, folders = STREAMS[name], {LOG_SOURCE.name: landing.log_folder}
     if stream.reads_songs:
         if landing.song_folder is None:
             raise ValueError("this stream needs a folder of songs")
         folders[SONG_SOURCE.name] = landing.song_folder
-    relays = {source: Folder(landing.spark, f"{progress}/hidden-{source}").ensure() for source in folders}
+    saved = Folder(landing.spark, progress)
+    gathers_songs = stream.reads_songs and _gathers_songs(landing, saved)
+    if gathers_songs:
+        if every:
+            catch_up = functools.partial(follow, name, landing, warehouse, progress, None, options)
+            return repeat(catch_up, warehouse, progress, every, name)
+        del folders[SONG_SOURCE.name]
+    relays = {source: Folder(landing.spark, saved.path(f"hidden-{source}")).ensure() for source in folders}
+    if gathers_songs:
+        relays[SONG_SOURCE.name] = Folder(landing.spark, saved.path(_GATHERED_SONGS)).ensure()
+        relay_new_files(landing.spark, Folder(landing.spark, landing.song_folder), relays[SONG_SOURCE.name])
     step = functools.partial(stream.step, options=options) if stream.takes_options else stream.step
 
     def relay() -> None:
@@ -115,16 +129,24 @@ def register_current_views(warehouse: Warehouse) -> None:
         read(warehouse).createOrReplaceTempView(name)
 
 
+def _gathers_songs(landing: Landing, progress: Folder) -> bool:
+    """Whether tasks find the song files, rather than Spark's file stream. A stream goes on as it has begun."""
+    if progress.holds(f"hidden-{SONG_SOURCE.name}"):
+        return False
+    return progress.holds(_GATHERED_SONGS) or tasks_can_list(Folder(landing.spark, landing.song_folder))
+
+
 def _records(landing: Landing, folders: Mapping[str, str], relays: Mapping[str, Folder]) -> DataFrame:
-    """One stream of the raw records of all folders, with the name of their ``source``."""
+    """One stream of the raw records of all folders and relays, with the name of their ``source``."""
 
     def of(source: str) -> DataFrame:
         reader = landing.spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", landing.batch_bytes)
-        relayed = reader.parquet(relays[source].uri, recursiveFileLookup=True)
-        landed = stream_records(landing.spark, folders[source], landing.batch_bytes)
-        return landed.union(relayed).selectExpr("*", f"'{source}' AS source")
+        records = reader.parquet(relays[source].uri, recursiveFileLookup=True)
+        if source in folders:
+            records = stream_records(landing.spark, folders[source], landing.batch_bytes).union(records)
+        return records.selectExpr("*", f"'{source}' AS source")
 
-    return union_all(map(of, folders))
+    return union_all(map(of, relays))
 
 
 def _readable(

@@ -1,16 +1,19 @@
 """Streams survive stops at any point, and late events correct what is stored."""
 
+import gzip
 import json
 import os
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from playmart.functions.instants import DAY_MS, MINUTE_MS
-from playmart.model import REJECTED_RECORDS, SONGPLAYS, STAGING_LOGS, STAGING_SONGS, TIME, USERS, TableSpec
+from playmart.model import REJECTED_RECORDS, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_SONGS, TIME, USERS, TableSpec
 from playmart.plans.load import LoadOptions, load_star
 from playmart.runtime import shared_folder
+from playmart.sources import intake
 from playmart.sources.json_records import stream_records
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, epochs, live, loads
@@ -195,6 +198,45 @@ def test_the_streams_of_the_whole_schema_follow_the_options_of_a_load(warehouse,
     assert values(warehouse.read(USERS), "user_id") == [1]
 
 
+def song_line(song_id: str) -> str:
+    return json.dumps(song_record(song_id=song_id))
+
+
+def test_song_files_are_loaded_once_without_the_stream_keeping_track_of_each(warehouse, follow, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "TASK_BYTES", 2_000)
+    songs = {f"{number % 3}/a b/song-{number}.json": song_line(f"S{number}") for number in range(2, 20)}
+    songs["large [1].json"] = "\n".join(song_line(f"S{number}") for number in range(20, 40))
+    songs["_late/marked.json"] = "\ufeff" + song_line("S40") + "\nbroken for the test"
+    unfinished = dict.fromkeys(["_temporary/0/a.json", "b.json._COPYING_", ".c.json.pending"], song_line("unfinished"))
+    write_files(tmp_path / "songs", songs | unfinished | {"empty.json": ""})
+    follow("star", {"1.json": log_line()})
+    (tmp_path / "songs" / "0" / "song-41.json.gz").write_bytes(gzip.compress(song_line("S41").encode()))
+    follow("star", {})
+
+    assert values(warehouse.read(SONGS), "song_id") == sorted(f"S{number}" for number in range(1, 42))
+    assert values(warehouse.read(live.unreadable_records_of("star")), "raw_text") == ["broken for the test"]
+    tracked = [file.read_text() for file in (tmp_path / "progress" / "sources").glob("*/[0-9]*")]
+    assert tracked and not any("song-" in text for text in tracked)
+
+
+def test_a_stream_that_keeps_running_takes_songs_that_land_without_any_log(spark, warehouse, tmp_path):
+    def wait_for(song_ids: list[str]) -> None:
+        deadline = time.monotonic() + 300
+        while values(warehouse.read(loads.CATALOGUED_TRACKS), "song_id") != song_ids:
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    write_files(tmp_path, {"logs/1.json": log_line(), "songs/1.json": song_line("S1")})
+    landing = live.Landing(spark, str(tmp_path / "logs"), str(tmp_path / "songs"))
+    query = live.follow("late-matches", landing, warehouse, str(tmp_path / "progress"), every="1 second")
+    try:
+        wait_for(["S1"])
+        write_files(tmp_path, {"songs/2.json": song_line("S2")})
+        wait_for(["S1", "S2"])
+    finally:
+        query.stop()
+    assert not spark.streams.active
+
+
 def test_state_is_read_only_beside_the_keys_of_a_batch(spark, warehouse):
     feed(warehouse, loads.track_user_levels, [[event(userid=user) for user in range(200)]])
     levels = ChangeLog(warehouse, loads.USER_LEVELS)
